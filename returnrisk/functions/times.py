@@ -4,7 +4,7 @@ Everything is built on timestamp subtraction. ``unix_micros`` and ``timestampdif
 through the session time zone first, which would move a return made at a daylight-saving change.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ def time_literal(time: datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact microseconds from ``start`` to ``end``, negative if ``end`` comes first."""
     seconds = (column(end) - column(start)).cast("decimal(18,6)")

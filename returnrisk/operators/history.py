@@ -84,11 +84,12 @@ def return_history(
     measures: Iterable[str] = MEASURES,
     days: int = HISTORY_DAYS,
     recent_days: int = RECENT_DAYS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Describe, for each return, its customer's true returns of the ``days`` before it.
 
     Takes the output of ``customer_returns``. Gives the return key, ``customer_id``,
-    ``return_time``, ``is_void`` and the chosen measures:
+    ``return_time``, ``is_void``, any further columns in ``keep``, and the chosen measures:
 
     - ``num_true_ret``: lines.
     - ``repeat_item_returns``: lines with this return's item.
@@ -123,7 +124,7 @@ def return_history(
             rows = step(rows if small_groups or number == 0 else materialize(rows), small_groups)
         return rows
 
-    kept = [*RETURN_KEY, "customer_id", "return_time", "is_void"]
+    kept = [*RETURN_KEY, "customer_id", "return_time", "is_void", *keep]
     stored = materialize(returns.select(*kept, micros("return_time").alias(AT)))
     has_customer = F.col("customer_id").isNotNull()
     return (

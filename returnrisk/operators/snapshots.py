@@ -1,12 +1,12 @@
 """Customers' return history as it stood at midnight on the first of each month."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.numbers import ColumnOrName
-from returnrisk.functions.times import day_of, elapsed, month_start, time_literal
+from returnrisk.functions.times import day_literal, day_of, elapsed, month_start
 from returnrisk.operators.history import HISTORY_DAYS, RECENT_DAYS
 from returnrisk.operators.returns import true_returns
 from returnrisk.operators.skew import group_window
@@ -19,7 +19,7 @@ def next_snapshot(moment: ColumnOrName) -> Column:
 
 
 def _midnight(day: date) -> Column:
-    return time_literal(datetime.combine(day, time.min))
+    return day_literal(day).cast("timestamp_ntz")
 
 
 def _first_of_transaction_within(days: int) -> Column:
@@ -40,8 +40,8 @@ def customer_snapshots(returns: DataFrame, last: date, first: date | None = None
     earliest = next_snapshot("day")
     if first is not None:
         history = history.where(F.col("return_time") >= _midnight(first - timedelta(HISTORY_DAYS)))
-        earliest = F.greatest(earliest, F.lit(first))
-    latest = F.least(month_start(F.date_add("day", HISTORY_DAYS)), F.lit(last))
+        earliest = F.greatest(earliest, day_literal(first))
+    latest = F.least(month_start(F.date_add("day", HISTORY_DAYS)), day_literal(last))
     further_months = F.sequence(F.lit(0), F.months_between(latest, earliest).cast("int"))
     return (
         history.groupBy(*CUSTOMER, "transaction_id", day_of("return_time").alias("day"))

@@ -84,23 +84,3 @@ SELECT retailer_id, customer_id, taken::DATE AS snapshot_date, count(*) AS num_t
 FROM returned JOIN months ON return_time >= taken - INTERVAL 365 DAY AND return_time < taken
 WHERE NOT is_void AND customer_id IS NOT NULL
 GROUP BY retailer_id, customer_id, taken"""
-
-_STORED_HISTORY = f"""
-WITH {HISTORY}
-SELECT retailer_id, transaction_id, item_id, num_true_ret,
-       days_since_oldest_return AS days_since_last_return
-FROM history"""
-
-REFRESHED_FEATURES = f"""
-WITH first_load AS (
-    SELECT * FROM transaction_lines
-    WHERE loaded_at < (SELECT max(loaded_at) FROM transaction_lines) - INTERVAL 90 DAY
-),
-earlier AS ({_STORED_HISTORY.replace("transaction_lines", "first_load")}),
-later AS ({_STORED_HISTORY})
-SELECT later.*,
-       CASE WHEN earlier.num_true_ret IS NULL THEN 'inserted'
-            WHEN earlier.num_true_ret <> later.num_true_ret
-              OR earlier.days_since_last_return IS DISTINCT FROM later.days_since_last_return
-            THEN 'updated' ELSE 'unchanged' END AS merge_action
-FROM later LEFT JOIN earlier USING (retailer_id, transaction_id, item_id)"""

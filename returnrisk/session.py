@@ -1,7 +1,8 @@
 """Session settings and small helpers for driving Spark from one application."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -37,6 +38,22 @@ def build_session(name: str = "returnrisk", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside the block, and put the earlier ones back afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from returnrisk.operators.skew import GROUP_ROWS_SETTING
-from returnrisk.session import build_session
+from returnrisk.session import build_session, temporary_settings
 from tests import made_up
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +51,7 @@ def empty_tables(tmp_path_factory) -> str:
 def tiny_tasks(spark):
     """Treat groups of over 20 rows as too large for a task, and broadcast nothing unasked."""
     limits = {GROUP_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with temporary_settings(spark, limits):
         yield
 
 

@@ -1,7 +1,6 @@
 """Comparing results with plain SQL or plain Python."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,21 +11,6 @@ from pyspark.sql import DataFrame
 from returnrisk.schemas import TABLES
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(sql: str, folder) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

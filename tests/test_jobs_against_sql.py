@@ -13,7 +13,10 @@ from returnrisk.plans import (
     intake_sql,
     investigations,
     investigations_sql,
+    preparation,
+    preparation_sql,
 )
+from returnrisk.streaming import lines, refresh, results_sql, scores
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -60,6 +63,22 @@ STATEMENTS = {
     evaluation.prediction_overview: evaluation_sql.PREDICTION_OVERVIEW,
     evaluation.score_histogram: evaluation_sql.SCORE_HISTOGRAM,
     evaluation.export_high_risk_returns: evaluation_sql.HIGH_RISK_RETURNS,
+    preparation.class_balance: preparation_sql.CLASS_BALANCE,
+    preparation.training_weights: preparation_sql.TRAINING_WEIGHTS,
+    preparation.feature_medians: preparation_sql.FEATURE_MEDIANS,
+    preparation.prepare_training_matrix: preparation_sql.TRAINING_MATRIX,
+    preparation.impute_with_stored_medians: preparation_sql.IMPUTED_SCORING_INPUT,
+    preparation.standardize_features: preparation_sql.STANDARDIZED_FEATURES,
+    preparation.single_feature_auc: preparation_sql.SINGLE_FEATURE_AUC,
+    preparation.scoring_input_drift: preparation_sql.SCORING_INPUT_DRIFT,
+    refresh.incremental_feature_refresh: results_sql.REFRESHED_FEATURES,
+    lines.stream_line_ingest: results_sql.CLEAN_LINES,
+    lines.stream_daily_activity: results_sql.DAILY_ACTIVITY,
+    lines.stream_void_detection: results_sql.VOIDS,
+    lines.stream_customer_profiles: results_sql.CUSTOMER_PROFILES,
+    lines.stream_true_return_counts: results_sql.COUNTS_ON_ARRIVAL,
+    scores.stream_review_queue: results_sql.REVIEW_QUEUE,
+    scores.stream_model_metrics: results_sql.DAILY_MODEL_METRICS,
 }
 
 
