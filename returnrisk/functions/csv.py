@@ -1,4 +1,4 @@
-"""Comma-separated text held in a column: splitting it, and writing it.
+"""Splitting comma-separated text that is held in a column.
 
 Lines end in LF or CRLF. A field in double quotes may hold commas, line breaks and doubled
 quotes. All repetition in the patterns is possessive, so they never backtrack and texts of any
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 # The ways a file may say that a value is missing.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
+_BYTE_ORDER_MARK = r"\x{FEFF}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
@@ -43,13 +44,3 @@ def number(text: Column) -> Column:
     """The value of a finite decimal number; null for anything else, such as ``inf`` or ``$4``."""
     value = text.try_cast("double")
     return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
-
-
-def line(values: Column) -> Column:
-    """An array of texts as one record, quoted where needed; null becomes an empty field."""
-
-    def written(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
-
-    return F.array_join(F.transform(values, written), ",", "")

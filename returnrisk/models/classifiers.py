@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -91,6 +92,7 @@ class Predictors:
         values = train.select(*[filled(name, self.medians).alias(name) for name in self.names])
         return Predictors(self.medians, self.names, fit_scaling(values, self.names))
 
+    @cached_property
     def vector(self) -> Column:
         values = [filled(name, self.medians) for name in self.names]
         if self.scaling:
@@ -98,6 +100,12 @@ class Predictors:
         return array_to_vector(F.array(*values))
 
 
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread input that comes in few files; walking a hundred trees costs far more than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.isStreaming or len(rows.inputFiles()) < cores else rows
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """A fitted classifier with its preparation. Scoring fits nothing and changes no input."""
@@ -108,7 +116,8 @@ class FraudModel:
 
     def with_probability(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
         require_columns(rows.columns, self.predictors.inputs, "The scoring input")
-        scored = self.classifier.transform(rows.withColumn("_vector", self.predictors.vector()))
+        rows = _on_all_cores(rows) if self.kind in TREE_KINDS else rows
+        scored = self.classifier.transform(rows.withColumn("_vector", self.predictors.vector))
         return scored.withColumn(name, vector_to_array("_chances")[1]).drop("_vector", "_chances")
 
     def score(self, rows: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -138,7 +147,10 @@ def _estimator(kind: str, settings: TrainingSettings, rows: int, predictors: int
     if kind == LOGISTIC:
         # MLlib averages the loss, so half the squared coefficients is a penalty of 1 / rows.
         return LogisticRegression(
-            maxIter=settings.logistic_iterations, regParam=1 / rows, standardization=False, tol=1e-12
+            maxIter=settings.logistic_iterations,
+            regParam=1 / rows,
+            standardization=False,
+            tol=1e-10,
         )
     trees = {"seed": settings.seed, "maxBins": settings.split_bins}
     if kind == FOREST:
@@ -189,7 +201,7 @@ def fit_model(
         .select(
             F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
             weight.alias("weight"),
-            predictors.vector().alias("_vector"),
+            predictors.vector.alias("_vector"),
         )
     )
     estimator = _estimator(kind, settings, counts.total, len(predictors.names))

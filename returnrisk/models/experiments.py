@@ -204,13 +204,13 @@ def compare_models(data: TrainingSet) -> dict[str, DataFrame]:
     spread = folds.where("fold = 0").selectExpr(
         "model", "auc_mean AS cv_auc_mean", "auc_std AS cv_auc_std"
     )
-    comparison = materialize(
+    comparison = metrics.mark_best(
         entrants.join(measured.drop("row_count", "fraud_count"), "model", "left")
         .fillna(0, [*OUTCOMES, *decision_metrics()])
         .join(spread, "model", "left")
     )
     return {
-        "model_comparison": metrics.mark_best(comparison),
+        "model_comparison": comparison,
         "cross_validation": folds,
         "confusion_matrices": metrics.confusion_cells(comparison, ["model"]),
         "roc_curves": curves,

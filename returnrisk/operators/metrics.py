@@ -170,5 +170,6 @@ def mark_best(
     comparison: DataFrame, metric: str = "f1", ties: Sequence[ColumnOrName] = ("model_order",)
 ) -> DataFrame:
     """Add ``is_best``, true for ``best_model`` alone."""
-    winner = best_model(comparison, metric, ties).select("model").scalar()
-    return comparison.withColumn("is_best", F.col("model") == winner)
+    stored = materialize(comparison)
+    winner = best_model(stored, metric, ties).select("model").scalar()
+    return stored.withColumn("is_best", F.col("model") == winner)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.functions.numbers import ColumnOrName, column, whole_quotient
 from returnrisk.operators.skew import IS_CUT, SLICE, attach_to_slices, group_window, slice_groups
+from returnrisk.schemas import quoted
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,8 @@ def running(
     merged = {
         name: fold.merge(F.col(name), F.col(f"_other_{name}")) for name, fold in folds.items()
     }
-    return attach_to_slices(within, others, keys).withColumns(merged).select(*rows.columns, *folds)
+    corrected = attach_to_slices(within, others, keys).withColumns(merged)
+    return corrected.select(*quoted(rows.columns), *folds)
 
 
 def ranked(

@@ -4,19 +4,23 @@ Groups are sized from a bounded random sample. The sample only decides how work
 tasks; every row is still processed, and results do not depend on it.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from returnrisk.schemas import quoted
+
 GROUP_ROWS_SETTING = "spark.returnrisk.maxGroupRows"
-DEFAULT_GROUP_ROWS = 200_000
+DEFAULT_GROUP_ROWS = 500_000
 
 # At most this many cut points, or names of large groups, are ever sent to the executors. Beyond
 # MAX_SLICES * maxGroupRows rows, a slice is one MAX_SLICES-th of the table instead.
 MAX_SLICES = 10_000
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_TASK = 16
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
@@ -41,26 +45,37 @@ def group_window(keys: Sequence[str]):
     return Window.partitionBy(*reversed(keys))
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
-    """A sample and how many of its rows stand for a full slice; None if all rows fit in one."""
+class _Sample(NamedTuple):
+    """Sampled rows, how many of them make a group large, and how many stand for one slice."""
+
+    rows: DataFrame
+    per_task: int
+    per_slice: int
+
+
+def _sample(rows: DataFrame) -> _Sample | None:
+    """About ``_SAMPLES_PER_TASK * MAX_SLICES`` rows at most; None if all rows fit in one task."""
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     total = rows.count()
     if total <= limit:
         return None
-    slice_rows = max(limit, -(-total // MAX_SLICES))
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    return rows.sample(per_slice / slice_rows, seed=0), per_slice
+    task_rows = max(limit, math.ceil(total / MAX_SLICES))
+    per_task = min(_SAMPLES_PER_TASK, task_rows)
+    fraction = per_task / task_rows
+    # Slices are hashed to tasks, which evens out better the finer they are.
+    per_slice = max(per_task // 4, math.ceil(total * fraction / MAX_SLICES))
+    return _Sample(rows.sample(fraction, seed=0), per_task, per_slice)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should sort, or None if there are none."""
-    sampled = _sample(rows.select(*keys))
-    if sampled is None:
+    sample = _sample(rows.select(*keys))
+    if sample is None:
         return None
-    sample, per_slice = sampled
-    sizes = sample.groupBy(*keys).count().where(F.col("count") > per_slice)
-    found = sizes.orderBy(F.desc("count")).limit(MAX_SLICES).select(*keys).toArrow()
-    return rows.sparkSession.createDataFrame(found) if found.num_rows else None
+    sizes = sample.rows.groupBy(*keys).count().where(F.col("count") > sample.per_task)
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_SLICES).select(*keys)
+    found = largest.toArrow()
+    return rows.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
 
 
 def by_group_size(
@@ -79,24 +94,22 @@ def by_group_size(
     return compute(ordinary, True).unionByName(compute(outsized, False))
 
 
-def _cut_points(places: DataFrame) -> tuple[Column, int] | None:
-    """Sorted places inside large groups, one slice apart, as a constant array with its length."""
-    sampled = _sample(places)
-    if sampled is None:
-        return None
-    sample, per_slice = sampled
-    earlier = F.row_number().over(Window.partitionBy("place.group").orderBy("place")) - 1
+def _cut_points(places: DataFrame) -> list[str]:
+    """Places inside large groups, one slice apart, in order, each as JSON."""
+    sample = _sample(places)
+    if sample is None:
+        return []
+    group = Window.partitionBy("_place.group")
+    numbered = sample.rows.withColumns(
+        {"number": F.row_number().over(group.orderBy("_place")), "size": F.count("*").over(group)}
+    )
     cuts = (
-        sample.withColumn("earlier", earlier)
-        .where((F.col("earlier") > 0) & (F.col("earlier") % per_slice == 0))
+        numbered.where(f"size > {sample.per_task} AND number % {sample.per_slice} = 0")
         .limit(MAX_SLICES)
-        .agg(F.collect_set("place").alias("cuts"))
+        .agg(F.sort_array(F.collect_set("_place")).alias("cuts"))
     )
-    text, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    if count == 0:
-        return None
-    array_type = ArrayType(places.schema["place"].dataType).simpleString()
-    return F.sort_array(F.from_json(F.lit(text), array_type)), count
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return cuts.select(F.transform("cuts", lambda cut: F.to_json(cut, exact_times))).first()[0]
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame | None:
@@ -106,29 +119,26 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     which marks the rows of groups that were cut. Those groups have at most ``2 * MAX_SLICES``
     slices between them.
     """
-    group = F.struct(F.lit(0).alias("all"), *[F.col(key) for key in keys])
+    # Two groups with the same hash would share their cut points, which does no harm.
+    group = F.xxhash64(F.lit(0), *keys)
     place = F.struct(group.alias("group"), *[by.alias(f"by{i}") for i, by in enumerate(order)])
-    found = _cut_points(rows.select(place.alias("place")))
-    if found is None:
+    placed = rows.withColumns({"_place": place, SLICE: F.lit(0), IS_CUT: F.lit(False)})
+    cuts = _cut_points(placed.select("_place"))
+    if not cuts:
         return None
-    cuts, count = found
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= F.col("_place")
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    def has_own_cut(index: Column) -> Column:
-        return F.get(cuts, index)["group"].eqNullSafe(F.col("_place.group"))
-
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    binary_search = F.aggregate(strides, F.lit(0), advance)
-    # As a generator's output the search runs once per row; filters would each inline a copy.
-    return (
-        rows.withColumn("_place", place)
-        .withColumn(SLICE, F.explode(F.array(binary_search)))
-        .withColumn(IS_CUT, has_own_cut(F.col(SLICE) - 1) | has_own_cut(F.col(SLICE)))
-        .drop("_place")
-    )
+    # A binary search with one projection per level, so that all of it is compiled code.
+    array_type = ArrayType(placed.schema["_place"].dataType).simpleString()
+    for depth in reversed(range(len(cuts).bit_length())):
+        level = cuts[(1 << depth) - 1 :: 2 << depth]
+        cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), array_type), SLICE)
+        placed = placed.withColumn("_cut", cut).withColumns(
+            {
+                SLICE: F.expr(f"2 * {SLICE} + if(_cut <= _place, 1, 0)"),
+                IS_CUT: F.expr(f"{IS_CUT} OR _cut.group <=> _place.group"),
+            }
+        )
+    # Filters cannot be pushed through a generator; each would get its own copy of the search.
+    return placed.select(*quoted(rows.columns), F.inline(F.array(F.struct(SLICE, IS_CUT))))
 
 
 def attach_to_slices(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.operators import sketches
 from returnrisk.operators.returns import attach_customer, return_lines
-from returnrisk.plans.evaluation import MODEL, judged_scores
+from returnrisk.operators.scores import judged_scores
 from returnrisk.sources.tables import SourceLike, as_source
 
 
@@ -25,7 +25,9 @@ def approx_feature_quantiles(spark: SparkSession, source: SourceLike) -> DataFra
 
 def approx_roc_auc(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each model's ROC-AUC with bounds that are sure to hold the exact value."""
-    return sketches.approximate_roc_auc(judged_scores(spark, source), MODEL)
+    tables = as_source(spark, source)
+    judged = judged_scores(tables.model_data(), tables.read("score_log"))
+    return sketches.approximate_roc_auc(judged, ["model"])
 
 
 def approx_returning_customers(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -21,8 +21,7 @@ FRAUD_CLASS_METRICS = ["precision", "recall", "f1"]
 FIVE_METRICS = ["accuracy", *FRAUD_CLASS_METRICS, "roc_auc"]
 
 
-def judged_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every model's current score for each decided return."""
+def _judged(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = as_source(spark, source)
     return scores.judged_scores(tables.model_data(), tables.read("score_log"))
 
@@ -35,24 +34,24 @@ def _predictions(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def compare_logged_models(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Five exact metrics per model, and the best by F1. A tie keeps the incumbent."""
-    compared = metrics.classification_metrics(judged_scores(spark, source), MODEL)
+    compared = metrics.classification_metrics(_judged(spark, source), MODEL)
     marked = metrics.mark_best(compared, ties=[F.col("model") != INCUMBENT, "model"])
     return marked.select("model", "row_count", *FIVE_METRICS, "is_best")
 
 
 def confusion_matrices(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each model's actual against predicted frauds."""
-    return metrics.confusion_matrix(judged_scores(spark, source), MODEL)
+    return metrics.confusion_matrix(_judged(spark, source), MODEL)
 
 
 def roc_curves(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each model's exact ROC curve."""
-    return metrics.roc_curve(judged_scores(spark, source), MODEL)
+    return metrics.roc_curve(_judged(spark, source), MODEL)
 
 
 def threshold_sweep(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each model's precision, recall and F1 at every hundredth from 0 to 1."""
-    swept = metrics.threshold_sweep(judged_scores(spark, source), MODEL)
+    swept = metrics.threshold_sweep(_judged(spark, source), MODEL)
     return swept.select("model", "step", "threshold", "flagged_count", *FRAUD_CLASS_METRICS)
 
 
@@ -60,14 +59,14 @@ def cost_benefit(
     spark: SparkSession, source: SourceLike, economics: Economics = Economics()
 ) -> DataFrame:
     """Each model's daily net saving in dollars, and its gain over the incumbent."""
-    return savings.cost_benefit(metrics.outcomes(judged_scores(spark, source), MODEL), economics)
+    return savings.cost_benefit(metrics.outcomes(_judged(spark, source), MODEL), economics)
 
 
 def best_threshold_by_retailer(
     spark: SparkSession, source: SourceLike, economics: Economics = Economics()
 ) -> DataFrame:
     """The threshold at which each model would save each retailer the most."""
-    return savings.best_thresholds(judged_scores(spark, source), ["retailer_id", *MODEL], economics)
+    return savings.best_thresholds(_judged(spark, source), ["retailer_id", *MODEL], economics)
 
 
 def incumbent_metrics_by_retailer(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -83,7 +82,7 @@ def monthly_model_metrics(spark: SparkSession, source: SourceLike) -> DataFrame:
     months = return_lines(tables.lines()).select(
         *RETURN_KEY, month_start("return_time").alias("month_start")
     )
-    dated = lookup(judged_scores(spark, tables), months, RETURN_KEY, "inner")
+    dated = lookup(_judged(spark, tables), months, RETURN_KEY, "inner")
     by = [*MODEL, "month_start"]
     return metrics.classification_metrics(dated, by).selectExpr(
         *by, "row_count", "fraud_count", "tp + fp AS flagged_count", *FRAUD_CLASS_METRICS, "roc_auc"

@@ -69,23 +69,12 @@ def reconcile_supplied_features(spark: SparkSession, source: SourceLike) -> Data
     return quality.reconcile_counts(model_data, base_counts(tables.lines(), tables.links()))
 
 
-def upload_files(
-    spark: SparkSession,
-    source: SourceLike | None,
-    csv_folder: str | PathLike | None = None,
-    threshold: float | None = None,
-) -> DataFrame:
-    """The files in ``csv_folder`` if one is given, otherwise the source's table of uploads."""
-    if csv_folder is not None:
-        return uploads.read_upload_folder(spark, csv_folder, threshold)
-    return as_source(spark, source).read("upload_files")
-
-
 def check_upload_columns(
     spark: SparkSession, source: SourceLike | None, csv_folder: str | PathLike | None = None
 ) -> DataFrame:
     """Accept or reject each upload by its header, and note whether it carries labels."""
-    return uploads.check_headers(upload_files(spark, source, csv_folder)).drop("file_name")
+    files = uploads.upload_files(spark, source, csv_folder)
+    return uploads.check_headers(files).drop("file_name")
 
 
 def store_uploads(files: DataFrame, store: Store) -> DataFrame:
@@ -110,7 +99,8 @@ def parse_feature_uploads(
 
     The stored ``upload_records`` also keeps each file's extra columns.
     """
-    parsed = store_uploads(upload_files(spark, source, csv_folder), Store(spark, destination))
+    files = uploads.upload_files(spark, source, csv_folder)
+    parsed = store_uploads(files, Store(spark, destination))
     return parsed.select("upload_id", "record_no", *FEATURES, LABEL, "is_bad")
 
 

@@ -22,6 +22,7 @@ from returnrisk.session import concurrently
 from returnrisk.sources.exports import export_high_risk, export_uploads
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike, as_source
+from returnrisk.sources.uploads import upload_files
 
 log = logging.getLogger(__name__)
 
@@ -156,13 +157,15 @@ def score_and_review_uploads(
     destination: Destination = None,
     model_folder: Destination = None,
     csv_folder: str | PathLike | None = None,
+    threshold: float | None = None,
     settings: TrainingSettings = DEFAULTS,
 ) -> DataFrame:
     """Validate, score, summarise and export uploaded files with the saved production model.
 
-    The model is loaded from ``model_folder``. Without one, it is first trained and saved.
+    The model is loaded from ``model_folder``. Without one, it is first trained and saved. The
+    files in ``csv_folder``, judged at ``threshold``, can stand in for the table of uploads.
     """
-    files, store = intake.upload_files(spark, source, csv_folder), Store(spark, destination)
+    files, store = upload_files(spark, source, csv_folder, threshold), Store(spark, destination)
     if model_folder is None:
         log.info("No saved model was named; training one in %s", store.location)
         train_and_save_model(spark, source, store.location, settings)

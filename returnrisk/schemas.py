@@ -128,9 +128,14 @@ TABLES: dict[str, dict[str, str]] = {
 }
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names made safe to refer to, for those that come from files and may hold anything."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A name-to-type mapping as a schema string for Spark's readers."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{name} {kind}" for name, kind in zip(quoted(columns), columns.values()))
 
 
 def require_columns(present: Iterable[str], expected: Iterable[str], subject: str) -> None:

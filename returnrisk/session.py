@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from returnrisk.schemas import ddl
+
 T = TypeVar("T")
 
 ARROW_TYPES = {
@@ -60,7 +62,7 @@ def small_table(
     """A handful of local values, such as fitted medians, as a DataFrame that needs no tasks."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
     records = [dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl(columns))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit=8) -> list[T]:

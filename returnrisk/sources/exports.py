@@ -1,9 +1,10 @@
 """Headed CSV lists of high-risk returns, for people who work in spreadsheets."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.functions import csv
 from returnrisk.functions.numbers import whole_quotient
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.schemas import FEATURES, LABEL
@@ -18,6 +19,8 @@ ROWS_PER_FILE = 1_000_000
 # Part numbers have five digits; beyond that, name order would no longer be rank order.
 _MAX_PARTS = 100_000
 
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def export_high_risk(
     ranked: DataFrame, store: Store, threshold: float, rows_per_file: int = ROWS_PER_FILE
@@ -29,61 +32,54 @@ def export_high_risk(
     folder = str(store.path(f"{EXPORT_PREFIX}{float(threshold)}"))
     parts = min(ranked.count() // rows_per_file + 1, _MAX_PARTS)
     ordered = ranked.repartitionByRange(parts, "review_rank").sortWithinPartitions("review_rank")
-    dialect = {
-        "header": True,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    replacing_writer(ordered).csv(folder, **dialect)
+    replacing_writer(ordered).csv(folder, header=True, **_DIALECT)
     # With a null marker that never occurs, a bare empty field is null and a quoted one is not.
-    return store.spark.read.csv(folder, ranked.schema, multiLine=True, nullValue="\0", **dialect)
+    reader = store.spark.read.options(header=True, multiLine=True, nullValue="\0", **_DIALECT)
+    return reader.csv(folder, ranked.schema)
 
 
-def _upload_line(field, extras: str) -> Column:
-    """One CSV line of an upload's export; ``field`` gives the text for a column name."""
+def _upload_cells(cell: Callable[[str], Column], extras: str) -> Column:
+    """One line of an upload's export as an array; ``cell`` gives the value for a column name."""
 
     def texts(*names: str) -> Column:
-        return F.array(*map(field, names)).cast("array<string>")
+        return F.array(*[cell(name).cast("string") for name in names])
 
-    label = F.when(F.col("has_labels"), texts(LABEL)).otherwise(texts())
+    leading = F.when(F.col("has_labels"), texts("review_rank", "record_no", LABEL))
     verdict = texts(PROBABILITY, PREDICTION, *FEATURES)
-    return csv.line(F.concat(texts("review_rank", "record_no"), label, verdict, extras))
+    return F.concat(leading.otherwise(texts("review_rank", "record_no")), verdict, extras)
 
 
 def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write each upload's ranked frauds under its own header, all in one Spark job.
+    """Replace the exports of all uploads, each with its ranked frauds under its own header.
 
     An upload's list is in ``upload_exports/high_risk_transactions_threshold_<threshold>/`` under
     ``upload=<id>``. One longer than ``rows_per_file`` continues in ``upload=<id>_000001`` and so
-    on, each written by its own task.
+    on, each written by its own task. Headers are written as ordinary first rows, so one Spark
+    job serves all uploads with the same number of columns.
     """
     place = F.col("review_rank") - 1
     part = whole_quotient(place, rows_per_file)
     continuation = F.when(part > 0, F.format_string("%06d", part))
-    located = flagged.withColumns(
-        {
-            "export": F.concat(F.lit(EXPORT_PREFIX), F.col("threshold").cast("string")),
-            "upload": F.concat_ws("_", F.col("upload_id").cast("string"), continuation),
-        }
-    )
-    folder = ["export", "upload"]
-    record = _upload_line(lambda name: F.col(name).cast("string"), "extra_values")
-    body = located.select(*folder, "review_rank", record.alias("line"))
+    folder = {
+        "export": F.concat(F.lit(EXPORT_PREFIX), F.col("threshold").cast("string")),
+        "upload": F.concat_ws("_", F.col("upload_id").cast("string"), continuation),
+    }
+    located = flagged.withColumns(folder)
+    body = located.select(*folder, "review_rank", _upload_cells(F.col, "extra_values").alias("cells"))
     headers = located.where(place % rows_per_file == 0).select(
-        *folder, F.lit(0), _upload_line(F.lit, "extra_names")
-    )
-    lines = body.union(headers).repartition(*folder).sortWithinPartitions(*folder, "review_rank")
-    root = store.path(UPLOAD_EXPORTS)
-    writer = replacing_writer(lines.drop("review_rank")).partitionBy(*folder)
-    # The lines are finished CSV already, so the writer must not quote or trim them.
-    writer.csv(
-        str(root),
-        quote="",
-        escape="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        *folder, F.lit(0), _upload_cells(F.lit, "extra_names")
     )
+    lines, root = body.union(headers), store.path(UPLOAD_EXPORTS)
+    (widths,) = body.agg(F.collect_set(F.size("cells"))).first()
+    for number, width in enumerate(widths or [1]):
+        table = (
+            lines.where(F.size("cells") == width)
+            .repartition(*folder)
+            .sortWithinPartitions(*folder, "review_rank")
+            .selectExpr(*folder, *[f"cells[{at}] AS cell_{at}" for at in range(width)])
+        )
+        writer = table.write.mode("append") if number else replacing_writer(table)
+        writer.partitionBy(*folder).csv(str(root), **_DIALECT)
     for name in root.names():
         if name.startswith("export="):
             (root / name).rename(root / name.removeprefix("export="))

@@ -7,6 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from returnrisk.errors import SourceError
+from returnrisk.schemas import quoted
 from returnrisk.scratch import scratch_path
 from returnrisk.session import concurrently
 from returnrisk.sources.files import SharedPath
@@ -67,4 +68,4 @@ class Store(Source):
 
     def _read_back(self, table: str, like: DataFrame) -> DataFrame:
         stored = self.spark.read.schema(like.schema).parquet(str(self.path(table)))
-        return stored.select(*[f"`{name}`" for name in like.columns])
+        return stored.select(*quoted(like.columns))

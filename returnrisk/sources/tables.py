@@ -17,6 +17,7 @@ from returnrisk.schemas import (
     LABEL,
     LINE_KEY,
     TABLES,
+    quoted,
     require_columns,
 )
 from returnrisk.sources.files import SharedPath
@@ -26,11 +27,10 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select ``columns`` in order, cast to their types, with NaN as null."""
 
     def conformed(name: str, kind: str) -> str:
-        quoted = "`" + name.replace("`", "``") + "`"
-        value = f"CAST({quoted} AS {kind})"
-        return f"{f'nanvl({value}, NULL)' if kind in ('double', 'float') else value} AS {quoted}"
+        value = f"CAST({name} AS {kind})"
+        return f"nanvl({value}, NULL) AS {name}" if kind == "double" else f"{value} AS {name}"
 
-    return rows.selectExpr(*[conformed(name, kind) for name, kind in columns.items()])
+    return rows.selectExpr(*map(conformed, quoted(columns), columns.values()))
 
 
 class Source(ABC):

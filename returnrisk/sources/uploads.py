@@ -15,6 +15,7 @@ from returnrisk.functions.decisions import DEFAULT_THRESHOLD
 from returnrisk.functions.numbers import present
 from returnrisk.schemas import FEATURES, LABEL, require_columns
 from returnrisk.sources.files import SharedPath
+from returnrisk.sources.tables import SourceLike, as_source
 
 _KNOWN_COLUMNS = [*FEATURES, LABEL]
 
@@ -48,6 +49,18 @@ def read_upload_folder(
     )
 
 
+def upload_files(
+    spark: SparkSession,
+    source: SourceLike | None,
+    csv_folder: str | PathLike | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """The files in ``csv_folder`` if one is given, otherwise the source's table of uploads."""
+    if csv_folder is not None:
+        return read_upload_folder(spark, csv_folder, threshold)
+    return as_source(spark, source).read("upload_files")
+
+
 def _label(text: Column) -> Column:
     value = csv.number(text)
     return F.when((value == 0) | (value == 1), value.cast("int"))
@@ -62,7 +75,8 @@ def read_feature_csv(spark: SparkSession, path: str | PathLike, multiline: bool
     require_columns(rows.columns, FEATURES, f"CSV input {path}")
     typed = {name: csv.number(F.trim(name)) for name in FEATURES}
     if LABEL in rows.columns:
-        typed[LABEL] = _label(F.trim(LABEL))
+        label = csv.number(F.trim(LABEL))
+        typed[LABEL] = F.when(label % 1 == 0, label.try_cast("int"))
     return rows.withColumns(typed)
 
 

@@ -47,6 +47,12 @@ def empty_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def learnable_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("learnable")
+    return made_up.write_tables(folder, feature_rows=made_up.learnable_rows())
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Treat groups of over 20 rows as too large for a task, and broadcast nothing unasked."""
@@ -55,10 +61,7 @@ def tiny_tasks(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward_sliced", "empty"])
-def any_tables(request) -> str:
-    """Each set of tables that every job must get right."""
-    name, _, sliced = request.param.partition("_")
-    if sliced:
+@pytest.fixture(params=["whole_groups", "sliced_groups"])
+def both_group_sizes(request):
+    if request.param == "sliced_groups":
         request.getfixturevalue("tiny_tasks")
-    return request.getfixturevalue(f"{name}_tables")

@@ -127,3 +127,17 @@ def awkward_rows(seed: int = 1) -> dict[str, list]:
         "feature_rows": _feature_rows(chance),
         "prediction_log": predictions + predictions[:10],
     }
+
+
+def learnable_rows(count: int = 600, seed: int = 2) -> list[dict]:
+    """Feature rows in which ``num_true_ret`` gives fraud away and ``num_ret`` is constant."""
+    chance = random.Random(seed)
+    rows = []
+    for number in range(count):
+        fraud = chance.random() < 0.2
+        row = {name: chance.choice([None, NAN, *[chance.gauss(0, 1)] * 9]) for name in FEATURES}
+        row |= {"num_true_ret": chance.gauss(3 * fraud, 1), "num_ret": 0.1, "row_id": number}
+        row |= {"return_fraud": int(fraud) if number % 10 else None, "note": f'a,"b"\n{number}'}
+        mode = "file" if number % 7 else "form"
+        rows.append(row | {"entry_mode": mode, "submitted_at": _moment(chance)})
+    return rows

@@ -8,22 +8,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from returnrisk.models.classifiers import TrainingSettings
 from returnrisk.schemas import TABLES
+from returnrisk.session import small_table
+
+# For tests of how jobs are put together; the default sizes have tests of their own.
+SMALL_MODELS = TrainingSettings(forest_trees=12, forest_depth=5, boosted_trees=4, boosted_depth=3)
 
 
 def run_sql(sql: str, folder) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            if (path := Path(folder) / f"{table}.parquet").exists():
+        for name in TABLES:
+            if (path := Path(folder) / f"{name}.parquet").exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
-def rows_of(table) -> list[tuple]:
-    """The rows of a DataFrame or Arrow table as tuples."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    arrow = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*[column.to_pylist() for column in arrow.columns]))
 
 
 def _sort_key(row: tuple):
@@ -67,3 +71,14 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def table(spark, name: str, rows) -> DataFrame:
+    """Rows of one of the declared tables; short ones end in nulls."""
+    width = len(TABLES[name])
+    return small_table(spark, [(*row, *[None] * (width - len(row))) for row in rows], TABLES[name])
+
+
+def frame(result: DataFrame):
+    """A small result as a pandas frame."""
+    return result.toArrow().to_pandas()

@@ -81,7 +81,45 @@ STATEMENTS = {
     scores.stream_model_metrics: results_sql.DAILY_MODEL_METRICS,
 }
 
+# One job for each way in which large groups are sliced.
+SLICING_JOBS = [
+    features.build_return_features,
+    features.high_value_thresholds,
+    history.return_recency,
+    history.running_return_counts,
+    history.trailing_year_base_features,
+    history.void_cutoff_sensitivity,
+    investigations.repeat_item_returners,
+    investigations.match_orphan_returns,
+    evaluation.compare_logged_models,
+    evaluation.roc_curves,
+    evaluation.export_high_risk_returns,
+    preparation.feature_medians,
+    preparation.single_feature_auc,
+    preparation.scoring_input_drift,
+    lines.stream_true_return_counts,
+]
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, any_tables, job):
-    assert_matches_sql(job(spark, any_tables), STATEMENTS[job], any_tables)
+
+def each(jobs):
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+
+
+@each(STATEMENTS)
+def test_sample_tables(spark, sample_tables, job):
+    assert_matches_sql(job(spark, sample_tables), STATEMENTS[job], sample_tables)
+
+
+@each(STATEMENTS)
+def test_awkward_tables(spark, awkward_tables, job):
+    assert_matches_sql(job(spark, awkward_tables), STATEMENTS[job], awkward_tables)
+
+
+@each(SLICING_JOBS)
+def test_groups_too_large_for_a_task(spark, awkward_tables, tiny_tasks, job):
+    assert_matches_sql(job(spark, awkward_tables), STATEMENTS[job], awkward_tables)
+
+
+@each(STATEMENTS)
+def test_empty_tables(spark, empty_tables, job):
+    assert_matches_sql(job(spark, empty_tables), STATEMENTS[job], empty_tables)
