@@ -49,11 +49,12 @@ Arguments = argparse.Namespace
 def _jobs_in(*modules) -> dict[str, Callable[..., DataFrame]]:
     """The modules' public functions that take a session and a source."""
     return {
-        name: job
+        name: function
         for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__
-        if not name.startswith("_") and [*inspect.signature(job).parameters][:2] == ["spark", "source"]
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }
 
 
@@ -81,7 +82,8 @@ def _call(job: Callable[..., DataFrame], spark: SparkSession, source, **offered)
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build and store the features, then train and compare the models."""
     settings, rules = _options(TrainingSettings, args), _options(FeatureRules, args)
-    return training.run_full_workflow(spark, _source(spark, args), args.destination, settings, rules)
+    source = _source(spark, args)
+    return training.run_full_workflow(spark, source, args.destination, settings, rules)
 
 
 def build_features(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -40,9 +40,10 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class TrainingSettings:
     """How models are fitted and tested.
 
-    By default medians are taken over all decided returns, hold-out included; ``medians_from=
-    "train"`` keeps the hold-out out of them. Cross-validation gives every model unscaled
-    predictors unless ``scale_in_folds`` is set.
+    Medians are taken over all decided returns, hold-out included, unless ``medians_from`` is
+    "train". Cross-validation gives every model unscaled predictors unless ``scale_in_folds`` is
+    set. MLlib's boosting does not penalise leaves, so each must hold ``boosted_leaf_share`` of the
+    training weight; otherwise the trees learn single frauds by heart.
     """
 
     seed: int = SEED
@@ -51,10 +52,12 @@ class TrainingSettings:
     medians_from: str = "all"
     scale_in_folds: bool = False
     logistic_iterations: int = 1000
+    logistic_tolerance: float = 1e-6
     forest_trees: int = 100
     forest_depth: int = 10
     boosted_trees: int = 100
     boosted_depth: int = 6
+    boosted_leaf_share: float = 0.01
     learning_rate: float = 0.1
     split_bins: int = 64
 
@@ -150,7 +153,7 @@ def _estimator(kind: str, settings: TrainingSettings, rows: int, predictors: int
             maxIter=settings.logistic_iterations,
             regParam=1 / rows,
             standardization=False,
-            tol=1e-10,
+            tol=settings.logistic_tolerance,
         )
     trees = {"seed": settings.seed, "maxBins": settings.split_bins}
     if kind == FOREST:
@@ -165,12 +168,14 @@ def _estimator(kind: str, settings: TrainingSettings, rows: int, predictors: int
         maxIter=settings.boosted_trees,
         maxDepth=settings.boosted_depth,
         stepSize=settings.learning_rate,
+        minWeightFractionPerNode=settings.boosted_leaf_share,
         **trees,
     )
 
 
-def _task_count(spark: SparkSession, kind: str, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS[kind]), spark.sparkContext.defaultParallelism)
+def _task_count(spark: SparkSession, kind: str, rows: int, side_by_side: int) -> int:
+    cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
+    worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS[kind]), cores)
     return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
 
 
@@ -180,11 +185,13 @@ def fit_model(
     keys: Sequence[str],
     predictors: Predictors,
     settings: TrainingSettings = TrainingSettings(),
+    side_by_side: int = 1,
 ) -> FraudModel:
     """Fit one of ``KINDS`` on decided returns, with both classes weighing equally in total.
 
     Rows are laid out by their unique ``keys``, so that bootstrap samples come out the same when
-    the input is stored differently or a lost partition is recomputed.
+    the input is stored differently or a lost partition is recomputed. ``side_by_side`` is the
+    number of such fits that share the cluster.
     """
     if kind not in KINDS:
         raise ValueError(f"Unknown model {kind!r}; choose from {KINDS}")
@@ -196,7 +203,7 @@ def fit_model(
     weight = counts.boosting_weight() if kind == BOOSTED else counts.balanced_weight()
     instances = (
         train.select(F.xxhash64(*keys).alias("_order"), LABEL, *predictors.inputs)
-        .repartition(_task_count(spark, kind, counts.total), "_order")
+        .repartition(_task_count(spark, kind, counts.total, side_by_side), "_order")
         .sortWithinPartitions("_order")
         .select(
             F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),

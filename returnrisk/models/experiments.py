@@ -40,6 +40,8 @@ FEATURE_SETS = {
     "all": PREDICTORS,
 }
 
+_VERDICT_COLUMNS = {LABEL: "int", "score": "double", PREDICTION: "int"}
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -121,8 +123,8 @@ def _incumbent_verdicts(rows: DataFrame, *keep: str) -> DataFrame:
     ).dropna(subset="score")
 
 
-def _stacked(parts: Sequence[DataFrame | None]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def evaluate_incumbent(rows: DataFrame) -> DataFrame:
@@ -130,38 +132,35 @@ def evaluate_incumbent(rows: DataFrame) -> DataFrame:
     return metrics.classification_metrics(_incumbent_verdicts(rows.where("split = 'test'")))
 
 
-def _fold_verdicts(data: TrainingSet, kind: str, fold: int) -> DataFrame | None:
+def _fold_verdicts(data: TrainingSet, kind: str, fold: int) -> DataFrame:
+    """A model's verdicts on a fold it has not seen; none if either side has only one class."""
     held_out = splits.fold_sizes(data.counts, data.settings.folds)[fold]
     if not (data.counts.without(held_out).has_both and held_out.has_both):
-        return None
+        return small_table(data.spark, [], {"model": "string", "fold": "int", **_VERDICT_COLUMNS})
     train = data.rows.where(F.col("fold") != fold)
     predictors = data.predictors
     if kind == LOGISTIC and data.settings.scale_in_folds:
         predictors = predictors.scaled_on(train)
-    model = fit_model(kind, train, data.keys, predictors, data.settings)
+    model = fit_model(kind, train, data.keys, predictors, data.settings, data.settings.folds)
     return _verdicts(model, data.rows.where(F.col("fold") == fold), model=kind, fold=fold)
 
 
-def _fold_fits(data: TrainingSet) -> list[Callable[[], DataFrame | None]]:
+def _fold_fits(data: TrainingSet) -> list[Callable[[], DataFrame]]:
     slowest_first = reversed(KINDS)
     folds = range(data.settings.folds)
     return [partial(_fold_verdicts, data, kind, fold) for kind in slowest_first for fold in folds]
 
 
-def _fold_report(data: TrainingSet, verdicts: Sequence[DataFrame | None]) -> DataFrame:
-    areas = {}
-    if any(part is not None for part in verdicts):
-        one_per_fit = metrics.roc_auc(_stacked(verdicts), ["model", "fold"]).collect()
-        areas = {(row["model"], row["fold"]): row["roc_auc"] for row in one_per_fit}
-    total, sizes = data.counts, splits.fold_sizes(data.counts, data.settings.folds)
-    rows = [
-        (kind, fold, total.total, total.frauds, size.total, size.frauds, areas.get((kind, fold)))
+def _fold_report(data: TrainingSet, verdicts: Sequence[DataFrame]) -> DataFrame:
+    sizes = [
+        (kind, fold, data.counts.total, data.counts.frauds, size.total, size.frauds)
         for kind in KINDS
-        for fold, size in enumerate(sizes)
+        for fold, size in enumerate(splits.fold_sizes(data.counts, data.settings.folds))
     ]
     counts = dict.fromkeys(["total_rows", "total_frauds", "fold_rows", "fold_frauds"], "bigint")
-    columns = {"model": "string", "fold": "int", **counts, "roc_auc": "double"}
-    return small_table(data.spark, rows, columns).selectExpr(
+    fits = small_table(data.spark, sizes, {"model": "string", "fold": "int", **counts})
+    areas = metrics.roc_auc(_stacked(verdicts), ["model", "fold"])["model", "fold", "roc_auc"]
+    return fits.join(areas, ["model", "fold"], "left").selectExpr(
         "*",
         "avg(roc_auc) OVER (PARTITION BY model) AS auc_mean",
         "stddev_pop(roc_auc) OVER (PARTITION BY model) AS auc_std",
@@ -264,13 +263,12 @@ def backtest(timed_features: DataFrame, settings: TrainingSettings = TrainingSet
 
     fits = [partial(replayed, year) for year, train, _ in periods if train.has_both]
     verdicts = _stacked([_incumbent_verdicts(rows, "year"), *concurrently(spark, fits)])
-    two_per_year = metrics.roc_auc(verdicts, ["model", "year"]).collect()
-    areas = {(row["model"], row["year"]): row["roc_auc"] for row in two_per_year}
-    report = [
-        (year, train.total, train.frauds, test.total, test.frauds)
-        + (areas.get((INCUMBENT, year)), areas.get((FOREST, year)))
-        for year, train, test in periods
+    areas = metrics.roc_auc(verdicts, ["model", "year"]).groupBy(F.col("year").alias("test_year"))
+    per_model = [
+        F.max(F.when(F.col("model") == model, F.col("roc_auc"))).alias(f"{model}_auc")
+        for model in (INCUMBENT, FOREST)
     ]
+    sizes = [(year, old.total, old.frauds, new.total, new.frauds) for year, old, new in periods]
     counts = dict.fromkeys(["train_rows", "train_frauds", "test_rows", "test_frauds"], "bigint")
-    columns = {"test_year": "int", **counts, "incumbent_auc": "double", "forest_auc": "double"}
-    return small_table(spark, report, columns)
+    years = small_table(spark, sizes, {"test_year": "int", **counts})
+    return years.join(areas.agg(*per_model), "test_year", "left")

@@ -12,7 +12,6 @@ from returnrisk.functions.features import is_first_return
 from returnrisk.functions.numbers import present
 from returnrisk.operators.distributions import fit_medians
 from returnrisk.schemas import FEATURES, FIRST_RETURN, LABEL, PREDICTORS, require_columns
-from returnrisk.session import small_table
 
 Medians = Mapping[str, float | None]
 
@@ -35,7 +34,7 @@ class ClassCounts(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> "ClassCounts":
-        return cls(*rows.agg(*[F.count_if(F.col(LABEL) == label) for label in (0, 1)]).first())
+        return cls(*rows.agg(*_class_sizes()).first())
 
     @property
     def total(self) -> int:
@@ -64,8 +63,10 @@ class ClassCounts(NamedTuple):
         """Non-frauds weigh 1, and the frauds together as much as all of them."""
         return _per_class([1.0, self.others / self.frauds if self.frauds else None])
 
-    def weights(self) -> dict[str, Column]:
-        return {"balanced_weight": self.balanced_weight(), "boosting_weight": self.boosting_weight()}
+
+def _class_sizes() -> list[Column]:
+    names = enumerate(ClassCounts._fields)
+    return [F.count_if(F.col(LABEL) == label).alias(name) for label, name in names]
 
 
 def _per_class(values: Sequence[float | None]) -> Column:
@@ -80,19 +81,24 @@ def model_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
     """The decided returns with both kinds of training weight."""
-    return rows.where(is_labelled()).withColumns(ClassCounts.of(rows).weights())
+    counts = ClassCounts.of(rows)
+    return rows.where(is_labelled()).withColumns(
+        {"balanced_weight": counts.balanced_weight(), "boosting_weight": counts.boosting_weight()}
+    )
 
 
 def class_distribution(rows: DataFrame) -> DataFrame:
     """Each class's size, share, rank by size and training weights."""
-    counts = ClassCounts.of(rows)
-    by_size = sorted((label for label in (0, 1) if counts[label]), key=lambda label: -counts[label])
-    classes = [
-        (label, counts[label], counts[label] / counts.total, rank)
-        for rank, label in enumerate(by_size, start=1)
-    ]
-    columns = {LABEL: "int", "row_count": "bigint", "share": "double", "size_rank": "int"}
-    return small_table(rows.sparkSession, classes, columns).withColumns(counts.weights())
+    per_class = f"stack(2, 0, others, frauds, 1, frauds, others) AS ({LABEL}, own, rest)"
+    classes = rows.agg(*_class_sizes()).selectExpr(per_class)
+    return classes.where("own > 0").selectExpr(
+        LABEL,
+        "own AS row_count",
+        "own / (own + rest) AS share",
+        f"if(own > rest OR own = rest AND {LABEL} = 0, 1, 2) AS size_rank",
+        "if(rest > 0, (own + rest) / (2 * own), 1D) AS balanced_weight",
+        f"if({LABEL} = 1, rest / own, 1D) AS boosting_weight",
+    )
 
 
 def median_values(medians: DataFrame) -> Medians:

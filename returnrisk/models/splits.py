@@ -53,7 +53,8 @@ def _part_number(rows: DataFrame, draw: Column, parts: Sequence[ClassCounts]) ->
 
     starts = zip(*[accumulate(sizes) for sizes in zip(*parts[:-1])])
     positions = {f"start_{number}": position(start) for number, start in enumerate(starts)}
-    found = {row[LABEL]: row.asDict() for row in values_at(rows, [LABEL], draw, positions).collect()}
+    one_per_class = values_at(rows, [LABEL], draw, positions).collect()
+    found = {row[LABEL]: row.asDict() for row in one_per_class}
     return sum(
         flag(draw >= by_label(*[found.get(label, {}).get(name) for label in (0, 1)]))
         for name in positions

@@ -28,10 +28,11 @@ filter(
         sequence(0, length(bin(loads))),
         bits -> if(is_question, load_no >> bits << bits, -(-load_no >> bits << bits)))),
     node -> node < loads)"""
+_TYPICAL_NODES = 4
 
 
 def _with_purchase_loads(returns: DataFrame, purchases: DataFrame, void_minutes: float):
-    """Add when a purchase line first arrived that makes each return look void, or proves it true."""
+    """Add the first loads of purchase lines that make a return look void, and prove it true."""
     receipts = purchases.select(
         "retailer_id",
         F.col("transaction_id").alias("orig_transaction_id"),
@@ -114,5 +115,5 @@ def counts_on_arrival(asked: DataFrame, changes: DataFrame) -> DataFrame:
     )
     rows = questions.unionByName(changes, allowMissingColumns=True)
     stored = materialize(rows.withColumn("is_question", F.col("change").isNull()))
-    strangers = asked.where(~has_customer).selectExpr(*RETURN_KEY, "loaded_at", "0L AS num_true_ret")
-    return by_group_size(stored, CUSTOMER, _answer).unionByName(strangers)
+    strangers = asked.where(~has_customer).select(*RETURN_KEY, "loaded_at", F.lit(0))
+    return by_group_size(stored, CUSTOMER, _answer, growth=_TYPICAL_NODES).union(strangers)

@@ -11,9 +11,9 @@ from returnrisk.functions import features as derived
 from returnrisk.functions.decisions import is_labelled, predicts_fraud
 from returnrisk.functions.numbers import flag, present, whole_quotient
 from returnrisk.operators.history import COUNTS, HISTORY_DAYS, RECENT_DAYS, return_history
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.ordered import Position, values_at
 from returnrisk.operators.returns import VOID_MINUTES, customer_returns
-from returnrisk.operators.skew import lookup
 from returnrisk.schemas import DERIVED_FEATURES, LABEL, RETURN_KEY
 from returnrisk.scratch import materialize
 from returnrisk.session import concurrently

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.times import elapsed
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import (
     has_sale_code,
     is_purchase,
@@ -18,7 +19,6 @@ from returnrisk.operators.returns import (
     judged_returns,
     transaction_customers,
 )
-from returnrisk.operators.skew import lookup
 from returnrisk.schemas import TRANSACTION
 from returnrisk.scratch import materialize
 
@@ -138,7 +138,8 @@ def _cross_returns(lines: DataFrame, links: DataFrame) -> DataFrame:
     buyers = customers.toDF("retailer_id", "orig_transaction_id", "buyer_id")
     matched = judged_returns(lines).where(F.col("purchase_time").isNotNull())
     with_buyer = lookup(matched, buyers, ["retailer_id", "orig_transaction_id"], "inner")
-    pairs = _undirected(lookup(with_buyer, customers, TRANSACTION, "inner"), "customer_id", "buyer_id")
+    with_both = lookup(with_buyer, customers, TRANSACTION, "inner")
+    pairs = _undirected(with_both, "customer_id", "buyer_id")
     return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("lines"))
 
 

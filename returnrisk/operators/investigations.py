@@ -8,6 +8,7 @@ from returnrisk.functions.numbers import dollars, present
 from returnrisk.functions.times import DAY, elapsed, micros, micros_between, month_start
 from returnrisk.operators import trailing
 from returnrisk.operators.history import HISTORY_DAYS
+from returnrisk.operators.joins import lookup, narrowed_to
 from returnrisk.operators.ordered import highest, running, top_per_group
 from returnrisk.operators.returns import (
     attach_customer,
@@ -18,7 +19,7 @@ from returnrisk.operators.returns import (
     return_lines,
     true_returns,
 )
-from returnrisk.operators.skew import by_group_size, lookup
+from returnrisk.operators.skew import by_group_size
 from returnrisk.operators.trailing import AT, Span
 from returnrisk.schemas import CUSTOMER, CUSTOMER_ITEM, RETURN_KEY, TRANSACTION
 from returnrisk.scratch import materialize
@@ -83,11 +84,8 @@ def return_history_evidence(returns: DataFrame, model_data: DataFrame) -> DataFr
 
 def repeat_item_returners(returns: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """Customers and items with two or more true returns within some stretch of ``days``."""
-    lines = materialize(
-        true_returns(returns).select(
-            *CUSTOMER_ITEM, "transaction_id", "return_time", "amount", micros("return_time").alias(AT)
-        )
-    )
+    needed = true_returns(returns).select(*CUSTOMER_ITEM, "transaction_id", "return_time", "amount")
+    lines = materialize(needed.withColumn(AT, micros("return_time")))
     in_year = {"year_returns": trailing.total(F.lit(1), Span.through(days))}
     return (
         trailing.trailing(lines, CUSTOMER_ITEM, in_year)
@@ -108,24 +106,23 @@ def receipt_mismatches(lines: DataFrame) -> DataFrame:
         .groupBy("retailer_id", F.col("orig_transaction_id").alias("transaction_id"), "item_id")
         .agg(F.count("*").alias("return_lines"), *_return_extent())
     )
-    against_receipts = lookup(claims, purchase_times(lines), TRANSACTION, "left_semi")
     bought = purchase_lines(lines).select(*RETURN_KEY, F.lit(True).alias("on_receipt"))
     finding = F.when(F.col("on_receipt").isNull(), "not_on_receipt").when(
         F.col("return_lines") >= 2, "returned_repeatedly"
     )
-    return (
-        lookup(against_receipts, bought, RETURN_KEY)
-        .select(
-            "retailer_id",
-            F.col("transaction_id").alias("orig_transaction_id"),
-            "item_id",
-            finding.alias("finding"),
-            "return_lines",
-            "first_return_time",
-            "last_return_time",
-            "refunded",
-        )
-        .dropna(subset="finding")
+    # Both sides were just made unique by this key, so the join needs no shuffle of its own.
+    checked = claims.join(bought, RETURN_KEY, "left").withColumn("finding", finding)
+    found = materialize(checked.dropna(subset="finding"))
+    receipts = purchase_times(narrowed_to(lines, found.select(*TRANSACTION)))
+    return lookup(found, receipts, TRANSACTION, "left_semi").select(
+        "retailer_id",
+        F.col("transaction_id").alias("orig_transaction_id"),
+        "item_id",
+        "finding",
+        "return_lines",
+        "first_return_time",
+        "last_return_time",
+        "refunded",
     )
 
 
@@ -183,16 +180,14 @@ def top_risk_returns(
 ) -> DataFrame:
     """Each retailer's ``count`` returns with the highest incumbent score in every month."""
     scores = model_data.where(is_probability("model_pred")).select(*RETURN_KEY, "model_pred")
-    times = return_lines(lines).select(*RETURN_KEY, "return_time")
-    dated = lookup(scores, times, RETURN_KEY, "inner")
-    top = top_per_group(
-        dated.withColumn("month_start", month_start("return_time")),
-        ["retailer_id", "month_start"],
-        [F.desc("model_pred"), "transaction_id", "item_id"],
-        count,
-        "risk_rank",
+    times = return_lines(lines).select(
+        *RETURN_KEY, "return_time", month_start("return_time").alias("month_start")
     )
-    return attach_customer(top, links).select(
+    dated = lookup(scores, times, RETURN_KEY, "inner")
+    order = [F.desc("model_pred"), "transaction_id", "item_id"]
+    month = ["retailer_id", "month_start"]
+    top = materialize(top_per_group(dated, month, order, count, "risk_rank"))
+    return attach_customer(top, narrowed_to(links, top.select(*TRANSACTION))).select(
         *RETURN_KEY,
         "month_start",
         "risk_rank",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from returnrisk.functions.decisions import is_labelled
 from returnrisk.functions.numbers import present
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import has_sale_code, is_purchase, is_return, linked_customers
-from returnrisk.operators.skew import lookup
 from returnrisk.schemas import FORM_FIELDS, LINE_KEY, RETURN_KEY, TRANSACTION
 from returnrisk.scratch import materialize
 

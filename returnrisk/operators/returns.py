@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.times import MINUTE, micros_between
-from returnrisk.operators.skew import lookup
+from returnrisk.operators.joins import lookup
 from returnrisk.schemas import LINE_KEY, RETURN_KEY, TRANSACTION
 
 # The sale codes of purchase and return lines, and the time in which a return counts as a void.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.decisions import is_labelled, is_probability, predicts_fraud
-from returnrisk.operators.skew import lookup
+from returnrisk.operators.joins import lookup
 from returnrisk.schemas import INCUMBENT, LABEL, RETURN_KEY
 
 

@@ -26,20 +26,6 @@ SLICE = "_slice"
 IS_CUT = "_is_cut"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, where any key may be hot, to a ``table`` with one row per key.
-
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which is not so for a table that was just aggregated on the join key. Joining on the key's
-    hash as well restores that shape, and gives the sort a cheap, selective leading column.
-    """
-    route = F.hash(*on)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), ["_route", *on], how
-    )
-    return joined.drop("_route")
-
-
 def group_window(keys: Sequence[str]):
     """A window per group, partitioned by the most specific key first because that sorts fastest."""
     return Window.partitionBy(*reversed(keys))
@@ -53,9 +39,10 @@ class _Sample(NamedTuple):
     per_slice: int
 
 
-def _sample(rows: DataFrame) -> _Sample | None:
+def _sample(rows: DataFrame, growth: int = 1) -> _Sample | None:
     """About ``_SAMPLES_PER_TASK * MAX_SLICES`` rows at most; None if all rows fit in one task."""
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    limit = max(limit // growth, 1)
     total = rows.count()
     if total <= limit:
         return None
@@ -67,9 +54,9 @@ def _sample(rows: DataFrame) -> _Sample | None:
     return _Sample(rows.sample(fraction, seed=0), per_task, per_slice)
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def large_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame | None:
     """The keys with more rows than one task should sort, or None if there are none."""
-    sample = _sample(rows.select(*keys))
+    sample = _sample(rows.select(*keys), growth)
     if sample is None:
         return None
     sizes = sample.rows.groupBy(*keys).count().where(F.col("count") > sample.per_task)
@@ -79,14 +66,18 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, bool], DataFrame],
+    growth: int = 1,
 ) -> DataFrame:
     """Apply ``compute(part, small_groups)`` to ordinary and to large groups separately.
 
     The ordinary ones arrive partitioned by ``keys``, so all windows over those keys or finer
     ones share a single shuffle. ``rows`` is read several times and must have no null keys.
+    ``growth`` says by about how much ``compute`` multiplies the rows on its way.
     """
-    large = large_groups(rows, keys)
+    large = large_groups(rows, keys, growth)
     if large is None:
         return compute(rows.repartition(*keys), True)
     ordinary = rows.join(F.broadcast(large), list(keys), "left_anti").repartition(*keys)

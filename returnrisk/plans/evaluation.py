@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, OUTCOMES, is_labelled
 from returnrisk.functions.times import month_start
 from returnrisk.operators import metrics, review, savings, scores
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import return_lines
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.operators.savings import Economics
-from returnrisk.operators.skew import lookup
 from returnrisk.schemas import INCUMBENT, LABEL, RETURN_KEY, SUPPLIED_FEATURES
 from returnrisk.scratch import materialize
 from returnrisk.sources.exports import export_high_risk

@@ -66,7 +66,8 @@ WITH {SCORES}
 SELECT retailer_id, model, step AS best_step, tp, fp, 150 * tp - 50 * fp AS net_saving,
        max(net_saving) FILTER (step = 50) OVER (PARTITION BY retailer_id, model) AS default_saving
 FROM (SELECT retailer_id, model, step, {_STEP_OUTCOMES} FROM {_AT_EVERY_STEP} GROUP BY 1, 2, 3)
-QUALIFY row_number() OVER (PARTITION BY retailer_id, model ORDER BY net_saving DESC, step DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY retailer_id, model ORDER BY net_saving DESC, step DESC) = 1"""
 
 INCUMBENT_METRICS_BY_RETAILER = f"""
 WITH {SCORES}

@@ -62,8 +62,8 @@ SELECT retailer_id, feature, count(*) - count(excess) AS skipped_count,
 FROM compared GROUP BY 1, 2"""
 
 _BOUNDS = ", ".join(
-    f"('{name}', {field.minimum}::DOUBLE, {'NULL' if field.maximum is None else field.maximum}::DOUBLE)"
-    for name, field in FORM_FIELDS.items()
+    f"('{name}', {minimum}::DOUBLE, {'NULL' if maximum is None else maximum}::DOUBLE)"
+    for name, (_, minimum, maximum) in FORM_FIELDS.items()
 )
 
 INPUT_RANGE_VIOLATIONS = f"""

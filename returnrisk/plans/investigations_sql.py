@@ -103,7 +103,9 @@ FROM items WHERE true_returns > 0 QUALIFY item_rank <= 10"""
 
 EXCHANGE_CHAINS = f"""
 WITH RECURSIVE {LINES},
-starts AS (SELECT retailer_id, transaction_id, min(transaction_time) AS began FROM lines GROUP BY ALL),
+starts AS (
+    SELECT retailer_id, transaction_id, min(transaction_time) AS began FROM lines GROUP BY ALL
+),
 parents AS (
     SELECT r.retailer_id, r.transaction_id, min(r.orig_transaction_id) AS parent
     FROM returned r JOIN starts own USING (retailer_id, transaction_id)

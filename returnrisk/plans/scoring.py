@@ -30,7 +30,7 @@ TOP_FEATURES = 10
 UPLOAD = ["upload_id"]
 
 
-def saved_forest(rows: DataFrame, store: Store, settings: TrainingSettings = DEFAULTS) -> FraudModel:
+def saved_forest(rows: DataFrame, store: Store, settings: TrainingSettings) -> FraudModel:
     """Fit a forest on all decided handed-in rows, save it, and return it as loaded again."""
     save_bundle(TrainingSet.of(rows, ROW_KEY, settings, holdout=False).fit(FOREST), store)
     return load_bundle(store)
@@ -42,7 +42,7 @@ def score_with_saved_model(
     destination: Destination = None,
     settings: TrainingSettings = DEFAULTS,
 ) -> DataFrame:
-    """Score every handed-in row from a saved and reloaded forest, leaving its values as they came."""
+    """Score every handed-in row with a saved and reloaded forest; its values stay as they came."""
     rows = as_source(spark, source).feature_rows()
     model = saved_forest(rows, Store(spark, destination), settings)
     return review.review_columns(model.score(rows), ROW_KEY)
@@ -85,23 +85,19 @@ def _store_review(
     model: FraudModel, scored: DataFrame, store: Store, by: Sequence[str] = (), top=TOP_FEATURES
 ) -> None:
     """Store summaries of scored rows per group of ``by``, and metrics where they have labels."""
-    reports = {
-        "review_overview": lambda: review.prediction_overview(scored, by),
-        "review_histogram": lambda: review.score_histogram(scored, by),
-        "review_top_features": lambda: feature_importance(store.spark, [model], top),
-    }
-    labels = scored if LABEL in scored.columns else scored.withColumn(LABEL, F.lit(None).cast("int"))
-    judged = labels.where(is_labelled()).select(
-        *by, LABEL, PREDICTION, F.col(PROBABILITY).alias("score")
-    )
-    reports |= {
-        "review_metrics": lambda: metrics.classification_metrics(judged, by, PREDICTION),
-        "review_confusion": lambda: metrics.confusion_matrix(judged, by, PREDICTION),
-        "review_sweep": lambda: metrics.threshold_sweep(judged, by),
-    }
-    concurrently(
-        store.spark,
-        [lambda name=name: store.replace(name, reports[name]()) for name in reports],
+    label = F.col(LABEL) if LABEL in scored.columns else F.lit(None).cast("int")
+    judged = scored.select(
+        *by, label.alias(LABEL), PREDICTION, F.col(PROBABILITY).alias("score")
+    ).where(is_labelled())
+    store.replace_all(
+        {
+            "review_overview": review.prediction_overview(scored, by),
+            "review_histogram": review.score_histogram(scored, by),
+            "review_metrics": metrics.classification_metrics(judged, by, PREDICTION),
+            "review_confusion": metrics.confusion_matrix(judged, by, PREDICTION),
+            "review_sweep": metrics.threshold_sweep(judged, by),
+            "review_top_features": feature_importance(store.spark, [model], top),
+        }
     )
 
 

@@ -1,6 +1,7 @@
 """Jobs that fit models and report on them."""
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,7 +213,8 @@ def cross_validate_models(
     spark: SparkSession, source: SourceLike, settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:
     """How stable each classifier's ROC-AUC is over five folds of the handed-in rows."""
-    return experiments.cross_validate(_handed_in(spark, source, settings, holdout=False, folds=True))
+    data = _handed_in(spark, source, settings, holdout=False, folds=True)
+    return experiments.cross_validate(data)
 
 
 def tree_feature_importances(
@@ -235,5 +237,7 @@ def logistic_coefficients(
     terms = {}
     if prepare.ClassCounts.of(rows).has_both:
         predictors = Predictors.ignoring_empty(prepare.predictor_medians(rows)).scaled_on(rows)
-        terms = fit_model(LOGISTIC, rows, ROW_KEY, predictors, settings).coefficients()
+        # Coefficients of correlated predictors settle long after the probabilities have.
+        exact = replace(settings, logistic_tolerance=min(settings.logistic_tolerance, 1e-10))
+        terms = fit_model(LOGISTIC, rows, ROW_KEY, predictors, exact).coefficients()
     return small_table(spark, terms.items(), {"term": "string", "coefficient": "double"})

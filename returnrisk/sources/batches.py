@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.times import day_literal, day_of
+from returnrisk.operators.joins import narrowed_to
 from returnrisk.operators.ordered import top_per_group
-from returnrisk.operators.skew import lookup
 from returnrisk.schemas import ddl
 from returnrisk.sources.store import Store
 
@@ -99,15 +99,15 @@ class KeyedTable(BatchTable):
         self.keys = list(keys)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Upsert ``rows``; those with ``is_removed`` set, if there is such a column, are removed."""
+        """Upsert ``rows``; those marked in an optional column ``is_removed`` are removed."""
         changes = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
         return super().write(batch, changes)
 
     def state(self, batch: int, only: DataFrame | None = None) -> DataFrame:
-        """The table as ``batch`` finds it, or just its rows with the unique keys of ``only``."""
+        """The table as ``batch`` finds it, or as much as covers the keys of ``only``."""
         changes = self.before(batch)
         if only is not None:
-            changes = lookup(changes, only.select(*self.keys), self.keys, "left_semi")
+            changes = narrowed_to(changes, only.select(*self.keys))
         latest = top_per_group(changes, self.keys, [F.desc(BATCH)], 1, "_age")
         return latest.where(~F.col(REMOVED)).select(*self.columns, BATCH).drop(REMOVED)
 

@@ -65,7 +65,8 @@ def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_P
         "upload": F.concat_ws("_", F.col("upload_id").cast("string"), continuation),
     }
     located = flagged.withColumns(folder)
-    body = located.select(*folder, "review_rank", _upload_cells(F.col, "extra_values").alias("cells"))
+    cells = _upload_cells(F.col, "extra_values")
+    body = located.select(*folder, "review_rank", cells.alias("cells"))
     headers = located.where(place % rows_per_file == 0).select(
         *folder, F.lit(0), _upload_cells(F.lit, "extra_names")
     )

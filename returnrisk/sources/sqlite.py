@@ -122,13 +122,15 @@ class SqliteSource(Source):
                 raise SourceError(f"Cannot read database {file}: {error}") from error
             columns = columns or list(stored)
             require_columns(stored, columns, f"Table {name} in {file}")
-            types = {column: TABLES.get(table, {}).get(column, stored[column]) for column in columns}
+            known = stored | TABLES.get(table, {})
+            types = {column: known[column] for column in columns}
             select = f"SELECT {', '.join(map(_quoted, columns))} FROM {_quoted(name)}"
             ranges += [(uri, f"{select} WHERE {condition}") for condition in conditions]
         if not ranges:
             raise SourceError(f"Table {table} not found in {', '.join(map(str, self.files))}")
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in types.items()])
         numbered = [(number, *entry) for number, entry in enumerate(ranges)]
-        parts = small_table(self.spark, numbered, {"task": "int", "uri": "string", "query": "string"})
+        layout = {"task": "int", "uri": "string", "query": "string"}
+        parts = small_table(self.spark, numbered, layout)
         one_per_task = parts.repartitionById(len(ranges), "task")
         return one_per_task.mapInArrow(_range_reader(schema), ddl(types))

@@ -49,7 +49,8 @@ class Store(Source):
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``rows`` under the name and return them as read back."""
         if partition_by:
-            writer = replacing_writer(rows.hint("rebalance", partition_by)).partitionBy(partition_by)
+            gathered = rows.hint("rebalance", partition_by)
+            writer = replacing_writer(gathered).partitionBy(partition_by)
         else:
             writer = replacing_writer(rows)
         writer.parquet(str(self.path(table)))

@@ -1,8 +1,9 @@
 """What has to be remembered of past lines in order to judge late ones.
 
 A late return changes its customer's later history. A late purchase turns earlier returns into
-voids, or back. The ledger keeps returns and purchase times in two narrow tables, and finds the
-few stored rows that a new batch bears on.
+voids, or back. The ledger keeps returns and purchase times in two narrow tables, and picks out the
+stored rows that a new batch bears on while it scans them; the rest of the history is never
+shuffled. A few unaffected keys may be picked as well, and are merely judged again.
 """
 
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.times import DAY, micros_between
+from returnrisk.operators.joins import lookup, narrowed_to
 from returnrisk.operators.returns import (
     attach_customer,
     flag_true_returns,
@@ -18,7 +20,6 @@ from returnrisk.operators.returns import (
     is_return,
     link_purchase,
 )
-from returnrisk.operators.skew import lookup
 from returnrisk.schemas import CUSTOMER, RETURN_KEY, RETURN_KEY_TYPES, TRANSACTION
 from returnrisk.session import concurrently
 from returnrisk.sources.batches import BATCH, BatchTable, UniqueTable
@@ -41,10 +42,6 @@ _PURCHASE_COLUMNS = {
 _RECEIPT = ["retailer_id", "orig_transaction_id"]
 
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
-
-
 @dataclass(frozen=True)
 class LedgerView:
     """The ledger just after a batch: what the batch brought, and what was there before."""
@@ -60,14 +57,15 @@ class LedgerView:
 
     def reopened_returns(self) -> DataFrame:
         """Earlier returns whose receipt has just gained a purchase line."""
-        return _among(self.old_returns, self.new_purchases.select(*TRANSACTION).toDF(*_RECEIPT))
+        receipts = self.new_purchases.select(*TRANSACTION).toDF(*_RECEIPT)
+        return narrowed_to(self.old_returns, receipts)
 
     def touched_returns(self) -> DataFrame:
         """The returns that are new, or that may have changed between void and true."""
         return self.new_returns.unionByName(self.reopened_returns())
 
     def returns_of_customers(self, rows: DataFrame) -> DataFrame:
-        return _among(self.returns, rows.select(*CUSTOMER))
+        return narrowed_to(self.returns, rows.select(*CUSTOMER))
 
     def returns_around(self, rows: DataFrame, days_before: int, days_after: int = 0) -> DataFrame:
         """The same customers' returns near those in ``rows``, whose earliest time is ``since``."""
@@ -75,7 +73,7 @@ class LedgerView:
             F.min("return_time").alias("since"), F.max("return_time").alias("until")
         )
         return (
-            lookup(self.returns, periods, CUSTOMER, "inner")
+            lookup(self.returns_of_customers(rows), periods, CUSTOMER, "inner")
             .where(micros_between("return_time", "since") <= days_before * DAY)
             .where(micros_between("until", "return_time") <= days_after * DAY)
             .drop("until")
@@ -83,7 +81,7 @@ class LedgerView:
 
     def purchases_behind(self, returns: DataFrame) -> DataFrame:
         """The purchase times, each with its first load, on the receipts of ``returns``."""
-        return _among(self.purchases, returns.select(*_RECEIPT).toDF(*TRANSACTION))
+        return narrowed_to(self.purchases, returns.select(*_RECEIPT).toDF(*TRANSACTION))
 
     def judge(self, returns: DataFrame) -> DataFrame:
         """Add ``purchase_time`` and ``is_void`` by all that is known now."""
@@ -108,7 +106,7 @@ class Ledger:
             unseen = self.returns.unseen(batch, arrived)
             if self.links is None:
                 return self.returns.write(batch, unseen.withColumn("customer_id", F.lit(None)))
-            links = _among(self.links, arrived.select(*TRANSACTION))
+            links = narrowed_to(self.links, arrived.select(*TRANSACTION))
             return self.returns.write(batch, attach_customer(unseen, links))
 
         def add_purchases() -> DataFrame:

@@ -12,8 +12,8 @@ from returnrisk.functions.times import DAY, SECOND, elapsed, micros_between, tim
 from returnrisk.operators.activity import daily_activity
 from returnrisk.operators.arrival import counts_on_arrival, history_changes
 from returnrisk.operators.history import HISTORY_DAYS
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import has_sale_code
-from returnrisk.operators.skew import lookup
 from returnrisk.schemas import CUSTOMER, LINE_KEY, RETURN_KEY, RETURN_KEY_TYPES, TABLES
 from returnrisk.scratch import materialize, scratch_scope
 from returnrisk.session import concurrently
@@ -79,7 +79,7 @@ def stream_line_ingest(spark: SparkSession, source: FeedLike, destination: Desti
 
 
 def stream_daily_activity(spark: SparkSession, source: FeedLike, destination: Destination = None):
-    """Keep ``daily_activity``: totals per retailer and day, late lines counting in their own day."""
+    """Keep ``daily_activity``: totals per retailer and day, with late lines in their own day."""
     store = Store(spark, destination)
     days = KeyedTable(store, "daily_activity", _DAY_COLUMNS, ["retailer_id", "activity_date"])
     counted = UniqueTable(store, f"ledgers/{days.name}/lines", TABLES[LINES], LINE_KEY, "loaded_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.functions.times import time_literal
 from returnrisk.operators.history import HISTORY_DAYS, return_history
-from returnrisk.operators.skew import lookup
+from returnrisk.operators.joins import lookup
 from returnrisk.schemas import RETURN_KEY, RETURN_KEY_TYPES
 from returnrisk.scratch import materialize, scratch_scope
 from returnrisk.sources.batches import BATCH, KeyedTable
@@ -28,7 +28,8 @@ def _recomputed(view: LedgerView) -> DataFrame:
     return (
         return_history(judged, ["num_true_ret", "days_since_oldest_return"], keep=["since"])
         .where("return_time >= since")
-        .selectExpr(*RETURN_KEY, "num_true_ret", "days_since_oldest_return AS days_since_last_return")
+        .withColumnRenamed("days_since_oldest_return", "days_since_last_return")
+        .select(*RETURN_KEY, *_FEATURES)
     )
 
 

@@ -13,6 +13,7 @@ from returnrisk.functions.features import is_first_return
 from returnrisk.functions.times import day_of
 from returnrisk.models.bundle import load_bundle
 from returnrisk.models.classifiers import TrainingSettings
+from returnrisk.operators.joins import narrowed_to
 from returnrisk.operators.metrics import outcomes
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.operators.scores import with_labels
@@ -31,7 +32,11 @@ _QUEUE_COLUMNS = {
     name: TABLES[SCORES][name] for name in (*_ENTRY_KEY, "score_id", "score", "scored_at")
 }
 _DAY_KEY = ["model_name", "score_date"]
-_OUTCOME_COLUMNS = {"model_name": "string", "score_date": "date"} | dict.fromkeys(OUTCOMES, "bigint")
+_OUTCOME_COLUMNS = {
+    "model_name": "string",
+    "score_date": "date",
+    **dict.fromkeys(OUTCOMES, "bigint"),
+}
 
 # State on the executors' disks rather than their heaps, checkpointed as changes only.
 _DISK_STATE = {
@@ -39,6 +44,7 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -102,8 +108,9 @@ def stream_model_metrics(
     judged = _scoring_events(store, f"ledgers/{days.name}/scores")
 
     def handle(scores: DataFrame, batch: int) -> None:
-        events = with_labels(judged.add(batch, scores), model_data)
-        dated = events.withColumn("score_date", day_of("scored_at"))
+        events = judged.add(batch, scores)
+        labels = narrowed_to(model_data, events.select(*RETURN_KEY))
+        dated = with_labels(events, labels).withColumn("score_date", day_of("scored_at"))
         days.accumulate(batch, outcomes(dated, _DAY_KEY))
 
     feed = as_feed(source, SCORES, store)
@@ -140,5 +147,6 @@ def stream_score_returns(
         PREDICTION,
     )
     table = str(store.path("scored_rows"))
-    consume(feed, store, {"scored_rows": scored.writeStream.format("parquet").option("path", table)})
+    sink = scored.writeStream.format("parquet").option("path", table)
+    consume(feed, store, {"scored_rows": sink})
     return spark.read.schema(scored.schema).parquet(table)

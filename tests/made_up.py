@@ -30,10 +30,9 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
-def line(transaction, time, item=1, sale="N", original=None, amount=None, loaded=None, retailer="A"):
+def line(number, time, item=1, sale="N", original=None, amount=None, loaded=None, retailer="A"):
     time = datetime.fromisoformat(time) if isinstance(time, str) else time
-    loaded = datetime.fromisoformat(loaded) if isinstance(loaded, str) else loaded
-    return (retailer, transaction, time, item, sale, original, amount, loaded or time)
+    return (retailer, number, time, item, sale, original, amount, loaded or time)
 
 
 def _moment(chance: random.Random) -> datetime:
@@ -107,8 +106,8 @@ def awkward_rows(seed: int = 1) -> dict[str, list]:
     ]
     models = ["shadow", "shadow", "Shadow", "incumbent"]
     score_log = [
-        (number, *chance.choice(keys), chance.choice(models), score(), START + timedelta(number % 3))
-        for number in chance.sample(range(5000), 700)
+        (event, *chance.choice(keys), chance.choice(models), score(), START + timedelta(event % 3))
+        for event in chance.sample(range(5000), 700)
     ]
     one_class = next(row[:3] for row in model_data if row[3] == 0)
     score_log += [*score_log[:40], (-1, *one_class, "lonely", 0.9, START)]

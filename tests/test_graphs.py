@@ -16,7 +16,7 @@ def count_passes(monkeypatch) -> list:
 def test_a_long_exchange_chain_is_followed_to_its_root_in_few_passes(spark, monkeypatch):
     ids = random.Random(3).sample(range(10_000), 301)
     lines = [line(number, START + timedelta(day), sale="Y") for day, number in enumerate(ids)]
-    lines += [line(ids[day], START + timedelta(day), original=ids[day - 1]) for day in range(1, 301)]
+    lines += [line(ids[n], START + timedelta(n), original=ids[n - 1]) for n in range(1, 301)]
     passes = count_passes(monkeypatch)
     found = graphs.exchange_chains(table(spark, "transaction_lines", lines))
     assert_same_rows(found, [("A", ids[day], ids[0], day, float(day)) for day in range(1, 301)])

@@ -2,9 +2,9 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
+from returnrisk.operators import joins
 from returnrisk.operators.history import return_history
 from returnrisk.operators.returns import customer_returns, link_purchase, purchase_times
 from returnrisk.plans import evaluation, history, investigations
@@ -44,9 +44,19 @@ def test_filters_and_columns_reach_the_scan(spark, sample_tables):
     assert "ReadSchema: struct<amount:double,return_fraud:int>" in loaded
 
 
-@pytest.mark.parametrize("job", [investigations.top_risk_returns, investigations.most_returned_items])
-def test_top_lists_are_trimmed_before_the_shuffle(spark, sample_tables, job):
-    assert re.search(r"WindowGroupLimit .* Partial", executed_plan(job(spark, sample_tables)))
+def test_top_lists_are_trimmed_before_the_shuffle(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr("returnrisk.operators.investigations.materialize", lambda rows: rows)
+    for job in (investigations.top_risk_returns, investigations.most_returned_items):
+        assert re.search(r"WindowGroupLimit .* Partial", executed_plan(job(spark, sample_tables)))
+
+
+def test_a_key_filter_keeps_all_matches_and_shuffles_only_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1 << 10)
+    stored, keys = spark.range(200_000), spark.range(0, 200_000, 80)
+    kept = joins.narrowed_to(stored, keys)
+    assert kept.join(keys, "id").count() == keys.count()
+    assert kept.count() < keys.count() + 0.005 * stored.count()
+    assert executed_plan(kept).count("Exchange hashpartitioning") == 1
 
 
 def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(spark, sample_tables):
@@ -57,7 +67,7 @@ def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(spark, samp
 
 def test_a_receipt_that_a_third_of_all_returns_name_is_split_over_tasks(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("'A' AS retailer_id", "id AS transaction_id")
-    purchases = rows.selectExpr("*", "'Y' AS sale", "TIMESTAMP_NTZ '2023-01-01' AS transaction_time")
+    purchases = rows.selectExpr("*", "'Y' AS sale", "localtimestamp() AS transaction_time")
     receipt = F.expr("if(transaction_id % 3 = 0, 0, transaction_id)")
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -29,7 +29,7 @@ def test_the_newer_decision_is_the_one_that_is_judged(spark, label, incumbent, n
 
 @pytest.mark.parametrize(
     ("returned", "bought", "rate"),
-    [(5, 20, 0.25), (0, 10, 0), (5, 0, None), (0, 0, None), (1, 3, 1 / 3), (10, 5, 2), (1, -2, -0.5)],
+    [(3, 12, 0.25), (0, 8, 0), (4, 0, None), (0, 0, None), (1, 3, 1 / 3), (6, 3, 2), (1, -2, -0.5)],
 )
 def test_true_return_rate(spark, returned, bought, rate):
     assert record(spark, num_true_ret=returned, num_pur=bought)["true_return_rate"] == rate
@@ -41,7 +41,7 @@ def test_absent_columns_take_their_defaults(spark):
 
 
 def test_given_fields_are_kept(spark):
-    values = ["B", 7, 8, True, True, 0.15, 100.0, 15.0, 12.0, 500.0, 50.0, False]
+    values = ["B", 7, 8, True, True, 0.4, 25.0, 9.0, 3.0, 310.5, -42.0, False]
     fields = dict(zip(TABLES["prediction_log"], values))
     assert record(spark, **fields) == fields | {"is_correct": False, "true_return_rate": 0.12}
 

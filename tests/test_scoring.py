@@ -64,7 +64,7 @@ def test_scoring_names_all_missing_features(forest, handed_in):
         forest.score(handed_in.drop("amount", "num_pur"))
 
 
-def test_scores_do_not_depend_on_other_rows_or_column_order(spark, learnable_tables, handed_in, forest):
+def test_scores_ignore_other_rows_and_column_order(spark, learnable_tables, handed_in, forest):
     scored = scoring.score_with_saved_model(spark, learnable_tables, settings=SMALL_MODELS)
     assert_same_rows(scored.select(*handed_in.columns), handed_in)
     few = handed_in.where("amount IS NULL").select("row_id", *reversed(FEATURES))

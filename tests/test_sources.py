@@ -114,7 +114,7 @@ def test_missing_database_parts_are_named(spark, tmp_path):
 
 
 def test_every_source_gives_the_declared_types(spark, tmp_path):
-    rows = spark.sql("SELECT float('NaN') AS amount, 3 AS num_pur, 1L AS return_fraud, 'x' AS other")
+    rows = spark.sql("SELECT float('NaN') AS amount, 3 AS num_pur, 1L AS return_fraud, 0 AS other")
     rows.write.orc(str(tmp_path / "model_data_new"))
     rows.write.mode("overwrite").saveAsTable("model_data_new")
     for source in (FolderSource(spark, tmp_path, "orc"), CatalogSource(spark, "default")):

@@ -79,7 +79,9 @@ def test_shuffled_and_repeated_rows_with_a_stop(
 
 def test_counts_on_arrival_when_batches_end_inside_loads(spark, tmp_path, monkeypatch):
     tables = awkward_rows(seed=2)
-    quarterly = [(*row[:7], START + timedelta((row[7] - START).days // 90)) for row in tables[LINES]]
+    quarterly = [
+        (*facts, START + timedelta((loaded - START).days // 90)) for *facts, loaded in tables[LINES]
+    ]
     source = write_tables(tmp_path / "in", **tables | {LINES: quarterly})
     quarterly.sort(key=lambda row: row[7])
     early = [row for row in quarterly if row[7] < START + timedelta(6)]
@@ -120,11 +122,11 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert len(list((tmp_path / "out" / "clean_lines").glob("batch=*"))) == 3
     assert not (tmp_path / "out" / "replay").exists()
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantined_lines"))
-    miscoded = run_sql(f"SELECT DISTINCT * FROM {LINES} WHERE sale NOT IN ('Y', 'N')", tmp_path / "in")
-    assert quarantined.count() == miscoded.num_rows > 0
+    miscoded = f"SELECT DISTINCT * FROM {LINES} WHERE sale NOT IN ('Y', 'N')"
+    assert quarantined.count() == run_sql(miscoded, tmp_path / "in").num_rows > 0
 
 
-def test_streamed_scores_equal_batch_scores_and_a_restart_adds_none(spark, learnable_tables, tmp_path):
+def test_streamed_scores_equal_batch_scores_after_a_restart(spark, learnable_tables, tmp_path):
     scores.stream_score_returns(spark, learnable_tables, tmp_path, settings=SMALL_MODELS)
     # Without its commit record the last batch runs again, as after a stop.
     for record in (tmp_path / "checkpoints" / "scored_rows" / "commits").glob("*2*"):

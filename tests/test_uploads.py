@@ -50,13 +50,14 @@ def expected_records(upload, text):
         markers = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
         unreadable = any(number(field) is None and field not in markers for field in fields)
         is_bad = unreadable or len(record) > len(header)
-        yield upload, record_no, *map(number, fields), int(label) if label in (0, 1) else None, is_bad
+        yield upload, record_no, *map(number, fields), {0: 0, 1: 1}.get(label), is_bad
 
 
 def random_file(chance):
     """A made-up file with shuffled, repeated and extra columns and deliberately odd fields."""
     plain = ["1", "0", "-0", "1.0", "-2.50", ".5", "5.", "+1e-3", " 7 ", "", "NA", "nan", "NULL"]
-    odd = ["1e999", "inf", "$4.20", "1,5", "1d", "0x1", "\t1", "1\n", "٣", ".", '"', 'a"",\r\n"b', "Na"]
+    odd = ["1e999", "inf", "$4.20", "1,5", "1d", "0x1", "\t1", "1\n", "٣", ".", "Na"]
+    odd += ['"', 'a"",\r\n"b']
     header = [*FEATURES, *chance.choices([LABEL, "note", "a,\nb", "amount", " amount", ""], k=3)]
     chance.shuffle(header)
     text = io.StringIO()
@@ -76,7 +77,8 @@ def odd_tables(tmp_path_factory):
     chance = random.Random(5)
     long_note = '"' + 'x"",\n' * 200_000 + '"'
     texts = [None, "", "\n\r\n", BOM, HEADER, HEADER.upper(), HEADER.replace(",", ";"), '""']
-    texts += [f"note,{HEADER}\n{long_note},{ONES}\n \n,\n", f'{HEADER}{",x" * 5000}\n"1"{"," * 5000}']
+    texts += [f"note,{HEADER}\n{long_note},{ONES}\n \n,\n"]
+    texts += [f'{HEADER}{",x" * 5000}\n"1"{"," * 5000}']
     texts += [random_file(chance) for _ in range(150)]
     uploads = [(upload, "f.csv", START, None, text) for upload, text in enumerate(texts)]
     return write_tables(tmp_path_factory.mktemp("uploads"), upload_files=uploads)
