@@ -44,6 +44,10 @@ SOURCE_TYPES: dict[str, Callable[[SparkSession, str], Source]] = {
 }
 
 Arguments = argparse.Namespace
+Action = Callable[[SparkSession, Arguments], DataFrame]
+Option = Callable[[argparse.ArgumentParser], object]
+
+COMMANDS: dict[Action, Sequence[Option]] = {}
 
 
 def _jobs_in(*modules) -> dict[str, Callable[..., DataFrame]]:
@@ -66,19 +70,69 @@ JOBS = (
 )
 
 
+def command(*options: Option) -> Callable[[Action], Action]:
+    """Make a function the command of its name, with its docstring as the help."""
+
+    def register(action: Action) -> Action:
+        COMMANDS[action] = options
+        return action
+
+    return register
+
+
+def option(name: str, **details) -> Option:
+    return lambda parser: parser.add_argument(name, **details)
+
+
+def switch(name: str, **details) -> Option:
+    """An option that is on unless turned off with ``--no-NAME``."""
+    return option(name, action=argparse.BooleanOptionalAction, default=True, **details)
+
+
+def fields_of(kind: type) -> Option:
+    """One option for each field of a dataclass."""
+
+    def add_to(parser: argparse.ArgumentParser) -> None:
+        group = parser.add_argument_group(kind.__name__, inspect.getdoc(kind))
+        for field in fields(kind):
+            reading = {"action": "store_true"} if field.type is bool else {"type": field.type}
+            name = "--" + field.name.replace("_", "-")
+            group.add_argument(name, default=field.default, help="default: %(default)s", **reading)
+
+    return add_to
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+SOURCE_TYPE = option("--source-type", choices=SOURCE_TYPES, default="parquet")
+SOURCE = SOURCE_TYPE, option("--source-path", required=True, help="folder, file or database name")
+OPTIONAL_SOURCE = SOURCE_TYPE, option("--source-path", help="folder, file or database name")
+DESTINATION = option("--destination", required=True, help="folder for stored tables")
+MODEL = option("--model", required=True, help="the destination of save-model")
+THRESHOLD = option("--threshold", type=float, default=DEFAULT_THRESHOLD)
+
+
 def _source(spark: SparkSession, args: Arguments) -> Source | None:
     return SOURCE_TYPES[args.source_type](spark, args.source_path) if args.source_path else None
 
 
-def _options(kind: type, args: Arguments):
+def _options[T](kind: type[T], args: Arguments) -> T:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
 
-def _call(job: Callable[..., DataFrame], spark: SparkSession, source, **offered) -> DataFrame:
+def _call(
+    job: Callable[..., DataFrame], spark: SparkSession, source: Source | Feed, **offered
+) -> DataFrame:
     accepted = inspect.signature(job).parameters
     return job(spark, source, **{name: offered[name] for name in offered if name in accepted})
 
 
+@command(*SOURCE, DESTINATION, fields_of(FeatureRules), fields_of(TrainingSettings))
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build and store the features, then train and compare the models."""
     settings, rules = _options(TrainingSettings, args), _options(FeatureRules, args)
@@ -86,6 +140,7 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     return training.run_full_workflow(spark, source, args.destination, settings, rules)
 
 
+@command(*SOURCE, DESTINATION, fields_of(FeatureRules))
 def build_features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Only build and store the features."""
     store = Store(spark, args.destination)
@@ -93,23 +148,40 @@ def build_features(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read("feature_report")
 
 
+@command(DESTINATION, fields_of(TrainingSettings))
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Only train and compare the models, on the features stored in the destination."""
     store = Store(spark, args.destination)
     return training.compare_on_stored_features(store, _options(TrainingSettings, args))
 
 
+@command(DESTINATION, fields_of(TrainingSettings))
 def save_model(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train the production forest on the features stored in the destination, and save it there."""
     store = Store(spark, args.destination)
     return training.save_from_stored_features(store, _options(TrainingSettings, args))
 
 
+@command(
+    *SOURCE,
+    DESTINATION,
+    option("--bare-lines", action="store_true", help="the lines have no amount and loaded_at"),
+)
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the three source tables into the destination, to use that as the source from then on."""
     return intake.ingest_tables(_source(spark, args), args.destination, args.bare_lines)
 
 
+@command(*SOURCE, DESTINATION)
+def merge_load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the source's lines, as the next load, into the history features in the destination."""
+    tables = _source(spark, args)
+    stored = refresh.HistoryTable(Store(spark, args.destination), tables.links())
+    stored.apply(stored.next_load, tables.read("transaction_lines"))
+    return stored.read().groupBy("merge_action").count()
+
+
+@command(option("--csv-folder"), *OPTIONAL_SOURCE, MODEL, THRESHOLD, DESTINATION)
 def review_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score, summarise and export a folder of CSV files, or the source's table of uploads."""
     if not (args.csv_folder or args.source_path):
@@ -120,6 +192,16 @@ def review_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     return Store(spark, args.destination).read("review_overview")
 
 
+@command(
+    option("csv", help="a file, or a folder of files with one header"),
+    MODEL,
+    THRESHOLD,
+    DESTINATION,
+    option("--min-probability", type=float, help="default: the threshold"),
+    option("--top-features", type=int, default=scoring.TOP_FEATURES),
+    switch("--only-fraud", help="export only predicted frauds"),
+    switch("--multiline", help="fields may hold line breaks, so files cannot be split"),
+)
 def review_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score, summarise and export one CSV table of any size."""
     model, store = load_bundle(Store(spark, args.model)), Store(spark, args.destination)
@@ -130,18 +212,28 @@ def review_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read("review_overview")
 
 
+@command(option("values", type=_pair, nargs="*", metavar="FEATURE=VALUE"), MODEL, THRESHOLD)
 def score_entry(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score one return given as FEATURE=VALUE pairs; the other features take the form's presets."""
     entry = from_records(spark, [dict(args.values)])
     return review_columns(load_bundle(Store(spark, args.model)).score(entry, args.threshold))
 
 
+@command(option("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS)), *SOURCE, DESTINATION)
 def job(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job by name and store its result under results/NAME in the destination."""
     result = _call(JOBS[args.name], spark, _source(spark, args), destination=args.destination)
     return Store(spark, args.destination).replace(f"results/{args.name}", result)
 
 
+@command(
+    option("name", choices=STREAMING_JOBS),
+    option("--feed", required=True, help="folder of arriving Parquet files"),
+    option("--files-per-batch", type=int),
+    option("--model", help="the destination of save-model, for stream_score_returns"),
+    *OPTIONAL_SOURCE,
+    DESTINATION,
+)
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Let a streaming job work off the files that have reached a feed folder since its last run."""
     feed = Feed(args.feed, args.files_per_batch)
@@ -149,73 +241,16 @@ def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     return _call(STREAMING_JOBS[args.name], spark, feed, destination=args.destination, **lookups)
 
 
-def _pair(text: str) -> tuple[str, str]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
-    return name, value
-
-
-def _add_source(command: argparse.ArgumentParser, required: bool = True) -> None:
-    command.add_argument("--source-type", choices=SOURCE_TYPES, default="parquet")
-    command.add_argument("--source-path", required=required, help="folder, file or database name")
-
-
-def _add_options(command: argparse.ArgumentParser, kind: type) -> None:
-    group = command.add_argument_group(kind.__name__, inspect.getdoc(kind))
-    for field in fields(kind):
-        reading = {"action": "store_true"} if field.type is bool else {"type": field.type}
-        option = "--" + field.name.replace("_", "-")
-        group.add_argument(option, default=field.default, help="default: %(default)s", **reading)
-
-
-def _add_scoring(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--model", required=True, help="the destination of save-model")
-    command.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("returnrisk", description="Find abusive retail returns.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = {}
-    for action in (
-        *(run, build_features, compare, save_model, ingest),
-        *(review_uploads, review_csv, score_entry, job, follow),
-    ):
+    for action, options in COMMANDS.items():
         name, summary = action.__name__.replace("_", "-"), inspect.getdoc(action)
-        command = commands[action] = subparsers.add_parser(name, help=summary, description=summary)
-        command.set_defaults(action=action)
-        command.add_argument("--conf", type=_pair, action="append", help="a Spark setting")
-        if action is not score_entry:
-            command.add_argument("--destination", required=True, help="folder for stored tables")
-
-    for action in (run, build_features, ingest, job):
-        _add_source(commands[action])
-    for action in (review_uploads, follow):
-        _add_source(commands[action], required=False)
-    for action in (run, build_features):
-        _add_options(commands[action], FeatureRules)
-    for action in (run, compare, save_model):
-        _add_options(commands[action], TrainingSettings)
-    for action in (review_uploads, review_csv, score_entry):
-        _add_scoring(commands[action])
-
-    switch = {"action": argparse.BooleanOptionalAction, "default": True}
-    commands[ingest].add_argument(
-        "--bare-lines", action="store_true", help="the lines have no amount and loaded_at"
-    )
-    commands[review_uploads].add_argument("--csv-folder")
-    commands[review_csv].add_argument("csv", help="a file, or a folder of files with one header")
-    commands[review_csv].add_argument("--min-probability", type=float)
-    commands[review_csv].add_argument("--only-fraud", **switch)
-    commands[review_csv].add_argument("--multiline", help="fields may hold line breaks", **switch)
-    commands[review_csv].add_argument("--top-features", type=int, default=scoring.TOP_FEATURES)
-    commands[score_entry].add_argument("values", type=_pair, nargs="*", metavar="FEATURE=VALUE")
-    commands[job].add_argument("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
-    commands[follow].add_argument("name", choices=STREAMING_JOBS)
-    commands[follow].add_argument("--feed", required=True, help="folder of arriving Parquet files")
-    commands[follow].add_argument("--files-per-batch", type=int)
-    commands[follow].add_argument("--model", help="the destination of save-model")
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(action=action)
+        for add_to in options:
+            add_to(subparser)
+        subparser.add_argument("--conf", type=_pair, action="append", help="a Spark SETTING=VALUE")
     return parser
 
 

@@ -7,6 +7,7 @@ classifier it belongs to, so a save that was cut short is never mistaken for a m
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import (
     GBTClassificationModel,
     LogisticRegressionModel,
@@ -47,12 +48,16 @@ def save_bundle(model: FraudModel, store: Store) -> None:
 def load_bundle(store: Store) -> FraudModel:
     """The model that ``save_bundle`` left in the store."""
     folder = store.path(BUNDLE)
-    if not (folder / "manifest").is_committed() or not (folder / "classifier/data").exists():
+    if not (folder / "manifest").is_committed():
         raise SourceError(f"No saved model at {folder}; train and save one first")
     manifest = json.loads(store.spark.read.text(str(folder / "manifest")).first()["value"])
-    classifier = _CLASSIFIERS[manifest["kind"]].load(str(folder / "classifier"))
+    incomplete = SourceError(f"The model at {folder} was only partly saved; save it again")
+    try:
+        classifier = _CLASSIFIERS[manifest["kind"]].load(str(folder / "classifier"))
+    except AnalysisException as error:
+        raise incomplete from error
     if classifier.uid != manifest["classifier_id"]:
-        raise SourceError(f"The model at {folder} was only partly saved; save it again")
+        raise incomplete
     scaling = {name: Scale(*scale) for name, scale in (manifest["scaling"] or {}).items()}
     predictors = Predictors(manifest["medians"], tuple(manifest["predictors"]), scaling or None)
     return FraudModel(manifest["kind"], classifier, predictors)

@@ -9,6 +9,7 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     ProbabilisticClassificationModel,
+    ProbabilisticClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -146,7 +147,9 @@ class FraudModel:
         return {**dict(weights), "intercept": self.classifier.intercept}
 
 
-def _estimator(kind: str, settings: TrainingSettings, rows: int, predictors: int):
+def _estimator(
+    kind: str, settings: TrainingSettings, rows: int, predictors: int
+) -> ProbabilisticClassifier:
     if kind == LOGISTIC:
         # MLlib averages the loss, so half the squared coefficients is a penalty of 1 / rows.
         return LogisticRegression(

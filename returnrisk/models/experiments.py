@@ -239,7 +239,9 @@ def feature_uplift(data: TrainingSet) -> DataFrame:
     )
 
 
-def backtest(timed_features: DataFrame, settings: TrainingSettings = TrainingSettings()):
+def backtest(
+    timed_features: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """For each year but the first: a forest that knows only earlier years, against the incumbent.
 
     Even the medians come from the earlier years alone.

@@ -45,7 +45,7 @@ def fold_sizes(counts: ClassCounts, folds: int = FOLDS) -> list[ClassCounts]:
 def _part_number(rows: DataFrame, draw: Column, parts: Sequence[ClassCounts]) -> Column:
     """Which of the consecutive ``parts`` a row falls in when its class is ordered by ``draw``."""
 
-    def by_label(for_others, for_frauds) -> Column:
+    def by_label(for_others: int | None, for_frauds: int | None) -> Column:
         return F.when(F.col(LABEL) == 1, for_frauds).otherwise(for_others)
 
     def position(start: tuple[int, int]) -> Position:
@@ -78,7 +78,10 @@ def fold_column(
 
 
 def stratified_split(
-    rows: DataFrame, keys: Sequence[str] = RETURN_KEY, test_share: float = TEST_SHARE, seed=SEED
+    rows: DataFrame,
+    keys: Sequence[str] = RETURN_KEY,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """The decided returns with ``split``, 'train' or 'test'. ``keys`` must be unique."""
     labelled = rows.where(is_labelled())

@@ -15,7 +15,7 @@ from returnrisk.operators import trailing
 from returnrisk.operators.history import HISTORY_DAYS
 from returnrisk.operators.ordered import highest, lowest, running, summed
 from returnrisk.operators.returns import VOID_MINUTES
-from returnrisk.operators.skew import by_group_size
+from returnrisk.operators.skew import by_group_size, rereadable
 from returnrisk.operators.trailing import AT, Edge, Measure, Span
 from returnrisk.schemas import CUSTOMER, RETURN_KEY
 from returnrisk.scratch import materialize
@@ -31,7 +31,9 @@ filter(
 _TYPICAL_NODES = 4
 
 
-def _with_purchase_loads(returns: DataFrame, purchases: DataFrame, void_minutes: float):
+def _with_purchase_loads(
+    returns: DataFrame, purchases: DataFrame, void_minutes: float
+) -> DataFrame:
     """Add the first loads of purchase lines that make a return look void, and prove it true."""
     receipts = purchases.select(
         "retailer_id",
@@ -49,7 +51,7 @@ def _with_purchase_loads(returns: DataFrame, purchases: DataFrame, void_minutes:
         "cleared_at": Measure([Edge(first_load, limit)], lambda time: time),
     }
     has_receipt = F.col("orig_transaction_id").isNotNull()
-    return trailing.trailing(
+    return trailing.add_measures(
         rows.where(has_receipt),
         ["retailer_id", "orig_transaction_id"],
         loads,
@@ -79,8 +81,7 @@ def history_changes(
 
 
 def _answer(rows: DataFrame, small_groups: bool) -> DataFrame:
-    def settled(step: DataFrame) -> DataFrame:
-        return step if small_groups else materialize(step)
+    """Number each customer's loads that ask something, then sum the changes node by node."""
 
     def along_loads(step: DataFrame, **folds) -> DataFrame:
         order = ["loaded_at", "is_question", AT, "transaction_id", "item_id"]
@@ -89,19 +90,24 @@ def _answer(rows: DataFrame, small_groups: bool) -> DataFrame:
     asked_at = F.when(F.col("is_question"), F.col("loaded_at"))
     opens_load = F.col("is_question") & ~F.col("last_asked").eqNullSafe(F.col("loaded_at"))
     marked = along_loads(rows, before={"last_asked": highest(asked_at)})
-    marked = settled(marked.select(*rows.columns, opens_load.cast("int").alias("opens")))
+    marked = marked.select(*rows.columns, opens_load.cast("int").alias("opens"))
     numbered = along_loads(
-        marked, before={"opened": summed("opens")}, after={"unopened": summed("opens")}
+        rereadable(marked, small_groups),
+        before={"opened": summed("opens")},
+        after={"unopened": summed("opens")},
     ).selectExpr(
         *rows.columns,
         "opened + opens - if(is_question, 1, 0) AS load_no",
         "opened + opens + unopened AS loads",
     )
-    in_nodes = settled(numbered.select(*rows.columns, F.explode(F.expr(_NODES)).alias("node")))
+    node = F.explode(F.expr(_NODES)).alias("node")
+    in_nodes = rereadable(numbered.select(*rows.columns, node), small_groups)
     known = {"known": trailing.total(F.col("change"), Span.before(HISTORY_DAYS))}
+    per_node = trailing.add_measures(
+        in_nodes, [*CUSTOMER, "node"], known, F.col("is_question"), small_groups
+    )
     return (
-        trailing.trailing(in_nodes, [*CUSTOMER, "node"], known, F.col("is_question"), small_groups)
-        .groupBy(*RETURN_KEY, "customer_id", "loaded_at")
+        per_node.groupBy(*RETURN_KEY, "customer_id", "loaded_at")
         .agg(F.sum("known").alias("num_true_ret"))
         .drop("customer_id")
     )

@@ -64,7 +64,9 @@ def single_feature_auc(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
     )
 
 
-def input_drift(train: DataFrame, scoring: DataFrame, features: Sequence[str] = FEATURES):
+def input_drift(
+    train: DataFrame, scoring: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per feature: both sides' missing shares and medians, and the Kolmogorov-Smirnov distance."""
     sides = ("train", "input")
     values = feature_values(train, features).withColumn("side", F.lit("train"))

@@ -1,6 +1,7 @@
 """What each customer had bought and returned in the year up to a given line."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from returnrisk.operators.returns import (
     purchase_lines,
     sale_lines,
 )
-from returnrisk.operators.skew import by_group_size
+from returnrisk.operators.skew import by_group_size, rereadable
 from returnrisk.operators.trailing import AT, Measure, Span
 from returnrisk.schemas import CUSTOMER, CUSTOMER_ITEM, LINE_KEY, RETURN_KEY
 from returnrisk.scratch import materialize
@@ -106,22 +107,19 @@ def return_history(
     if days <= 0 or recent_days <= 0:
         raise ValueError("The history and its recent part must both be at least a day long")
     by_customer = _customer_measures(names, days, min(recent_days, days))
-
-    def over(keys: Sequence[str], chosen: Mapping[str, Measure]):
-        return lambda rows, small: trailing.trailing(rows, keys, chosen, small_groups=small)
-
     steps = []
     if any(name in TRANSACTION_COUNTS for name in names):
         steps.append(_with_neighbours)
     if "repeat_item_returns" in names:
-        same_item = trailing.count(_is_true(), Span.before(days))
-        steps.append(over(CUSTOMER_ITEM, {"repeat_item_returns": same_item}))
+        same_item = {"repeat_item_returns": trailing.count(_is_true(), Span.before(days))}
+        steps.append(partial(trailing.add_measures, keys=CUSTOMER_ITEM, measures=same_item))
     if by_customer:
-        steps.append(over(CUSTOMER, by_customer))
+        steps.append(partial(trailing.add_measures, keys=CUSTOMER, measures=by_customer))
 
     def measure(rows: DataFrame, small_groups: bool) -> DataFrame:
         for number, step in enumerate(steps):
-            rows = step(rows if small_groups or number == 0 else materialize(rows), small_groups)
+            ready = rereadable(rows, small_groups) if number else rows
+            rows = step(ready, small_groups=small_groups)
         return rows
 
     kept = [*RETURN_KEY, "customer_id", "return_time", "is_void", *keep]
@@ -135,7 +133,9 @@ def return_history(
     )
 
 
-def running_return_counts(lines: DataFrame, links: DataFrame, days: int = HISTORY_DAYS):
+def running_return_counts(
+    lines: DataFrame, links: DataFrame, days: int = HISTORY_DAYS
+) -> DataFrame:
     """On every line with a customer: their returns so far this year, with and without voids.
 
     Unlike ``return_history`` this is the view just after the line, which therefore counts itself.
@@ -156,7 +156,7 @@ def running_return_counts(lines: DataFrame, links: DataFrame, days: int = HISTOR
         "num_true_ret": trailing.count(F.col("_true"), year),
     }
     stored = materialize(owned.withColumn(AT, micros("transaction_time")))
-    counted = trailing.trailing(stored, CUSTOMER, counts)
+    counted = trailing.add_measures(stored, CUSTOMER, counts)
     return counted.select(*LINE_KEY, "customer_id", "transaction_time", *counts)
 
 
@@ -166,7 +166,7 @@ def _year_totals_at_returns(
     owned = attach_customer(sale_lines(lines), links, "inner")
     stored = materialize(owned.withColumn(AT, micros("transaction_time")).drop("transaction_time"))
     totals = {name: trailing.total(value, Span.through(days)) for name, value in values.items()}
-    summed = trailing.trailing(stored, CUSTOMER, totals, wanted=is_return())
+    summed = trailing.add_measures(stored, CUSTOMER, totals, wanted=is_return())
     return summed.select(*RETURN_KEY, "customer_id", *totals)
 
 
@@ -215,7 +215,7 @@ def void_cutoff_effects(
     }
     has_customer = F.col("customer_id").isNotNull()
     counted = (
-        trailing.trailing(stored.where(has_customer), CUSTOMER, counts)
+        trailing.add_measures(stored.where(has_customer), CUSTOMER, counts)
         .unionByName(stored.where(~has_customer), allowMissingColumns=True)
         .fillna(0, list(counts))
     )

@@ -19,7 +19,7 @@ from returnrisk.operators.returns import (
     return_lines,
     true_returns,
 )
-from returnrisk.operators.skew import by_group_size
+from returnrisk.operators.skew import by_group_size, rereadable
 from returnrisk.operators.trailing import AT, Span
 from returnrisk.schemas import CUSTOMER, CUSTOMER_ITEM, RETURN_KEY, TRANSACTION
 from returnrisk.scratch import materialize
@@ -88,7 +88,7 @@ def repeat_item_returners(returns: DataFrame, days: int = HISTORY_DAYS) -> DataF
     lines = materialize(needed.withColumn(AT, micros("return_time")))
     in_year = {"year_returns": trailing.total(F.lit(1), Span.through(days))}
     return (
-        trailing.trailing(lines, CUSTOMER_ITEM, in_year)
+        trailing.add_measures(lines, CUSTOMER_ITEM, in_year)
         .groupBy(*CUSTOMER_ITEM)
         .agg(
             F.max("year_returns").alias("peak_year_returns"),
@@ -140,8 +140,7 @@ def _latest_other_purchase(events: DataFrame, small_groups: bool) -> DataFrame:
         fold = {name: highest(F.when(bought, value))}
         return running(rows, CUSTOMER_ITEM, order, fold, small_groups=small_groups)
 
-    chained = latest(events, "earlier", purchase)
-    chained = chained if small_groups else materialize(chained)
+    chained = rereadable(latest(events, "earlier", purchase), small_groups)
     found = latest(chained, "found", F.struct(purchase.alias("latest"), "earlier"))
     is_own = F.col("found.latest.transaction_id") == F.col("transaction_id")
     match = F.when(is_own, F.col("found.earlier")).otherwise(F.col("found.latest"))

@@ -8,11 +8,12 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from returnrisk.schemas import quoted
+from returnrisk.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.returnrisk.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
@@ -26,7 +27,7 @@ SLICE = "_slice"
 IS_CUT = "_is_cut"
 
 
-def group_window(keys: Sequence[str]):
+def group_window(keys: Sequence[str]) -> WindowSpec:
     """A window per group, partitioned by the most specific key first because that sorts fastest."""
     return Window.partitionBy(*reversed(keys))
 
@@ -85,6 +86,11 @@ def by_group_size(
     return compute(ordinary, True).unionByName(compute(outsized, False))
 
 
+def rereadable(rows: DataFrame, small_groups: bool) -> DataFrame:
+    """Store one step's result for the next, unless that needs no sizing and reads it only once."""
+    return rows if small_groups else materialize(rows)
+
+
 def _cut_points(places: DataFrame) -> list[str]:
     """Places inside large groups, one slice apart, in order, each as JSON."""
     sample = _sample(places)

@@ -9,7 +9,7 @@ from one pass along a timeline that is spread over many tasks.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from returnrisk.functions.times import DAY
@@ -94,7 +94,7 @@ def _from_frames(
     forward = group_window(keys).orderBy(AT)
     backward = group_window(keys).orderBy(F.desc(AT))
 
-    def frame(edge: Edge):
+    def frame(edge: Edge) -> WindowSpec:
         if edge.beyond:
             return backward.rangeBetween(Window.unboundedPreceding, -edge.offset - 1)
         return forward.rangeBetween(Window.unboundedPreceding, edge.offset)
@@ -131,7 +131,7 @@ def _from_timeline(
     return swept.where(F.col("_turn") > 0).select(*rows.columns, *edges)
 
 
-def trailing(
+def add_measures(
     rows: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, Measure],

@@ -21,7 +21,9 @@ SOURCE_TABLES = ("transaction_lines", "customer_links", "model_data")
 OPTIONAL_LINE_COLUMNS = ("amount", "loaded_at")
 
 
-def ingest_tables(source: Source, destination: Destination = None, bare_lines: bool = False):
+def ingest_tables(
+    source: Source, destination: Destination = None, bare_lines: bool = False
+) -> DataFrame:
     """Copy the three source tables, say from SQLite, into typed Parquet, and describe the copies.
 
     With ``bare_lines`` the lines need no ``amount`` and ``loaded_at``; features and models do

@@ -82,7 +82,7 @@ def score_unlabelled_returns(
 
 
 def _store_review(
-    model: FraudModel, scored: DataFrame, store: Store, by: Sequence[str] = (), top=TOP_FEATURES
+    model: FraudModel, scored: DataFrame, store: Store, by: Sequence[str], top: int
 ) -> None:
     """Store summaries of scored rows per group of ``by``, and metrics where they have labels."""
     label = F.col(LABEL) if LABEL in scored.columns else F.lit(None).cast("int")
@@ -115,7 +115,7 @@ def review_table(
     The export keeps every input column and is returned as read back.
     """
     scored = materialize(model.score(rows, threshold))
-    _store_review(model, scored, store, top=top_features)
+    _store_review(model, scored, store, [], top_features)
     floor = threshold if min_probability is None else min_probability
     ties = [name for name in (*ROW_KEY, *RETURN_KEY, *FEATURES) if name in rows.columns]
     ranked = review.rank_by_risk(review.high_risk_filter(scored, floor, only_fraud), ties)
@@ -140,7 +140,7 @@ def review_uploads(model: FraudModel, files: DataFrame, store: Store) -> DataFra
     concurrently(
         store.spark,
         [
-            lambda: _store_review(model, stored, store, UPLOAD),
+            lambda: _store_review(model, stored, store, UPLOAD, TOP_FEATURES),
             lambda: export_uploads(stored.where(is_flagged), store),
         ],
     )

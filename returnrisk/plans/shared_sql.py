@@ -4,10 +4,12 @@ They spell out the definitions with plain pair joins and sorts. That would not s
 shares no method with the Spark jobs, which makes it a fair test of them.
 """
 
+from collections.abc import Iterable
+
 from returnrisk.schemas import FEATURES, SUPPLIED_FEATURES
 
 
-def each(template: str, names=FEATURES, separator: str = ", ") -> str:
+def each(template: str, names: Iterable[str] = FEATURES, separator: str = ", ") -> str:
     """The template once per name, with ``{0}`` standing for it."""
     return separator.join(template.format(name) for name in names)
 

@@ -37,7 +37,9 @@ DEFAULTS = TrainingSettings()
 ROW_KEY = ["row_id"]
 
 
-def _stored_training_set(features: Source, settings: TrainingSettings, folds=False) -> TrainingSet:
+def _stored_training_set(
+    features: Source, settings: TrainingSettings, folds: bool = False
+) -> TrainingSet:
     table = load_table(features, LABEL, [*FEATURES, "model_pred", *RETURN_KEY])
     return TrainingSet.of(table, RETURN_KEY, settings, folds=folds)
 
@@ -179,7 +181,9 @@ def out_of_time_backtest(
     return experiments.backtest(derive_features(as_source(spark, source)).timed, settings)
 
 
-def _handed_in(spark: SparkSession, source: SourceLike, settings: TrainingSettings, **parts: bool):
+def _handed_in(
+    spark: SparkSession, source: SourceLike, settings: TrainingSettings, **parts: bool
+) -> TrainingSet:
     return TrainingSet.of(as_source(spark, source).feature_rows(), ROW_KEY, settings, **parts)
 
 

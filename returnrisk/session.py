@@ -4,15 +4,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.schemas import ddl
 
-T = TypeVar("T")
+MAX_CONCURRENT_ACTIONS = 8
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -29,15 +28,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(name: str = "returnrisk", settings: Mapping[str, str] | None = None):
+def build_session(
+    name: str = "returnrisk", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 @contextmanager
@@ -65,9 +68,9 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl(columns))
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit=8) -> list[T]:
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     keep_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(limit) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(copy_context().run, keep_job_group(action)) for action in actions]
         return [future.result() for future in started]

@@ -19,6 +19,9 @@ from returnrisk.sources.store import Store
 BATCH = "batch"
 REMOVED = "is_removed"
 
+# For small tables of daily totals, where late rows change many days in every batch.
+TOTALS_FULL_EVERY = 24
+
 
 class BatchTable:
     """An append-only table."""
@@ -92,24 +95,45 @@ class UniqueTable(BatchTable):
 
 
 class KeyedTable(BatchTable):
-    """A table of upserts and removals: for each key, the latest batch that mentions it counts."""
+    """A table of upserts and removals: for each key, the latest batch that mentions it counts.
+
+    Where the same few keys change all the time, set ``full_every``. Each batch whose number is a
+    multiple of it stores the whole table, and readers skip everything before that.
+    """
 
-    def __init__(self, store: Store, name: str, columns: Mapping[str, str], keys: Sequence[str]):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        full_every: int | None = None,
+    ):
         super().__init__(store, name, {**columns, REMOVED: "boolean"})
-        self.keys = list(keys)
+        self.keys, self.full_every = list(keys), full_every
+
+    def _changes(self, batch: int) -> DataFrame:
+        last_full = (batch - 1) // self.full_every * self.full_every if self.full_every else 0
+        return self.before(batch).where(F.col(BATCH) >= last_full)
+
+    def _in_force(self, changes: DataFrame) -> DataFrame:
+        latest = top_per_group(changes, self.keys, [F.desc(BATCH)], 1, "_age")
+        return latest.where(~F.col(REMOVED)).drop("_age")
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Upsert ``rows``; those marked in an optional column ``is_removed`` are removed."""
         changes = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
+        if batch and self.full_every and batch % self.full_every == 0:
+            numbered = changes.select(*self.columns, F.lit(batch).alias(BATCH))
+            changes = self._in_force(self._changes(batch).unionByName(numbered))
         return super().write(batch, changes)
 
     def state(self, batch: int, only: DataFrame | None = None) -> DataFrame:
         """The table as ``batch`` finds it, or as much as covers the keys of ``only``."""
-        changes = self.before(batch)
+        changes = self._changes(batch)
         if only is not None:
             changes = narrowed_to(changes, only.select(*self.keys))
-        latest = top_per_group(changes, self.keys, [F.desc(BATCH)], 1, "_age")
-        return latest.where(~F.col(REMOVED)).select(*self.columns, BATCH).drop(REMOVED)
+        return self._in_force(changes).drop(REMOVED)
 
     def accumulate(self, batch: int, increments: DataFrame) -> None:
         """Add ``increments``, one row per key, to the stored totals of those keys."""

@@ -5,7 +5,7 @@ executor has mounted at the same path. Ingest them once and work from the stored
 """
 
 import sqlite3
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from os import PathLike
 from pathlib import Path
@@ -26,6 +26,8 @@ ALTERNATIVE_NAMES = {"transaction_lines": "transactions", "customer_links": "cus
 
 _ROWS_PER_FETCH = 20_000
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -62,7 +64,7 @@ def _row_ranges(connection: sqlite3.Connection, name: str, rows_per_task: int) -
     return [*conditions, f"_rowid_ >= {start}"]
 
 
-def _range_reader(schema: pa.Schema):
+def _range_reader(schema: pa.Schema) -> Callable[[_Batches], _Batches]:
     """The task function. It is a closure, so executors need not have this package installed."""
     fetch_size = _ROWS_PER_FETCH
 
@@ -74,7 +76,7 @@ def _range_reader(schema: pa.Schema):
         except pa.ArrowException as error:
             raise ValueError(f"Column {field.name} holds a malformed value: {error}") from error
 
-    def read(batches):
+    def read(batches: _Batches) -> _Batches:
         for batch in batches:
             for part in batch.to_pylist():
                 with closing(sqlite3.connect(part["uri"], uri=True)) as connection:

@@ -56,7 +56,9 @@ class Store(Source):
         writer.parquet(str(self.path(table)))
         return self._read_back(table, rows)
 
-    def replace_partition(self, table: str, rows: DataFrame, column: str, value) -> DataFrame:
+    def replace_partition(
+        self, table: str, rows: DataFrame, column: str, value: object
+    ) -> DataFrame:
         """Make ``rows``, even none, the content of one partition; return the whole table."""
         partition = self.path(table) / f"{column}={value}"
         replacing_writer(rows.drop(column)).parquet(str(partition))

@@ -66,7 +66,9 @@ def _label(text: Column) -> Column:
     return F.when((value == 0) | (value == 1), value.cast("int"))
 
 
-def read_feature_csv(spark: SparkSession, path: str | PathLike, multiline: bool = True):
+def read_feature_csv(
+    spark: SparkSession, path: str | PathLike, multiline: bool = True
+) -> DataFrame:
     """CSV files that share one header, with features and label typed and other columns as text.
 
     Pass ``multiline=False`` if no field holds a line break; Spark can then split large files.

@@ -73,6 +73,7 @@ class Replay(Feed):
 
 
 FeedLike = Feed | SourceLike
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 def as_feed(source: FeedLike, table: str, store: Store, in_order: bool = False) -> Feed:
@@ -99,7 +100,7 @@ def static_tables(spark: SparkSession, source: FeedLike, tables: SourceLike | No
     return as_source(spark, tables or source)
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """A sink that calls ``handle(rows, batch)`` and then releases its intermediate tables."""
 
     def scoped(rows: DataFrame, batch: int) -> None:

@@ -4,7 +4,7 @@
 stored table as it stands when the feed has been worked off.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.functions.numbers import DOLLARS_TYPE, dollars
@@ -17,10 +17,23 @@ from returnrisk.operators.returns import has_sale_code
 from returnrisk.schemas import CUSTOMER, LINE_KEY, RETURN_KEY, RETURN_KEY_TYPES, TABLES
 from returnrisk.scratch import materialize, scratch_scope
 from returnrisk.session import concurrently
-from returnrisk.sources.batches import REMOVED, BatchTable, KeyedTable, UniqueTable
+from returnrisk.sources.batches import (
+    REMOVED,
+    TOTALS_FULL_EVERY,
+    BatchTable,
+    KeyedTable,
+    UniqueTable,
+)
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike
-from returnrisk.streaming.feeds import FeedLike, as_feed, consume, each_batch, static_tables
+from returnrisk.streaming.feeds import (
+    BatchHandler,
+    FeedLike,
+    as_feed,
+    consume,
+    each_batch,
+    static_tables,
+)
 from returnrisk.streaming.ledger import Ledger, LedgerView
 
 LINES = "transaction_lines"
@@ -41,6 +54,7 @@ _PROFILE_COLUMNS = {
     "num_true_ret": "bigint",
     "amt_ret": "double",
 }
+_DAY_KEY = ["retailer_id", "activity_date"]
 _DAY_COLUMNS = {
     "retailer_id": "string",
     "activity_date": "date",
@@ -52,12 +66,14 @@ _DAY_COLUMNS = {
 }
 
 
-def _follow(source: FeedLike, store: Store, job: str, handle) -> None:
+def _follow(source: FeedLike, store: Store, job: str, handle: BatchHandler) -> None:
     feed = as_feed(source, LINES, store)
     consume(feed, store, {job: each_batch(feed.stream(store.spark, LINES), handle)})
 
 
-def stream_line_ingest(spark: SparkSession, source: FeedLike, destination: Destination = None):
+def stream_line_ingest(
+    spark: SparkSession, source: FeedLike, destination: Destination = None
+) -> DataFrame:
     """Land every line exactly once in ``clean_lines``, or in ``quarantined_lines`` if miscoded."""
     store = Store(spark, destination)
     clean, quarantine = (
@@ -78,10 +94,12 @@ def stream_line_ingest(spark: SparkSession, source: FeedLike, destination: Desti
     return clean.read()
 
 
-def stream_daily_activity(spark: SparkSession, source: FeedLike, destination: Destination = None):
+def stream_daily_activity(
+    spark: SparkSession, source: FeedLike, destination: Destination = None
+) -> DataFrame:
     """Keep ``daily_activity``: totals per retailer and day, with late lines in their own day."""
     store = Store(spark, destination)
-    days = KeyedTable(store, "daily_activity", _DAY_COLUMNS, ["retailer_id", "activity_date"])
+    days = KeyedTable(store, "daily_activity", _DAY_COLUMNS, _DAY_KEY, TOTALS_FULL_EVERY)
     counted = UniqueTable(store, f"ledgers/{days.name}/lines", TABLES[LINES], LINE_KEY, "loaded_at")
 
     def handle(lines: DataFrame, batch: int) -> None:
@@ -92,7 +110,9 @@ def stream_daily_activity(spark: SparkSession, source: FeedLike, destination: De
     return days.read().withColumns(amounts)
 
 
-def stream_void_detection(spark: SparkSession, source: FeedLike, destination: Destination = None):
+def stream_void_detection(
+    spark: SparkSession, source: FeedLike, destination: Destination = None
+) -> DataFrame:
     """Keep ``voids``. A purchase line that arrives late adds, corrects or withdraws entries."""
     store = Store(spark, destination)
     voids = KeyedTable(store, "voids", _VOID_COLUMNS, RETURN_KEY)
@@ -147,9 +167,44 @@ def stream_customer_profiles(
     return profiles.read()
 
 
-def _counts_on_arrival(view: LedgerView, asked: DataFrame) -> DataFrame:
-    past = materialize(view.returns_around(asked, HISTORY_DAYS))
-    return counts_on_arrival(asked, history_changes(past, view.purchases_behind(past)))
+class _ArrivalCounts:
+    """The table ``arrival_counts``, in which every return is answered exactly once.
+
+    A return can only be answered when all lines of its load are in. So if a batch may end in the
+    middle of a load, the returns of its last load wait. Batch N answers in part 2N of the table,
+    which leaves part 2N + 1 for those still waiting when a run ends after it.
+    """
+
+    def __init__(self, store: Store, links: DataFrame, whole_loads: bool):
+        self.table = BatchTable(store, "arrival_counts", _COUNT_COLUMNS)
+        self.ledger = Ledger(store, self.table.name, links)
+        self.whole_loads = whole_loads
+
+    def _answer(self, part: int, view: LedgerView, asked: DataFrame) -> None:
+        past = materialize(view.returns_around(asked, HISTORY_DAYS))
+        changes = history_changes(past, view.purchases_behind(past))
+        self.table.write(part, counts_on_arrival(asked, changes))
+
+    def _is_of_open_load(self, part: int) -> Column:
+        (answered,) = self.table.before(part).agg(F.max("loaded_at")).first()
+        return F.lit(True) if answered is None else F.col("loaded_at") > time_literal(answered)
+
+    def add(self, lines: DataFrame, batch: int) -> None:
+        view = self.ledger.add(batch, lines)
+        asked = view.new_returns
+        if not self.whole_loads:
+            is_open = self._is_of_open_load(2 * batch)
+            due = asked.unionByName(view.old_returns.where(is_open))
+            is_last = F.col("loaded_at") == due.agg(F.max("loaded_at")).scalar()
+            asked = materialize(due.where(~(is_open & is_last)))
+        self._answer(2 * batch, view, asked)
+
+    def finish_run(self) -> None:
+        part = self.table.last_batch() + 1
+        if not self.whole_loads and part % 2 == 1:
+            view = self.ledger.view(part // 2)
+            with scratch_scope(self.ledger.spark):
+                self._answer(part, view, view.returns.where(self._is_of_open_load(part)))
 
 
 def stream_true_return_counts(
@@ -160,32 +215,12 @@ def stream_true_return_counts(
 ) -> DataFrame:
     """Append to ``arrival_counts`` each return's true-return count as known when it was loaded.
 
-    Files must arrive in order of ``loaded_at``, and a run must start between loads. If the feed
-    limits its batches, one may end in the middle of a load; that load's returns then wait for
-    the next batch or the end of the run. ``tables`` holds the customer links.
+    Files should arrive in order of ``loaded_at``, and a run should start between loads, because
+    answers are never revised. ``tables`` holds the customer links.
     """
-    store = Store(spark, destination)
-    counts = BatchTable(store, "arrival_counts", _COUNT_COLUMNS)
-    ledger = Ledger(store, counts.name, static_tables(spark, source, tables).links())
+    store, links = Store(spark, destination), static_tables(spark, source, tables).links()
     feed = as_feed(source, LINES, store, in_order=True)
-    splits_loads = feed.files_per_batch is not None
-
-    # Batch N answers in part 2N of the table, which leaves 2N + 1 for a run that ends after it.
-    def answer(view: LedgerView, part: int, hold_back_last_load: bool) -> None:
-        (answered,) = counts.before(part).agg(F.max("loaded_at")).first()
-        asked = view.returns
-        if answered is not None:
-            asked = asked.where(F.col("loaded_at") > time_literal(answered))
-        if hold_back_last_load:
-            asked = asked.where(F.col("loaded_at") < asked.agg(F.max("loaded_at")).scalar())
-        counts.write(part, _counts_on_arrival(view, materialize(asked)))
-
-    def handle(lines: DataFrame, batch: int) -> None:
-        answer(ledger.add(batch, lines), 2 * batch, splits_loads)
-
-    consume(feed, store, {counts.name: each_batch(feed.stream(spark, LINES), handle)})
-    last_part = counts.last_batch()
-    if splits_loads and last_part % 2 == 0:
-        with scratch_scope(spark):
-            answer(ledger.view(last_part // 2), last_part + 1, False)
-    return counts.read()
+    counts = _ArrivalCounts(store, links, whole_loads=feed.files_per_batch is None)
+    _follow(feed, store, counts.table.name, counts.add)
+    counts.finish_run()
+    return counts.table.read()

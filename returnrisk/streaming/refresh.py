@@ -41,11 +41,15 @@ class HistoryTable:
         self.table = KeyedTable(store, "history_features", _COLUMNS, RETURN_KEY)
         self.ledger = Ledger(store, self.table.name, links)
 
+    @property
+    def next_load(self) -> int:
+        return self.table.last_batch() + 1
+
     def apply(self, load: int, lines: DataFrame) -> None:
         """Merge load number ``load``, counted from 0. One that was merged before is skipped."""
         if self.table.has(load):
             return
-        if load != (expected := self.table.last_batch() + 1):
+        if load != (expected := self.next_load):
             raise ValueError(f"Load {expected} has to be merged before load {load}")
         with scratch_scope(self.spark):
             fresh = materialize(_recomputed(self.ledger.add(load, lines)))

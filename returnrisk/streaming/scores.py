@@ -20,7 +20,7 @@ from returnrisk.operators.scores import with_labels
 from returnrisk.plans.scoring import saved_forest
 from returnrisk.schemas import FIRST_RETURN, LABEL, RETURN_KEY, TABLES
 from returnrisk.session import temporary_settings
-from returnrisk.sources.batches import REMOVED, KeyedTable, UniqueTable
+from returnrisk.sources.batches import REMOVED, TOTALS_FULL_EVERY, KeyedTable, UniqueTable
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike
 from returnrisk.streaming.feeds import FeedLike, as_feed, consume, each_batch, static_tables
@@ -104,7 +104,7 @@ def stream_model_metrics(
     """
     store = Store(spark, destination)
     model_data = static_tables(spark, source, tables).model_data()
-    days = KeyedTable(store, "daily_model_outcomes", _OUTCOME_COLUMNS, _DAY_KEY)
+    days = KeyedTable(store, "daily_model_outcomes", _OUTCOME_COLUMNS, _DAY_KEY, TOTALS_FULL_EVERY)
     judged = _scoring_events(store, f"ledgers/{days.name}/scores")
 
     def handle(scores: DataFrame, batch: int) -> None:

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from returnrisk.operators.skew import GROUP_ROWS_SETTING
 from returnrisk.session import build_session, temporary_settings
 from tests import made_up
+from tests.support import TINY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -55,9 +55,7 @@ def learnable_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Treat groups of over 20 rows as too large for a task, and broadcast nothing unasked."""
-    limits = {GROUP_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, limits):
+    with temporary_settings(spark, TINY_TASKS):
         yield
 
 

@@ -9,9 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from returnrisk.models.classifiers import TrainingSettings
+from returnrisk.operators.skew import GROUP_ROWS_SETTING
 from returnrisk.schemas import TABLES
 from returnrisk.session import small_table
 
+# Groups of over 20 rows are too large for a task, and nothing is broadcast unasked.
+TINY_TASKS = {GROUP_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # For tests of how jobs are put together; the default sizes have tests of their own.
 SMALL_MODELS = TrainingSettings(forest_trees=12, forest_depth=5, boosted_trees=4, boosted_depth=3)
 

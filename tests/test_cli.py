@@ -1,4 +1,5 @@
 import csv
+import re
 
 import pytest
 
@@ -60,6 +61,12 @@ def test_the_stages_one_by_one(spark, awkward_tables, tmp_path, capsys):
     assert Store(spark, tmp_path / "out").read("review_overview").first()["predicted_frauds"] == 2
 
 
+def test_merging_the_same_load_twice_changes_nothing(awkward_tables, tmp_path, capsys):
+    for action in ("inserted", "unchanged"):
+        assert succeeds("merge-load", "--source-path", awkward_tables, "--destination", tmp_path)
+        assert re.findall("inserted|updated|unchanged", capsys.readouterr().out) == [action]
+
+
 def test_any_job_by_name_and_a_live_feed(spark, awkward_tables, tmp_path):
     out = ["--destination", tmp_path / "out"]
     assert succeeds("job", "class_balance", "--source-path", awkward_tables, *out)

@@ -1,5 +1,7 @@
 """Every job with an exactly defined result gives what its SQL statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from returnrisk.plans import (
@@ -17,7 +19,7 @@ from returnrisk.plans import (
     preparation_sql,
 )
 from returnrisk.streaming import lines, refresh, results_sql, scores
-from tests.support import assert_matches_sql
+from tests.support import TINY_TASKS, assert_matches_sql
 
 STATEMENTS = {
     features.build_return_features: features_sql.RETURN_FEATURES,
@@ -100,26 +102,36 @@ SLICING_JOBS = [
     lines.stream_true_return_counts,
 ]
 
-
-def each(jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
-
-
-@each(STATEMENTS)
-def test_sample_tables(spark, sample_tables, job):
-    assert_matches_sql(job(spark, sample_tables), STATEMENTS[job], sample_tables)
+CASES = [
+    *[(tables, job) for tables in ("sample", "awkward", "empty") for job in STATEMENTS],
+    *[("sliced", job) for job in SLICING_JOBS],
+]
 
 
-@each(STATEMENTS)
-def test_awkward_tables(spark, awkward_tables, job):
-    assert_matches_sql(job(spark, awkward_tables), STATEMENTS[job], awkward_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables, empty_tables):
+    """The selected cases, run a few at a time because small jobs leave most cores idle."""
+    slicing = spark.newSession()
+    for setting, value in TINY_TASKS.items():
+        slicing.conf.set(setting, value)
+    inputs = {
+        "sample": (spark, sample_tables),
+        "awkward": (spark, awkward_tables),
+        "empty": (spark, empty_tables),
+        "sliced": (slicing, awkward_tables),
+    }
 
+    def compare(tables, job):
+        session, folder = inputs[tables]
+        assert_matches_sql(job(session, folder), STATEMENTS[job], folder)
 
-@each(SLICING_JOBS)
-def test_groups_too_large_for_a_task(spark, awkward_tables, tiny_tasks, job):
-    assert_matches_sql(job(spark, awkward_tables), STATEMENTS[job], awkward_tables)
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["case"] for item in own_tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each(STATEMENTS)
-def test_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, empty_tables), STATEMENTS[job], empty_tables)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0]}-{case[1].__name__}")
+def test_job_matches_its_statement(comparisons, case):
+    comparisons[case].result()

@@ -79,7 +79,7 @@ def test_trailing_measures(spark, rows, task_size, end):
     }
     timed = small_table(spark, rows, {"key": "string", AT: "bigint", "value": "int"})
     with temporary_settings(spark, {GROUP_ROWS_SETTING: task_size}):
-        assert_same_rows(trailing.trailing(timed, ["key"], measures), expected)
+        assert_same_rows(trailing.add_measures(timed, ["key"], measures), expected)
 
 
 def test_ranks_follow_sparks_order_of_unusual_doubles(spark, tiny_tasks):

@@ -54,6 +54,10 @@ def test_a_missing_or_half_replaced_bundle_is_refused(spark, data, forest, tmp_p
     with pytest.raises(SourceError, match="No saved model"):
         load_bundle(store)
     save_bundle(forest, store)
+    for part in (tmp_path / "fraud_model" / "classifier" / "data").glob("*.parquet"):
+        part.unlink()
+    with pytest.raises(SourceError, match="partly saved"):
+        load_bundle(store)
     data.fit(FOREST).classifier.write().overwrite().save(f"{tmp_path}/fraud_model/classifier")
     with pytest.raises(SourceError, match="partly saved"):
         load_bundle(store)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from returnrisk.errors import SourceError
 from returnrisk.models.bundle import load_bundle
-from returnrisk.sources.batches import BatchTable
+from returnrisk.sources.batches import BatchTable, KeyedTable
 from returnrisk.sources.store import Store
 from returnrisk.sources.tables import as_source
 from returnrisk.streaming import lines, results_sql, scores
@@ -100,6 +100,25 @@ def test_counts_on_arrival_when_batches_end_inside_loads(spark, tmp_path, monkey
     assert set(answered) <= set(rows_of(final))
 
 
+def test_a_return_that_misses_its_load_is_still_answered(spark, tmp_path):
+    source = write_tables(tmp_path / "in", customer_links=[("A", 1, 9), ("A", 2, 9)])
+    feed, loaded = Feed(tmp_path / "feed", files_per_batch=5), START + timedelta(9)
+    for number in (1, 2):
+        arrived = [line(number, START + timedelta(number), loaded=loaded)]
+        deliver(feed.folder, LINES, arrived, parts=1, first=number)
+        counts = lines.stream_true_return_counts(spark, feed, tmp_path / "out", source)
+    assert_same_rows(counts["transaction_id", "num_true_ret"], [(1, 0), (2, 1)])
+
+
+def test_a_full_copy_lets_readers_skip_all_earlier_batches(spark, tmp_path):
+    columns = {"day": "bigint", "total": "bigint"}
+    totals = KeyedTable(Store(spark, tmp_path), "totals", columns, ["day"], full_every=2)
+    for batch in range(4):
+        totals.accumulate(batch, spark.range(batch, batch + 2).selectExpr("id day", "1L total"))
+    assert sorted(rows_of(totals.read())) == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 1)]
+    assert totals.state(4).selectExpr("min(batch)").first()[0] == 2
+
+
 def test_a_void_is_reported_corrected_and_withdrawn_as_purchase_lines_arrive(spark, tmp_path):
     def gaps_after(number, *arrived):
         deliver(tmp_path / "feed", LINES, arrived, parts=1, first=number)
