@@ -109,12 +109,18 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def probability(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"expected a probability from 0 to 1, got {text}")
+    return float(text)
+
+
 SOURCE_TYPE = option("--source-type", choices=SOURCE_TYPES, default="parquet")
 SOURCE = SOURCE_TYPE, option("--source-path", required=True, help="folder, file or database name")
 OPTIONAL_SOURCE = SOURCE_TYPE, option("--source-path", help="folder, file or database name")
 DESTINATION = option("--destination", required=True, help="folder for stored tables")
 MODEL = option("--model", required=True, help="the destination of save-model")
-THRESHOLD = option("--threshold", type=float, default=DEFAULT_THRESHOLD)
+THRESHOLD = option("--threshold", type=probability, default=DEFAULT_THRESHOLD)
 
 
 def _source(spark: SparkSession, args: Arguments) -> Source | None:
@@ -197,7 +203,7 @@ def review_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     MODEL,
     THRESHOLD,
     DESTINATION,
-    option("--min-probability", type=float, help="default: the threshold"),
+    option("--min-probability", type=probability, help="default: the threshold"),
     option("--top-features", type=int, default=scoring.TOP_FEATURES),
     switch("--only-fraud", help="export only predicted frauds"),
     switch("--multiline", help="fields may hold line breaks, so files cannot be split"),

@@ -26,7 +26,7 @@ from returnrisk.models.classifiers import (
     fit_model,
 )
 from returnrisk.models.prepare import ClassCounts, model_columns, predictor_medians
-from returnrisk.operators import metrics
+from returnrisk.operators import metrics, savings
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.schemas import INCUMBENT, LABEL, PREDICTORS, RETURN_KEY, SUPPLIED_FEATURES
 from returnrisk.scratch import materialize
@@ -175,8 +175,8 @@ def cross_validate(data: TrainingSet) -> DataFrame:
 def compare_models(data: TrainingSet) -> dict[str, DataFrame]:
     """Fit and cross-validate the three models, and judge them with the incumbent on one hold-out.
 
-    Returns ``model_comparison``, ``cross_validation``, ``confusion_matrices``, ``roc_curves`` and
-    ``feature_importances``.
+    Returns ``model_comparison``, ``cross_validation``, ``confusion_matrices``, ``roc_curves``,
+    ``daily_savings`` and ``feature_importances``.
     """
     models: dict[str, FraudModel] = {}
 
@@ -213,6 +213,7 @@ def compare_models(data: TrainingSet) -> dict[str, DataFrame]:
         "cross_validation": folds,
         "confusion_matrices": metrics.confusion_cells(comparison, ["model"]),
         "roc_curves": curves,
+        "daily_savings": savings.cost_benefit(comparison),
         "feature_importances": feature_importance(data.spark, [models[k] for k in TREE_KINDS]),
     }
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 22
 
 
+def _hash_alike(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> bool:
+    """Equal values of different types, such as int and bigint, have different hashes."""
+    return all(one.schema[key].dataType == other.schema[key].dataType for key in keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` with one row per key.
 
@@ -16,6 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     which is not so for a table that was just aggregated on the join key. Joining on the key's
     hash as well restores that shape, and gives the sort a cheap, selective leading column.
     """
+    if not _hash_alike(rows, table, on):
+        return rows.join(table, list(on), how)
     route = F.hash(*on)
     joined = rows.withColumn("_route", route).join(
         table.withColumn("_route", route), ["_route", *on], how
@@ -34,9 +41,11 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All ``rows`` that match one of ``keys``, and all rows of a few other keys, unshuffled.
 
     This is a Bloom filter of fixed greatest size, so it can be broadcast however many keys there
-    are: about one other key in five hundred slips through at ten million. Use it to thin out a
+    are; at ten million, under one other key in a hundred slips through. Use it to thin out a
     large table ahead of an exact join, or where doing some work twice changes nothing.
     """
+    if not _hash_alike(rows, keys, keys.columns):
+        return rows.join(keys, keys.columns, "left_semi")
     word, bits = _filter_bits(keys.columns)
     words = keys.dropna().groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

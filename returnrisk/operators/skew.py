@@ -19,10 +19,13 @@ GROUP_ROWS_SETTING = "spark.returnrisk.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
 
 # At most this many cut points, or names of large groups, are ever sent to the executors. Beyond
-# MAX_SLICES * maxGroupRows rows, a slice is one MAX_SLICES-th of the table instead.
+# MAX_SLICES * maxGroupRows rows, a task may take one MAX_SLICES-th of the table instead.
 MAX_SLICES = 10_000
 _SAMPLES_PER_TASK = 16
 
+# A group within one core's share of the work holds nothing up, and may be this many times larger.
+_LEEWAY = 8
+
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
@@ -33,9 +36,10 @@ def group_window(keys: Sequence[str]) -> WindowSpec:
 
 
 class _Sample(NamedTuple):
-    """Sampled rows, how many of them make a group large, and how many stand for one slice."""
+    """Sampled rows: about how many they are, and how many stand for a full task and a slice."""
 
     rows: DataFrame
+    size: float
     per_task: int
     per_slice: int
 
@@ -52,7 +56,7 @@ def _sample(rows: DataFrame, growth: int = 1) -> _Sample | None:
     fraction = per_task / task_rows
     # Slices are hashed to tasks, which evens out better the finer they are.
     per_slice = max(per_task // 4, math.ceil(total * fraction / MAX_SLICES))
-    return _Sample(rows.sample(fraction, seed=0), per_task, per_slice)
+    return _Sample(rows.sample(fraction, seed=0), total * fraction, per_task, per_slice)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame | None:
@@ -60,7 +64,9 @@ def large_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataF
     sample = _sample(rows.select(*keys), growth)
     if sample is None:
         return None
-    sizes = sample.rows.groupBy(*keys).count().where(F.col("count") > sample.per_task)
+    fair_share = sample.size / rows.sparkSession.sparkContext.defaultParallelism
+    bar = min(max(sample.per_task, fair_share), _LEEWAY * sample.per_task)
+    sizes = sample.rows.groupBy(*keys).count().where(F.col("count") > bar)
     largest = sizes.orderBy(F.desc("count")).limit(MAX_SLICES).select(*keys)
     found = largest.toArrow()
     return rows.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None

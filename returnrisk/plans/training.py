@@ -53,8 +53,8 @@ def compare_on_stored_features(store: Store, settings: TrainingSettings = DEFAUL
     """The training stage alone: compare the models on the store's feature table.
 
     Stores and returns ``model_comparison``. Beside it go ``cross_validation``,
-    ``confusion_matrices``, ``roc_curves``, ``feature_importances``, ``missing_values`` and
-    ``split_summary``.
+    ``confusion_matrices``, ``roc_curves``, ``daily_savings``, ``feature_importances``,
+    ``missing_values`` and ``split_summary``.
     """
     data = _stored_training_set(store, settings, folds=True)
     log.info("Decided returns: %s", data.counts)
@@ -67,7 +67,7 @@ def compare_on_stored_features(store: Store, settings: TrainingSettings = DEFAUL
     )
     for table in ("missing_values", "split_summary", "model_comparison"):
         _log_table(table, stored[table])
-    return stored["model_comparison"]
+    return stored["model_comparison"].orderBy("model_order")
 
 
 def save_from_stored_features(store: Store, settings: TrainingSettings = DEFAULTS) -> DataFrame:

@@ -71,6 +71,9 @@ def small_table(
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     keep_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    try:
         started = [pool.submit(copy_context().run, keep_job_group(action)) for action in actions]
         return [future.result() for future in started]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -71,11 +71,13 @@ def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_P
         *folder, F.lit(0), _upload_cells(F.lit, "extra_names")
     )
     lines, root = body.union(headers), store.path(UPLOAD_EXPORTS)
-    (widths,) = body.agg(F.collect_set(F.size("cells"))).first()
+    widths, size = body.agg(F.collect_set(F.size("cells")), F.count("*")).first()
+    # The cost lies in opening many small files, which adaptive execution would not see.
+    tasks = max(store.spark.sparkContext.defaultParallelism, size // rows_per_file)
     for number, width in enumerate(widths or [1]):
         table = (
             lines.where(F.size("cells") == width)
-            .repartition(*folder)
+            .repartition(tasks, *folder)
             .sortWithinPartitions(*folder, "review_rank")
             .selectExpr(*folder, *[f"cells[{at}] AS cell_{at}" for at in range(width)])
         )

@@ -1,12 +1,20 @@
 """Path operations through Hadoop, so that any storage Spark can read works here too."""
 
+from os import PathLike
+
 from pyspark.sql import SparkSession
 
+from returnrisk.errors import SourceError
+
+_WILDCARDS = "*?[]{}"
+
 
 class SharedPath:
     """A file or folder on the cluster's storage (HDFS, an object store or a mounted disk)."""
 
-    def __init__(self, spark: SparkSession, location):
+    def __init__(self, spark: SparkSession, location: str | PathLike):
+        if any(character in str(location) for character in _WILDCARDS):
+            raise SourceError(f"Spark would read {location} as a pattern; avoid {_WILDCARDS}")
         self._spark = spark
         self._location = str(location).rstrip("/") or "/"
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)

@@ -139,11 +139,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
             csv.records(F.col("csv_text")).alias("records"),
         )
     )
+    # Parsing costs far more than the records' size suggests, so the task count is not left open.
+    tasks = uploads.sparkSession.sparkContext.defaultParallelism
     records = (
         layouts.select("*", F.posexplode("records").alias("record_no", "record"))
         .drop("records")
         .where("record_no > 0")
-        .repartition("upload_id", "record_no")
+        .repartition(tasks, "upload_id", "record_no")
     )
 
     def fields_at(positions: str) -> Column:

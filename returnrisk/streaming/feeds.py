@@ -69,7 +69,9 @@ class Replay(Feed):
         for number in range(spans):
             if not folder.path(f"delivery-{number}").is_committed():
                 folder.replace(f"delivery-{number}", self.rows.where(delivery == number))
-            yield
+            # After a stop, the stream must not run until the last delivery begun is whole again.
+            if not folder.path(f"delivery-{number + 1}").exists():
+                yield
 
 
 FeedLike = Feed | SourceLike

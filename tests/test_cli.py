@@ -30,6 +30,18 @@ def test_an_unsupported_source_type_is_reported(tmp_path, capsys):
     assert "invalid choice" in capsys.readouterr().err and not (tmp_path / "out").exists()
 
 
+def test_a_percentage_is_not_taken_for_a_threshold(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        succeeds("score-entry", "--model", tmp_path, "--threshold", "50")
+    assert "from 0 to 1" in capsys.readouterr().err
+
+
+def test_a_destination_that_could_match_other_folders_is_refused(awkward_tables, tmp_path, capsys):
+    source = ["--source-path", awkward_tables]
+    assert not succeeds("job", "class_balance", *source, "--destination", tmp_path / "out[1]")
+    assert "as a pattern" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 def test_later_stages_say_what_has_to_run_first(tmp_path, capsys):
     assert not succeeds("compare", "--destination", tmp_path)
     assert "build it first" in capsys.readouterr().err

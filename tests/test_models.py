@@ -154,6 +154,7 @@ def test_comparison_and_its_stored_reports_agree(spark, sample_tables, tmp_path)
         curve = curves[curves.model == name]
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(model.roc_auc)
     assert store.read("feature_importances").count() == 26
+    assert_same_rows(store.read("daily_savings", ["model", "tp"]), compared["model", "tp"])
     assert frame(store.read("split_summary")).row_count.sum() == len(rows)
 
     report = frame(training.run_full_workflow(spark, sample_tables, tmp_path, SMALL_MODELS))

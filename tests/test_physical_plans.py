@@ -59,6 +59,12 @@ def test_a_key_filter_keeps_all_matches_and_shuffles_only_the_keys(spark, monkey
     assert executed_plan(kept).count("Exchange hashpartitioning") == 1
 
 
+def test_keys_of_different_integer_types_still_match(spark):
+    wide, narrow = spark.range(10), spark.range(4).selectExpr("int(id) AS id")
+    assert joins.lookup(wide, narrow, ["id"], "inner").count() == 4
+    assert joins.narrowed_to(wide, narrow).count() == 4
+
+
 def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(spark, sample_tables):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for job in (history.classify_returns, evaluation.best_threshold_by_retailer):

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import timedelta
+from itertools import islice
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from returnrisk.sources.batches import BatchTable, KeyedTable
 from returnrisk.sources.store import Store
 from returnrisk.sources.tables import as_source
 from returnrisk.streaming import lines, results_sql, scores
-from returnrisk.streaming.feeds import Feed
+from returnrisk.streaming.feeds import Feed, as_feed
 from returnrisk.streaming.refresh import HistoryTable, incremental_feature_refresh
 from tests.made_up import START, awkward_rows, line, write_table, write_tables
 from tests.support import (
@@ -157,6 +158,17 @@ def test_streamed_scores_equal_batch_scores_after_a_restart(spark, learnable_tab
     assert_same_rows(streamed, flagged.select(*streamed.columns))
 
 
+def test_a_resumed_replay_never_offers_a_torn_delivery(spark, awkward_tables, tmp_path):
+    replay = as_feed(awkward_tables, LINES, Store(spark, tmp_path))
+    assert len(list(islice(replay.deliveries(), 2))) == 2
+    folder = tmp_path / "replay" / LINES
+    (folder / "delivery-1" / "_SUCCESS").unlink()
+    for _ in replay.deliveries():
+        assert all((delivery / "_SUCCESS").exists() for delivery in folder.iterdir())
+    delivered = spark.read.parquet(str(folder), recursiveFileLookup=True)
+    assert_same_rows(delivered, as_source(spark, awkward_tables).read(LINES))
+
+
 def test_a_feed_must_exist_and_come_with_its_lookup_tables(spark, tmp_path):
     with pytest.raises(SourceError, match="Feed folder not found"):
         lines.stream_line_ingest(spark, Feed(tmp_path / "feed"))
