@@ -111,14 +111,10 @@ def running(
 
 
 def ranked(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    name: str,
-    small_groups: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
     """Number each group's rows 1, 2, ... along ``order``, as a 64-bit column."""
-    counted = running(rows, keys, order, {name: summed(F.lit(1))}, small_groups=small_groups)
+    counted = running(rows.drop(name), keys, order, {name: summed(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
 
 

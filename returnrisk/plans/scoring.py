@@ -114,12 +114,13 @@ def review_table(
 
     The export keeps every input column and is returned as read back.
     """
-    scored = materialize(model.score(rows, threshold))
+    numbered = model.score(rows, threshold).withColumn("_row", F.monotonically_increasing_id())
+    scored = materialize(numbered)
     _store_review(model, scored, store, [], top_features)
     floor = threshold if min_probability is None else min_probability
-    ties = [name for name in (*ROW_KEY, *RETURN_KEY, *FEATURES) if name in rows.columns]
+    ties = [name for name in (*ROW_KEY, *RETURN_KEY, "_row") if name in scored.columns]
     ranked = review.rank_by_risk(review.high_risk_filter(scored, floor, only_fraud), ties)
-    return export_high_risk(materialize(ranked), store, threshold)
+    return export_high_risk(materialize(ranked.drop("_row")), store, threshold)
 
 
 def review_uploads(model: FraudModel, files: DataFrame, store: Store) -> DataFrame:

@@ -1,5 +1,6 @@
 """The tables that a job leaves behind."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 from os import PathLike
@@ -69,6 +70,17 @@ class Store(Source):
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
+    def require_same_input(self, job: str, *facts: object) -> None:
+        """For jobs that resume after a stop: refuse input that is not what they began with."""
+        records = self.path(f"inputs/{job}")
+        digest = hashlib.sha256(repr(facts).encode()).hexdigest()
+        if records.names() not in ([], [digest]):
+            raise SourceError(
+                f"The input of {job} has changed since it ran in {self.location}. "
+                "Use a new destination, or pass new rows as a feed or a further load"
+            )
+        (records / digest).make_folder()
+
     def _read_back(self, table: str, like: DataFrame) -> DataFrame:
         stored = self.spark.read.schema(like.schema).parquet(str(self.path(table)))
         return stored.select(*quoted(like.columns))

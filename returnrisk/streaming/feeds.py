@@ -56,13 +56,15 @@ class Replay(Feed):
     """A stored table, delivered unchanged in equal spans of its arrival time."""
 
     rows: DataFrame
-    time: str
+    table: str
+    store: Store
     batches: int = REPLAY_BATCHES
 
     def deliveries(self) -> Iterator[None]:
-        folder = Store(self.rows.sparkSession, self.folder)
-        time = F.col(self.time)
-        first, last = self.rows.agg(F.min(time), F.max(time)).first()
+        folder = Store(self.store.spark, self.folder)
+        time = F.col(ARRIVAL_TIMES[self.table])
+        size, first, last = self.rows.agg(F.count("*"), F.min(time), F.max(time)).first()
+        self.store.require_same_input(f"replay/{self.table}", size, first, last)
         spans = self.batches if first is not None else 1
         starts = [time_literal(first + (last - first) * n // spans) for n in range(1, spans)]
         delivery = sum(((time >= start).cast("int") for start in starts), F.lit(0))
@@ -92,7 +94,7 @@ def as_feed(source: FeedLike, table: str, store: Store, in_order: bool = False)
             return Feed(str(tables.locate(table)), math.ceil(files / REPLAY_BATCHES))
     folder = store.path(f"replay/{table}")
     folder.make_folder()
-    return Replay(str(folder), rows=rows, time=ARRIVAL_TIMES[table])
+    return Replay(str(folder), rows=rows, table=table, store=store)
 
 
 def static_tables(spark: SparkSession, source: FeedLike, tables: SourceLike | None) -> Source:

@@ -70,11 +70,12 @@ def incremental_feature_refresh(
     spark: SparkSession, source: SourceLike, destination: Destination = None, recent_days: int = 90
 ) -> DataFrame:
     """Store the features as of ``recent_days`` before the last load, then merge in the rest."""
-    tables = as_source(spark, source)
+    tables, store = as_source(spark, source), Store(spark, destination)
     lines = tables.read("transaction_lines")
-    history = HistoryTable(Store(spark, destination), tables.links())
-    (newest,) = lines.agg(F.max("loaded_at")).first()
-    if newest is not None:
+    history = HistoryTable(store, tables.links())
+    size, newest = lines.agg(F.count("*"), F.max("loaded_at")).first()
+    if size:
+        store.require_same_input(history.table.name, size, newest, recent_days)
         is_recent = F.col("loaded_at") >= time_literal(newest - timedelta(recent_days))
         history.apply(0, lines.where(~is_recent))
         history.apply(1, lines.where(is_recent))

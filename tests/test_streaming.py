@@ -169,6 +169,14 @@ def test_a_resumed_replay_never_offers_a_torn_delivery(spark, awkward_tables, tm
     assert_same_rows(delivered, as_source(spark, awkward_tables).read(LINES))
 
 
+@pytest.mark.parametrize("job", [lines.stream_line_ingest, incremental_feature_refresh])
+def test_a_grown_table_is_not_mistaken_for_one_that_was_already_done(spark, tmp_path, job):
+    rows = [line(1, START), line(2, START)]
+    job(spark, write_tables(tmp_path / "before", transaction_lines=rows[:1]), tmp_path / "out")
+    with pytest.raises(SourceError, match="has changed"):
+        job(spark, write_tables(tmp_path / "after", transaction_lines=rows), tmp_path / "out")
+
+
 def test_a_feed_must_exist_and_come_with_its_lookup_tables(spark, tmp_path):
     with pytest.raises(SourceError, match="Feed folder not found"):
         lines.stream_line_ingest(spark, Feed(tmp_path / "feed"))
