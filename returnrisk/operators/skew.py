@@ -6,7 +6,7 @@ tasks; every row is still processed, and results do not depend on it.
 
 import math
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,39 +35,43 @@ def group_window(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*reversed(keys))
 
 
-class _Sample(NamedTuple):
-    """Sampled rows: about how many they are, and how many stand for a full task and a slice."""
+@dataclass(frozen=True)
+class Workload:
+    """A table's size, set against what one task should sort and the cores that share the work."""
 
-    rows: DataFrame
-    size: float
-    per_task: int
-    per_slice: int
+    rows: int
+    task_rows: int
+    cores: int
 
+    @classmethod
+    def of(cls, table: DataFrame, growth: int = 1) -> "Workload":
+        """Count a table whose rows will be multiplied by about ``growth`` on their way."""
+        spark, rows = table.sparkSession, table.count()
+        limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+        task_rows = max(limit // growth, math.ceil(rows / MAX_SLICES), 1)
+        return cls(rows, task_rows, spark.sparkContext.defaultParallelism)
 
-def _sample(rows: DataFrame, growth: int = 1) -> _Sample | None:
-    """About ``_SAMPLES_PER_TASK * MAX_SLICES`` rows at most; None if all rows fit in one task."""
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    limit = max(limit // growth, 1)
-    total = rows.count()
-    if total <= limit:
-        return None
-    task_rows = max(limit, math.ceil(total / MAX_SLICES))
-    per_task = min(_SAMPLES_PER_TASK, task_rows)
-    fraction = per_task / task_rows
-    # Slices are hashed to tasks, which evens out better the finer they are.
-    per_slice = max(per_task // 4, math.ceil(total * fraction / MAX_SLICES))
-    return _Sample(rows.sample(fraction, seed=0), total * fraction, per_task, per_slice)
+    @property
+    def full_tasks(self) -> float:
+        """How many tasks the rows would fill; never more than ``MAX_SLICES``."""
+        return self.rows / self.task_rows
+
+    @property
+    def samples_per_task(self) -> int:
+        return min(_SAMPLES_PER_TASK, self.task_rows)
+
+    def sample(self, table: DataFrame) -> DataFrame:
+        return table.sample(self.samples_per_task / self.task_rows, seed=0)
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame | None:
+def large_groups(rows: DataFrame, keys: Sequence[str], work: Workload) -> DataFrame | None:
     """The keys with more rows than one task should sort, or None if there are none."""
-    sample = _sample(rows.select(*keys), growth)
-    if sample is None:
+    if work.full_tasks <= 1:
         return None
-    fair_share = sample.size / rows.sparkSession.sparkContext.defaultParallelism
-    bar = min(max(sample.per_task, fair_share), _LEEWAY * sample.per_task)
-    sizes = sample.rows.groupBy(*keys).count().where(F.col("count") > bar)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_SLICES).select(*keys)
+    allowance = min(max(1, work.full_tasks / work.cores), _LEEWAY)
+    sizes = work.sample(rows.select(*keys)).groupBy(*keys).count()
+    large = sizes.where(F.col("count") > allowance * work.samples_per_task)
+    largest = large.orderBy(F.desc("count")).limit(MAX_SLICES).select(*keys)
     found = largest.toArrow()
     return rows.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
 
@@ -84,10 +88,12 @@ def by_group_size(
     ones share a single shuffle. ``rows`` is read several times and must have no null keys.
     ``growth`` says by about how much ``compute`` multiplies the rows on its way.
     """
-    large = large_groups(rows, keys, growth)
+    work = Workload.of(rows, growth)
+    tasks = max(work.cores, math.ceil(work.full_tasks))
+    large = large_groups(rows, keys, work)
     if large is None:
-        return compute(rows.repartition(*keys), True)
-    ordinary = rows.join(F.broadcast(large), list(keys), "left_anti").repartition(*keys)
+        return compute(rows.repartition(tasks, *keys), True)
+    ordinary = rows.join(F.broadcast(large), list(keys), "left_anti").repartition(tasks, *keys)
     outsized = rows.join(F.broadcast(large), list(keys), "left_semi")
     return compute(ordinary, True).unionByName(compute(outsized, False))
 
@@ -99,15 +105,17 @@ def rereadable(rows: DataFrame, small_groups: bool) -> DataFrame:
 
 def _cut_points(places: DataFrame) -> list[str]:
     """Places inside large groups, one slice apart, in order, each as JSON."""
-    sample = _sample(places)
-    if sample is None:
+    work = Workload.of(places)
+    if work.full_tasks <= 1:
         return []
+    # Slices are hashed to tasks, which evens out better if they are smaller than a task.
+    per_slice = math.ceil(work.samples_per_task * max(1 / 4, work.full_tasks / MAX_SLICES))
     group = Window.partitionBy("_place.group")
-    numbered = sample.rows.withColumns(
+    numbered = work.sample(places).withColumns(
         {"number": F.row_number().over(group.orderBy("_place")), "size": F.count("*").over(group)}
     )
     cuts = (
-        numbered.where(f"size > {sample.per_task} AND number % {sample.per_slice} = 0")
+        numbered.where(f"size > {work.samples_per_task} AND number % {per_slice} = 0")
         .limit(MAX_SLICES)
         .agg(F.sort_array(F.collect_set("_place")).alias("cuts"))
     )

@@ -97,7 +97,8 @@ def hot_third(spark):
 
 def test_only_the_hot_group_is_cut_and_no_slice_stays_large(spark, hot_third):
     with temporary_settings(spark, {GROUP_ROWS_SETTING: "2000"}):
-        assert rows_of(skew.large_groups(hot_third, ["key"])) == [(-1,)]
+        large = skew.large_groups(hot_third, ["key"], skew.Workload.of(hot_third))
+        assert rows_of(large) == [(-1,)]
         sliced = slice_groups(hot_third, ["key"], [F.col("id")])
     sizes = frame(sliced.groupBy("key", SLICE, IS_CUT).count())
     assert sizes["count"].max() <= 2000
