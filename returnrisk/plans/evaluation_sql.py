@@ -5,6 +5,7 @@ from returnrisk.plans.shared_sql import (
     FRAUD_CLASS_METRICS,
     LINES,
     SCORES,
+    is_probability,
     measured,
     outcomes,
 )
@@ -91,7 +92,7 @@ SELECT model_name, retailer_id, transaction_id, item_id, score, model_pred, retu
        CASE return_fraud WHEN (score >= 0.5)::INT THEN 'fixed'
             WHEN (model_pred >= 0.5)::INT THEN 'broken' ELSE 'undecided' END AS outcome
 FROM latest JOIN model_data USING (retailer_id, transaction_id, item_id)
-WHERE model_pred BETWEEN 0 AND 1 AND (score >= 0.5) <> (model_pred >= 0.5)"""
+WHERE {is_probability("model_pred")} AND (score >= 0.5) <> (model_pred >= 0.5)"""
 
 PREDICTION_OVERVIEW = f"""
 WITH {SCORES}

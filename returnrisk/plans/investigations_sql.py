@@ -1,6 +1,13 @@
 """The results of the investigation jobs, stated in DuckDB SQL."""
 
-from returnrisk.plans.shared_sql import ENTRIES, LINES, SAME_CUSTOMER, YEAR_BEFORE, days_between
+from returnrisk.plans.shared_sql import (
+    ENTRIES,
+    LINES,
+    SAME_CUSTOMER,
+    YEAR_BEFORE,
+    days_between,
+    is_probability,
+)
 
 _EXTENT = """
     min(return_time) AS first_return_time, max(return_time) AS last_return_time,
@@ -76,7 +83,7 @@ SELECT retailer_id, transaction_id, item_id, date_trunc('month', return_time)::D
                            ORDER BY model_pred DESC, transaction_id, item_id))::INT AS risk_rank,
        return_time, customer_id, model_pred, if(model_pred >= 0.5, 1, 0) AS fraud_prediction
 FROM returned JOIN model_data USING (retailer_id, transaction_id, item_id)
-WHERE model_pred BETWEEN 0 AND 1 QUALIFY risk_rank <= 20"""
+WHERE {is_probability("model_pred")} QUALIFY risk_rank <= 20"""
 
 MONTHLY_VOID_RATES = f"""
 WITH {_MARKED_LINES}

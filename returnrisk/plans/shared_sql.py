@@ -18,6 +18,11 @@ def days_between(start: str, end: str) -> str:
     return f"(epoch_us({end}) - epoch_us({start})) / 86400e6"
 
 
+def is_probability(score: str) -> str:
+    """NaN is ruled out by name: DuckDB skips a range check that a file's statistics satisfy."""
+    return f"{score} BETWEEN 0 AND 1 AND NOT isnan({score})"
+
+
 WITHOUT_NAN = "CASE WHEN NOT isnan({0}) THEN {0} END AS {0}"
 
 LINES = f"""
@@ -97,9 +102,9 @@ def cells(table: str) -> str:
     return f"({each(select, separator=' UNION ALL ')})"
 
 
-SCORES = """
+SCORES = f"""
 latest AS (
-    SELECT * FROM score_log WHERE score BETWEEN 0 AND 1
+    SELECT * FROM score_log WHERE {is_probability("score")}
     QUALIFY row_number() OVER (
         PARTITION BY model_name, retailer_id, transaction_id, item_id
         ORDER BY scored_at DESC, score_id DESC) = 1
@@ -109,7 +114,7 @@ scores AS (
     FROM latest WHERE model_name <> 'incumbent'
     UNION ALL
     SELECT 'incumbent', retailer_id, transaction_id, item_id, model_pred
-    FROM model_data WHERE model_pred BETWEEN 0 AND 1
+    FROM model_data WHERE {is_probability("model_pred")}
 ),
 judged AS (
     SELECT scores.*, return_fraud

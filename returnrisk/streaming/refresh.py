@@ -19,18 +19,19 @@ _FEATURES = {"num_true_ret": "bigint", "days_since_last_return": "double"}
 _COLUMNS = {**RETURN_KEY_TYPES, **_FEATURES, "merge_action": "string"}
 
 
+def _with_features(view: LedgerView, returns: DataFrame, *keep: str) -> DataFrame:
+    measures = ["num_true_ret", "days_since_oldest_return"]
+    history = return_history(view.judge(returns), measures, keep=keep)
+    return history.withColumnsRenamed(dict(zip(measures, _FEATURES)))
+
+
 def _recomputed(view: LedgerView) -> DataFrame:
     """The features of the touched returns, and of those that have one of them in their history."""
     touched = materialize(view.touched_returns())
     nearby = view.returns_around(touched, HISTORY_DAYS, HISTORY_DAYS)
     strangers = touched.where("customer_id IS NULL").withColumn("since", F.col("return_time"))
-    judged = view.judge(materialize(nearby.unionByName(strangers)))
-    return (
-        return_history(judged, ["num_true_ret", "days_since_oldest_return"], keep=["since"])
-        .where("return_time >= since")
-        .withColumnRenamed("days_since_oldest_return", "days_since_last_return")
-        .select(*RETURN_KEY, *_FEATURES)
-    )
+    measured = _with_features(view, materialize(nearby.unionByName(strangers)), "since")
+    return measured.where("return_time >= since").select(*RETURN_KEY, *_FEATURES)
 
 
 class HistoryTable:
@@ -52,12 +53,17 @@ class HistoryTable:
         if load != (expected := self.next_load):
             raise ValueError(f"Load {expected} has to be merged before load {load}")
         with scratch_scope(self.spark):
-            fresh = materialize(_recomputed(self.ledger.add(load, lines)))
-            values = F.struct(*_FEATURES)
-            stored = self.table.state(load, fresh).select(*RETURN_KEY, values.alias("stored"))
-            action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-            changed = lookup(fresh, stored, RETURN_KEY).where(~values.eqNullSafe(F.col("stored")))
-            self.table.write(load, changed.withColumn("merge_action", action))
+            self.table.write(load, self._changes(load, self.ledger.add(load, lines)))
+
+    def _changes(self, load: int, view: LedgerView) -> DataFrame:
+        if load == 0:
+            built = _with_features(view, view.new_returns)
+            return built.withColumn("merge_action", F.lit("inserted"))
+        fresh, values = materialize(_recomputed(view)), F.struct(*_FEATURES)
+        stored = self.table.state(load, fresh).select(*RETURN_KEY, values.alias("stored"))
+        action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+        changed = lookup(fresh, stored, RETURN_KEY).where(~values.eqNullSafe(F.col("stored")))
+        return changed.withColumn("merge_action", action)
 
     def read(self) -> DataFrame:
         """Every return's features, with what the latest load did to its row."""

@@ -7,6 +7,7 @@ from returnrisk.plans.shared_sql import (
     SAME_CUSTOMER,
     SCORES,
     YEAR_BEFORE,
+    is_probability,
     outcomes,
 )
 
@@ -62,7 +63,7 @@ FROM (
     SELECT model_name, scored_at::DATE AS score_date, {outcomes()}
     FROM (SELECT DISTINCT * FROM score_log)
     JOIN model_data USING (retailer_id, transaction_id, item_id)
-    WHERE score BETWEEN 0 AND 1 AND return_fraud IN (0, 1) GROUP BY 1, 2)"""
+    WHERE {is_probability("score")} AND return_fraud IN (0, 1) GROUP BY 1, 2)"""
 
 _STORED_HISTORY = f"""
 WITH {HISTORY}

@@ -103,19 +103,20 @@ SLICING_JOBS = [
 ]
 
 CASES = [
-    *[(tables, job) for tables in ("sample", "awkward", "empty") for job in STATEMENTS],
+    *[(tables, job) for tables in ("sample", "small", "awkward", "empty") for job in STATEMENTS],
     *[("sliced", job) for job in SLICING_JOBS],
 ]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_tables, awkward_tables, empty_tables):
+def comparisons(request, spark, data_dir, sample_tables, awkward_tables, empty_tables):
     """The selected cases, run a few at a time because small jobs leave most cores idle."""
     slicing = spark.newSession()
     for setting, value in TINY_TASKS.items():
         slicing.conf.set(setting, value)
     inputs = {
         "sample": (spark, sample_tables),
+        "small": (spark, data_dir / "sf0.001"),
         "awkward": (spark, awkward_tables),
         "empty": (spark, empty_tables),
         "sliced": (slicing, awkward_tables),
