@@ -4,13 +4,11 @@ Both take a number of passes that is logarithmic in the longest chain. Each pass
 scratch storage, so plans stay short and a lost executor costs one pass at most.
 """
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.functions.times import elapsed
+from returnrisk.operators.components import both_ways, connected_components, undirected
 from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import (
     has_sale_code,
@@ -23,7 +21,8 @@ from returnrisk.schemas import TRANSACTION
 from returnrisk.scratch import materialize
 
 _ANCESTOR = ["retailer_id", "ancestor"]
-_NODE = ["retailer_id", "node"]
+_SCOPE = ["retailer_id"]
+_NODE = [*_SCOPE, "node"]
 
 
 def _parents(lines: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -94,44 +93,6 @@ def exchange_chains(lines: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = "inline(array(struct(low AS node, high AS other), struct(high AS node, low AS other)))"
-    return edges.selectExpr("*", ends)
-
-
-def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.where(F.col(one) != F.col(other)).select(
-        "retailer_id", F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
-    )
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    mapping = leaders.selectExpr("retailer_id", "leader AS _leader", f"node AS {column}")
-    joined = lookup(rows, mapping, ["retailer_id", column])
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` of the edges (retailer_id, low, high) its component's ``leader``.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the first of
-    its neighbourhood in a pseudo-random order, which shrinks any graph, even a long path, by a
-    constant factor per pass. A hub only ever meets its neighbours in a partial aggregate.
-    """
-    passes = []
-    for number in count():
-        choices = _both_ways(edges).withColumn("choice", F.explode(F.array("node", "other")))
-        first = F.min_by("choice", F.xxhash64(F.lit(number), "choice"))
-        leaders = materialize(choices.groupBy(*_NODE).agg(first.alias("leader")))
-        passes.append(leaders)
-        merged = _relabel(_relabel(edges, "low", leaders), "high", leaders)
-        edges = materialize(_undirected(merged, "low", "high").distinct())
-        if edges.isEmpty():
-            break
-    return reduce(lambda later, earlier: _relabel(earlier, "leader", later), reversed(passes))
-
-
 def _cross_returns(lines: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs of customers, and how many of one's purchases the other returned, either way."""
     customers = materialize(transaction_customers(links))
@@ -139,7 +100,7 @@ def _cross_returns(lines: DataFrame, links: DataFrame) -> DataFrame:
     matched = judged_returns(lines).where(F.col("purchase_time").isNotNull())
     with_buyer = lookup(matched, buyers, ["retailer_id", "orig_transaction_id"], "inner")
     with_both = lookup(with_buyer, customers, TRANSACTION, "inner")
-    pairs = _undirected(with_both, "customer_id", "buyer_id")
+    pairs = undirected(with_both, "customer_id", "buyer_id", _SCOPE)
     return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("lines"))
 
 
@@ -148,11 +109,11 @@ def linked_customer_groups(lines: DataFrame, links: DataFrame) -> DataFrame:
     edges = materialize(_cross_returns(lines, links))
     counted_once = F.when(F.col("node") == F.col("low"), F.col("lines"))
     customers = (
-        _both_ways(edges)
+        both_ways(edges)
         .groupBy(*_NODE)
         .agg(F.count("*").alias("direct_links"), F.sum(counted_once).alias("lines"))
     )
-    members = materialize(lookup(customers, connected_components(edges), _NODE))
+    members = materialize(lookup(customers, connected_components(edges, _SCOPE), _NODE))
     group = ["retailer_id", "leader"]
     groups = members.groupBy(*group).agg(
         F.min("node").alias("group_id"),

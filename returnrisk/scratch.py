@@ -8,7 +8,7 @@ below one folder that this process creates, and only that folder is ever removed
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -71,9 +71,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         SharedPath(spark, folder).remove()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the stored result."""
-    spark = rows.sparkSession
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``steps``, and release every table they made on the way to it."""
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(steps(), path)

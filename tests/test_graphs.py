@@ -1,15 +1,15 @@
 import random
 from datetime import timedelta
 
-from returnrisk.operators import graphs
+from returnrisk.operators import components, graphs
 from returnrisk.session import small_table
 from tests.made_up import START, line
 from tests.support import assert_same_rows, rows_of, table
 
 
-def count_passes(monkeypatch) -> list:
-    stored, materialize = [], graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda rows: stored.append(1) or materialize(rows))
+def count_passes(monkeypatch, module) -> list:
+    stored, materialize = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda rows: stored.append(1) or materialize(rows))
     return stored
 
 
@@ -17,7 +17,7 @@ def test_a_long_exchange_chain_is_followed_to_its_root_in_few_passes(spark, monk
     ids = random.Random(3).sample(range(10_000), 301)
     lines = [line(number, START + timedelta(day), sale="Y") for day, number in enumerate(ids)]
     lines += [line(ids[n], START + timedelta(n), original=ids[n - 1]) for n in range(1, 301)]
-    passes = count_passes(monkeypatch)
+    passes = count_passes(monkeypatch, graphs)
     found = graphs.exchange_chains(table(spark, "transaction_lines", lines))
     assert_same_rows(found, [("A", ids[day], ids[0], day, float(day)) for day in range(1, 301)])
     assert len(passes) <= 12
@@ -28,9 +28,9 @@ def test_components_of_a_path_a_star_and_a_ring(spark, monkeypatch):
     edges = [("A", *pair) for pair in zip(path, path[1:])]
     edges += [("A", -1, leaf) for leaf in range(2000, 2300)]
     edges += [("B", path[i], path[(i + 1) % 5]) for i in range(5)] + [("B", path[7], path[8])]
-    passes = count_passes(monkeypatch)
+    passes = count_passes(monkeypatch, components)
     columns = {"retailer_id": "string", "low": "bigint", "high": "bigint"}
-    found = graphs.connected_components(small_table(spark, edges, columns))
+    found = components.connected_components(small_table(spark, edges, columns), ["retailer_id"])
     groups = {}
     for shop, node, leader in rows_of(found.select("retailer_id", "node", "leader")):
         groups.setdefault((shop, leader), []).append(node)
