@@ -88,6 +88,10 @@ def offsets_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; the first does."""
     differs = np.ones(len(values), bool)

@@ -12,18 +12,22 @@ Every path passes between two characters that no piece has side by side. Texts a
 
 import math
 from collections.abc import Callable
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from returnrisk.llm.arrays import offsets_of
+from returnrisk.llm.arrays import lists_of, offsets_of
 from returnrisk.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 # The automaton's root, and the state of a character that is in no piece.
 ROOT, STRANGER = 0, 1
 UNKNOWN_PENALTY = 10
+NO_MERGE = -math.inf
 
+# With no more words than this left, array operations cost more than they save.
+FEW_WORDS = 16
 MEMO_BITS = 20
 _MIXER = 0x2545F4914F6CDD1D
 # The first code points that need two, three and four bytes in UTF-8.
@@ -79,6 +83,7 @@ class Segmenter:
         neighbours = {text[-2:] for text in prefixes}
         self._joined = _Memo(lambda one, other: chr(one) + chr(other) in neighbours, bool)
         self._next_states = _Memo(self._next_state, np.int32)
+        self._history = cache(self._merge_history)
         self._allowed = _Memo(self._merging_keeps, bool) if model.merges_pairs else None
 
     def _next_state(self, state: int, code: int) -> int:
@@ -88,21 +93,39 @@ class Segmenter:
             state = self._failures[state]
         return self._states[text]
 
-    def _merging_keeps(self, left: int, right: int) -> bool:
-        pieces = [self._texts[state] for state in (left, right) if state != ROOT]
-        parts, score = list("".join(pieces)), self._piece_scores.get
-        while ranks := [score(one + other, -math.inf) for one, other in pairwise(parts)]:
-            if (best := max(ranks)) == -math.inf:
-                break
+    def _merge_history(self, state: int) -> list[tuple[str, str, float]]:
+        """A piece's characters as they merge: the first part, the last, and the next rank."""
+        parts, rank_of, history = list(self._texts[state]), self._piece_scores.get, []
+        while True:
+            ranks = [rank_of(one + other, NO_MERGE) for one, other in pairwise(parts)]
+            best = max(ranks, default=NO_MERGE)
+            history.append((parts[0], parts[-1], best))
+            if best == NO_MERGE:
+                return history
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == pieces
+
+    def _merging_keeps(self, left: int, right: int) -> bool:
+        """Replay both pieces' merges by rank, and see whether one across them would come first."""
+        rights = self._history(right)
+        if rights[-1][0] != self._texts[right] or left == ROOT:
+            return rights[-1][0] == self._texts[right]
+        lefts, i, j = self._history(left), 0, 0
+        while True:
+            (_, tail, left_rank), (head, _, right_rank) = lefts[i], rights[j]
+            across = self._piece_scores.get(tail + head, NO_MERGE)
+            if across > left_rank and across >= right_rank:
+                return False
+            if left_rank == right_rank == NO_MERGE:
+                return True
+            i, j = (i + 1, j) if left_rank >= right_rank else (i, j + 1)
 
     def _last_pieces(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each character of the words, the last piece of the best path that ends with it."""
         best, last = np.full(len(codes), -np.inf), np.full(len(codes), ROOT)
         at, ends, states = offsets[:-1], offsets[1:], np.full(len(offsets) - 1, ROOT)
-        for done in range(np.diff(offsets).max(initial=0)):
+        done = 0
+        while len(at) > FEW_WORDS:
             states = self._next_states(states, codes[at])
             pieces, here = self._longest_pieces[states], at
             while len(pieces):
@@ -121,8 +144,29 @@ class Segmenter:
                 pieces, here = pieces[waiting], here[waiting]
             unfinished = np.flatnonzero(at + 1 < ends)
             at, ends, states = at[unfinished] + 1, ends[unfinished], states[unfinished]
+            done += 1
+        for start, end, state in zip((at - done).tolist(), ends.tolist(), states.tolist()):
+            word = slice(start, end)
+            last[word] = self._finish_word(codes[word], best[word], last[word], done, state)
         return last
 
+    def _finish_word(
+        self, codes: np.ndarray, scores: np.ndarray, pieces: np.ndarray, done: int, state: int
+    ) -> list[int]:
+        """Go on with the search in a single word, of which ``done`` characters have been read."""
+        best, last = [0.0, *scores.tolist()], [ROOT, *pieces.tolist()]
+        for end, code in enumerate(codes[done:].tolist(), start=done + 1):
+            state = self._next_state(state, code)
+            piece = self._longest_pieces.item(state)
+            while piece != ROOT:
+                start = end - self._sizes.item(piece)
+                score = best[start] + self._scores.item(piece)
+                if score > best[end]:
+                    if not self._allowed or self._merging_keeps(last[start], piece):
+                        best[end], last[end] = score, piece
+                piece = self._output_links.item(piece)
+        return last[1:]
+
     def _word_ids(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
         offsets = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1) // 4
         codes = np.frombuffer(words.buffers()[2], np.int32, offsets[-1])
@@ -140,7 +184,8 @@ class Segmenter:
             spelled = np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)
             ids = np.repeat(ids, counts)
             ids[ids == self._unknown_id] = self._byte_ids[spelled]
-        return pa.LargeListArray.from_arrays(offsets_of(counts)[np.searchsorted(ends, offsets)], ids)
+        bounds = offsets_of(counts)[np.searchsorted(ends, offsets)]
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
     def ids(self, texts: list[str]) -> pa.ListArray:
         """The ids of normalised texts. What no piece covers becomes bytes, or else one unknown."""
@@ -153,8 +198,9 @@ class Segmenter:
         buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(codes)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         lists = self._word_ids(words.dictionary).take(words.indices)
-        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        ids = lists.values.to_numpy()
+        offsets = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         unknown = np.flatnonzero(ids == self._unknown_id)
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
         offsets = offsets - np.searchsorted(surplus, offsets)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, surplus))
+        return lists_of(np.delete(ids, surplus), offsets)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from returnrisk.llm.arrays import Kernel, as_bytes, map_column, offsets_of
@@ -75,7 +76,8 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """
     carried = _other_columns(documents, ["token_ids", "n_tokens", "round_trips"])
     added = "token_ids array<int>, n_tokens bigint, round_trips boolean"
-    return map_column(documents, carried, documents["text"], lambda: _checking_encoder(model), added)
+    text = F.make_valid_utf8("text")
+    return map_column(documents, carried, text, lambda: _checking_encoder(model), added)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
