@@ -2,8 +2,10 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from string import digits
 
 # HTML elements by the part they play. Containers group blocks; any other element is inline.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -75,20 +77,31 @@ class Page:
     blocks: list[TextBlock] = field(default_factory=list)
     paths: list[TagPath] = field(default_factory=lambda: [TagPath()])
 
+    def with_ancestors(self, paths: Iterable[TagPath]) -> set[TagPath]:
+        found = set(paths)
+        found.update(path.parent for path in reversed(self.paths[1:]) if path in found)
+        return found
+
+    def with_descendants(self, paths: Iterable[TagPath]) -> set[TagPath]:
+        found = set(paths)
+        found.update(path for path in self.paths if path.parent in found)
+        return found
+
 
 def _read_attributes(markup: str) -> tuple[frozenset[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
     names = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
-    words = frozenset(word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names))
+    words = frozenset(word.lower().rstrip(digits) for word in _NAME_WORD.findall(names))
     hidden = "hidden" in found or found.get("aria-hidden") == "true"
     return words, hidden or "style" in found and bool(_HIDING_STYLE.search(found["style"]))
 
 
 class _BlockReader:
+    """Builds a page in which every element still has a path of its own."""
+
     def __init__(self):
         self.page = Page()
-        self._paths: dict[tuple, TagPath] = {}
         # The path that text now belongs to, and whether that text is unseen.
         self._path, self._unseen = self.page.paths[0], False
         # Each open element, with those two as they were before it.
@@ -119,10 +132,8 @@ class _BlockReader:
         if hidden or tag in UNSEEN:
             self._unseen = True
         elif is_block:
-            if (step := (self._path, tag, words)) not in self._paths:
-                self._paths[step] = TagPath(*step)
-                self.page.paths.append(self._paths[step])
-            self._path = self._paths[step]
+            self._path = TagPath(self._path, tag, words)
+            self.page.paths.append(self._path)
         elif words & FURNITURE_WORDS and not (self._open_tags["pre"] or self._open_tags["code"]):
             self._unseen = True
 
@@ -141,6 +152,18 @@ class _BlockReader:
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
 
+def _with_shared_paths(page: Page) -> Page:
+    """Merge alike paths. Elements around a headline stay apart from their look-alikes."""
+    around_headline = page.with_ancestors(path for path in page.paths if path.tag == "h1")
+    merged, shared = {}, {}
+    for path in page.paths:
+        step = (shared.get(path.parent), path.tag, path.words)
+        shared[path] = merged.setdefault((step, path in around_headline), TagPath(*step))
+    for block in page.blocks:
+        block.path = shared[block.path]
+    return Page(page.blocks, list(merged.values()))
+
+
 def read_page(html: str) -> Page:
     """The visible text of a page. Tags left open end with their parent; stray ends are ignored."""
     reader, done = _BlockReader(), 0
@@ -156,4 +179,4 @@ def read_page(html: str) -> Page:
             reader.start(tag.lower(), attributes)
     reader.text(html[done:])
     reader.end_block()
-    return reader.page
+    return _with_shared_paths(reader.page)

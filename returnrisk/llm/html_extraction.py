@@ -66,19 +66,12 @@ def _chars_below(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath, in
     return below
 
 
-def _with_descendants(page: Page, paths: set[TagPath]) -> set[TagPath]:
-    paths = set(paths)
-    paths.update(path for path in page.paths if path.parent in paths)
-    return paths
-
-
 def _candidates(page: Page) -> dict[TagPath, _Totals]:
     """The totals of the paths that are neither mostly links nor marked as the site's furniture."""
     totals = _path_totals(page)
     below = _chars_below(page, totals)
-    in_article = _with_descendants(page, {path for path in page.paths if path.tag == "article"})
-    above_headline = {path for path in page.paths if path.tag in ("h1", "main")}
-    above_headline.update(path.parent for path in reversed(page.paths) if path in above_headline)
+    in_article = page.with_descendants(path for path in page.paths if path.tag == "article")
+    above_headline = page.with_ancestors(path for path in page.paths if path.tag in ("h1", "main"))
 
     headers, marked = set(), set()
     for path in page.paths:
@@ -88,14 +81,13 @@ def _candidates(page: Page) -> dict[TagPath, _Totals]:
             headers.add(path)
         elif path.tag in FURNITURE or names and not wraps_page:
             marked.add(path)
-    bylines = {path for path in _with_descendants(page, headers) if path.tag not in HEADINGS}
-    dropped = _with_descendants(page, marked) | bylines
-    return {
-        path: total
-        for path, total in totals.items()
-        if path not in dropped
-        and (total.link_chars <= MAX_LINK_SHARE * total.chars or path.tag in HEADINGS and path in in_article)
-    }
+    bylines = {path for path in page.with_descendants(headers) if path.tag not in HEADINGS}
+    dropped = page.with_descendants(marked) | bylines
+    for path, total in totals.items():
+        is_title = path.tag in HEADINGS and path in in_article
+        if total.link_chars > MAX_LINK_SHARE * total.chars and not is_title:
+            dropped.add(path)
+    return {path: total for path, total in totals.items() if path not in dropped}
 
 
 def _home(page: Page, totals: dict[TagPath, _Totals]) -> TagPath:
@@ -103,7 +95,7 @@ def _home(page: Page, totals: dict[TagPath, _Totals]) -> TagPath:
     below = _chars_below(page, totals)
     declared = [p for tag in ("article", "main") for p in page.paths if p.tag == tag and below[p]]
     headlines = [path for path in totals if path.tag == "h1"]
-    inside = _with_descendants(page, set(declared))
+    inside = page.with_descendants(set(declared))
     if not headlines:
         return declared[0] if declared else page.paths[0]
     home = headline = next((path for path in headlines if path in inside), headlines[-1])
@@ -135,7 +127,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     page = read_page(html)
     totals = _candidates(page)
     home = _home(page, totals)
-    at_home = _with_descendants(page, {home})
+    at_home = page.with_descendants({home})
     weights = {path: 1 if path in at_home else APART for path in totals}
     scores = {path: weights[path] * total.fused() for path, total in totals.items()}
     smoothed = _smoothed(page, scores, at_home if home.tag == "article" else set())
