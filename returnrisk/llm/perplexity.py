@@ -6,7 +6,7 @@ The model is a Kneser-Ney model over UTF-8 bytes, so it needs no tokenizer and f
 2. Joins of the sharded counts give every gram of the corpus its cost in bits.
 3. Documents are joined to those costs. Grams frequent enough to be hot keys are broadcast and
    looked up during the scan; the others are joined by a shuffle. Texts are never shuffled for it.
-4. A document is kept unless its perplexity is far above what is usual in its language.
+4. A document is kept unless its perplexity is far above that of trusted text in its language.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,6 +27,7 @@ from returnrisk.llm.arrays import (
     changes,
     eight_bytes_at,
     flat_bytes,
+    lists_of,
     map_column,
     offsets_of,
     slices,
@@ -42,11 +43,12 @@ START, END = b"\xfe", b"\xff"
 UNITS_PER_BIT = 1 << 24
 BINS_PER_DOUBLING = 1000
 COUNTED_AT_ONCE = 1 << 20
+CALIBRATION_STEP = 4
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """One gram for each byte of the texts and for each end, and the offsets of the texts."""
-    before, after, between = (pa.scalar(b, pa.large_binary()) for b in (START * (order - 1), END, b""))
+    before, after, between = pa.array([START * (order - 1), END, b""], pa.large_binary())
     data, offsets = flat_bytes(pc.binary_join_element_wise(before, as_bytes(texts), after, between))
     grams = eight_bytes_at(data) & np.uint64((1 << 8 * order) - 1)
     sizes = np.diff(offsets)
@@ -94,7 +96,7 @@ def _frequent_cost_kernel(frequent: Broadcast, order: int) -> Kernel:
         found, offsets = _grams(texts, order)
         places = grams.get_indexer(found)
         rare = np.flatnonzero(places < 0)
-        others = pa.ListArray.from_arrays(np.searchsorted(rare, offsets).astype(np.int32), found[rare])
+        others = lists_of(found[rare], np.searchsorted(rare, offsets))
         return [np.diff(offsets), np.add.reduceat(costs[places], offsets[:-1]), others]
 
     return kernel
@@ -110,7 +112,7 @@ def _perplexities(marked: DataFrame, order: int, broadcast_grams: int) -> DataFr
     partly_scored = materialize(
         map_column(
             marked,
-            [document_key(marked).alias("key"), "lang", "trusted"],
+            [document_key(marked).alias("key"), "lang"],
             F.col("text"),
             partial(_frequent_cost_kernel, frequent, order),
             "symbols bigint, cost bigint, rare array<bigint>",
@@ -128,7 +130,6 @@ def _perplexities(marked: DataFrame, order: int, broadcast_grams: int) -> DataFr
     return partly_scored.join(rare_costs, "key", "left").select(
         "key.doc_id",
         "lang",
-        "trusted",
         F.when(F.col("symbols") > 1, F.pow(2.0, bits / F.col("symbols"))).alias("perplexity"),
     )
 
@@ -136,7 +137,7 @@ def _perplexities(marked: DataFrame, order: int, broadcast_grams: int) -> DataFr
 def score_perplexity(
     documents: DataFrame, trusted_ids: DataFrame, order: int = 5, broadcast_grams: int = 1 << 21
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``trusted`` and its ``perplexity`` per byte.
+    """Per document: ``doc_id``, ``lang`` and its ``perplexity`` per byte.
 
     The model learns from every document whose ``doc_id`` is in ``trusted_ids``; without any it is
     uniform. A null or empty text has no perplexity. At most ``broadcast_grams`` costs are
@@ -154,17 +155,17 @@ def score_perplexity(
 
 
 def language_thresholds(scored: DataFrame, quantile: float, tolerance: float) -> DataFrame:
-    """Rows (lang, threshold): ``tolerance`` times that quantile of the trusted perplexities.
+    """Rows (lang, threshold): ``tolerance`` times that quantile of the perplexities.
 
     All documents count, in bins 0.07% wide, so a language has a few thousand rows to accumulate.
     """
     bins = (
-        scored.where("trusted AND perplexity IS NOT NULL")
+        scored.dropna(subset="perplexity")
         .groupBy("lang", F.ceil(F.log2("perplexity") * BINS_PER_DOUBLING).alias("bin"))
         .count()
     )
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("bin")) >= quantile * F.sum("count").over(language)
+    language, total = Window.partitionBy("lang"), F.sum("count")
+    reached = total.over(language.orderBy("bin")) >= quantile * total.over(language)
     return (
         bins.withColumn("reached", reached)
         .where("reached")
@@ -177,18 +178,22 @@ def classify_quality(
     documents: DataFrame,
     labels: DataFrame,
     order: int = 5,
-    quantile: float = 0.98,
-    tolerance: float = 1.2,
+    quantile: float = 0.95,
+    tolerance: float = 1.5,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, ``kept``.
 
-    Trusted are all documents labelled with ``quality`` 1 and nothing else. A document is kept at
-    or below the threshold. The ``tolerance`` allows for the model having seen the trusted
-    documents and not the others. A null ``lang`` is a language of its own. One without trusted
-    text has no threshold, and its documents are kept. A null or empty text is not kept.
+    Trusted are the documents labelled with ``quality`` 1 and nothing else. A model finds its own
+    training text easy, so one in ``CALIBRATION_STEP`` of them is not learned from and sets the
+    thresholds instead. A document is kept at or below its language's. A null ``lang`` is a
+    language of its own. One without such documents has no threshold, and its documents are kept.
+    A null or empty text is not kept.
     """
-    scored = score_perplexity(documents, quality_verdicts(labels).where("good"), order)
-    cuts = join_side(language_thresholds(scored, quantile, tolerance))
+    trusted = quality_verdicts(labels).where("good")
+    calibrates = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_STEP)) == 0
+    scored = score_perplexity(documents, trusted.where(~calibrates), order)
+    typical = scored.join(trusted.where(calibrates), "doc_id", "left_semi")
+    cuts = join_side(language_thresholds(typical, quantile, tolerance))
     kept = F.col("perplexity") <= F.coalesce("threshold", "perplexity")
     return scored.join(cuts, scored["lang"].eqNullSafe(cuts["lang"]), "left").select(
         "doc_id", scored["lang"], "perplexity", "threshold", kept.eqNullSafe(True).alias("kept")

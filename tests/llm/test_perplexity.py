@@ -62,10 +62,9 @@ def test_perplexity_equals_the_textbook_model_however_much_is_broadcast(spark, o
     assert found == [pytest.approx(row) for row in sorted(expected)]
 
 
-def test_each_language_gets_the_quantile_of_its_trusted_documents(spark):
-    rows = [("a", True, float(n)) for n in range(1, 101)] + [("a", False, 900.0), ("a", True, None)]
-    rows += [(None, True, 7.0)] * 5 + [("b", False, 3.0)]
-    scored = small_table(spark, rows, {"lang": "string", "trusted": "boolean", "perplexity": "double"})
+def test_each_language_gets_its_own_quantile(spark):
+    rows = [("a", float(n)) for n in range(1, 101)] + [("a", None), ("b", None)] + [(None, 7.0)] * 5
+    scored = small_table(spark, rows, {"lang": "string", "perplexity": "double"})
     found = dict(rows_of(language_thresholds(scored, 0.9, 2)))
     assert found == pytest.approx({"a": 180, None: 14}, rel=1e-3)
 
