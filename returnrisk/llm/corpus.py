@@ -79,7 +79,7 @@ def covered_positions(starts: Column, width: int) -> Column:
     """How many positions lie in at least one window of ``width`` from the given ``starts``."""
 
     def total(ordered: Column) -> Column:
-        steps = F.transform(ordered, lambda at, i: F.least(F.get(ordered, i + 1) - at, F.lit(width)))
-        return F.aggregate(steps, F.lit(0).cast("bigint"), lambda so_far, step: so_far + step)
+        gaps = F.transform(ordered, lambda at, i: F.get(ordered, i + 1) - at)
+        return F.aggregate(gaps, F.lit(0), lambda so_far, gap: so_far + F.least(gap, F.lit(width)))
 
     return let(F.sort_array(starts), total)

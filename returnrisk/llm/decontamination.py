@@ -9,6 +9,7 @@ during the scan. And wording that many items share, such as a question template,
 present instead of being joined, as long as it could not reach the threshold on its own.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.arrays import Kernel, map_column, offsets_of, window_fits
+from returnrisk.llm.arrays import Kernel, lists_of, map_column, offsets_of, window_fits
 from returnrisk.llm.corpus import (
     broadcast_if_small,
     covered_positions,
@@ -36,6 +37,7 @@ TEMPLATE_ITEMS = 8
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_TILE = pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length": pa.int32()})
 
 
 def tokenize(texts: pa.Array) -> list[np.ndarray]:
@@ -48,10 +50,6 @@ def tokenize(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
-
-
 def _seed_kernel(min_match: int, seed_filter: Broadcast | None) -> Kernel:
     """Gives the seeds that pass the filter or, without one, all seeds and the tokens."""
 
@@ -64,8 +62,8 @@ def _seed_kernel(min_match: int, seed_filter: Broadcast | None) -> Kernel:
             words = seed_filter.value
             wanted &= words[seeds >> 6 & len(words) - 1] >> (seeds & 63) & 1 == 1
         starts = np.flatnonzero(wanted)
-        found = _lists(seeds[starts], np.searchsorted(starts, offsets))
-        return [found, _lists(tokens, offsets)] if seed_filter is None else [found]
+        found = lists_of(seeds[starts], np.searchsorted(starts, offsets))
+        return [found, lists_of(tokens.view(np.int64), offsets)] if seed_filter is None else [found]
 
     return kernel
 
@@ -112,13 +110,14 @@ def _prepared_items(
     return items.drop("seeds"), materialize(joined)
 
 
-def _tile_pairs(batches, min_match: int):
+def _tile_pairs(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
+    """Tile each document with each of its candidate items."""
     for batch in batches:
         for row in range(len(batch)):
             pair = batch.slice(row, 1)
             (text,), items = tokenize(pair["text"]), pair["items"].flatten()
-            patterns = (tokens.values.to_numpy().view(np.uint64) for tokens in items.field("tokens"))
-            tiles = [greedy_tiles(pattern, text, min_match) for pattern in patterns]
+            patterns = (tokens.values.to_numpy() for tokens in items.field("tokens"))
+            tiles = [greedy_tiles(pattern.view(np.uint64), text, min_match) for pattern in patterns]
             yield pa.record_batch(
                 {
                     "key": pair["key"].take([0] * len(items)),
@@ -129,13 +128,10 @@ def _tile_pairs(batches, min_match: int):
             )
 
 
-_TILE = pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length": pa.int32()})
-
-
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.6
 ) -> DataFrame:
-    """Rows (key, item_id, coverage, tiles): each distinct document with each item that it holds.
+    """Rows (key, item_id, coverage, tiles): each document with each item that it holds.
 
     Coverage is the share of the item's tokens in tiles of ``min_match`` tokens or more, and must
     reach ``min_coverage``. Tiles are (item_start, doc_start, length), in tokens. Case and
@@ -184,7 +180,7 @@ def find_leaks(
 
 
 def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``contaminated``, the best ``coverage`` and the sorted ``item_ids``.
+    """Per document: ``doc_id``, ``contaminated``, the best ``coverage``, the sorted ``item_ids``.
 
     A clean document, as a null or empty one is, has no coverage and no items.
     """

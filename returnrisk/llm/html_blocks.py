@@ -113,18 +113,21 @@ class _BlockReader:
     def end_block(self) -> None:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
-                self.page.blocks.append(TextBlock(self._path, text, min(self._link_chars, len(text))))
+                link_chars = min(self._link_chars, len(text))
+                self.page.blocks.append(TextBlock(self._path, text, link_chars))
             self._texts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr") and not self._unseen:
             self.end_block()
-        if tag in VOID or tag in ("html", "head", "body") or tag in UNSEEN and attributes[-1:] == "/":
+        is_empty = tag in VOID or tag in UNSEEN and attributes.endswith("/")
+        if is_empty or tag in ("html", "head", "body"):
             return
         is_block = tag in BLOCKS and not self._unseen
         if is_block:
             self.end_block()
-            while (last := self._path.tag) == "p" or last in HEADINGS or last in IMPLIED_ENDS.get(tag, ()):
+            ended = IMPLIED_ENDS.get(tag, ())
+            while (last := self._path.tag) == "p" or last in HEADINGS or last in ended:
                 self.end(last)
         self._open.append((tag, self._path, self._unseen))
         self._open_tags[tag] += 1

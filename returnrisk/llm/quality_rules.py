@@ -4,8 +4,6 @@ Everything is a built-in Spark expression on a single row, so judging a corpus i
 no shuffle.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,11 +106,14 @@ def _counts(text: Column) -> Column:
         return F.struct(*[value.cast("bigint").alias(name) for name, value in counts.items()])
 
     # Regular expressions are the slow part, so only one of them reads the whole text.
-    spaced = reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), OTHER_SPACES, text)
+    spaced = text
+    for space in OTHER_SPACES:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {OTHER_SPACES}]"))
     counted = F.regexp_extract_all(text, F.lit(f"[{''.join(CHARACTER_COUNTS.values())}]+"), 0)
     parts = F.struct(
         F.array_remove(F.split(spaced, " "), "").alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {OTHER_SPACES}]")).alias("lines"),
+        worded.alias("lines"),
         F.array_join(counted, "").alias("counted"),
     )
     return let(parts, count)

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.arrays import changes, offsets_of, stretches
+from returnrisk.llm.arrays import changes, lists_of, offsets_of, stretches
 from returnrisk.llm.fragments import Block, stand_ins
 from returnrisk.llm.run_length_index import RunLengthIndex
 
@@ -38,18 +38,16 @@ _FRAGMENTS = (
     f"{_ENVELOPE}, tags array<int>, doc_ids array<bigint>, starts array<int>, texts array<binary>"
 )
 _MATCHES = f"{_ENVELOPE}, starts array<int>, sizes array<int>"
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
+_SPANS = "array<struct<start bigint, end bigint>>"
+_RESULT = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
 
 
 def _send(recipients: np.ndarray, sender: pa.Scalar, **columns) -> pa.Table:
     """One row per recipient, with its share of each column as an array."""
     order = np.argsort(recipients, kind="stable")
     firsts = np.flatnonzero(changes(recipients[order]))
-    bounds = pa.array(np.append(firsts, len(order)), pa.int32())
-    arrays = {
-        name: pa.ListArray.from_arrays(bounds, pa.array(values).take(order))
-        for name, values in columns.items()
-    }
+    bounds = np.append(firsts, len(order))
+    arrays = {name: lists_of(pa.array(part).take(order), bounds) for name, part in columns.items()}
     envelope = {"recipient": recipients[order[firsts]], "sender": pa.repeat(sender, len(firsts))}
     return pa.table(envelope | arrays)
 
@@ -61,6 +59,10 @@ def _received(messages: pa.Table, *columns: str) -> list[np.ndarray]:
     return [np.repeat(messages["sender"].to_numpy(), counts), *entries]
 
 
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
 def _halvings(tags: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """Set each fragment against all earlier documents of its anchor, in few collections.
 
@@ -132,8 +134,8 @@ class _Steps:
 
         pieces = np.where(split, block.windows[sent], 1)
         sent, split = np.repeat(sent, pieces), np.repeat(split, pieces)
-        starts = block.starts[sent] + np.arange(len(sent)) - np.repeat(offsets_of(pieces)[:-1], pieces)
-        addresses = addresses[sent]
+        piece_numbers = np.arange(len(sent)) - np.repeat(offsets_of(pieces)[:-1], pieces)
+        starts, addresses = block.starts[sent] + piece_numbers, addresses[sent]
         addresses[split] = self._addresses(block.hashes(starts[split], self.length))
         return _send(
             addresses >> 32,
@@ -206,16 +208,12 @@ class _Steps:
             {
                 "doc_id": block.documents["doc_id"],
                 "n_bytes": np.diff(block.offsets),
-                "spans": pa.ListArray.from_arrays(pa.array(spans_before, pa.int32()), spans),
+                "spans": lists_of(spans, spans_before),
                 "kept": pa.Array.from_buffers(pa.binary(), len(documents), buffers),
             }
         )
 
 
-def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
-
-
 def remove_repeats(
     documents: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20
 ) -> DataFrame:

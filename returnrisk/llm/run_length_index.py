@@ -96,7 +96,9 @@ class RunLengthIndex:
             pairs = pairs[same & (most[pairs] > done)]
         return np.minimum(lengths, most)
 
-    def _nearest_runs(self, keys: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _nearest_runs(
+        self, keys: np.ndarray, places: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Move to the run of the wanted symbol above or below, whichever keeps more of the match.
 
         Gives its run, row, place and the length kept, which is -1 if the symbol does not occur.

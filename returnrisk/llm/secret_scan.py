@@ -9,7 +9,9 @@ corpus, and those that look random and have few owners are added to the spans.
 All of it is built-in Spark expressions. Only hashes of candidates are shuffled or stored.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,12 +26,16 @@ CHUNK_CHARS = 2048
 
 @dataclass(frozen=True)
 class Pattern:
-    """The candidate is ``group``, which ends the match. Shorter ones than allowed are dropped."""
+    """The candidate is ``group``, which ends the match. Shorter ones than allowed are dropped.
+
+    Every match contains one of the ``signs``, which are far quicker to search for.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_chars: int = 1
+    signs: tuple[str, ...] = ("",)
 
 
 BASE_PATTERNS = [
@@ -38,15 +44,16 @@ BASE_PATTERNS = [
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Z0-9+/_.=-]+)""",
         group=2,
         min_chars=6,
+        signs=(":", "="),
     ),
-    Pattern("access", "AKIA[A-Z0-9]{16,}"),
+    Pattern("access", "AKIA[A-Z0-9]{16,}", signs=("AKIA",)),
     Pattern("hex", "[0-9a-f]{24,}"),
 ]
 
 # Any long token with a digit in it, and the password in a URL.
 BROAD_PATTERNS = [
     Pattern("opaque", r"(?<![\w+/-])(?=[\w+/-]{20})[A-Za-z_+/-]*+[0-9][\w+/-]*+={0,2}"),
-    Pattern("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_chars=6),
+    Pattern("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_chars=6, signs=("://",)),
 ]
 
 KINDS = [pattern.kind for pattern in BASE_PATTERNS + BROAD_PATTERNS]
@@ -89,7 +96,8 @@ def _matches(text: Column, pattern: Pattern) -> Column:
         ).cast("array<struct<whole string, gap string, value string>>")
         return F.when(F.size(wholes) > 0, F.transform(parts, describe)).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, regex, 0), describe_all)
+    possible = reduce(operator.or_, map(text.contains, pattern.signs))
+    return let(F.when(possible, F.regexp_extract_all(text, regex, 0)), describe_all)
 
 
 def find_candidates(
@@ -212,7 +220,8 @@ def redact_secrets(
         changed = document.withField("text", text)
         if "n_chars" not in documents.columns:
             return changed
-        return changed.withField("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))
+        length = F.length(text).cast(documents.schema["n_chars"].dataType)
+        return changed.withField("n_chars", length)
 
     redacted = let(_without_spans(document["text"], F.col("spans"), marker), rewritten)
     chosen = F.when(F.col("spans").isNull(), document).otherwise(redacted)
