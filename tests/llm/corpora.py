@@ -15,8 +15,8 @@ ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "?!", "Ünï cödé 日本語 🙂
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "key _value count document n_words kept rule target good fingerprint leader first bucket block "
-    "spans start end rank digest owner repository seed item tokens coverage gram cost trusted score "
-    "draw scope license token_ids n_tokens threshold perplexity"
+    "spans start end rank digest owner repository seed item tokens coverage gram cost trusted "
+    "score draw scope license token_ids n_tokens threshold perplexity"
 ).split()
 
 

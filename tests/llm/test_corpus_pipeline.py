@@ -19,7 +19,9 @@ def write_tables(folder, **tables) -> str:
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     # The password, like all text here, is made up for the test.
     clean = {n: prose(n, 300) for n in range(20)} | {20: prose(20, 60_000), None: prose(21)}
-    junk = {n: prose(n).replace(" ", "### ") for n in range(30, 45)} | dict(enumerate(ODD_TEXTS, 50))
+    junk = {
+        n: prose(n).replace(" ", "### ") for n in range(30, 45)
+    } | dict(enumerate(ODD_TEXTS, 50))
     copies = {60: clean[1].upper(), 61: clean[20] + " more"}
     leaks = {70: f"{prose(70)} {prose(71, 30)}"}
     secrets = {80: f"{prose(80)} password: hunter22"}
@@ -29,7 +31,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     rows = [*(clean | junk | copies | leaks | secrets).items(), (2, clean[2])]
     docs = source = documents(spark, rows)
     masked = clean | {80: f"{prose(80)} password: [SECRET]"}
-    outcomes = [clean | copies | leaks | secrets, clean | leaks | secrets, clean | secrets, masked, masked]
+    outcomes = [
+        clean | copies | leaks | secrets, clean | leaks | secrets, clean | secrets, masked, masked
+    ]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, outcomes, strict=True):
         assert docs.dtypes == source.dtypes
         docs = materialize(stage(spark, docs, folder))

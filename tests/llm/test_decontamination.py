@@ -56,18 +56,25 @@ def test_leaks_equal_those_of_tiling_every_pair(spark, monkeypatch):
         f"{template} {prose(62)}",
         prose(50, 20).replace(" ", ",\n"),
         "too short",
-        *(" ".join(w if rng.random() < 0.85 else "x" for w in rng.choice(items[:12])[1].split()) for _ in range(40)),
+        *(
+            " ".join(w if rng.random() < 0.85 else "x" for w in rng.choice(items[:12])[1].split())
+            for _ in range(40)
+        ),
     ]
     rows = with_odd_rows(texts)
     expected = []
     for number, text in rows:
         shares = {
-            item: sum(tile[2] for tile in tiles_by_full_search(pattern, words_of(text), 4)) / len(pattern)
+            item: sum(
+                tile[2] for tile in tiles_by_full_search(pattern, words_of(text), 4)
+            ) / len(pattern)
             for item, wording in items
             if (pattern := words_of(wording))
         }
         held = {item: share for item, share in shares.items() if share >= 0.6}
-        expected.append((number, bool(held), max(held.values(), default=None), sorted(held.keys() - {None})))
+        expected.append(
+            (number, bool(held), max(held.values(), default=None), sorted(held.keys() - {None}))
+        )
     assert expected[1][1:] == (True, 1.0, [0, 1, 2, 11, 22]) and not expected[2][1]
 
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
@@ -76,7 +83,9 @@ def test_leaks_equal_those_of_tiling_every_pair(spark, monkeypatch):
     assert_same_rows(flag_contaminated(table, leaks), expected)
     clean = drop_contaminated(table, leaks)
     assert clean.columns == table.columns
-    assert_same_rows(clean.select("doc_id", "text"), [r for r, e in zip(rows, expected) if not e[1]])
+    assert_same_rows(
+        clean.select("doc_id", "text"), [r for r, e in zip(rows, expected) if not e[1]]
+    )
 
 
 def test_the_end_of_a_very_long_text_and_empty_tables(spark):
@@ -89,7 +98,10 @@ def test_the_end_of_a_very_long_text_and_empty_tables(spark):
 
 
 def test_in_the_sample_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_tables):
-    table, items = (pq.read_table(f"{sample_tables}/{n}.parquet").to_pylist() for n in ("documents", "benchmark"))
+    table, items = (
+        pq.read_table(f"{sample_tables}/{n}.parquet").to_pylist()
+        for n in ("documents", "benchmark")
+    )
     quotes = [" ".join(words_of(item["text"])) for item in items]
     texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in table}
     expected = [(number, any(quote in text for quote in quotes)) for number, text in texts.items()]

@@ -27,9 +27,10 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article><h1>Title</h1>{BODY}"
     f"<aside>{OTHER}</aside><form><p>{OTHER}</p></form></article><footer>{OTHER * 20}</footer>",
     "named": f"<div id=cookieNotice>{OTHER}</div><div class='page has-sidebar'><div class=post>"
-    f"<h1>Title</h1>{BODY}<div class='ad-slot'>{OTHER}</div></div><div id=sidebar>{OTHER}</div></div>"
-    f"<div class=comments><p>{OTHER}</p></div>",
-    "long comments": f"<main><h1>Title</h1>{BODY}<section id=comments>{f'<p>{OTHER}</p>' * 50}</main>",
+    f"<h1>Title</h1>{BODY}<div class='ad-slot'>{OTHER}</div></div>"
+    f"<div id=sidebar>{OTHER}</div></div><div class=comments><p>{OTHER}</p></div>",
+    "long comments": f"<main><h1>Title</h1>{BODY}<section id=comments>"
+    f"{f'<p>{OTHER}</p>' * 50}</main>",
     "meaningless names": f"<div class=k>{LINKS}</div><div class=q><h1>Title</h1><div class=w>{BODY}"
     f"</div></div><div class=z>{f'<div><p>{OTHER}</p></div>' * 9}</div><div class=y>{OTHER}</div>",
     "no names": f"<div>{LINKS}</div><div><p>{OTHER}</p></div><div><h1>Title</h1>{BODY}</div>"
@@ -51,7 +52,9 @@ def test_only_the_article_is_left(layout):
 
 def test_headings_lists_and_quotes_share_in_the_score_of_the_paragraphs():
     extras = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>Said</p></blockquote>"
-    assert main_text(f"<div>{BODY}{extras}</div>").split("\n")[-4:] == ["Part", "one", "two", "Said"]
+    assert main_text(
+        f"<div>{BODY}{extras}</div>"
+    ).split("\n")[-4:] == ["Part", "one", "two", "Said"]
 
 
 def test_references_white_space_and_inline_markup():
@@ -60,7 +63,12 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&!", *re.findall("<[^>]*>", "".join(LAYOUTS.values()))]), max_size=30))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/=\"' x&!", *re.findall("<[^>]*>", "".join(LAYOUTS.values()))]),
+        max_size=30,
+    )
+)
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 
@@ -85,6 +93,8 @@ def test_every_sample_page_gives_its_article_element(spark, sample_tables):
     expected = []
     for page in pq.read_table(f"{sample_tables}/pages.parquet").to_pylist():
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(queries.html_main_text(spark, sample_tables), expected)

@@ -13,9 +13,15 @@ from tests.support import assert_same_rows
 def restyled(text: str) -> str:
     """The same licence as a source comment, under a copyright line made up for the test."""
     text = text.replace("license", "licence").replace(" and ", " & ").replace('"', "”")
-    paragraphs = text.replace("\n1. ", "\n\n(a) ").replace("\n2. ", "\n\n* ").replace("\n3. ", "\n\niii) ")
-    lines = [line for part in paragraphs.split("\n\n") for line in textwrap.wrap(part.swapcase(), 43)]
-    return "\r\n".join(f" # {line}" for line in ["Copyright (c) 2031 Nobody", "All rights reserved.", *lines])
+    paragraphs = text.replace("\n1. ", "\n\n(a) ").replace("\n2. ", "\n\n* ").replace(
+        "\n3. ", "\n\niii) "
+    )
+    lines = [
+        line for part in paragraphs.split("\n\n") for line in textwrap.wrap(part.swapcase(), 43)
+    ]
+    return "\r\n".join(
+        f" # {line}" for line in ["Copyright (c) 2031 Nobody", "All rights reserved.", *lines]
+    )
 
 
 def test_whole_texts_match_in_any_style_but_not_with_a_word_changed(spark):
@@ -36,7 +42,13 @@ def test_whole_texts_match_in_any_style_but_not_with_a_word_changed(spark):
 
 
 def test_odd_rows_and_a_catalogue_of_ones_own(spark):
-    entries = [("Own", "Use it, kindly."), ("Own", "USE IT KINDLY"), ("Blank", "?"), ("No", None), (None, "x")]
+    entries = [
+        ("Own", "Use it, kindly."),
+        ("Own", "USE IT KINDLY"),
+        ("Blank", "?"),
+        ("No", None),
+        (None, "x"),
+    ]
     catalogue = small_table(spark, entries, {"license_id": "string", "text": "string"})
     rows = with_odd_rows(["use it - kindly", prose(1)])
     found, nothing = ("Own", "document", ["Own"]), (None, None, [])
@@ -57,4 +69,6 @@ def test_all_notices_of_the_sample_are_found(spark, sample_tables):
         (row["doc_id"], [name for line, name in notices.items() if line in row["text"].split("\n")])
         for row in pq.read_table(f"{sample_tables}/documents.parquet").to_pylist()
     ]
-    assert_same_rows(queries.license_scan(spark, sample_tables).select("doc_id", "licenses"), expected)
+    assert_same_rows(
+        queries.license_scan(spark, sample_tables).select("doc_id", "licenses"), expected
+    )

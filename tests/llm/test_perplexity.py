@@ -21,7 +21,9 @@ def textbook_model(texts, order: int):
     counts = {order: Counter(gram for text in texts for gram in grams_of(text, order))}
     for size in range(order - 1, 0, -1):
         counts[size] = Counter(gram[1:] for gram in counts[size + 1])
-    discounts = {n: (0, *kneser_ney.estimate_discounts(Counter(c.values()))) for n, c in counts.items()}
+    discounts = {
+        n: (0, *kneser_ney.estimate_discounts(Counter(c.values()))) for n, c in counts.items()
+    }
     followers = defaultdict(list)
     for table in counts.values():
         for gram, count in table.items():
@@ -40,15 +42,23 @@ def textbook_model(texts, order: int):
 
 
 def test_discounts_by_hand():
-    assert kneser_ney.estimate_discounts({1: 60, 2: 20, 3: 10, 4: 5}) == pytest.approx((0.6, 1.1, 1.8))
+    assert kneser_ney.estimate_discounts(
+        {1: 60, 2: 20, 3: 10, 4: 5}
+    ) == pytest.approx((0.6, 1.1, 1.8))
     assert kneser_ney.estimate_discounts({1: 9}) == kneser_ney.FALLBACK_DISCOUNTS
 
 
 @pytest.mark.parametrize(("order", "broadcast_grams"), [(5, 1 << 21), (3, 40), (7, 1)])
-def test_perplexity_equals_the_textbook_model_however_much_is_broadcast(spark, order, broadcast_grams):
-    rows = with_odd_rows([*(prose(seed, 80, "aabcdé") for seed in range(20)), prose(1, 9000), prose(2)])
+def test_perplexity_equals_the_textbook_model_however_much_is_broadcast(
+    spark, order, broadcast_grams
+):
+    rows = with_odd_rows(
+        [*(prose(seed, 80, "aabcdé") for seed in range(20)), prose(1, 9000), prose(2)]
+    )
     trusted = [1, 1, *range(3, 15), 23, 999, None]
-    probability = textbook_model([text for number, text in rows if number and number in trusted], order)
+    probability = textbook_model(
+        [text for number, text in rows if number and number in trusted], order
+    )
     context = grams_of(rows[0][1], order)[9][:-1]
     assert sum(probability(context + bytes([last])) for last in range(256)) == pytest.approx(1)
 
@@ -80,7 +90,9 @@ def test_without_trusted_text_only_empty_documents_go(spark):
 
 
 def test_held_out_good_documents_stay_and_most_junk_goes(spark, sample_tables):
-    table, labels = (spark.read.parquet(f"{sample_tables}/{n}.parquet") for n in ("documents", "labels"))
+    table, labels = (
+        spark.read.parquet(f"{sample_tables}/{n}.parquet") for n in ("documents", "labels")
+    )
     judged = classify_quality(table, labels.where("doc_id % 2 = 0"))
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(rows_of(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))

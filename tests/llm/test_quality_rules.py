@@ -22,7 +22,9 @@ def by_definition(text: str | None) -> tuple:
     words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     uses = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if uses[window] > 1 for k in range(5)})
+    repeated = len(
+        {i + k for i, window in enumerate(windows) if uses[window] > 1 for k in range(5)}
+    )
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     symbols = sum(byte in b"#*$%&|<>" for byte in data)
     chars = len(b"".join(words).decode())
@@ -69,7 +71,12 @@ def test_the_first_rule_to_hold_is_named_and_rejection_is_one_native_scan(spark)
     table = documents(spark, enumerate(texts))
     assert_same_rows(
         judge_quality(table, rules).select("doc_id", "kept", "rule"),
-        [(0, True, None), (1, False, "symbol_share > 0.2"), (2, False, "n_words <= 20"), (3, False, None)],
+        [
+            (0, True, None),
+            (1, False, "symbol_share > 0.2"),
+            (2, False, "n_words <= 20"),
+            (3, False, None),
+        ],
     )
     kept = drop_rejected(table, rules)
     assert kept.columns == table.columns
@@ -79,7 +86,9 @@ def test_the_first_rule_to_hold_is_named_and_rejection_is_one_native_scan(spark)
 
 def test_nothing_is_learned_from_null_contradicting_or_absent_labels(spark):
     table = documents(spark, [(n, prose(n)) for n in range(30)])
-    labels = [(n, verdict) for n in range(20) for verdict in (0, 1)] + [(25, None), (None, 0), (99, 0)]
+    labels = [
+        (n, verdict) for n in range(20) for verdict in (0, 1)
+    ] + [(25, None), (None, 0), (99, 0)]
     labels = corpus_table(spark, "labels", labels)
     assert learn_quality_rules(table, labels) == DecisionList()
     empty = documents(spark, [])
@@ -94,7 +103,9 @@ def test_the_sample_matches_its_sql(spark, sample_tables):
 
 
 def test_learned_rules_beat_the_fixed_ones_on_held_out_labels(spark, sample_tables):
-    table, labels = (spark.read.parquet(f"{sample_tables}/{n}.parquet") for n in ("documents", "labels"))
+    table, labels = (
+        spark.read.parquet(f"{sample_tables}/{n}.parquet") for n in ("documents", "labels")
+    )
     rules = learn_quality_rules(table, labels.where("doc_id % 3 != 0"))
     judged = judge_quality(table, rules).join(labels.where("doc_id % 3 = 0"), "doc_id")
     learned, fixed = judged.selectExpr(

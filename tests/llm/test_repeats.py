@@ -15,7 +15,9 @@ from returnrisk.llm.run_length_index import RunLengthIndex
 from tests.llm.corpora import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, executed_plan
 
-TEXTS = st.lists(st.lists(st.sampled_from(b"\x00ab\xff"), max_size=40).map(bytes), min_size=1, max_size=4)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(b"\x00ab\xff"), max_size=40).map(bytes), min_size=1, max_size=4
+)
 
 
 def by_definition(rows, length: int) -> list[tuple]:
@@ -31,21 +33,30 @@ def by_definition(rows, length: int) -> list[tuple]:
             if number is not None and first[data[at : at + length]] < number:
                 gone[at : at + length] = b"x" * length
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", gone)]
-        results.append((number, len(data), spans, bytes(b for b, cut in zip(data, gone) if not cut)))
+        results.append(
+            (number, len(data), spans, bytes(b for b, cut in zip(data, gone) if not cut))
+        )
     return results
 
 
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.tuples(TEXTS, TEXTS), min_size=1, max_size=3))
 def test_matching_statistics_give_the_longest_match_and_where_it_is(collections):
-    texts, queries_ = ([(t, n) for n, pair in enumerate(collections) for t in pair[side]] for side in (0, 1))
-    columns = [(pa.array([t for t, _ in side]), np.array([n for _, n in side])) for side in (texts, queries_)]
+    texts, queries_ = (
+        [(t, n) for n, pair in enumerate(collections) for t in pair[side]] for side in (0, 1)
+    )
+    columns = [
+        (pa.array([t for t, _ in side]), np.array([n for _, n in side]))
+        for side in (texts, queries_)
+    ]
     found = zip(*RunLengthIndex(*columns[0]).matching_statistics(*columns[1]))
     laid_out = b"".join(text + b"$" for text, _ in texts)
     for query, number in queries_:
         indexed = b"$".join(collections[number][0])
         for at, (length, place) in zip(range(len(query)), found):
-            assert length == max(n for n in range(len(query) - at + 1) if query[at : at + n] in indexed)
+            assert length == max(
+                n for n in range(len(query) - at + 1) if query[at : at + n] in indexed
+            )
             assert laid_out[place : place + length] == query[at : at + length]
 
 
@@ -55,19 +66,26 @@ def test_copies_add_no_runs():
     assert len(often.heads) == len(once.heads)
 
 
-@pytest.mark.parametrize(("length", "block_bytes"), [(50, 4 << 20), (50, 2000), (13, 4000), (2, 9000)])
+@pytest.mark.parametrize(
+    ("length", "block_bytes"), [(50, 4 << 20), (50, 2000), (13, 4000), (2, 9000)]
+)
 def test_removal_equals_the_definition(spark, length, block_bytes):
     rng = random.Random(length)
     pool = prose(1, 150, "abcdéß日🙂")
     excerpts = [pool[at : at + rng.randint(20, 90)] for at in rng.choices(range(len(pool)), k=120)]
     texts = ["~".join(excerpts[at : at + 3]) for at in range(0, 120, 3)]
-    texts += [f"{prose(n, 4, 'xy')} a line that all of these have in it {prose(-n, 4, 'xy')}" for n in range(90)]
+    texts += [
+        f"{prose(n, 4, 'xy')} a line that all of these have in it {prose(-n, 4, 'xy')}"
+        for n in range(90)
+    ]
     texts += [prose(2)] * 45 + ["z" * 49, "z" * 50, "z" * 51, "z" * 700, "ab" * 300, "ba" * 300]
     halves = prose(3, 30)[:60]
     texts += [halves[:30], halves[30:], halves, prose(4) * 3]
     rng.shuffle(texts)
     rows = with_odd_rows(texts)
-    assert_same_rows(remove_repeats(documents(spark, rows), length, block_bytes), by_definition(rows, length))
+    assert_same_rows(
+        remove_repeats(documents(spark, rows), length, block_bytes), by_definition(rows, length)
+    )
 
 
 def test_very_long_texts_are_shuffled_once_and_an_empty_table_stays_empty(spark):
@@ -81,7 +99,11 @@ def test_very_long_texts_are_shuffled_once_and_an_empty_table_stays_empty(spark)
 
 def test_digests_of_the_sample(spark, data_dir):
     folder = data_dir / "sf0.001"
-    rows = zip(*pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]).to_pydict().values())
+    rows = zip(
+        *pq.read_table(
+            folder / "documents.parquet", columns=["doc_id", "text"]
+        ).to_pydict().values()
+    )
     expected = [
         (number, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for number, size, spans, kept in by_definition(rows, 50)

@@ -12,8 +12,12 @@ from returnrisk.llm.secret_scan import find_candidates, redact_secrets, secret_s
 from tests.llm.corpora import documents, prose, with_odd_rows
 from tests.support import assert_same_rows
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-BASE = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+BASE = {
+    "assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)
+}
 
 
 def made_up(seed: int, size: int = 32, alphabet: str = string.ascii_letters + string.digits) -> str:
@@ -33,20 +37,41 @@ def by_definition(text: str | None) -> tuple:
 
 def test_base_spans_follow_their_definition(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["token", "API_KEY", "apikey", "Passwd", "ſecret", "=", ": ", " = '", '"', " ", "\n", "🙂é", "abc"]
-    parts += ["AKIA", made_up(1, 15, "QZ7"), "Q", made_up(2, 23, "0a9f"), "e", "secret=token: abcdefgh"]
+    parts = [
+        "token",
+        "API_KEY",
+        "apikey",
+        "Passwd",
+        "ſecret",
+        "=",
+        ": ",
+        " = '",
+        '"',
+        " ",
+        "\n",
+        "🙂é",
+        "abc",
+    ]
+    parts += [
+        "AKIA", made_up(1, 15, "QZ7"), "Q", made_up(2, 23, "0a9f"), "e", "secret=token: abcdefgh"
+    ]
     texts = [f"{prose(1, 50_000)} " + "token=abcdef 🙂 " * 3000]
     rows = with_odd_rows(texts + ["".join(rng.choices(parts, k=25)) for _ in range(200)])
     documents(spark, rows).write.parquet(str(tmp_path / "documents"))
     found = queries.secret_findings(spark, tmp_path)
-    assert_same_rows(found.select(found.columns[:5]), [(n, *by_definition(text)) for n, text in rows])
+    assert_same_rows(
+        found.select(found.columns[:5]), [(n, *by_definition(text)) for n, text in rows]
+    )
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own, base = made_up(1), made_up(2), made_up(3, 30, "0123456789abcdef")
     rows = [(n, f"{copied} {base}", None, f"owner{n}/demo") for n in range(3)]
     rows += [(10 + n, f"use {own}", None, f"one/repo{n % 4}") for n in range(9)]
-    rows += [(20, "docs/2031/release-notes-final", None, None), (21, f"db://me:{own[:12]}@host", None, None)]
+    rows += [
+        (20, "docs/2031/release-notes-final", None, None),
+        (21, f"db://me:{own[:12]}@host", None, None),
+    ]
     table = documents(spark, rows + rows[:1])
     candidates = find_candidates(table)
     assert_same_rows(
@@ -59,7 +84,9 @@ def test_ownership_separates_examples_from_live_credentials(spark):
             ("url", 1, 1, "live"),
         ],
     )
-    expected = [(n, ["hex"], [33]) for n in (0, 0, 1, 2)] + [(10 + n, ["opaque"], [4]) for n in range(9)]
+    expected = [(n, ["hex"], [33]) for n in (0, 0, 1, 2)] + [
+        (10 + n, ["opaque"], [4]) for n in range(9)
+    ]
     found = secret_spans(table, candidates).select("doc_id", "spans.kind", "spans.start")
     assert_same_rows(found, [*expected, (20, [], []), (21, ["url"], [8])])
 

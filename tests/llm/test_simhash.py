@@ -44,7 +44,9 @@ def test_keys_are_shared_however_four_errors_fall_on_the_segments(errors):
             for (low, width), count in zip(golay.SEGMENTS, errors)
             for bit in rng.sample(range(width), count)
         ]
-        keys = [golay.fuzzy_keys(np.array([signed(value)]))[0] for value in (one, flipped(one, bits))]
+        keys = [
+            golay.fuzzy_keys(np.array([signed(value)]))[0] for value in (one, flipped(one, bits))
+        ]
         assert np.intersect1d(*keys).size
 
 
@@ -58,14 +60,18 @@ def test_unrelated_fingerprints_hardly_ever_share_a_key():
 def test_groups_equal_those_of_all_pairs(spark, distance, part_rows):
     rng = random.Random(distance)
     prints = [rng.getrandbits(64) for _ in range(30)]
-    prints += [flipped(prints[0], rng.sample(range(0, 64, 5), rng.randint(1, 6))) for _ in range(150)]
+    prints += [
+        flipped(prints[0], rng.sample(range(0, 64, 5), rng.randint(1, 6))) for _ in range(150)
+    ]
     for _ in range(300):
         prints.append(flipped(prints[-1], rng.sample(range(64), rng.choice([1, 2, 3, 4, 4, 5]))))
     table = small_table(spark, [(signed(value),) for value in prints], {"fingerprint": "bigint"})
     found = {}
     for value, leader in rows_of(simhash.link_fingerprints(table, distance, part_rows)):
         found.setdefault(leader, set()).add(value % 2**64)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_by_all_pairs(prints, distance)))
+    assert sorted(map(sorted, found.values())) == sorted(
+        map(sorted, groups_by_all_pairs(prints, distance))
+    )
 
 
 def test_documents_get_the_smallest_id_and_one_of_each_group_stays(spark):

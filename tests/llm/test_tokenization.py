@@ -30,39 +30,63 @@ def model_file(path, pieces: dict[str, float], kind: int = 1):
         return bytes([number << 3 | 2, len(body)]) + body
 
     entries = [("<unk>", 0.0, 2), *((text, score, kind) for text, score in pieces.items())]
-    bodies = [section(1, t.encode()) + b"\x15" + struct.pack("<f", s) + bytes([0x18, k]) for t, s, k in entries]
+    bodies = [
+        section(1, t.encode()) + b"\x15" + struct.pack("<f", s) + bytes([0x18, k])
+        for t, s, k in entries
+    ]
     path.write_bytes(b"".join(section(1, body) for body in bodies))
     return path
 
 
 def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, model, library):
     texts = [prose(seed, 80, "aeinrst -.=\n1éд") for seed in range(40)]
-    texts += ["<s> </s> <unk> <0x41>", "  two  gaps" + " " * 37, "=" * 300, "\U0010ffff𒀀", prose(1, 100_000)]
+    texts += [
+        "<s> </s> <unk> <0x41>",
+        "  two  gaps" + " " * 37,
+        "=" * 300,
+        "\U0010ffff𒀀",
+        prose(1, 100_000),
+    ]
     rows = with_odd_rows(texts)
     encoded = encode(documents(spark, rows), model)
     ids = [library.encode(text or "") for _, text in rows]
     assert_same_rows(
-        decode(encoded, model).select("doc_id", "token_ids", "n_tokens", "round_trips", "text", "key"),
-        [(number, one, len(one), True, text or "", "extra") for (number, text), one in zip(rows, ids)],
+        decode(encoded, model).select(
+            "doc_id", "token_ids", "n_tokens", "round_trips", "text", "key"
+        ),
+        [
+            (number, one, len(one), True, text or "", "extra")
+            for (number, text), one in zip(rows, ids)
+        ],
     )
 
 
 def test_the_sample_is_encoded_as_by_the_library(spark, sample_tables, library):
     table = pq.read_table(f"{sample_tables}/documents.parquet").to_pydict()
-    expected = [(n, ids, len(ids), True) for n, ids in zip(table["doc_id"], library.encode(table["text"]))]
+    expected = [
+        (n, ids, len(ids), True) for n, ids in zip(table["doc_id"], library.encode(table["text"]))
+    ]
     assert_same_rows(queries.sentencepiece_tokens(spark, sample_tables), expected)
 
 
 def test_a_unigram_model_gets_paths_as_good_as_the_librarys(tmp_path):
     rng = random.Random(1)
-    words = ["a", "b", "c", SPACE, *("".join(rng.choices(f"abc{SPACE}", k=rng.randint(2, 5))) for _ in range(90))]
+    words = [
+        "a",
+        "b",
+        "c",
+        SPACE,
+        *("".join(rng.choices(f"abc{SPACE}", k=rng.randint(2, 5))) for _ in range(90)),
+    ]
     model = load_piece_model(model_file(tmp_path / "model", {w: -rng.uniform(1, 9) for w in words}))
     library = SentencePieceProcessor(model_proto=model.file)
     texts = ["???", "?", *(prose(seed, 10, "aaabbbccc?") for seed in range(200))]
     found = Segmenter(model).ids([library.normalize(text) for text in texts]).to_pylist()
     for ours, theirs in zip(found, library.encode(texts), strict=True):
         assert library.decode(ours) == library.decode(theirs)
-        assert sum(model.scores[n] for n in ours) == pytest.approx(sum(model.scores[n] for n in theirs))
+        assert sum(model.scores[n] for n in ours) == pytest.approx(
+            sum(model.scores[n] for n in theirs)
+        )
 
 
 def test_odd_ids_and_the_space_marker_have_defined_results(spark, model, library):
