@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-DOLLARS_TYPE = "decimal(32,12)"
-
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -34,12 +32,3 @@ def ratio_or_zero(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, without the rounding that a detour through doubles would bring."""
     return F.call_function("div", dividend, F.lit(divisor))
-
-
-def dollars(amount: ColumnOrName = "amount") -> Column:
-    """A line's unsigned value, 0 if missing.
-
-    It is a decimal, so that sums do not depend on row order and a difference of two running
-    totals is exactly 0 when nothing was added in between.
-    """
-    return F.coalesce(F.abs(present(amount)), F.lit(0.0)).cast(DOLLARS_TYPE)

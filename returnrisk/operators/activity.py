@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.functions.numbers import dollars, ratio
+from returnrisk.functions import dollars
+from returnrisk.functions.numbers import ratio
 from returnrisk.functions.times import HOUR, day_of, micros_between, month_start
 from returnrisk.operators.ordered import top_per_group
 from returnrisk.operators.returns import is_purchase, is_return, judged_returns, purchase_lines
@@ -59,13 +60,13 @@ def most_returned_items(lines: DataFrame, count: int = 10) -> DataFrame:
 
 
 def daily_activity(distinct_lines: DataFrame) -> DataFrame:
-    """Additive totals per retailer and day, with dollars as exact decimals."""
+    """Additive totals per retailer and day."""
     is_late = micros_between("transaction_time", "loaded_at") > LATE_AFTER_HOURS * HOUR
     day = day_of("transaction_time").alias("activity_date")
     return distinct_lines.groupBy("retailer_id", day).agg(
         F.count_if(is_purchase()).alias("purchase_lines"),
         F.count_if(is_return()).alias("return_lines"),
-        F.sum(F.when(is_purchase(), dollars()).otherwise(0)).alias("purchased"),
-        F.sum(F.when(is_return(), dollars()).otherwise(0)).alias("refunded"),
+        dollars.total(is_purchase()).alias("purchased"),
+        dollars.total(is_return()).alias("refunded"),
         F.count_if(is_late).alias("late_lines"),
     )

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.functions.numbers import dollars, ratio
+from returnrisk.functions import dollars
+from returnrisk.functions.numbers import ratio
 from returnrisk.functions.times import micros
 from returnrisk.operators import trailing
 from returnrisk.operators.ordered import highest, lowest, running
@@ -21,7 +22,7 @@ from returnrisk.operators.returns import (
     purchase_lines,
     sale_lines,
 )
-from returnrisk.operators.skew import by_group_size, rereadable
+from returnrisk.operators.skew import by_group_size, keys_with_large_groups, rereadable
 from returnrisk.operators.trailing import AT, Measure, Span
 from returnrisk.schemas import CUSTOMER, CUSTOMER_ITEM, LINE_KEY, RETURN_KEY
 from returnrisk.scratch import materialize
@@ -39,12 +40,12 @@ def _is_true() -> Column:
     return ~F.col("is_void")
 
 
-def _with_neighbours(returns: DataFrame, small_groups: bool) -> DataFrame:
+def _with_neighbours(returns: DataFrame, keys: Sequence[str], small_groups: bool) -> DataFrame:
     """Add the times of the previous and the next true line of the same transaction."""
     true_time = F.when(_is_true(), F.col(AT))
     return running(
         returns,
-        [*CUSTOMER, "transaction_id"],
+        keys,
         [AT, "item_id"],
         before={"_previous": highest(true_time)},
         after={"_next": lowest(true_time)},
@@ -107,19 +108,21 @@ def return_history(
     if days <= 0 or recent_days <= 0:
         raise ValueError("The history and its recent part must both be at least a day long")
     by_customer = _customer_measures(names, days, min(recent_days, days))
-    steps = []
+    steps = {}
     if any(name in TRANSACTION_COUNTS for name in names):
-        steps.append(_with_neighbours)
+        steps[*CUSTOMER, "transaction_id"] = _with_neighbours
     if "repeat_item_returns" in names:
         same_item = {"repeat_item_returns": trailing.count(_is_true(), Span.before(days))}
-        steps.append(partial(trailing.add_measures, keys=CUSTOMER_ITEM, measures=same_item))
+        steps[tuple(CUSTOMER_ITEM)] = partial(trailing.add_measures, measures=same_item)
     if by_customer:
-        steps.append(partial(trailing.add_measures, keys=CUSTOMER, measures=by_customer))
+        steps[tuple(CUSTOMER)] = partial(trailing.add_measures, measures=by_customer)
 
     def measure(rows: DataFrame, small_groups: bool) -> DataFrame:
-        for number, step in enumerate(steps):
-            ready = rereadable(rows, small_groups) if number else rows
-            rows = step(ready, small_groups=small_groups)
+        # Even a huge customer's transactions and items are mostly small, and need no slicing.
+        hot = [] if small_groups else keys_with_large_groups(rows, list(steps))
+        for number, (keys, step) in enumerate(steps.items()):
+            ready = rereadable(rows, keys not in hot) if number else rows
+            rows = step(ready, keys, small_groups=keys not in hot)
         return rows
 
     kept = [*RETURN_KEY, "customer_id", "return_time", "is_void", *keep]
@@ -160,11 +163,13 @@ def running_return_counts(
     return counted.select(*LINE_KEY, "customer_id", "transaction_time", *counts)
 
 
-def _year_totals_at_returns(
-    lines: DataFrame, links: DataFrame, values: Mapping[str, Column], days: int
-) -> DataFrame:
-    owned = attach_customer(sale_lines(lines), links, "inner")
-    stored = materialize(owned.withColumn(AT, micros("transaction_time")).drop("transaction_time"))
+def _timed_customer_lines(lines: DataFrame, links: DataFrame, *extra: str) -> DataFrame:
+    needed = lines.select(*LINE_KEY, "transaction_time", *extra)
+    owned = attach_customer(sale_lines(needed), links, "inner")
+    return materialize(owned.withColumn(AT, micros("transaction_time")).drop("transaction_time"))
+
+
+def _totals_at_returns(stored: DataFrame, values: Mapping[str, Column], days: int) -> DataFrame:
     totals = {name: trailing.total(value, Span.through(days)) for name, value in values.items()}
     summed = trailing.add_measures(stored, CUSTOMER, totals, wanted=is_return())
     return summed.select(*RETURN_KEY, "customer_id", *totals)
@@ -176,8 +181,7 @@ def _line_counts() -> dict[str, Column]:
 
 def base_counts(lines: DataFrame, links: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """``num_pur`` and ``num_ret`` as in ``base_features``, for lines that carry no amounts."""
-    needed = lines.select(*LINE_KEY, "transaction_time")
-    return _year_totals_at_returns(needed, links, _line_counts(), days)
+    return _totals_at_returns(_timed_customer_lines(lines, links), _line_counts(), days)
 
 
 def base_features(lines: DataFrame, links: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
@@ -185,17 +189,19 @@ def base_features(lines: DataFrame, links: DataFrame, days: int = HISTORY_DAYS)
 
     The year includes the return itself, and voids count like any return.
     """
-    values = {
-        **_line_counts(),
-        "amt_ret": F.when(is_return(), dollars()),
-        "amt_pur": F.when(is_purchase(), dollars()),
-    }
-    needed = lines.select(*LINE_KEY, "transaction_time", "amount")
-    refunded, spent = F.col("amt_ret").cast("double"), F.col("amt_pur").cast("double")
-    return (
-        _year_totals_at_returns(needed, links, values, days)
-        .withColumns({"amt_ret": refunded, "return_rate": ratio(refunded, spent)})
-        .drop("amt_pur")
+    stored = _timed_customer_lines(lines, links, "amount")
+    (bands,) = stored.agg(F.collect_set(dollars.band())).first()
+    values, sums = _line_counts(), {}
+    for kind, is_kind in {"refunded": is_return(), "spent": is_purchase()}.items():
+        names = {band: f"{kind}_{number}" for number, band in enumerate(bands)}
+        values |= {name: F.when(is_kind, dollars.units(band)) for band, name in names.items()}
+        sums[kind] = dollars.from_units({band: F.col(name) for band, name in names.items()})
+    return _totals_at_returns(stored, values, days).select(
+        *RETURN_KEY,
+        "customer_id",
+        *_line_counts(),
+        sums["refunded"].alias("amt_ret"),
+        ratio(sums["refunded"], sums["spent"]).alias("return_rate"),
     )
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions import dollars
 from returnrisk.functions.decisions import is_probability, predicts_fraud
-from returnrisk.functions.numbers import dollars, present
+from returnrisk.functions.numbers import present
 from returnrisk.functions.times import DAY, elapsed, micros, micros_between, month_start
 from returnrisk.operators import trailing
 from returnrisk.operators.history import HISTORY_DAYS
@@ -29,7 +30,7 @@ def _return_extent() -> list[Column]:
     return [
         F.min("return_time").alias("first_return_time"),
         F.max("return_time").alias("last_return_time"),
-        F.sum(dollars()).cast("double").alias("refunded"),
+        dollars.total().alias("refunded"),
     ]
 
 

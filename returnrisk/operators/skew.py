@@ -7,6 +7,7 @@ tasks; every row is still processed, and results do not depend on it.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from pyspark.sql.types import ArrayType
 
 from returnrisk.schemas import quoted
 from returnrisk.scratch import materialize
+from returnrisk.session import concurrently
 
 GROUP_ROWS_SETTING = "spark.returnrisk.maxGroupRows"
 DEFAULT_GROUP_ROWS = 500_000
 
 # At most this many cut points, or names of large groups, are ever sent to the executors. Beyond
-# MAX_SLICES * maxGroupRows rows, a task may take one MAX_SLICES-th of the table instead.
+# MAX_SLICES * maxGroupRows rows, a group or slice may hold one MAX_SLICES-th of the table instead.
 MAX_SLICES = 10_000
 _SAMPLES_PER_TASK = 16
 
@@ -42,14 +44,16 @@ class Workload:
     rows: int
     task_rows: int
     cores: int
+    tasks: int
 
     @classmethod
     def of(cls, table: DataFrame, growth: int = 1) -> "Workload":
         """Count a table whose rows will be multiplied by about ``growth`` on their way."""
         spark, rows = table.sparkSession, table.count()
-        limit = int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        task_rows = max(limit // growth, math.ceil(rows / MAX_SLICES), 1)
-        return cls(rows, task_rows, spark.sparkContext.defaultParallelism)
+        limit = max(int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))) // growth, 1)
+        cores = spark.sparkContext.defaultParallelism
+        task_rows = max(limit, math.ceil(rows / MAX_SLICES))
+        return cls(rows, task_rows, cores, tasks=max(cores, math.ceil(rows / limit)))
 
     @property
     def full_tasks(self) -> float:
@@ -76,6 +80,14 @@ def large_groups(rows: DataFrame, keys: Sequence[str], work: Workload) -> DataFr
     return rows.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
 
 
+def keys_with_large_groups[K: Sequence[str]](rows: DataFrame, candidates: Sequence[K]) -> list[K]:
+    """Those of several ways to group ``rows`` that leave a group too large for one task."""
+    work = Workload.of(rows)
+    searches = [partial(large_groups, rows, keys, work) for keys in candidates]
+    found = concurrently(rows.sparkSession, searches)
+    return [keys for keys, large in zip(candidates, found) if large is not None]
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -89,13 +101,13 @@ def by_group_size(
     ``growth`` says by about how much ``compute`` multiplies the rows on its way.
     """
     work = Workload.of(rows, growth)
-    tasks = max(work.cores, math.ceil(work.full_tasks))
     large = large_groups(rows, keys, work)
     if large is None:
-        return compute(rows.repartition(tasks, *keys), True)
-    ordinary = rows.join(F.broadcast(large), list(keys), "left_anti").repartition(tasks, *keys)
+        return compute(rows.repartition(work.tasks, *keys), True)
+    ordinary = rows.join(F.broadcast(large), list(keys), "left_anti")
     outsized = rows.join(F.broadcast(large), list(keys), "left_semi")
-    return compute(ordinary, True).unionByName(compute(outsized, False))
+    spread = ordinary.repartition(work.tasks, *keys)
+    return compute(spread, True).unionByName(compute(outsized, False))
 
 
 def rereadable(rows: DataFrame, small_groups: bool) -> DataFrame:
