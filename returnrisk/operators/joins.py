@@ -50,3 +50,8 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words = keys.dropna().groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.dropna(subset=keys.columns).join(F.broadcast(words), may_match, "left_semi")
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the ``rows`` that match one of ``keys``; hardly any others are shuffled."""
+    return narrowed_to(rows, keys).join(keys.distinct(), keys.columns, "left_semi")

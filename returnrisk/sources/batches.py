@@ -3,53 +3,113 @@
 Batch N goes to the folder ``batch=N`` and is computed from its input and the folders below N
 alone. Running it again after a stop therefore replaces it with the same rows, which gives
 exactly-once results on plain Parquet, and no batch rewrites what earlier ones stored.
+
+Files are sorted by a bucket of the key that rows are looked up by. A lookup filters on the buckets
+it needs, so Parquet's own statistics skip the pages of all others.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.functions.times import day_literal, day_of
-from returnrisk.operators.joins import narrowed_to
+from returnrisk.functions.times import day_of
+from returnrisk.operators.joins import matching, narrowed_to
 from returnrisk.operators.ordered import top_per_group
 from returnrisk.schemas import ddl
-from returnrisk.sources.store import Store
+from returnrisk.scratch import materialize
+from returnrisk.sources.files import SharedPath
+from returnrisk.sources.store import Store, replacing_writer
 
 BATCH = "batch"
 REMOVED = "is_removed"
 
-# For small tables of daily totals, where late rows change many days in every batch.
-TOTALS_FULL_EVERY = 24
+BUCKETS = 4096
+PAGE_ROWS = 2000
+MAX_RANGES = 64
+
+# A keyed table is compacted after at least this many batches, once they outweigh its last copy.
+COMPACT_AFTER = 8
+
+_BUCKET, _DAY = "stored_bucket", "stored_day"
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"
+
+
+def _taken_by(name: str, value: Column, rows: DataFrame) -> str:
+    """A filter that Parquet can apply: column ``name`` has a number that ``value`` has in ``rows``.
+
+    Numbers are joined into ranges across the smallest gaps, so a few others may pass too.
+    """
+    numbers = sorted(rows.agg(F.collect_set(value)).first()[0])
+    gaps = sorted(pairwise(numbers), key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    ends = sorted([*numbers[:1], *(n for a, b in gaps if b > a + 1 for n in (a, b)), *numbers[-1:]])
+    ranges = zip(ends[::2], ends[1::2])
+    tests = [f"{name} = {a}" if a == b else f"{name} >= {a} AND {name} <= {b}" for a, b in ranges]
+    return _any_of(tests)
 
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table, in which rows can be looked up by the columns ``found_by``."""
 
-    def __init__(self, store: Store, name: str, columns: Mapping[str, str]):
+    def __init__(
+        self, store: Store, name: str, columns: Mapping[str, str], found_by: Sequence[str] = ()
+    ):
         self.store, self.name, self.columns = store, name, dict(columns)
+        self.found_by = list(found_by)
+        # Numbers that are stored beside each row, for lookups to filter on.
+        self._guides: dict[str, Column] = {}
+        if found_by:
+            typed = [F.col(key).cast(columns[key]) for key in found_by]
+            self._guides[_BUCKET] = F.pmod(F.xxhash64(*typed), F.lit(BUCKETS)).cast("int")
+
+    def _folder(self, batch: int) -> SharedPath:
+        return self.store.path(f"{self.name}/{BATCH}={batch}")
+
+    def _scan(self, *folders: SharedPath) -> DataFrame:
+        layout = {**self.columns, **dict.fromkeys(self._guides, "int"), BATCH: "bigint"}
+        base = {"basePath": str(self.store.path(self.name))} if folders else {}
+        return self.store.spark.read.schema(ddl(layout)).options(**base).parquet(*map(str, folders))
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch and return it as read back."""
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        return self.store.replace(f"{self.name}/{BATCH}={batch}", rows.selectExpr(*typed))
+        typed = [F.col(name).cast(kind) for name, kind in self.columns.items()]
+        stored = rows.select(*typed, *[value.alias(name) for name, value in self._guides.items()])
+        ordered = stored.sortWithinPartitions(*self._guides) if self._guides else stored
+        writer = replacing_writer(ordered).option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(str(self._folder(batch)))
+        return self.of_batch(batch)
 
     def has(self, batch: int) -> bool:
-        return self.store.path(f"{self.name}/{BATCH}={batch}").is_committed()
+        return self._folder(batch).is_committed()
 
-    def last_batch(self) -> int:
+    def last_batch(self, below: float = float("inf")) -> int:
         """The highest batch that was written to its end, or -1."""
-        prefix = f"{BATCH}="
-        names = [name for name in self.store.path(self.name).names() if name.startswith(prefix)]
-        numbers = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
-        return next(filter(self.has, numbers), -1)
+        numbers = self.store.path(self.name).numbers(f"{BATCH}=")
+        return next((batch for batch in reversed(numbers) if batch < below and self.has(batch)), -1)
+
+    def of_batch(self, batch: int) -> DataFrame:
+        return self._scan(self._folder(batch)).select(*self.columns)
 
-    def before(self, batch: int) -> DataFrame:
+    def before(self, batch: int, condition: str = "true") -> DataFrame:
         """The rows of all earlier batches, with their ``batch`` number."""
         folder = self.store.path(self.name)
         folder.make_folder()
-        reader = self.store.spark.read.schema(ddl({**self.columns, BATCH: "bigint"}))
-        return reader.parquet(str(folder)).where(F.col(BATCH) < batch)
+        rows = self._scan(folder).where(F.col(BATCH) < batch)
+        return rows.where(condition).drop(*self._guides)
+
+    def _in_buckets_of(self, keys: DataFrame) -> str:
+        return _taken_by(_BUCKET, self._guides[_BUCKET], keys.dropna(subset=self.found_by))
+
+    def find(self, batch: int, keys: DataFrame) -> DataFrame:
+        """The rows of earlier batches that agree with one of ``keys`` in ``found_by``."""
+        nearby = self.before(batch, self._in_buckets_of(keys))
+        return matching(nearby, keys.select(*self.found_by)).select(*self.columns)
 
     def read(self) -> DataFrame:
         return self.before(self.last_batch() + 1).drop(BATCH)
@@ -59,46 +119,43 @@ class UniqueTable(BatchTable):
     """An append-only table that holds each key once, however far apart its copies arrive.
 
     Copies agree in the ``time`` column, so a batch is only compared with stored rows of the days
-    it spans, and Parquet's statistics skip all other files. A watermark would drop late rows
-    instead, and de-duplicating without one would keep every key ever seen in the state store.
+    it has. A watermark would drop late rows instead, and de-duplicating without one would keep
+    every key ever seen in the state store.
     """
 
-    _DAY = "stored_day"
-
     def __init__(
-        self, store: Store, name: str, columns: Mapping[str, str], keys: Sequence[str], time: str
+        self,
+        store: Store,
+        name: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        time: str,
+        found_by: Sequence[str] = (),
     ):
-        super().__init__(store, name, {**columns, self._DAY: "date"})
-        self.keys, self.time = list(keys), time
+        super().__init__(store, name, columns, found_by)
+        self.keys = list(keys)
+        self._guides[_DAY] = F.unix_date(day_of(time))
 
     def unseen(self, batch: int, rows: DataFrame) -> DataFrame:
         """One copy of each row whose key no earlier batch has stored."""
         distinct = rows.dropDuplicates(self.keys)
         if batch == 0:
             return distinct
-        first, last = rows.agg(day_of(F.min(self.time)), day_of(F.max(self.time))).first()
-        if first is None:
-            return distinct
-        same_days = F.col(self._DAY).between(day_literal(first), day_literal(last))
-        seen = self.before(batch).where(same_days).select(*self.keys)
+        same_days = self.before(batch, _taken_by(_DAY, self._guides[_DAY], rows))
+        seen = narrowed_to(same_days.select(*self.keys), rows.select(*self.keys))
         return distinct.join(seen, self.keys, "left_anti")
 
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        return super().write(batch, rows.withColumn(self._DAY, day_of(self.time))).drop(self._DAY)
-
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the unseen rows and return them."""
         return self.write(batch, self.unseen(batch, rows))
 
-    def read(self) -> DataFrame:
-        return super().read().drop(self._DAY)
-
 
 class KeyedTable(BatchTable):
     """A table of upserts and removals: for each key, the latest batch that mentions it counts.
 
-    Where the same few keys change all the time, set ``full_every``. Each batch whose number is a
-    multiple of it stores the whole table, and readers skip everything before that.
+    Whenever the batches since the last compacted copy have grown as large as it is, a new copy of
+    the current rows is stored, and readers start from that. So reading costs about twice the
+    table's size at most, and compaction no more than writing the changes did.
     """
 
     def __init__(
@@ -107,36 +164,46 @@ class KeyedTable(BatchTable):
         name: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
-        full_every: int | None = None,
+        compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(store, name, {**columns, REMOVED: "boolean"})
-        self.keys, self.full_every = list(keys), full_every
-
-    def _changes(self, batch: int) -> DataFrame:
-        last_full = (batch - 1) // self.full_every * self.full_every if self.full_every else 0
-        return self.before(batch).where(F.col(BATCH) >= last_full)
-
-    def _in_force(self, changes: DataFrame) -> DataFrame:
-        latest = top_per_group(changes, self.keys, [F.desc(BATCH)], 1, "_age")
+        super().__init__(store, name, {**columns, REMOVED: "boolean"}, keys)
+        self.keys, self.compact_after = list(keys), compact_after
+        copied = {**self.columns, "changed_in": "bigint"}
+        self._copies = BatchTable(store, f"compacted/{name}", copied, keys)
+
+    def _in_force(self, batch: int, only: DataFrame | None = None) -> DataFrame:
+        copy = self._copies.last_batch(below=batch)
+        changes = self._scan(*[self._folder(n) for n in range(copy + 1, batch) if self.has(n)])
+        if copy >= 0:
+            copied = self._copies._scan(self._copies._folder(copy)).drop(BATCH)
+            changes = changes.unionByName(copied.withColumnRenamed("changed_in", BATCH))
+        if only is not None:
+            changes = narrowed_to(changes.where(self._in_buckets_of(only)), only.select(*self.keys))
+        latest = top_per_group(changes.drop(_BUCKET), self.keys, [F.desc(BATCH)], 1, "_age")
         return latest.where(~F.col(REMOVED)).drop("_age")
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Upsert ``rows``; those marked in an optional column ``is_removed`` are removed."""
         changes = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        if batch and self.full_every and batch % self.full_every == 0:
-            numbered = changes.select(*self.columns, F.lit(batch).alias(BATCH))
-            changes = self._in_force(self._changes(batch).unionByName(numbered))
-        return super().write(batch, changes)
+        stored = super().write(batch, changes)
+        copy = self._copies.last_batch(below=batch)
+        if (batch - copy) % self.compact_after == 0:
+            grown = sum(self._folder(n).size() for n in range(copy + 1, batch + 1) if self.has(n))
+            if copy < 0 or grown >= self._copies._folder(copy).size():
+                current = self._in_force(batch + 1).withColumnRenamed(BATCH, "changed_in")
+                self._copies.write(batch, current)
+        return stored
 
     def state(self, batch: int, only: DataFrame | None = None) -> DataFrame:
-        """The table as ``batch`` finds it, or as much as covers the keys of ``only``."""
-        changes = self._changes(batch)
-        if only is not None:
-            changes = narrowed_to(changes, only.select(*self.keys))
-        return self._in_force(changes).drop(REMOVED)
+        """The table as ``batch`` finds it, or as much as covers the keys of ``only``.
+
+        Each row has the number of the batch that last changed it.
+        """
+        return self._in_force(batch, only).drop(REMOVED)
 
     def accumulate(self, batch: int, increments: DataFrame) -> None:
         """Add ``increments``, one row per key, to the stored totals of those keys."""
+        increments = materialize(increments)
         totals = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
         both = self.state(batch, increments).drop(BATCH).unionByName(increments)
         self.write(batch, both.groupBy(*self.keys).agg(*totals))

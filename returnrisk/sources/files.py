@@ -39,6 +39,19 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """In ascending order, the numbers of the entries that are named ``prefix`` and a number."""
+        endings = [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+        return sorted(int(ending) for ending in endings if ending.isdecimal())
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._storage.getContentSummary(self._path).getLength()
+
+    def absolute(self) -> str:
+        """The same text for every way to spell this path."""
+        return self._storage.makeQualified(self._path).toString()
+
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)
 

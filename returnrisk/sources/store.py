@@ -43,6 +43,8 @@ class Store(Source):
     def scan(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         path = self.path(table)
         if not path.is_committed():
+            if path.numbers("batch="):
+                raise SourceError(f"Table {table} grows by batches; read it with current_rows")
             state = "was not written to its end" if path.exists() else "not found"
             raise SourceError(f"Table {table} {state} in {self.location}; build it first")
         return self.spark.read.parquet(str(path))
@@ -77,7 +79,7 @@ class Store(Source):
         if records.names() not in ([], [digest]):
             raise SourceError(
                 f"The input of {job} has changed since it ran in {self.location}. "
-                "Use a new destination, or pass new rows as a feed or a further load"
+                "Use a new destination, or add new rows to the same feed or as a further load"
             )
         (records / digest).make_folder()
 

@@ -88,13 +88,6 @@ class FolderSource(Source):
     def scan(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         return self.spark.read.format(self.file_format).load(str(self.locate(table)))
 
-    def is_plain_parquet(self, table: str) -> bool:
-        """Whether the files themselves, not their folder names, hold all the declared columns."""
-        if self.file_format != "parquet":
-            return False
-        files = self.spark.read.parquet(str(self.locate(table)), recursiveFileLookup=True)
-        return TABLES[table].items() <= set(files.dtypes)
-
 
 class CatalogSource(Source):
     """A database in the session's catalog, which may stand for a JDBC or lakehouse catalog."""

@@ -5,19 +5,23 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from os import PathLike
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from returnrisk.errors import SourceError
-from returnrisk.functions.times import time_literal
+from returnrisk.functions.times import micros
 from returnrisk.schemas import TABLES, ddl
 from returnrisk.scratch import scratch_scope
+from returnrisk.session import small_table
 from returnrisk.sources.files import SharedPath
-from returnrisk.sources.store import Store
-from returnrisk.sources.tables import FolderSource, Source, SourceLike, as_source, conform
+from returnrisk.sources.store import Store, replacing_writer
+from returnrisk.sources.tables import Source, SourceLike, as_source, conform
 
-REPLAY_BATCHES = 3
+BATCH_ROWS_SETTING = "spark.returnrisk.replayBatchRows"
+DEFAULT_BATCH_ROWS = 100_000_000
+MIN_REPLAY_BATCHES = 3
 
 # The column by which each table's rows arrive.
 ARRIVAL_TIMES = {
@@ -53,26 +57,69 @@ class Feed:
 
 @dataclass(frozen=True, kw_only=True)
 class Replay(Feed):
-    """A stored table, delivered unchanged in equal spans of its arrival time."""
+    """A stored table as a feed: its rows unchanged, by time of arrival, in batches of equal size.
+
+    Each run takes on the files that the table has gained since the last, as one *generation*. It
+    copies their rows in a single scan, sorted into deliveries of about ``replayBatchRows``, and
+    moves those into the feed's folder one by one. Rows of the same time stay together. A file that
+    was taken on must not change or go, and with ``in_order`` new rows must be the latest.
+    """
 
     rows: DataFrame
     table: str
-    store: Store
-    batches: int = REPLAY_BATCHES
+    staging: Store
+    in_order: bool = False
+
+    def _take_on_new_files(self) -> int:
+        """Stage the rows that are not staged yet, and return the number of generations."""
+        arrival = F.coalesce(micros(ARRIVAL_TIMES[self.table]), F.lit(0))
+        rows = self.rows.withColumns({"_file": F.input_file_name(), "_at": arrival})
+        listing = rows.groupBy("_file").agg(
+            F.count("*").alias("size"),
+            F.min("_at").alias("first"),
+            F.max("_at").alias("last"),
+            F.bit_xor(F.xxhash64("_at")).alias("checksum"),
+        )
+        files, known, generation = set(listing.collect()), set(), 0
+        while self.staging.path(f"files-{generation}").is_committed():
+            known.update(self.staging.scan(f"files-{generation}").collect())
+            generation += 1
+        new = files - known
+        latest = max((file.last for file in known), default=-math.inf)
+        if not known <= files or self.in_order and any(file.first <= latest for file in new):
+            raise SourceError(
+                f"Table {self.table} has changed, other than by gaining later files, since it was "
+                f"replayed in {self.staging.location}. Use a new destination"
+            )
+        if not new:
+            return generation
+        if known:
+            rows = rows.where(F.col("_file").isin([file["_file"] for file in new]))
+        self._stage(rows.drop("_file"), sum(file.size for file in new), generation)
+        taken_on = small_table(rows.sparkSession, new, dict(listing.dtypes))
+        self.staging.replace(f"files-{generation}", taken_on)
+        return generation + 1
+
+    def _stage(self, rows: DataFrame, size: int, generation: int) -> None:
+        batch_rows = int(rows.sparkSession.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
+        batches = max(MIN_REPLAY_BATCHES, math.ceil(size / batch_rows))
+        spans = QuantileDiscretizer(
+            numBuckets=batches, inputCol="_at", outputCol="_span", relativeError=0.1 / batches
+        )
+        timed = rows.withColumn("_at", F.col("_at").cast("double"))
+        dealt = spans.fit(timed).transform(timed).withColumn("delivery", F.expr("int(_span)"))
+        writer = replacing_writer(dealt.drop("_at", "_span")).partitionBy("delivery")
+        writer.parquet(str(self.staging.path(f"rows-{generation}")))
 
     def deliveries(self) -> Iterator[None]:
-        folder = Store(self.store.spark, self.folder)
-        time = F.col(ARRIVAL_TIMES[self.table])
-        size, first, last = self.rows.agg(F.count("*"), F.min(time), F.max(time)).first()
-        self.store.require_same_input(f"replay/{self.table}", size, first, last)
-        spans = self.batches if first is not None else 1
-        starts = [time_literal(first + (last - first) * n // spans) for n in range(1, spans)]
-        delivery = sum(((time >= start).cast("int") for start in starts), F.lit(0))
-        for number in range(spans):
-            if not folder.path(f"delivery-{number}").is_committed():
-                folder.replace(f"delivery-{number}", self.rows.where(delivery == number))
-            # After a stop, the stream must not run until the last delivery begun is whole again.
-            if not folder.path(f"delivery-{number + 1}").exists():
+        folder, generations = SharedPath(self.staging.spark, self.folder), self._take_on_new_files()
+        # What an earlier run delivered may not have been worked off before it stopped.
+        if folder.names() or not generations:
+            yield
+        for generation in range(generations):
+            staged = self.staging.path(f"rows-{generation}")
+            for number in staged.numbers("delivery="):
+                (staged / f"delivery={number}").rename(folder / f"{generation}-{number}")
                 yield
 
 
@@ -81,20 +128,14 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 
 def as_feed(source: FeedLike, table: str, store: Store, in_order: bool = False) -> Feed:
-    """A feed as it is, or a source's table as one.
-
-    A Parquet table of several files is streamed where it lies, unless order of arrival matters.
-    """
+    """A feed as it is, or the replay of a source's table."""
     if isinstance(source, Feed):
         return source
-    tables = as_source(store.spark, source)
-    rows = tables.read(table)
-    if not in_order and isinstance(tables, FolderSource) and tables.is_plain_parquet(table):
-        if (files := len(rows.inputFiles())) >= REPLAY_BATCHES:
-            return Feed(str(tables.locate(table)), math.ceil(files / REPLAY_BATCHES))
-    folder = store.path(f"replay/{table}")
+    rows = as_source(store.spark, source).read(table)
+    staging = Store(store.spark, str(store.path(f"replay/{table}")))
+    folder = staging.path("delivered")
     folder.make_folder()
-    return Replay(str(folder), rows=rows, table=table, store=store)
+    return Replay(str(folder), rows=rows, table=table, staging=staging, in_order=in_order)
 
 
 def static_tables(spark: SparkSession, source: FeedLike, tables: SourceLike | None) -> Source:
@@ -115,7 +156,12 @@ def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
 
 
 def consume(feed: Feed, store: Store, sinks: Mapping[str, DataStreamWriter]) -> None:
-    """Run the named sinks over everything the feed delivers, checkpointing in the store."""
+    """Run the named sinks over everything the feed delivers, checkpointing in the store.
+
+    A checkpoint that was begun on another feed is refused, since rows could then come twice.
+    """
+    for name in sinks:
+        store.require_same_input(name, SharedPath(store.spark, feed.folder).absolute())
     for _ in feed.deliveries():
         queries = []
         try:

@@ -1,9 +1,9 @@
 """What has to be remembered of past lines in order to judge late ones.
 
 A late return changes its customer's later history. A late purchase turns earlier returns into
-voids, or back. The ledger keeps returns and purchase times in two narrow tables, and picks out the
-stored rows that a new batch bears on while it scans them; the rest of the history is never
-shuffled. A few unaffected keys may be picked as well, and are merely judged again.
+voids, or back. The ledger keeps returns by customer and by receipt, and purchase times by
+transaction, in narrow tables. A batch reads only the buckets of the keys it bears on, and shuffles
+only those keys' rows.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.functions.times import DAY, micros_between
+from returnrisk.functions.times import DAY, micros_between, time_literal
 from returnrisk.operators.joins import lookup, narrowed_to
 from returnrisk.operators.returns import (
     attach_customer,
@@ -22,7 +22,7 @@ from returnrisk.operators.returns import (
 )
 from returnrisk.schemas import CUSTOMER, RETURN_KEY, RETURN_KEY_TYPES, TRANSACTION
 from returnrisk.session import concurrently
-from returnrisk.sources.batches import BATCH, BatchTable, UniqueTable
+from returnrisk.sources.batches import BatchTable, UniqueTable
 from returnrisk.sources.store import Store
 
 _RETURN_COLUMNS = {
@@ -46,10 +46,16 @@ _RECEIPT = ["retailer_id", "orig_transaction_id"]
 class LedgerView:
     """The ledger just after a batch: what the batch brought, and what was there before."""
 
-    new_returns: DataFrame
-    old_returns: DataFrame
-    new_purchases: DataFrame
-    purchases: DataFrame
+    ledger: "Ledger"
+    batch: int
+
+    @property
+    def new_returns(self) -> DataFrame:
+        return self.ledger.returns.of_batch(self.batch)
+
+    @property
+    def old_returns(self) -> DataFrame:
+        return self.ledger.returns.before(self.batch).select(*_RETURN_COLUMNS)
 
     @property
     def returns(self) -> DataFrame:
@@ -57,23 +63,27 @@ class LedgerView:
 
     def reopened_returns(self) -> DataFrame:
         """Earlier returns whose receipt has just gained a purchase line."""
-        receipts = self.new_purchases.select(*TRANSACTION).toDF(*_RECEIPT)
-        return narrowed_to(self.old_returns, receipts)
+        receipts = self.ledger.purchases.of_batch(self.batch).select(*TRANSACTION).toDF(*_RECEIPT)
+        return self.ledger.claims.find(self.batch, receipts)
 
     def touched_returns(self) -> DataFrame:
         """The returns that are new, or that may have changed between void and true."""
         return self.new_returns.unionByName(self.reopened_returns())
 
     def returns_of_customers(self, rows: DataFrame) -> DataFrame:
-        return narrowed_to(self.returns, rows.select(*CUSTOMER))
+        return self.ledger.returns.find(self.batch + 1, rows)
 
     def returns_around(self, rows: DataFrame, days_before: int, days_after: int = 0) -> DataFrame:
         """The same customers' returns near those in ``rows``, whose earliest time is ``since``."""
         periods = rows.groupBy(*CUSTOMER).agg(
             F.min("return_time").alias("since"), F.max("return_time").alias("until")
         )
+        nearby = self.returns_of_customers(rows)
+        if earliest := rows.agg(F.min("return_time")).first()[0]:
+            start = time_literal(earliest) - F.make_dt_interval(F.lit(days_before))
+            nearby = nearby.where(F.col("return_time") >= start)
         return (
-            lookup(self.returns_of_customers(rows), periods, CUSTOMER, "inner")
+            lookup(nearby, periods, CUSTOMER, "inner")
             .where(micros_between("return_time", "since") <= days_before * DAY)
             .where(micros_between("until", "return_time") <= days_after * DAY)
             .drop("until")
@@ -81,7 +91,8 @@ class LedgerView:
 
     def purchases_behind(self, returns: DataFrame) -> DataFrame:
         """The purchase times, each with its first load, on the receipts of ``returns``."""
-        return narrowed_to(self.purchases, returns.select(*_RECEIPT).toDF(*TRANSACTION))
+        receipts = returns.select(*_RECEIPT).toDF(*TRANSACTION)
+        return self.ledger.purchases.find(self.batch + 1, receipts)
 
     def judge(self, returns: DataFrame) -> DataFrame:
         """Add ``purchase_time`` and ``is_void`` by all that is known now."""
@@ -95,9 +106,11 @@ class Ledger:
 
     def __init__(self, store: Store, job: str, links: DataFrame | None = None):
         self.spark, self.links = store.spark, links
-        self.purchases = BatchTable(store, f"ledgers/{job}/purchases", _PURCHASE_COLUMNS)
+        folder = f"ledgers/{job}"
+        self.purchases = BatchTable(store, f"{folder}/purchases", _PURCHASE_COLUMNS, TRANSACTION)
+        self.claims = BatchTable(store, f"{folder}/claims", _RETURN_COLUMNS, _RECEIPT)
         self.returns = UniqueTable(
-            store, f"ledgers/{job}/returns", _RETURN_COLUMNS, RETURN_KEY, "loaded_at"
+            store, f"{folder}/returns", _RETURN_COLUMNS, RETURN_KEY, "loaded_at", CUSTOMER
         )
 
     def add(self, batch: int, lines: DataFrame) -> LedgerView:
@@ -105,9 +118,12 @@ class Ledger:
             arrived = lines.where(is_return()).withColumnRenamed("transaction_time", "return_time")
             unseen = self.returns.unseen(batch, arrived)
             if self.links is None:
-                return self.returns.write(batch, unseen.withColumn("customer_id", F.lit(None)))
-            links = narrowed_to(self.links, arrived.select(*TRANSACTION))
-            return self.returns.write(batch, attach_customer(unseen, links))
+                owned = unseen.withColumn("customer_id", F.lit(None))
+            else:
+                links = narrowed_to(self.links, arrived.select(*TRANSACTION))
+                owned = attach_customer(unseen, links)
+            stored = self.returns.write(batch, owned)
+            return self.claims.write(batch, stored.dropna(subset=_RECEIPT))
 
         def add_purchases() -> DataFrame:
             times = lines.where(is_purchase()).groupBy(
@@ -119,11 +135,4 @@ class Ledger:
         return self.view(batch)
 
     def view(self, batch: int) -> LedgerView:
-        returns, purchases = self.returns.before(batch + 1), self.purchases.before(batch + 1)
-        is_new = F.col(BATCH) == batch
-        return LedgerView(
-            returns.where(is_new).select(*_RETURN_COLUMNS),
-            returns.where(~is_new).select(*_RETURN_COLUMNS),
-            purchases.where(is_new).select(*_PURCHASE_COLUMNS),
-            purchases.select(*_PURCHASE_COLUMNS),
-        )
+        return LedgerView(self, batch)

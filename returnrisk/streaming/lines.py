@@ -7,23 +7,17 @@ stored table as it stands when the feed has been worked off.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.functions.numbers import DOLLARS_TYPE, dollars
+from returnrisk.functions import dollars
 from returnrisk.functions.times import DAY, SECOND, elapsed, micros_between, time_literal
 from returnrisk.operators.activity import daily_activity
 from returnrisk.operators.arrival import counts_on_arrival, history_changes
 from returnrisk.operators.history import HISTORY_DAYS
 from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import has_sale_code
-from returnrisk.schemas import CUSTOMER, LINE_KEY, RETURN_KEY, RETURN_KEY_TYPES, TABLES
+from returnrisk.schemas import CUSTOMER
 from returnrisk.scratch import materialize, scratch_scope
 from returnrisk.session import concurrently
-from returnrisk.sources.batches import (
-    REMOVED,
-    TOTALS_FULL_EVERY,
-    BatchTable,
-    KeyedTable,
-    UniqueTable,
-)
+from returnrisk.sources.batches import REMOVED
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike
 from returnrisk.streaming.feeds import (
@@ -35,35 +29,7 @@ from returnrisk.streaming.feeds import (
     static_tables,
 )
 from returnrisk.streaming.ledger import Ledger, LedgerView
-
-LINES = "transaction_lines"
-
-_VOID_COLUMNS = {
-    **RETURN_KEY_TYPES,
-    "orig_transaction_id": "bigint",
-    "return_time": "timestamp_ntz",
-    "purchase_time": "timestamp_ntz",
-    "gap_seconds": "double",
-}
-_COUNT_COLUMNS = {**RETURN_KEY_TYPES, "loaded_at": "timestamp_ntz", "num_true_ret": "bigint"}
-_PROFILE_COLUMNS = {
-    "retailer_id": "string",
-    "customer_id": "bigint",
-    "last_return_time": "timestamp_ntz",
-    "num_ret": "bigint",
-    "num_true_ret": "bigint",
-    "amt_ret": "double",
-}
-_DAY_KEY = ["retailer_id", "activity_date"]
-_DAY_COLUMNS = {
-    "retailer_id": "string",
-    "activity_date": "date",
-    "purchase_lines": "bigint",
-    "return_lines": "bigint",
-    "purchased": DOLLARS_TYPE,
-    "refunded": DOLLARS_TYPE,
-    "late_lines": "bigint",
-}
+from returnrisk.streaming.tables import LINES, output, seen_keys
 
 
 def _follow(source: FeedLike, store: Store, job: str, handle: BatchHandler) -> None:
@@ -76,10 +42,7 @@ def stream_line_ingest(
 ) -> DataFrame:
     """Land every line exactly once in ``clean_lines``, or in ``quarantined_lines`` if miscoded."""
     store = Store(spark, destination)
-    clean, quarantine = (
-        UniqueTable(store, name, TABLES[LINES], LINE_KEY, "loaded_at")
-        for name in ("clean_lines", "quarantined_lines")
-    )
+    clean, quarantine = output(store, "clean_lines"), output(store, "quarantined_lines")
 
     def handle(lines: DataFrame, batch: int) -> None:
         concurrently(
@@ -99,15 +62,16 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Keep ``daily_activity``: totals per retailer and day, with late lines in their own day."""
     store = Store(spark, destination)
-    days = KeyedTable(store, "daily_activity", _DAY_COLUMNS, _DAY_KEY, TOTALS_FULL_EVERY)
-    counted = UniqueTable(store, f"ledgers/{days.name}/lines", TABLES[LINES], LINE_KEY, "loaded_at")
+    days = output(store, "daily_activity")
+    counted = seen_keys(store, days.name, LINES)
 
     def handle(lines: DataFrame, batch: int) -> None:
-        days.accumulate(batch, daily_activity(counted.add(batch, lines.where(has_sale_code()))))
+        fresh = materialize(counted.unseen(batch, lines.where(has_sale_code())))
+        counted.write(batch, fresh)
+        days.accumulate(batch, daily_activity(fresh))
 
     _follow(source, store, days.name, handle)
-    amounts = {name: F.col(name).cast("double") for name in ("purchased", "refunded")}
-    return days.read().withColumns(amounts)
+    return days.read()
 
 
 def stream_void_detection(
@@ -115,7 +79,7 @@ def stream_void_detection(
 ) -> DataFrame:
     """Keep ``voids``. A purchase line that arrives late adds, corrects or withdraws entries."""
     store = Store(spark, destination)
-    voids = KeyedTable(store, "voids", _VOID_COLUMNS, RETURN_KEY)
+    voids = output(store, "voids")
     ledger = Ledger(store, voids.name)
 
     def handle(lines: DataFrame, batch: int) -> None:
@@ -132,7 +96,7 @@ def stream_void_detection(
 
 
 def _touched_profiles(view: LedgerView) -> DataFrame:
-    returns = materialize(view.returns_of_customers(view.touched_returns()))
+    returns = materialize(view.returns_of_customers(materialize(view.touched_returns())))
     latest = returns.groupBy(*CUSTOMER).agg(F.max("return_time").alias("last_return_time"))
     in_year = micros_between("return_time", "last_return_time") <= HISTORY_DAYS * DAY
     return (
@@ -141,7 +105,7 @@ def _touched_profiles(view: LedgerView) -> DataFrame:
         .agg(
             F.count("*").alias("num_ret"),
             F.count_if(~F.col("is_void")).alias("num_true_ret"),
-            F.sum(dollars()).alias("amt_ret"),
+            dollars.total().alias("amt_ret"),
         )
     )
 
@@ -157,7 +121,7 @@ def stream_customer_profiles(
     A batch recomputes only the customers it touches. ``tables`` holds the customer links.
     """
     store = Store(spark, destination)
-    profiles = KeyedTable(store, "customer_profiles", _PROFILE_COLUMNS, CUSTOMER)
+    profiles = output(store, "customer_profiles")
     ledger = Ledger(store, profiles.name, static_tables(spark, source, tables).links())
 
     def handle(lines: DataFrame, batch: int) -> None:
@@ -176,7 +140,7 @@ class _ArrivalCounts:
     """
 
     def __init__(self, store: Store, links: DataFrame, whole_loads: bool):
-        self.table = BatchTable(store, "arrival_counts", _COUNT_COLUMNS)
+        self.table = output(store, "arrival_counts")
         self.ledger = Ledger(store, self.table.name, links)
         self.whole_loads = whole_loads
 

@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 from returnrisk.functions.times import time_literal
 from returnrisk.operators.history import HISTORY_DAYS, return_history
 from returnrisk.operators.joins import lookup
-from returnrisk.schemas import RETURN_KEY, RETURN_KEY_TYPES
+from returnrisk.schemas import RETURN_KEY
 from returnrisk.scratch import materialize, scratch_scope
-from returnrisk.sources.batches import BATCH, KeyedTable
+from returnrisk.sources.batches import BATCH
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike, as_source
 from returnrisk.streaming.ledger import Ledger, LedgerView
-
-_FEATURES = {"num_true_ret": "bigint", "days_since_last_return": "double"}
-_COLUMNS = {**RETURN_KEY_TYPES, **_FEATURES, "merge_action": "string"}
+from returnrisk.streaming.tables import HISTORY_FEATURES, output
 
 
 def _with_features(view: LedgerView, returns: DataFrame, *keep: str) -> DataFrame:
     measures = ["num_true_ret", "days_since_oldest_return"]
     history = return_history(view.judge(returns), measures, keep=keep)
-    return history.withColumnsRenamed(dict(zip(measures, _FEATURES)))
+    return history.withColumnsRenamed(dict(zip(measures, HISTORY_FEATURES)))
 
 
 def _recomputed(view: LedgerView) -> DataFrame:
@@ -31,7 +29,7 @@ def _recomputed(view: LedgerView) -> DataFrame:
     nearby = view.returns_around(touched, HISTORY_DAYS, HISTORY_DAYS)
     strangers = touched.where("customer_id IS NULL").withColumn("since", F.col("return_time"))
     measured = _with_features(view, materialize(nearby.unionByName(strangers)), "since")
-    return measured.where("return_time >= since").select(*RETURN_KEY, *_FEATURES)
+    return measured.where("return_time >= since").select(*RETURN_KEY, *HISTORY_FEATURES)
 
 
 class HistoryTable:
@@ -39,7 +37,7 @@ class HistoryTable:
 
     def __init__(self, store: Store, links: DataFrame):
         self.spark = store.spark
-        self.table = KeyedTable(store, "history_features", _COLUMNS, RETURN_KEY)
+        self.table = output(store, "history_features")
         self.ledger = Ledger(store, self.table.name, links)
 
     @property
@@ -59,7 +57,7 @@ class HistoryTable:
         if load == 0:
             built = _with_features(view, view.new_returns)
             return built.withColumn("merge_action", F.lit("inserted"))
-        fresh, values = materialize(_recomputed(view)), F.struct(*_FEATURES)
+        fresh, values = materialize(_recomputed(view)), F.struct(*HISTORY_FEATURES)
         stored = self.table.state(load, fresh).select(*RETURN_KEY, values.alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
         changed = lookup(fresh, stored, RETURN_KEY).where(~values.eqNullSafe(F.col("stored")))

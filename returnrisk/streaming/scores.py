@@ -3,40 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.functions.decisions import (
-    DEFAULT_THRESHOLD,
-    OUTCOMES,
-    decision_metrics,
-    is_probability,
-)
+from returnrisk.functions.decisions import DEFAULT_THRESHOLD, decision_metrics, is_probability
 from returnrisk.functions.features import is_first_return
 from returnrisk.functions.times import day_of
-from returnrisk.models.bundle import load_bundle
+from returnrisk.models.bundle import has_bundle, load_bundle
 from returnrisk.models.classifiers import TrainingSettings
 from returnrisk.operators.joins import narrowed_to
 from returnrisk.operators.metrics import outcomes
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.operators.scores import with_labels
 from returnrisk.plans.scoring import saved_forest
-from returnrisk.schemas import FIRST_RETURN, LABEL, RETURN_KEY, TABLES
+from returnrisk.schemas import FIRST_RETURN, LABEL, RETURN_KEY
+from returnrisk.scratch import materialize
 from returnrisk.session import temporary_settings
-from returnrisk.sources.batches import REMOVED, TOTALS_FULL_EVERY, KeyedTable, UniqueTable
+from returnrisk.sources.batches import REMOVED
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike
 from returnrisk.streaming.feeds import FeedLike, as_feed, consume, each_batch, static_tables
+from returnrisk.streaming.tables import MODEL_DAY, QUEUE_KEY, SCORES, output, seen_keys
 
-SCORES = "score_log"
-
-_ENTRY_KEY = ["model_name", *RETURN_KEY]
-_QUEUE_COLUMNS = {
-    name: TABLES[SCORES][name] for name in (*_ENTRY_KEY, "score_id", "score", "scored_at")
-}
-_DAY_KEY = ["model_name", "score_date"]
-_OUTCOME_COLUMNS = {
-    "model_name": "string",
-    "score_date": "date",
-    **dict.fromkeys(OUTCOMES, "bigint"),
-}
+STREAM_BUNDLE = "stream_model"
 
 # State on the executors' disks rather than their heaps, checkpointed as changes only.
 _DISK_STATE = {
@@ -48,10 +34,6 @@ _DISK_STATE = {
 }
 
 
-def _scoring_events(store: Store, name: str) -> UniqueTable:
-    return UniqueTable(store, name, TABLES[SCORES], ["score_id"], "scored_at")
-
-
 def stream_review_queue(
     spark: SparkSession,
     source: FeedLike,
@@ -64,13 +46,12 @@ def stream_review_queue(
     score arriving late cannot bring an entry back. Unusable scores go to ``invalid_scores``.
     """
     store = Store(spark, destination)
-    queue = KeyedTable(store, "review_queue", _QUEUE_COLUMNS, _ENTRY_KEY)
-    invalid = _scoring_events(store, "invalid_scores")
+    queue, invalid = output(store, "review_queue"), output(store, "invalid_scores")
     feed = as_feed(source, SCORES, store)
     scores = feed.stream(spark, SCORES)
     latest = (
         scores.where(is_probability("score"))
-        .groupBy(*reversed(_ENTRY_KEY))
+        .groupBy(*reversed(QUEUE_KEY))
         .agg(
             F.max(F.struct("scored_at", "score_id", "score")).alias("latest"),
             F.max("score").alias("highest"),
@@ -78,7 +59,7 @@ def stream_review_queue(
     )
 
     def update_queue(changed: DataFrame, batch: int) -> None:
-        ever_risky = changed.where(F.col("highest") >= threshold).select(*_ENTRY_KEY, "latest.*")
+        ever_risky = changed.where(F.col("highest") >= threshold).select(*QUEUE_KEY, "latest.*")
         queue.write(batch, ever_risky.withColumn(REMOVED, F.col("score") < threshold))
 
     sinks = {
@@ -104,14 +85,15 @@ def stream_model_metrics(
     """
     store = Store(spark, destination)
     model_data = static_tables(spark, source, tables).model_data()
-    days = KeyedTable(store, "daily_model_outcomes", _OUTCOME_COLUMNS, _DAY_KEY, TOTALS_FULL_EVERY)
-    judged = _scoring_events(store, f"ledgers/{days.name}/scores")
+    days = output(store, "daily_model_outcomes")
+    judged = seen_keys(store, days.name, SCORES)
 
     def handle(scores: DataFrame, batch: int) -> None:
-        events = judged.add(batch, scores)
+        events = materialize(judged.unseen(batch, scores))
+        judged.write(batch, events)
         labels = narrowed_to(model_data, events.select(*RETURN_KEY))
         dated = with_labels(events, labels).withColumn("score_date", day_of("scored_at"))
-        days.accumulate(batch, outcomes(dated, _DAY_KEY))
+        days.accumulate(batch, outcomes(dated, MODEL_DAY))
 
     feed = as_feed(source, SCORES, store)
     usable = feed.stream(spark, SCORES).where(is_probability("score"))
@@ -128,15 +110,17 @@ def stream_score_returns(
 ) -> DataFrame:
     """Score handed-in rows as they arrive, appending each exactly once to ``scored_rows``.
 
-    The saved model in ``model_folder`` is used. Without one, a forest is fitted on the source's
-    decided rows and saved in the destination, where a restart finds it again.
+    The production model in ``model_folder`` is used. Without one, a forest is fitted on the
+    source's decided rows and saved in the destination as ``stream_model``, which later runs use.
     """
     store = Store(spark, destination)
-    models = Store(spark, model_folder or store.location)
-    if model_folder is None and not store.path("checkpoints/scored_rows").exists():
-        model = saved_forest(static_tables(spark, source, None).feature_rows(), models, settings)
+    if model_folder:
+        model = load_bundle(Store(spark, model_folder))
+    elif has_bundle(store, STREAM_BUNDLE):
+        model = load_bundle(store, STREAM_BUNDLE)
     else:
-        model = load_bundle(models)
+        decided = static_tables(spark, source, None).feature_rows()
+        model = saved_forest(decided, store, STREAM_BUNDLE, settings)
     feed = as_feed(source, "feature_rows", store)
     scored = model.score(feed.stream(spark, "feature_rows")).select(
         "row_id",

@@ -77,6 +77,19 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def metric_total(result: DataFrame, node_name: str, metric: str) -> int:
+    """The sum of a metric over the nodes of that name, in a plan that has been collected."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def table(spark, name: str, rows) -> DataFrame:
     """Rows of one of the declared tables; short ones end in nulls."""
     width = len(TABLES[name])

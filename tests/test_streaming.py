@@ -4,23 +4,27 @@ import os
 import random
 from datetime import timedelta
 from itertools import islice
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from returnrisk.errors import SourceError
 from returnrisk.models.bundle import load_bundle
-from returnrisk.sources.batches import BatchTable, KeyedTable
+from returnrisk.session import temporary_settings
+from returnrisk.sources.batches import BatchTable, KeyedTable, UniqueTable
 from returnrisk.sources.store import Store
 from returnrisk.sources.tables import as_source
 from returnrisk.streaming import lines, results_sql, scores
-from returnrisk.streaming.feeds import Feed, as_feed
+from returnrisk.streaming.feeds import BATCH_ROWS_SETTING, Feed, as_feed
 from returnrisk.streaming.refresh import HistoryTable, incremental_feature_refresh
-from tests.made_up import START, awkward_rows, line, write_table, write_tables
+from returnrisk.streaming.tables import current_rows
+from tests.made_up import START, awkward_rows, learnable_rows, line, write_table, write_tables
 from tests.support import (
     SMALL_MODELS,
     assert_matches_sql,
     assert_same_rows,
+    metric_total,
     rows_of,
     run_sql,
     table,
@@ -37,6 +41,10 @@ ORDER_FREE_JOBS = [
     (scores.stream_review_queue, SCORES, results_sql.REVIEW_QUEUE, "review_queue"),
     (scores.stream_model_metrics, SCORES, results_sql.DAILY_MODEL_METRICS, "daily_model_outcomes"),
 ]
+GROWING_JOBS = [
+    *ORDER_FREE_JOBS,
+    (lines.stream_true_return_counts, LINES, results_sql.COUNTS_ON_ARRIVAL, "arrival_counts"),
+]
 NEED_TABLES = (lines.stream_customer_profiles, scores.stream_model_metrics)
 
 
@@ -111,13 +119,33 @@ def test_a_return_that_misses_its_load_is_still_answered(spark, tmp_path):
     assert_same_rows(counts["transaction_id", "num_true_ret"], [(1, 0), (2, 1)])
 
 
-def test_a_full_copy_lets_readers_skip_all_earlier_batches(spark, tmp_path):
+def test_compaction_lets_readers_skip_earlier_batches_and_changes_no_row(spark, tmp_path):
     columns = {"day": "bigint", "total": "bigint"}
-    totals = KeyedTable(Store(spark, tmp_path), "totals", columns, ["day"], full_every=2)
+    totals = KeyedTable(Store(spark, tmp_path), "totals", columns, ["day"], compact_after=3)
     for batch in range(4):
         totals.accumulate(batch, spark.range(batch, batch + 2).selectExpr("id day", "1L total"))
-    assert sorted(rows_of(totals.read())) == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 1)]
-    assert totals.state(4).selectExpr("min(batch)").first()[0] == 2
+    assert_same_rows(totals.state(4), [(0, 1, 0), (1, 2, 1), (2, 2, 2), (3, 2, 3), (4, 1, 3)])
+    read = {file.split(f"{tmp_path}/")[1].rsplit("/", 1)[0] for file in totals.read().inputFiles()}
+    assert read == {"compacted/totals/batch=2", "totals/batch=3"}
+
+
+def test_a_small_batch_with_a_year_old_line_touches_little_of_a_large_history(spark, tmp_path):
+    history = spark.range(0, 400_000, 1, 2).selectExpr(
+        "id",
+        "id DIV 4 AS customer",
+        "timestampadd(DAY, id % 400, TIMESTAMP_NTZ '2023-01-01') AS at",
+    )
+    columns, store = dict(history.dtypes), Store(spark, tmp_path)
+    by_day = UniqueTable(store, "by_day", columns, ["id"], "at")
+    by_customer = BatchTable(store, "by_customer", columns, ["customer"])
+    by_day.write(0, history.where("id != 399"))
+    by_customer.write(0, history)
+    batch = history.where("id IN (8000, 399)")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for result, size in ((by_day.unseen(1, batch), 1), (by_customer.find(1, batch), 8)):
+            assert len(result.collect()) == size
+            assert 0 < metric_total(result, "Scan parquet", "numOutputRows") <= 12_000
+            assert metric_total(result, "Exchange", "shuffleRecordsWritten") <= 20
 
 
 def test_a_void_is_reported_corrected_and_withdrawn_as_purchase_lines_arrive(spark, tmp_path):
@@ -135,15 +163,46 @@ def test_a_void_is_reported_corrected_and_withdrawn_as_purchase_lines_arrive(spa
     assert gaps_after(3, purchase(3, 300)) == []
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    deliver(tmp_path / "in" / f"{LINES}.parquet", LINES, awkward_rows()[LINES], parts=6)
-    stored = lines.stream_line_ingest(spark, tmp_path / "in", tmp_path / "out")
-    assert_matches_sql(stored, results_sql.CLEAN_LINES, tmp_path / "in")
-    assert len(list((tmp_path / "out" / "clean_lines").glob("batch=*"))) == 3
-    assert not (tmp_path / "out" / "replay").exists()
-    quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantined_lines"))
-    miscoded = f"SELECT DISTINCT * FROM {LINES} WHERE sale NOT IN ('Y', 'N')"
-    assert quarantined.count() == run_sql(miscoded, tmp_path / "in").num_rows > 0
+@pytest.mark.parametrize(
+    ("job", "feed", "sql", "output"), GROWING_JOBS, ids=[entry[3] for entry in GROWING_JOBS]
+)
+def test_a_source_that_grows_from_one_file_to_four(spark, tmp_path, job, feed, sql, output):
+    tables = awkward_rows()
+    source = Path(write_tables(tmp_path / "in", **tables))
+    (source / f"{feed}.parquet").unlink()
+    times = sorted({row[-1] for row in tables[feed]})
+    for number in range(4):
+        part = [row for row in tables[feed] if 4 * times.index(row[-1]) // len(times) == number]
+        write_table(source / f"{feed}.parquet" / f"{number}.parquet", feed, part)
+        if number != 1:
+            result = job(spark, source, tmp_path / "out")
+            assert_matches_sql(result, sql, source)
+    current = current_rows(spark, tmp_path / "out", output)
+    assert_same_rows(current, result.select(*current.columns))
+
+
+def test_rows_are_scored_once_each_while_their_source_grows(spark, tmp_path):
+    rows = learnable_rows()
+    for number in range(4):
+        write_table(
+            tmp_path / "feature_rows" / f"{number}.parquet", "feature_rows", rows[number::4]
+        )
+        scored = scores.stream_score_returns(spark, tmp_path, tmp_path / "out", None, SMALL_MODELS)
+        assert_same_rows(scored.select("row_id"), [(n,) for n in range(600) if n % 4 <= number])
+    with pytest.raises(SourceError, match="has changed"):
+        scores.stream_score_returns(spark, Feed(tmp_path / "feature_rows"), tmp_path / "out")
+
+
+def test_a_setting_sizes_the_batches_and_miscoded_lines_are_kept(spark, awkward_tables, tmp_path):
+    with temporary_settings(spark, {BATCH_ROWS_SETTING: str(len(awkward_rows()[LINES]) // 5 + 1)}):
+        lines.stream_line_ingest(spark, awkward_tables, tmp_path)
+    assert len(list((tmp_path / "clean_lines").glob("batch=*"))) == 5
+    miscoded = f"SELECT DISTINCT transaction_id, sale FROM {LINES} WHERE sale NOT IN ('Y', 'N')"
+    quarantined = current_rows(spark, tmp_path, "quarantined_lines")
+    assert quarantined.count() == quarantined.distinct().count() > 0
+    assert_matches_sql(quarantined["transaction_id", "sale"].distinct(), miscoded, awkward_tables)
+    with pytest.raises(SourceError, match="read it with current_rows"):
+        Store(spark, tmp_path).read("clean_lines")
 
 
 def test_streamed_scores_equal_batch_scores_after_a_restart(spark, learnable_tables, tmp_path):
@@ -153,19 +212,18 @@ def test_streamed_scores_equal_batch_scores_after_a_restart(spark, learnable_tab
         record.unlink()
     streamed = scores.stream_score_returns(spark, learnable_tables, tmp_path)
     rows = as_source(spark, learnable_tables).feature_rows("submitted_at")
-    expected = load_bundle(Store(spark, tmp_path)).score(rows)
+    expected = load_bundle(Store(spark, tmp_path), scores.STREAM_BUNDLE).score(rows)
     flagged = expected.selectExpr("*", "int(days_since_last_return IS NULL) AS is_first_return")
     assert_same_rows(streamed, flagged.select(*streamed.columns))
 
 
-def test_a_resumed_replay_never_offers_a_torn_delivery(spark, awkward_tables, tmp_path):
+def test_a_replay_resumes_after_a_stop_in_staging_or_delivery(spark, awkward_tables, tmp_path):
     replay = as_feed(awkward_tables, LINES, Store(spark, tmp_path))
+    torn = tmp_path / "replay" / LINES / "rows-0" / "delivery=0" / "torn.parquet"
+    write_table(torn, LINES, [line(1, START)])
     assert len(list(islice(replay.deliveries(), 2))) == 2
-    folder = tmp_path / "replay" / LINES
-    (folder / "delivery-1" / "_SUCCESS").unlink()
-    for _ in replay.deliveries():
-        assert all((delivery / "_SUCCESS").exists() for delivery in folder.iterdir())
-    delivered = spark.read.parquet(str(folder), recursiveFileLookup=True)
+    assert len(list(replay.deliveries())) == 2
+    delivered = spark.read.parquet(replay.folder, recursiveFileLookup=True)
     assert_same_rows(delivered, as_source(spark, awkward_tables).read(LINES))
 
 
