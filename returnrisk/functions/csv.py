@@ -15,6 +15,8 @@ _BYTE_ORDER_MARK = r"\x{FEFF}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_STILL_QUOTED = r'(?:[^"]++|"")*+\z'
+_ENDS_QUOTED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_STILL_QUOTED}'
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
@@ -28,6 +30,26 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted field is open at the end of a line, given whether one was at its start."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_QUOTED)
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a line would end a quoted field that is open at its start."""
+    return ~line.rlike(rf"\A{_STILL_QUOTED}")
+
+
+def record_of(values: Column) -> Column:
+    """An array of texts as one record, quoted where needed; null is an empty field."""
+
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(values, field), ",", null_replacement="")
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inside).otherwise(field)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions import csv
 from returnrisk.functions.numbers import whole_quotient
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.schemas import FEATURES, LABEL
@@ -38,15 +39,16 @@ def export_high_risk(
     return reader.csv(folder, ranked.schema)
 
 
-def _upload_cells(cell: Callable[[str], Column], extras: str) -> Column:
-    """One line of an upload's export as an array; ``cell`` gives the value for a column name."""
+def _upload_line(cell: Callable[[str], Column], extras: str) -> Column:
+    """One line of an upload's export; ``cell`` gives the value for a column name."""
 
     def texts(*names: str) -> Column:
         return F.array(*[cell(name).cast("string") for name in names])
 
     leading = F.when(F.col("has_labels"), texts("review_rank", "record_no", LABEL))
     verdict = texts(PROBABILITY, PREDICTION, *FEATURES)
-    return F.concat(leading.otherwise(texts("review_rank", "record_no")), verdict, extras)
+    cells = F.concat(leading.otherwise(texts("review_rank", "record_no")), verdict, extras)
+    return csv.record_of(cells).alias("line")
 
 
 def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -54,8 +56,8 @@ def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_P
 
     An upload's list is in ``upload_exports/high_risk_transactions_threshold_<threshold>/`` under
     ``upload=<id>``. One longer than ``rows_per_file`` continues in ``upload=<id>_000001`` and so
-    on, each written by its own task. Headers are written as ordinary first rows, so one Spark
-    job serves all uploads with the same number of columns.
+    on, each written by its own task. Headers and records are written as lines of text, so
+    one Spark job serves any mix of columns; Spark ends those CSV files' names in ``.txt``.
     """
     place = F.col("review_rank") - 1
     part = whole_quotient(place, rows_per_file)
@@ -65,24 +67,16 @@ def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_P
         "upload": F.concat_ws("_", F.col("upload_id").cast("string"), continuation),
     }
     located = flagged.withColumns(folder)
-    cells = _upload_cells(F.col, "extra_values")
-    body = located.select(*folder, "review_rank", cells.alias("cells"))
+    body = located.select(*folder, "review_rank", _upload_line(F.col, "extra_values"))
     headers = located.where(place % rows_per_file == 0).select(
-        *folder, F.lit(0), _upload_cells(F.lit, "extra_names")
+        *folder, F.lit(0), _upload_line(F.lit, "extra_names")
     )
-    lines, root = body.union(headers), store.path(UPLOAD_EXPORTS)
-    widths, size = body.agg(F.collect_set(F.size("cells")), F.count("*")).first()
     # The cost lies in opening many small files, which adaptive execution would not see.
-    tasks = max(store.spark.sparkContext.defaultParallelism, size // rows_per_file)
-    for number, width in enumerate(widths or [1]):
-        table = (
-            lines.where(F.size("cells") == width)
-            .repartition(tasks, *folder)
-            .sortWithinPartitions(*folder, "review_rank")
-            .selectExpr(*folder, *[f"cells[{at}] AS cell_{at}" for at in range(width)])
-        )
-        writer = table.write.mode("append") if number else replacing_writer(table)
-        writer.partitionBy(*folder).csv(str(root), **_DIALECT)
+    tasks = max(store.spark.sparkContext.defaultParallelism, flagged.count() // rows_per_file)
+    lines = body.union(headers).repartition(tasks, *folder)
+    ordered = lines.sortWithinPartitions(*folder, "review_rank").drop("review_rank")
+    root = store.path(UPLOAD_EXPORTS)
+    replacing_writer(ordered).partitionBy(*folder).text(str(root))
     for name in root.names():
         if name.startswith("export="):
             (root / name).rename(root / name.removeprefix("export="))

@@ -4,7 +4,9 @@ Spark's CSV reader applies one header to all files, so uploads are split with re
 instead. That stays in the JVM, and the records of one large upload are spread over all tasks.
 """
 
+import math
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,39 +16,73 @@ from returnrisk.functions import csv
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD
 from returnrisk.functions.numbers import present
 from returnrisk.schemas import FEATURES, LABEL, require_columns
+from returnrisk.scratch import materialize
+from returnrisk.sources.csv_records import read_csv_records
 from returnrisk.sources.files import SharedPath
 from returnrisk.sources.tables import SourceLike, as_source
 
+# Parsing costs far more than the records' size suggests, so tasks get less than Spark would give.
+PARSE_TASK_BYTES = 16 << 20
+MAX_EXTRA_COLUMNS = 10_000
+
 _KNOWN_COLUMNS = [*FEATURES, LABEL]
 
 
-def _existing(spark: SparkSession, path: str | PathLike) -> str:
+class Uploads(NamedTuple):
+    """``files`` (upload_id, file_name, threshold, first_record) and their data ``records``.
+
+    Those are rows (upload_id, record_no, record). The ``bytes`` of ``sizes`` add up to theirs.
+    """
+
+    files: DataFrame
+    records: DataFrame
+    sizes: DataFrame
+
+
+# A DataFrame stands for a table ``upload_files``, which has each file's text in one value.
+UploadsLike = Uploads | DataFrame
+
+
+class FeatureCsv(NamedTuple):
+    """A CSV table's good ``rows``, and its ``bad_records`` (file_name, record_no, bad_text)."""
+
+    rows: DataFrame
+    bad_records: DataFrame
+
+
+def _as_uploads(uploads: UploadsLike) -> Uploads:
+    if isinstance(uploads, Uploads):
+        return uploads
+    text = F.col("csv_text")
+    header = csv.first_record(text).alias("first_record")
+    records = F.posexplode(csv.records(text)).alias("record_no", "record")
+    return Uploads(
+        uploads.select("upload_id", "file_name", "threshold", header),
+        uploads.select("upload_id", records).where("record_no > 0"),
+        uploads.select(F.octet_length(text).alias("bytes")),
+    )
+
+
+def _read_files(
+    spark: SparkSession, path: str | PathLike, threshold: float | None = None, **options
+) -> Uploads:
     if not SharedPath(spark, path).exists():
         raise SourceError(f"CSV input not found: {path}")
-    return str(path)
+    rows = read_csv_records(spark, str(path), recursiveFileLookup=True, **options)
+    rows = rows.withColumnRenamed("file_id", "upload_id")
+    files = rows.where("record_no = 0").withColumn("threshold", F.lit(threshold).cast("double"))
+    return Uploads(
+        files.selectExpr("upload_id", "file_name", "threshold", "record AS first_record"),
+        rows.where("record_no > 0").drop("file_name"),
+        rows.select(F.octet_length("record").alias("bytes")),
+    )
 
 
 def read_upload_folder(
     spark: SparkSession, folder: str | PathLike, threshold: float | None = None
-) -> DataFrame:
-    """Every ``*.csv`` below a folder as one upload, with an id derived from its path.
-
-    A file becomes a single value. For bulk files of gigabytes use ``read_feature_csv``.
-    """
-    files = spark.read.text(
-        _existing(spark, folder),
-        wholetext=True,
-        pathGlobFilter="*.[cC][sS][vV]",
-        recursiveFileLookup=True,
-    )
-    plain_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("upload_id"),
-        plain_name.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-        F.lit(threshold).cast("double").alias("threshold"),
-        F.col("value").alias("csv_text"),
-    )
+) -> Uploads:
+    """Every ``*.csv`` below a folder, of any size, as one upload with an id made from its path."""
+    return _read_files(spark, folder, threshold, pathGlobFilter="*.[cC][sS][vV]")
 
 
 def upload_files(
@@ -54,41 +90,22 @@ def upload_files(
     source: SourceLike | None,
     csv_folder: str | PathLike | None = None,
     threshold: float | None = None,
-) -> DataFrame:
-    """The files in ``csv_folder`` if one is given, otherwise the source's table of uploads."""
-    if csv_folder is not None:
-        return read_upload_folder(spark, csv_folder, threshold)
-    return as_source(spark, source).read("upload_files")
-
+) -> Uploads:
+    """The files in ``csv_folder`` if one is given, otherwise the source's table of uploads.
 
-def _label(text: Column) -> Column:
-    value = csv.number(text)
-    return F.when((value == 0) | (value == 1), value.cast("int"))
-
-
-def read_feature_csv(
-    spark: SparkSession, path: str | PathLike, multiline: bool = True
-) -> DataFrame:
-    """CSV files that share one header, with features and label typed and other columns as text.
-
-    Pass ``multiline=False`` if no field holds a line break; Spark can then split large files.
+    Those without a threshold of their own get ``threshold``.
     """
-    rows = spark.read.csv(_existing(spark, path), header=True, escape='"', multiLine=multiline)
-    require_columns(rows.columns, FEATURES, f"CSV input {path}")
-    typed = {name: csv.number(F.trim(name)) for name in FEATURES}
-    if LABEL in rows.columns:
-        label = csv.number(F.trim(LABEL))
-        typed[LABEL] = F.when(label % 1 == 0, label.try_cast("int"))
-    return rows.withColumns(typed)
+    if csv_folder is not None:
+        return read_upload_folder(spark, csv_folder, threshold)
+    table = as_source(spark, source).read("upload_files")
+    chosen = F.coalesce("threshold", F.lit(threshold))
+    return _as_uploads(table.withColumn("threshold", chosen))
 
 
-def _with_header(uploads: DataFrame) -> DataFrame:
+def _with_header(uploads: UploadsLike) -> DataFrame:
     names = F.coalesce(csv.fields(F.col("first_record")), F.array().cast("array<string>"))
-    return (
-        uploads.withColumn("first_record", csv.first_record(F.col("csv_text")))
-        .withColumn("header", F.explode(F.array(names)))
-        .withColumn("missing", F.array_except(F.lit(FEATURES), "header"))
-    )
+    files = _as_uploads(uploads).files.withColumn("header", F.explode(F.array(names)))
+    return files.withColumn("missing", F.array_except(F.lit(FEATURES), "header"))
 
 
 def _extra_positions() -> Column:
@@ -97,7 +114,7 @@ def _extra_positions() -> Column:
     return F.array_compact(places)
 
 
-def check_headers(uploads: DataFrame) -> DataFrame:
+def check_headers(uploads: UploadsLike) -> DataFrame:
     """Accept or reject each upload by its header, naming all the features it lacks."""
     return _with_header(uploads).select(
         "upload_id",
@@ -110,19 +127,13 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def rejected_uploads(uploads: DataFrame) -> DataFrame:
+def rejected_uploads(uploads: UploadsLike) -> DataFrame:
     rejected = check_headers(uploads).where(~F.col("is_accepted"))
     return rejected.select("upload_id", "file_name", "missing_features")
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per data record of every accepted upload, numbered from 1 within it.
-
-    Features are doubles, null where a field is not a finite number. A record ``is_bad`` if such
-    a field is not a known way to say "missing" either, or if it has more fields than the header;
-    ``bad_text`` then keeps it as sent. Other columns go, in file order, to ``extra_names`` and
-    ``extra_values``.
-    """
+def _parsed(uploads: Uploads) -> DataFrame:
+    """As ``parse_uploads``, but with whatever number a record has as its label."""
     layouts = (
         _with_header(uploads)
         .where(F.size("missing") == 0)
@@ -136,20 +147,16 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
             ).alias("positions"),
             _extra_positions().alias("extra_positions"),
             F.filter("header", lambda name: ~name.isin(_KNOWN_COLUMNS)).alias("extra_names"),
-            csv.records(F.col("csv_text")).alias("records"),
         )
     )
-    # Parsing costs far more than the records' size suggests, so the task count is not left open.
-    tasks = uploads.sparkSession.sparkContext.defaultParallelism
-    records = (
-        layouts.select("*", F.posexplode("records").alias("record_no", "record"))
-        .drop("records")
-        .where("record_no > 0")
-        .repartition(tasks, "upload_id", "record_no")
-    )
+    size = uploads.sizes.agg(F.sum("bytes")).first()[0] or 0
+    cores = layouts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(size / PARSE_TASK_BYTES))
+    described = uploads.records.join(layouts, "upload_id")
+    records = described.repartition(tasks, "upload_id", "record_no")
 
     def fields_at(positions: str) -> Column:
-        return F.transform(positions, lambda at: F.trim(F.coalesce(F.get("fields", at), F.lit(""))))
+        return F.transform(positions, lambda at: F.coalesce(F.get("fields", at), F.lit("")))
 
     def is_unreadable(text: Column, at: Column) -> Column:
         is_feature = at < len(FEATURES)
@@ -158,12 +165,12 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     is_bad = (F.size("fields") > F.col("width")) | (F.size(F.filter("texts", is_unreadable)) > 0)
     return (
         records.withColumn("fields", F.explode(F.array(csv.fields(F.col("record")))))
-        .withColumn("texts", fields_at("positions"))
+        .withColumn("texts", F.transform(fields_at("positions"), lambda text: F.trim(text)))
         .withColumn("numbers", F.transform("texts", csv.number))
         .withColumns(
             {
                 "is_bad": is_bad,
-                LABEL: _label(F.get("texts", len(FEATURES))),
+                LABEL: F.get("numbers", len(FEATURES)),
                 "extra_values": fields_at("extra_positions"),
             }
         )
@@ -180,3 +187,63 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
             "if(is_bad, record, NULL) AS bad_text",
         )
     )
+
+
+def parse_uploads(uploads: UploadsLike) -> DataFrame:
+    """One row per data record of every accepted upload, numbered from 1 within it.
+
+    Features are doubles, null where a field is not a finite number. A record ``is_bad`` if such
+    a field is not a known way to say "missing" either, or if it has more fields than the header;
+    ``bad_text`` then keeps it as sent. Other columns go, in file order, to ``extra_names`` and
+    ``extra_values``.
+    """
+    label = F.when(F.col(LABEL) == 0, 0).when(F.col(LABEL) == 1, 1)
+    return _parsed(_as_uploads(uploads)).withColumn(LABEL, label)
+
+
+def _extra_columns(headers: DataFrame) -> list[Column]:
+    """Every column that some file has besides the known ones; a repeated name gains a ``_``."""
+
+    def occurrence(at: Column) -> Column:
+        name = F.get("header", at)
+        earlier = F.size(F.filter(F.slice("header", 1, at), lambda other: other == name))
+        return F.struct(name.alias("name"), earlier.alias("earlier"), at.alias("place"))
+
+    found = headers.select(F.inline(F.transform(_extra_positions(), occurrence)))
+    distinct = found.groupBy("name", "earlier").agg(F.min("place").alias("place"))
+    extras = distinct.orderBy("place", "name").limit(MAX_EXTRA_COLUMNS + 1).collect()
+    if len(extras) > MAX_EXTRA_COLUMNS:
+        raise SourceError(f"The files have over {MAX_EXTRA_COLUMNS} columns; read them as uploads")
+
+    def values_of(name: str) -> Column:
+        return F.filter("extra_values", lambda _, at: F.get("extra_names", at) == name)
+
+    columns, taken = [], {"", *_KNOWN_COLUMNS}
+    for name, earlier, _ in extras:
+        title = name
+        while title.lower() in taken:
+            title += "_"
+        taken.add(title.lower())
+        columns.append(F.nullif(F.get(values_of(name), earlier), F.lit("")).alias(title))
+    return columns
+
+
+def read_feature_csv(spark: SparkSession, path: str | PathLike) -> FeatureCsv:
+    """A CSV file, or a folder of them, as one table: features and label typed, the rest as text.
+
+    Each file is read by its own header, and one that lacks a feature is an error. Records that
+    ``parse_uploads`` would call bad are set aside with their text, and are not among the rows.
+    """
+    uploads = _read_files(spark, path)
+    headers = _with_header(uploads)
+    worst = headers.orderBy(F.size("missing").desc()).select("header", "file_name").first()
+    header, name = worst or ([], path)
+    require_columns(header, FEATURES, f"CSV input {name}")
+    records = materialize(_parsed(uploads))
+    label = F.when(F.col(LABEL) % 1 == 0, F.col(LABEL).try_cast("int")).alias(LABEL)
+    labels = [] if headers.where(F.array_contains("header", LABEL)).isEmpty() else [label]
+    bad = records.where("is_bad").join(uploads.files, "upload_id")
+    return FeatureCsv(
+        records.where("NOT is_bad").select(*FEATURES, *labels, *_extra_columns(headers)),
+        bad.select("file_name", "record_no", "bad_text"),
+    )

@@ -7,10 +7,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from returnrisk.errors import MissingColumnsError, SourceError
+from returnrisk.functions.csv import records
 from returnrisk.plans.intake import check_upload_columns, parse_feature_uploads
 from returnrisk.schemas import FEATURES, LABEL
+from returnrisk.session import temporary_settings
+from returnrisk.sources.csv_records import read_csv_records
 from returnrisk.sources.store import Store
 from returnrisk.sources.uploads import read_feature_csv
 from tests.made_up import START, write_tables
@@ -124,7 +128,7 @@ def test_a_folder_of_files_with_extras_and_a_rejection(spark, tmp_path):
 def test_bulk_csv_is_read_by_name(spark, tmp_path):
     values = ",".join(["", "NA", *map(str, range(10))])
     (tmp_path / "bulk.csv").write_text(f'id,{",".join(reversed(FEATURES))}\n"0\n7",{values}\n')
-    row = read_feature_csv(spark, tmp_path / "bulk.csv").first()
+    row = read_feature_csv(spark, tmp_path / "bulk.csv").rows.first()
     assert [row["id"], *[row[name] for name in FEATURES]] == ["0\n7", *range(9, -1, -1), None, None]
 
 
@@ -134,3 +138,31 @@ def test_bulk_csv_must_exist_and_have_all_features(spark, tmp_path):
     (tmp_path / "bulk.csv").write_text(",".join(FEATURES[2:]))
     with pytest.raises(MissingColumnsError, match="return_rate, num_pur$"):
         read_feature_csv(spark, tmp_path / "bulk.csv")
+
+
+def test_bulk_files_are_read_by_their_own_headers_and_bad_records_are_set_aside(spark, tmp_path):
+    counted = ",".join(map(str, range(12)))
+    too_long, priced = f"15,004.86,{counted}", f"$41.20{counted[1:]},x"
+    (tmp_path / "a.csv").write_text(f"{HEADER},desk\n{counted}, 7\n{too_long}\n{priced}\n")
+    (tmp_path / "b.csv").write_text(
+        f'Amount,{",".join(reversed(FEATURES))},desk,desk\nx,{counted},,9'
+    )
+    table = read_feature_csv(spark, tmp_path)
+    assert table.rows.columns == [*FEATURES, "Amount_", "desk", "desk_"]
+    values = list(map(float, range(12)))
+    assert_same_rows(table.rows, [(*values, None, " 7", None), (*values[::-1], "x", None, "9")])
+    assert_same_rows(table.bad_records, [("a.csv", 2, too_long), ("a.csv", 3, priced)])
+
+
+def test_files_read_by_many_tasks_are_cut_as_whole_texts_are(spark, tmp_path, both_group_sizes):
+    chance = random.Random(8)
+    # Made-up text with every kind of sound and broken quoting.
+    texts = ["".join(chance.choices(['"', '""', ",", "a", "\n", "\r\n"], k=60)) for _ in range(25)]
+    texts += ["\n\r\n", BOM + 'h\n"a\n\nb",5" nail\n' * 300 + '"never closed\nx\n']
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert spark.read.text(str(tmp_path / "26.csv")).rdd.getNumPartitions() > 5
+        found = read_csv_records(spark, str(tmp_path)).drop("file_id")
+    whole = spark.createDataFrame([(f"{n}.csv", text) for n, text in enumerate(texts)], ["a", "b"])
+    assert_same_rows(found, whole.select("a", F.posexplode_outer(records(whole.b))).fillna(0))
