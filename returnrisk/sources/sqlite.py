@@ -1,21 +1,23 @@
-"""SQLite database files as a source, read in parallel row ranges on the executors.
+"""SQLite database files as a source, divided into key ranges and read on the executors.
 
 The files are opened read-only with Python's ``sqlite3``, so they must lie on a disk that every
 executor has mounted at the same path. Ingest them once and work from the stored tables.
 """
 
+import marshal
 import sqlite3
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from os import PathLike
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.errors import SourceError
 from returnrisk.schemas import TABLES, ddl, require_columns
-from returnrisk.session import ARROW_TYPES, small_table
+from returnrisk.session import ARROW_TYPES
 from returnrisk.sources.tables import Source
 
 DATABASE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
@@ -50,18 +52,54 @@ def _find_table(connection: sqlite3.Connection, table: str) -> tuple[str, dict[s
     return None
 
 
-def _row_ranges(connection: sqlite3.Connection, name: str, rows_per_task: int) -> list[str]:
-    """Conditions that divide a table into equal runs of rows, however sparse its row ids are."""
-    described = "SELECT type = 'table' AND NOT wr FROM pragma_table_list(?)"
-    if not connection.execute(described, [name]).fetchone()[0]:
-        return ["true"]
-    table = _quoted(name)
-    step = f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
-    conditions, start = [], -(2**63)
-    while following := connection.execute(step, [start, rows_per_task]).fetchone():
-        conditions.append(f"_rowid_ >= {start} AND _rowid_ < {following[0]}")
-        start = following[0]
-    return [*conditions, f"_rowid_ >= {start}"]
+def mounted_path(location: str | PathLike) -> Path:
+    """A location as a path of this machine; SQLite cannot reach HDFS or an object store."""
+    scheme = urlsplit(str(location)).scheme
+    if scheme not in ("", "file"):
+        raise SourceError(f"SQLite files must lie on a disk that is mounted, not at {location}")
+    return Path(str(location).removeprefix("file:")).resolve()
+
+
+def _key_columns(connection: sqlite3.Connection, name: str) -> str:
+    """What a table is stored in the order of, as a list in SQL. A view has no such order."""
+    described = "SELECT type, wr FROM pragma_table_list(?)"
+    kind, without_row_id = connection.execute(described, [name]).fetchone()
+    if not without_row_id:
+        return "_rowid_" if kind == "table" else ""
+    keys = connection.execute("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", [name])
+    return ", ".join(_quoted(key) for (key,) in keys)
+
+
+def _range_finder(rows_per_task: int) -> Callable[[_Batches], _Batches]:
+    """The task function that divides each table into equal runs of keys, however sparse."""
+
+    def ranges(uri: str, table: str, keys: str, select: str) -> Iterator[tuple[str, tuple]]:
+        after, lower = "true", ()
+        with closing(sqlite3.connect(uri, uri=True)) as connection:
+            while keys:
+                step = f"SELECT {keys} FROM {table} WHERE {after} ORDER BY {keys} LIMIT 1 OFFSET ?"
+                if not (upper := connection.execute(step, [*lower, rows_per_task - 1]).fetchone()):
+                    break
+                marks = ", ".join("?" * len(upper))
+                yield f"{select} WHERE {after} AND ({keys}) <= ({marks})", lower + upper
+                after, lower = f"({keys}) > ({marks})", upper
+        yield f"{select} WHERE {after}", lower
+
+    def find(batches: _Batches) -> _Batches:
+        for batch in batches:
+            for file in batch.to_pylist():
+                found = [
+                    {"uri": file["uri"], "query": query, "bounds": marshal.dumps(bounds)}
+                    for query, bounds in ranges(**file)
+                ]
+                yield pa.RecordBatch.from_pylist(found)
+
+    return find
+
+
+def _one_per_task(spark: SparkSession, work: pa.Table) -> DataFrame:
+    numbered = work.append_column("task", pa.array(range(len(work)), pa.int32()))
+    return spark.createDataFrame(numbered).repartitionById(len(work), "task").drop("task")
 
 
 def _range_reader(schema: pa.Schema) -> Callable[[_Batches], _Batches]:
@@ -80,7 +118,7 @@ def _range_reader(schema: pa.Schema) -> Callable[[_Batches], _Batches]:
         for batch in batches:
             for part in batch.to_pylist():
                 with closing(sqlite3.connect(part["uri"], uri=True)) as connection:
-                    cursor = connection.execute(part["query"])
+                    cursor = connection.execute(part["query"], marshal.loads(part["bounds"]))
                     while rows := cursor.fetchmany(fetch_size):
                         columns = list(map(typed, zip(*rows), schema))
                         yield pa.RecordBatch.from_arrays(columns, schema=schema)
@@ -101,7 +139,7 @@ class SqliteSource(Source):
         self.rows_per_task = rows_per_task
         self.files: list[Path] = []
         for entry in [location] if isinstance(location, str | PathLike) else location:
-            path = Path(str(entry).removeprefix("file:")).resolve()
+            path = mounted_path(entry)
             found = [path] if path.is_file() else []
             if path.is_dir():
                 found = sorted(file for file in path.iterdir() if file.suffix in DATABASE_SUFFIXES)
@@ -110,7 +148,7 @@ class SqliteSource(Source):
             self.files += found
 
     def scan(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        ranges: list[tuple[str, str]] = []
+        tables: list[dict[str, str]] = []
         types: dict[str, str] = {}
         for file in self.files:
             uri = f"{file.as_uri()}?mode=ro"
@@ -119,7 +157,7 @@ class SqliteSource(Source):
                     if (found := _find_table(connection, table)) is None:
                         continue
                     name, stored = found
-                    conditions = _row_ranges(connection, name, self.rows_per_task)
+                    keys = _key_columns(connection, name)
             except sqlite3.DatabaseError as error:
                 raise SourceError(f"Cannot read database {file}: {error}") from error
             columns = columns or list(stored)
@@ -127,12 +165,12 @@ class SqliteSource(Source):
             known = stored | TABLES.get(table, {})
             types = {column: known[column] for column in columns}
             select = f"SELECT {', '.join(map(_quoted, columns))} FROM {_quoted(name)}"
-            ranges += [(uri, f"{select} WHERE {condition}") for condition in conditions]
-        if not ranges:
+            tables.append({"uri": uri, "table": _quoted(name), "keys": keys, "select": select})
+        if not tables:
             raise SourceError(f"Table {table} not found in {', '.join(map(str, self.files))}")
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in types.items()])
-        numbered = [(number, *entry) for number, entry in enumerate(ranges)]
-        layout = {"task": "int", "uri": "string", "query": "string"}
-        parts = small_table(self.spark, numbered, layout)
-        one_per_task = parts.repartitionById(len(ranges), "task")
-        return one_per_task.mapInArrow(_range_reader(schema), ddl(types))
+        ranges = _one_per_task(self.spark, pa.Table.from_pylist(tables)).mapInArrow(
+            _range_finder(self.rows_per_task), "uri string, query string, bounds binary"
+        )
+        parts = _one_per_task(self.spark, ranges.toArrow())
+        return parts.mapInArrow(_range_reader(schema), ddl(types))

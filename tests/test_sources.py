@@ -66,21 +66,23 @@ def test_features_straight_from_a_database_with_bare_lines(spark, awkward_tables
     assert ingest_tables(source, bare_lines=True).count() == 19
 
 
-def test_sparse_row_ids_are_divided_evenly_and_other_layouts_are_read_whole(spark, tmp_path):
+def test_tables_are_divided_evenly_by_sparse_or_composite_keys(spark, tmp_path):
     script = """
         CREATE TABLE sparse (id INTEGER PRIMARY KEY, name TEXT, size REAL);
         INSERT INTO sparse VALUES (-9223372036854775808, 'a', 1), (1, ' b', 2.5), (2, NULL, NULL),
             (3, '', 0), (9223372036854775807, 'e', -1);
         CREATE VIEW seen AS SELECT * FROM sparse;
-        CREATE TABLE keyed (id INTEGER PRIMARY KEY, name TEXT, size REAL) WITHOUT ROWID;
-        INSERT INTO keyed SELECT * FROM sparse;"""
+        CREATE TABLE keyed (id INT, name TEXT, size REAL, odd, PRIMARY KEY (odd, id)) WITHOUT ROWID;
+        INSERT INTO keyed SELECT *, id % 2 FROM sparse;"""
     source = SqliteSource(spark, run_script(tmp_path / "a.db", script), rows_per_task=2)
     sparse = source.read("sparse")
-    tasks = sparse.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert sorted(rows_of(tasks)) == [(0, 2), (1, 2), (2, 1)]
+    keyed = source.read("keyed", sparse.columns)
+    for rows in (sparse, keyed):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert sorted(rows_of(tasks)) == [(0, 2), (1, 2), (2, 1)]
     assert sparse.dtypes == [("id", "bigint"), ("name", "string"), ("size", "double")]
     assert_same_rows(source.read("seen"), sparse)
-    assert_same_rows(source.read("keyed"), sparse)
+    assert_same_rows(keyed, sparse)
 
 
 @pytest.mark.parametrize(
@@ -101,6 +103,8 @@ def test_malformed_values_fail_the_read(spark, tmp_path, column, value):
 
 
 def test_missing_database_parts_are_named(spark, tmp_path):
+    with pytest.raises(SourceError, match="disk that is mounted"):
+        SqliteSource(spark, "hdfs:///retail/a.db")
     with pytest.raises(SourceError, match="Database file not found"):
         SqliteSource(spark, tmp_path / "a.db")
     source = SqliteSource(spark, run_script(tmp_path / "a.db", "CREATE TABLE customers (x)"))
