@@ -1,11 +1,13 @@
 """A fitted model on shared storage, with all that scoring needs.
 
-A bundle is the folder ``fraud_model``, holding the MLlib ``classifier`` and a JSON ``manifest``
-of input names, predictor names and medians. The manifest is written last and names the
-classifier it belongs to, so a save that was cut short is never mistaken for a model.
+A bundle is a folder of numbered versions. Each holds the MLlib ``classifier`` and a JSON
+``manifest`` of input names, predictor names, medians and feature rules. The manifest is written
+last, and the newest version that has one is the model. So a save that is cut short leaves the
+older model in use, and no save changes a version that someone may be reading.
 """
 
 import json
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import (
@@ -13,15 +15,19 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
+from pyspark.sql import DataFrame
 
 from returnrisk.errors import SourceError
 from returnrisk.models.classifiers import BOOSTED, FOREST, LOGISTIC, FraudModel, Predictors
 from returnrisk.models.prepare import Scale
 from returnrisk.session import small_table
+from returnrisk.sources.files import SharedPath
 from returnrisk.sources.store import Store, replacing_writer
 
+# The name of the production model. Jobs that fit a model for their own use choose another.
 BUNDLE = "fraud_model"
 
+_VERSION = "version-"
 _CLASSIFIERS = {
     LOGISTIC: LogisticRegressionModel,
     FOREST: RandomForestClassificationModel,
@@ -29,10 +35,29 @@ _CLASSIFIERS = {
 }
 
 
-def save_bundle(model: FraudModel, store: Store) -> None:
-    """Make ``model`` the store's bundle, in place of any older one."""
-    folder, predictors = store.path(BUNDLE), model.predictors
-    model.classifier.write().overwrite().save(str(folder / "classifier"))
+def _newest_version(store: Store, name: str) -> SharedPath | None:
+    root = store.path(name)
+    versions = (root / f"{_VERSION}{number}" for number in reversed(root.numbers(_VERSION)))
+    return next((folder for folder in versions if (folder / "manifest").is_committed()), None)
+
+
+def _manifest(store: Store, name: str) -> tuple[SharedPath, dict]:
+    if (folder := _newest_version(store, name)) is None:
+        raise SourceError(f"No saved model at {store.path(name)}; train and save one first")
+    return folder, json.loads(store.spark.read.text(str(folder / "manifest")).first()["value"])
+
+
+def has_bundle(store: Store, name: str = BUNDLE) -> bool:
+    return _newest_version(store, name) is not None
+
+
+def save_bundle(
+    model: FraudModel, store: Store, name: str = BUNDLE, feature_rules: Mapping | None = None
+) -> None:
+    """Make ``model`` the store's bundle of that name, in place of any older one."""
+    root, predictors = store.path(name), model.predictors
+    folder = root / f"{_VERSION}{max(root.numbers(_VERSION), default=0) + 1}"
+    model.classifier.save(str(folder / "classifier"))
     manifest = {
         "kind": model.kind,
         "classifier_id": model.classifier.uid,
@@ -40,17 +65,15 @@ def save_bundle(model: FraudModel, store: Store) -> None:
         "predictors": list(predictors.names),
         "medians": dict(predictors.medians),
         "scaling": predictors.scaling,
+        "feature_rules": feature_rules,
     }
     text = small_table(store.spark, [[json.dumps(manifest)]], {"value": "string"})
     replacing_writer(text).text(str(folder / "manifest"))
 
 
-def load_bundle(store: Store) -> FraudModel:
-    """The model that ``save_bundle`` left in the store."""
-    folder = store.path(BUNDLE)
-    if not (folder / "manifest").is_committed():
-        raise SourceError(f"No saved model at {folder}; train and save one first")
-    manifest = json.loads(store.spark.read.text(str(folder / "manifest")).first()["value"])
+def load_bundle(store: Store, name: str = BUNDLE) -> FraudModel:
+    """The model that ``save_bundle`` last left in the store under that name."""
+    folder, manifest = _manifest(store, name)
     incomplete = SourceError(f"The model at {folder} was only partly saved; save it again")
     try:
         classifier = _CLASSIFIERS[manifest["kind"]].load(str(folder / "classifier"))
@@ -58,6 +81,18 @@ def load_bundle(store: Store) -> FraudModel:
         raise incomplete from error
     if classifier.uid != manifest["classifier_id"]:
         raise incomplete
-    scaling = {name: Scale(*scale) for name, scale in (manifest["scaling"] or {}).items()}
+    scaling = {column: Scale(*scale) for column, scale in (manifest["scaling"] or {}).items()}
     predictors = Predictors(manifest["medians"], tuple(manifest["predictors"]), scaling or None)
     return FraudModel(manifest["kind"], classifier, predictors)
+
+
+def describe_bundle(store: Store, name: str = BUNDLE) -> DataFrame:
+    """One row per predictor of a saved model, with its fill value; nothing is loaded or fitted."""
+    _, manifest = _manifest(store, name)
+    rules = manifest["feature_rules"] and json.dumps(manifest["feature_rules"])
+    rows = [
+        (manifest["kind"], manifest["classifier_id"], feature, manifest["medians"][feature], rules)
+        for feature in manifest["predictors"]
+    ]
+    texts = dict.fromkeys(["model", "model_id", "feature"], "string")
+    return small_table(store.spark, rows, {**texts, "fill_value": "double", "rules": "string"})

@@ -22,7 +22,7 @@ from returnrisk.models.prepare import ClassCounts, Medians, Scale, filled, fit_s
 from returnrisk.models.splits import FOLDS, SEED, TEST_SHARE
 from returnrisk.operators.review import PREDICTION, PROBABILITY, apply_threshold
 from returnrisk.schemas import FIRST_RETURN, LABEL, PREDICTORS, require_columns
-from returnrisk.scratch import shared_folder
+from returnrisk.scratch import materialize, shared_folder
 from returnrisk.session import small_table
 
 LOGISTIC, FOREST, BOOSTED = "logistic", "forest", "boosted"
@@ -182,38 +182,45 @@ def _task_count(spark: SparkSession, kind: str, rows: int, side_by_side: int) ->
     return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
 
 
+def lay_out(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Store ``size`` decided returns once, for any number of fits on any parts of them.
+
+    They are arranged by their unique ``keys``, so that bootstrap samples come out the same when
+    the input is stored differently or a lost partition is recomputed.
+    """
+    order = F.xxhash64(*keys)
+    tasks = _task_count(rows.sparkSession, FOREST, size, side_by_side=1)
+    return materialize(rows.repartition(tasks, order).sortWithinPartitions(order))
+
+
 def fit_model(
     kind: str,
     train: DataFrame,
-    keys: Sequence[str],
+    counts: ClassCounts,
     predictors: Predictors,
     settings: TrainingSettings = TrainingSettings(),
     side_by_side: int = 1,
 ) -> FraudModel:
-    """Fit one of ``KINDS`` on decided returns, with both classes weighing equally in total.
+    """Fit one of ``KINDS``, with both classes weighing equally in total.
 
-    Rows are laid out by their unique ``keys``, so that bootstrap samples come out the same when
-    the input is stored differently or a lost partition is recomputed. ``side_by_side`` is the
-    number of such fits that share the cluster.
+    ``train`` is a part of what ``lay_out`` stored, with the given class ``counts``; it is neither
+    counted nor shuffled again. ``side_by_side`` is the number of such fits that share the cluster.
     """
     if kind not in KINDS:
         raise ValueError(f"Unknown model {kind!r}; choose from {KINDS}")
     spark = train.sparkSession
-    counts = ClassCounts.of(train)
     counts.require_both()
     # With a checkpoint folder set, MLlib cuts the lineage of long fits there.
     shared_folder(spark)
     weight = counts.boosting_weight() if kind == BOOSTED else counts.balanced_weight()
-    instances = (
-        train.select(F.xxhash64(*keys).alias("_order"), LABEL, *predictors.inputs)
-        .repartition(_task_count(spark, kind, counts.total, side_by_side), "_order")
-        .sortWithinPartitions("_order")
-        .select(
-            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-            weight.alias("weight"),
-            predictors.vector.alias("_vector"),
-        )
-    )
+    instances = train.select(
+        F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+        weight.alias("weight"),
+        predictors.vector.alias("_vector"),
+    ).coalesce(_task_count(spark, kind, counts.total, side_by_side))
+    if kind == BOOSTED:
+        # Each of its hundreds of jobs would otherwise carry the whole scan along.
+        instances = instances.checkpoint()
     estimator = _estimator(kind, settings, counts.total, len(predictors.names))
     fitted = estimator.setFeaturesCol("_vector").setWeightCol("weight").fit(instances)
     fitted.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")

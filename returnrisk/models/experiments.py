@@ -24,6 +24,7 @@ from returnrisk.models.classifiers import (
     TrainingSettings,
     feature_importance,
     fit_model,
+    lay_out,
 )
 from returnrisk.models.prepare import ClassCounts, model_columns, predictor_medians
 from returnrisk.operators import metrics, savings
@@ -45,10 +46,9 @@ _VERDICT_COLUMNS = {LABEL: "int", "score": "double", PREDICTION: "int"}
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Decided returns, checked and ready to fit on, with ``split`` and ``fold`` if asked for."""
+    """Decided returns, checked and laid out for fits, with ``split`` and ``fold`` if asked for."""
 
     rows: DataFrame
-    keys: Sequence[str]
     counts: ClassCounts
     predictors: Predictors
     settings: TrainingSettings
@@ -78,9 +78,9 @@ class TrainingSet:
             steps["medians"] = lambda: predictor_medians(rows)
         found = dict(zip(steps, concurrently(table.sparkSession, steps.values())))
         medians = found.pop("medians", None)
-        assigned = rows.withColumns(found)
+        assigned = lay_out(rows.withColumns(found), keys, counts.total)
         medians = medians or predictor_medians(assigned.where("split = 'train'"))
-        return cls(assigned, keys, counts, Predictors(medians), settings)
+        return cls(assigned, counts, Predictors(medians), settings)
 
     @property
     def spark(self) -> SparkSession:
@@ -94,16 +94,24 @@ class TrainingSet:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
+    @property
+    def train_counts(self) -> ClassCounts:
+        held_out = splits.holdout_sizes(self.counts, self.settings.test_share)
+        return self.counts.without(held_out) if "split" in self.rows.columns else self.counts
+
     @property
     def test_size(self) -> int:
-        return splits.holdout_sizes(self.counts, self.settings.test_share).total
+        return self.counts.total - self.train_counts.total
 
-    def fit(self, kind: str, names: Sequence[str] = tuple(PREDICTORS)) -> FraudModel:
+    def fit(
+        self, kind: str, names: Sequence[str] = tuple(PREDICTORS), side_by_side: int = 1
+    ) -> FraudModel:
         """Fit on all rows outside the hold-out. Only the logistic model needs scaling."""
         predictors = Predictors(self.predictors.medians, tuple(names))
         if kind == LOGISTIC:
             predictors = predictors.scaled_on(self.train)
-        return fit_model(kind, self.train, self.keys, predictors, self.settings)
+        counts = self.train_counts
+        return fit_model(kind, self.train, counts, predictors, self.settings, side_by_side)
 
 
 def _verdicts(model: FraudModel, rows: DataFrame, /, **tags) -> DataFrame:
@@ -135,13 +143,14 @@ def evaluate_incumbent(rows: DataFrame) -> DataFrame:
 def _fold_verdicts(data: TrainingSet, kind: str, fold: int) -> DataFrame:
     """A model's verdicts on a fold it has not seen; none if either side has only one class."""
     held_out = splits.fold_sizes(data.counts, data.settings.folds)[fold]
-    if not (data.counts.without(held_out).has_both and held_out.has_both):
+    counts = data.counts.without(held_out)
+    if not (counts.has_both and held_out.has_both):
         return small_table(data.spark, [], {"model": "string", "fold": "int", **_VERDICT_COLUMNS})
     train = data.rows.where(F.col("fold") != fold)
     predictors = data.predictors
     if kind == LOGISTIC and data.settings.scale_in_folds:
         predictors = predictors.scaled_on(train)
-    model = fit_model(kind, train, data.keys, predictors, data.settings, data.settings.folds)
+    model = fit_model(kind, train, counts, predictors, data.settings, data.settings.folds)
     return _verdicts(model, data.rows.where(F.col("fold") == fold), model=kind, fold=fold)
 
 
@@ -181,7 +190,7 @@ def compare_models(data: TrainingSet) -> dict[str, DataFrame]:
     models: dict[str, FraudModel] = {}
 
     def on_holdout(kind: str) -> DataFrame:
-        models[kind] = data.fit(kind)
+        models[kind] = data.fit(kind, side_by_side=data.settings.folds)
         return _verdicts(models[kind], data.test, model=kind)
 
     fits = [partial(on_holdout, kind) for kind in KINDS] + _fold_fits(data)
@@ -258,13 +267,15 @@ def backtest(
             periods.append((year, earlier, own))
         earlier = ClassCounts(earlier.others + own.others, earlier.frauds + own.frauds)
 
-    def replayed(year: int) -> DataFrame:
+    rows = lay_out(rows, RETURN_KEY, earlier.total)
+
+    def replayed(year: int, counts: ClassCounts) -> DataFrame:
         train, test = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
         predictors = Predictors.ignoring_empty(predictor_medians(train))
-        forest = fit_model(FOREST, train, RETURN_KEY, predictors, settings)
+        forest = fit_model(FOREST, train, counts, predictors, settings)
         return _verdicts(forest, test, model=FOREST, year=year)
 
-    fits = [partial(replayed, year) for year, train, _ in periods if train.has_both]
+    fits = [partial(replayed, year, train) for year, train, _ in periods if train.has_both]
     verdicts = _stacked([_incumbent_verdicts(rows, "year"), *concurrently(spark, fits)])
     areas = metrics.roc_auc(verdicts, ["model", "year"]).groupBy(F.col("year").alias("test_year"))
     per_model = [

@@ -23,12 +23,16 @@ def apply_threshold(
     return scored.withColumn(PREDICTION, predicts_fraud(score, threshold))
 
 
+def is_high_risk(min_probability: Column | float, only_fraud: bool) -> Column:
+    risky = (F.col(PROBABILITY) >= min_probability) & ~F.isnan(PROBABILITY)
+    return risky & (F.col(PREDICTION) == 1) if only_fraud else risky
+
+
 def high_risk_filter(
     scored: DataFrame, min_probability: Column | float = DEFAULT_THRESHOLD, only_fraud: bool = True
 ) -> DataFrame:
     """The returns at or above a probability, by default only if also predicted as fraud."""
-    risky = scored.where((F.col(PROBABILITY) >= min_probability) & ~F.isnan(PROBABILITY))
-    return risky.where(F.col(PREDICTION) == 1) if only_fraud else risky
+    return scored.where(is_high_risk(min_probability, only_fraud))
 
 
 def review_columns(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,21 +1,26 @@
 """Jobs that build, store and summarise the feature table."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from returnrisk.operators import features
 from returnrisk.operators.features import FeatureBuild, FeatureRules
 from returnrisk.operators.history import return_history
 from returnrisk.operators.returns import contested_transactions, customer_returns
 from returnrisk.schemas import FEATURE_TABLE
+from returnrisk.scratch import scratch_scope
 from returnrisk.session import concurrently
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import Source, SourceLike, as_source
 
 log = logging.getLogger(__name__)
 
+FEATURE_REPORT = "feature_report"
+
 
 @dataclass(frozen=True)
 class StoredFeatures:
@@ -31,7 +36,6 @@ def write_feature_table(
     tables: Source, store: Store, rules: FeatureRules = FeatureRules()
 ) -> StoredFeatures:
     """Replace the stored feature table, and store and log the checks that go with it."""
-    build = derive_features(tables, rules)
 
     def report_contested() -> None:
         found = store.replace("contested_transactions", contested_transactions(tables.links()))
@@ -40,20 +44,32 @@ def write_feature_table(
 
     def report_summary() -> Row:
         summary = features.build_report(rows, build.high_value_cut)
-        return store.replace("feature_report", summary).first()
-
-    rows, _ = concurrently(
-        tables.spark, [lambda: store.replace(FEATURE_TABLE, build.table), report_contested]
-    )
-    report, preview = concurrently(
-        tables.spark, [report_summary, features.feature_preview(rows).collect]
-    )
+        applied = F.lit(json.dumps(asdict(rules)))
+        return store.replace(FEATURE_REPORT, summary.withColumn("feature_rules", applied)).first()
+
+    with scratch_scope(tables.spark):
+        build = derive_features(tables, rules)
+        rows, _ = concurrently(
+            tables.spark, [lambda: store.replace(FEATURE_TABLE, build.table), report_contested]
+        )
+        report, preview = concurrently(
+            tables.spark, [report_summary, features.feature_preview(rows).collect]
+        )
     log.info("Stored %s: %s", store.path(FEATURE_TABLE), report.asDict())
     for row in preview:
         log.info("Preview: %s", row.asDict())
     return StoredFeatures(rows, report)
 
 
+def stored_feature_rules(store: Store) -> dict | None:
+    """The rules and the high-value cut behind a store's feature table, if it was built here."""
+    if not store.path(FEATURE_REPORT).is_committed():
+        return None
+    report = store.scan(FEATURE_REPORT).first().asDict()
+    rules = json.loads(report.get("feature_rules", "{}"))
+    return rules | {"high_value_cut": report["high_value_cut"]}
+
+
 def build_return_features(
     spark: SparkSession,
     source: SourceLike,

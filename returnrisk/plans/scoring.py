@@ -1,7 +1,6 @@
 """Jobs that score new returns and prepare them for review."""
 
 import logging
-from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +21,21 @@ from returnrisk.session import concurrently
 from returnrisk.sources.exports import export_high_risk, export_uploads
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike, as_source
-from returnrisk.sources.uploads import upload_files
+from returnrisk.sources.uploads import UploadsLike, check_headers, upload_files
 
 log = logging.getLogger(__name__)
 
+HANDED_IN_BUNDLE = "handed_in_model"
 TOP_FEATURES = 10
 UPLOAD = ["upload_id"]
 
 
-def saved_forest(rows: DataFrame, store: Store, settings: TrainingSettings) -> FraudModel:
-    """Fit a forest on all decided handed-in rows, save it, and return it as loaded again."""
-    save_bundle(TrainingSet.of(rows, ROW_KEY, settings, holdout=False).fit(FOREST), store)
-    return load_bundle(store)
+def saved_forest(
+    rows: DataFrame, store: Store, name: str, settings: TrainingSettings
+) -> FraudModel:
+    """Fit a forest on all decided handed-in rows, save it by that name, and load it again."""
+    save_bundle(TrainingSet.of(rows, ROW_KEY, settings, holdout=False).fit(FOREST), store, name)
+    return load_bundle(store, name)
 
 
 def score_with_saved_model(
@@ -41,10 +43,18 @@ def score_with_saved_model(
     source: SourceLike,
     destination: Destination = None,
     settings: TrainingSettings = DEFAULTS,
+    model_folder: Destination = None,
 ) -> DataFrame:
-    """Score every handed-in row with a saved and reloaded forest; its values stay as they came."""
+    """Score every handed-in row with a saved forest; its values stay as they came.
+
+    That is the production model in ``model_folder``. Without one, a forest is fitted on the
+    decided rows and saved in the destination as ``handed_in_model``, beside any production model.
+    """
     rows = as_source(spark, source).feature_rows()
-    model = saved_forest(rows, Store(spark, destination), settings)
+    if model_folder:
+        model = load_bundle(Store(spark, model_folder))
+    else:
+        model = saved_forest(rows, Store(spark, destination), HANDED_IN_BUNDLE, settings)
     return review.review_columns(model.score(rows), ROW_KEY)
 
 
@@ -53,10 +63,18 @@ def score_form_entries(
     source: SourceLike,
     destination: Destination = None,
     settings: TrainingSettings = DEFAULTS,
+    model_folder: Destination = None,
 ) -> DataFrame:
-    """The verdict on each hand-typed return, its untouched fields at the form's presets."""
+    """The verdict on each hand-typed return, its untouched fields at the form's presets.
+
+    The production model in ``model_folder``, or else in the destination, gives it. If neither is
+    named, a forest is fitted on the decided handed-in rows, for this call only.
+    """
     tables = as_source(spark, source)
-    model = saved_forest(tables.feature_rows(), Store(spark, destination), settings)
+    if folder := model_folder or destination:
+        model = load_bundle(Store(spark, folder))
+    else:
+        model = saved_forest(tables.feature_rows(), Store(spark), HANDED_IN_BUNDLE, settings)
     scored = model.score(intake.complete_form_entries(spark, tables))
     return review.review_columns(scored, [*ROW_KEY, "defaults_used"])
 
@@ -82,16 +100,21 @@ def score_unlabelled_returns(
 
 
 def _store_review(
-    model: FraudModel, scored: DataFrame, store: Store, by: Sequence[str], top: int
+    model: FraudModel, scored: DataFrame, store: Store, top: int, groups: DataFrame | None = None
 ) -> None:
-    """Store summaries of scored rows per group of ``by``, and metrics where they have labels."""
+    """Store summaries of scored rows, in all or for each of ``groups``, and metrics by labels."""
+    by = [] if groups is None else groups.columns
+    overview = review.prediction_overview(scored, by)
+    if groups is not None:
+        counts = ["scored_returns", "predicted_frauds", "fraud_percent"]
+        overview = groups.join(overview, by, "left").fillna(0, counts)
     label = F.col(LABEL) if LABEL in scored.columns else F.lit(None).cast("int")
     judged = scored.select(
         *by, label.alias(LABEL), PREDICTION, F.col(PROBABILITY).alias("score")
     ).where(is_labelled())
     store.replace_all(
         {
-            "review_overview": review.prediction_overview(scored, by),
+            "review_overview": overview,
             "review_histogram": review.score_histogram(scored, by),
             "review_metrics": metrics.classification_metrics(judged, by, PREDICTION),
             "review_confusion": metrics.confusion_matrix(judged, by, PREDICTION),
@@ -112,37 +135,49 @@ def review_table(
 ) -> DataFrame:
     """Score any table with the twelve features, store its summaries, and export the risky rows.
 
-    The export keeps every input column and is returned as read back.
+    All rows are stored with their scores as ``scored_table``. The export keeps every input column
+    and is returned as read back.
     """
-    numbered = model.score(rows, threshold).withColumn("_row", F.monotonically_increasing_id())
-    scored = materialize(numbered)
-    _store_review(model, scored, store, [], top_features)
+    scored = store.replace("scored_table", model.score(rows, threshold))
+    _store_review(model, scored, store, top_features)
     floor = threshold if min_probability is None else min_probability
-    ties = [name for name in (*ROW_KEY, *RETURN_KEY, "_row") if name in scored.columns]
-    ranked = review.rank_by_risk(review.high_risk_filter(scored, floor, only_fraud), ties)
+    risky = review.high_risk_filter(scored, floor, only_fraud)
+    numbered = materialize(risky.withColumn("_row", F.monotonically_increasing_id()))
+    ties = [name for name in (*ROW_KEY, *RETURN_KEY, "_row") if name in numbered.columns]
+    ranked = review.rank_by_risk(numbered, ties)
     return export_high_risk(materialize(ranked.drop("_row")), store, threshold)
 
 
-def review_uploads(model: FraudModel, files: DataFrame, store: Store) -> DataFrame:
+def review_uploads(
+    model: FraudModel,
+    files: UploadsLike,
+    store: Store,
+    min_probability: float | None = None,
+    only_fraud: bool = True,
+    top_features: int = TOP_FEATURES,
+) -> DataFrame:
     """Score the good records of all accepted uploads, each at its sender's threshold.
 
-    Stores ``rejected_uploads``, ``bad_records``, the ``review_*`` summaries per upload and each
-    upload's predicted frauds as CSV, and returns ``scored_uploads``.
+    Stores ``rejected_uploads``, ``bad_records`` and the ``review_*`` summaries per upload, and
+    returns ``scored_uploads``. Records are ranked and exported from ``min_probability`` up, by
+    default their upload's threshold, and with ``only_fraud`` only if they are predicted frauds.
     """
     records = intake.store_uploads(files, store)
     store.replace("bad_records", records.where("is_bad").select(*UPLOAD, "record_no", "bad_text"))
     good = records.where("NOT is_bad").drop("is_bad", "bad_text")
     scored = materialize(model.score(good, F.col("threshold")))
-    is_flagged = F.col(PREDICTION) == 1
-    ranked = review.rank_by_risk(scored.where(is_flagged), ["record_no"], UPLOAD)
+    floor = F.col("threshold") if min_probability is None else min_probability
+    is_listed = review.is_high_risk(floor, only_fraud)
+    ranked = review.rank_by_risk(scored.where(is_listed), ["record_no"], UPLOAD)
     stored = store.replace(
-        "scored_uploads", ranked.unionByName(scored.where(~is_flagged), allowMissingColumns=True)
+        "scored_uploads", ranked.unionByName(scored.where(~is_listed), allowMissingColumns=True)
     )
+    accepted = check_headers(files).where("is_accepted").select(*UPLOAD)
     concurrently(
         store.spark,
         [
-            lambda: _store_review(model, stored, store, UPLOAD, TOP_FEATURES),
-            lambda: export_uploads(stored.where(is_flagged), store),
+            lambda: _store_review(model, stored, store, top_features, accepted),
+            lambda: export_uploads(stored.where(is_listed), store),
         ],
     )
     return stored
@@ -159,14 +194,15 @@ def score_and_review_uploads(
 ) -> DataFrame:
     """Validate, score, summarise and export uploaded files with the saved production model.
 
-    The model is loaded from ``model_folder``. Without one, it is first trained and saved. The
-    files in ``csv_folder``, judged at ``threshold``, can stand in for the table of uploads.
+    It is loaded from ``model_folder``, or else from the destination. If neither is named, one is
+    trained first, for this call only. The files in ``csv_folder`` can stand in for the table of
+    uploads, and ``threshold`` holds for those uploads that have none of their own.
     """
-    files, store = upload_files(spark, source, csv_folder, threshold), Store(spark, destination)
-    if model_folder is None:
-        log.info("No saved model was named; training one in %s", store.location)
-        train_and_save_model(spark, source, store.location, settings)
-    model = load_bundle(Store(spark, model_folder or store.location))
-    return review_uploads(model, files, store).select(
+    files = upload_files(spark, source, csv_folder, threshold)
+    models = Store(spark, model_folder or destination)
+    if not (model_folder or destination):
+        log.info("No saved model was named; training one in %s", models.location)
+        train_and_save_model(spark, source, models.location, settings)
+    return review_uploads(load_bundle(models), files, Store(spark, destination)).select(
         *UPLOAD, "record_no", LABEL, PROBABILITY, PREDICTION, *FEATURES, "threshold", "review_rank"
     )

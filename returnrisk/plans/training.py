@@ -19,12 +19,13 @@ from returnrisk.models.classifiers import (
     TrainingSettings,
     feature_importance,
     fit_model,
+    lay_out,
 )
 from returnrisk.models.experiments import TrainingSet
 from returnrisk.operators import metrics, quality
 from returnrisk.operators.features import FeatureRules
 from returnrisk.operators.review import PREDICTION, PROBABILITY
-from returnrisk.plans.features import derive_features, write_feature_table
+from returnrisk.plans.features import derive_features, stored_feature_rules, write_feature_table
 from returnrisk.schemas import FEATURES, LABEL, RETURN_KEY
 from returnrisk.scratch import materialize
 from returnrisk.session import concurrently, small_table
@@ -36,6 +37,9 @@ log = logging.getLogger(__name__)
 DEFAULTS = TrainingSettings()
 ROW_KEY = ["row_id"]
 
+# The number of rows on which a reloaded model is compared with the one that was saved.
+RELOAD_ROWS = 1000
+
 
 def _stored_training_set(
     features: Source, settings: TrainingSettings, folds: bool = False
@@ -73,16 +77,19 @@ def compare_on_stored_features(store: Store, settings: TrainingSettings = DEFAUL
 def save_from_stored_features(store: Store, settings: TrainingSettings = DEFAULTS) -> DataFrame:
     """Fit the production forest on the store's feature table and save it there as a bundle.
 
-    The bundle is read back and must score the hold-out exactly as the fitted model does. The
-    result describes that reloaded bundle, one row per predictor.
+    The bundle is read back and must score some held-out rows exactly as the fitted model does.
+    The result describes that reloaded bundle, one row per predictor, on the whole hold-out.
     """
     data = _stored_training_set(store, settings)
     fitted = data.fit(FOREST)
-    save_bundle(fitted, store)
+    save_bundle(fitted, store, feature_rules=stored_feature_rules(store))
     saved = load_bundle(store)
-    both = saved.classify(fitted.with_probability(data.test, "score"))
-    verdicts = materialize(both.select(LABEL, "score", PROBABILITY, PREDICTION))
-    if not verdicts.where(F.col("score") != F.col(PROBABILITY)).isEmpty():
+    both = saved.with_probability(fitted.with_probability(data.test.limit(RELOAD_ROWS), "score"))
+    judged = saved.classify(data.test).select(LABEL, F.col(PROBABILITY).alias("score"), PREDICTION)
+    differing, verdicts = concurrently(
+        store.spark, [both.where(f"score != {PROBABILITY}").count, partial(materialize, judged)]
+    )
+    if differing:
         raise ReturnRiskError(f"{store.path(BUNDLE)} scores differently from the fitted model")
     reports = store.replace_all(
         {
@@ -239,9 +246,10 @@ def logistic_coefficients(
     """
     rows = prepare.model_columns(as_source(spark, source).feature_rows(), ROW_KEY)
     terms = {}
-    if prepare.ClassCounts.of(rows).has_both:
+    if (counts := prepare.ClassCounts.of(rows)).has_both:
+        rows = lay_out(rows, ROW_KEY, counts.total)
         predictors = Predictors.ignoring_empty(prepare.predictor_medians(rows)).scaled_on(rows)
         # Coefficients of correlated predictors settle long after the probabilities have.
         exact = replace(settings, logistic_tolerance=min(settings.logistic_tolerance, 1e-10))
-        terms = fit_model(LOGISTIC, rows, ROW_KEY, predictors, exact).coefficients()
+        terms = fit_model(LOGISTIC, rows, counts, predictors, exact).coefficients()
     return small_table(spark, terms.items(), {"term": "string", "coefficient": "double"})

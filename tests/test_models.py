@@ -5,7 +5,7 @@ import pytest
 
 from returnrisk.errors import TrainingDataError
 from returnrisk.models.classifiers import BOOSTED, FOREST, KINDS, Predictors
-from returnrisk.models.experiments import TrainingSet
+from returnrisk.models.experiments import TrainingSet, backtest
 from returnrisk.plans import features_sql, training
 from returnrisk.plans.shared_sql import BUILT_FEATURES
 from returnrisk.schemas import FEATURES, FIRST_RETURN, LABEL, PREDICTORS
@@ -167,27 +167,43 @@ def test_comparison_and_its_stored_reports_agree(spark, sample_tables, tmp_path)
 
 
 def test_uplift_is_measured_against_the_supplied_features(spark, sample_tables):
-    found = frame(training.new_feature_uplift(spark, sample_tables, SMALL_MODELS))
+    found = frame(training.new_feature_uplift(spark, sample_tables))
     sets = found.set_index("feature_set")
     assert sets.predictor_count.to_dict() == {"supplied": 5, "with_true_returns": 6, "all": 13}
-    assert sets.test_rows.nunique() == 1 and sets.roc_auc["all"] >= 0.7
+    assert sets.test_rows.nunique() == 1 and sets.roc_auc["all"] >= 0.75
     assert np.allclose(sets.f1_gain, sets.f1 - sets.f1["supplied"])
     assert np.allclose(sets.auc_gain, sets.roc_auc - sets.roc_auc["supplied"])
 
 
-def test_backtest_uses_only_earlier_years(spark, sample_tables):
+def test_backtest_sizes_and_quality(spark, sample_tables):
     dated = f"""
         WITH {BUILT_FEATURES} SELECT built.*, year(return_time) AS year
         FROM built JOIN returned USING (retailer_id, transaction_id, item_id)"""
     rows = decided(sample_tables, dated)
-    found = sorted(rows_of(training.out_of_time_backtest(spark, sample_tables, SMALL_MODELS)))
+    found = sorted(rows_of(training.out_of_time_backtest(spark, sample_tables)))
     assert [row[0] for row in found] == sorted(set(rows.year))[1:]
     for year, *counts, incumbent_auc, forest_auc in found:
         train, test = rows[rows.year < year], rows[rows.year == year]
         assert counts == [len(train), train[LABEL].sum(), len(test), test[LABEL].sum()]
         scored = test.dropna(subset="model_pred")
         assert incumbent_auc == pytest.approx(pairwise_auc(scored[LABEL], scored.model_pred))
-        assert forest_auc >= 0.65
+        assert forest_auc >= 0.75
+
+
+def test_backtest_cannot_learn_a_signal_that_exists_only_in_the_test_year(spark, learnable_tables):
+    rows = as_source(spark, learnable_tables).feature_rows().selectExpr(
+        "* EXCEPT (num_true_ret)",
+        "if(row_id % 3 = 0, hash(row_id) / 1e9, num_true_ret) AS num_true_ret",
+        "make_date(2022 + row_id % 3, 6, 1) AS return_time",
+        *["'A' AS retailer_id", "row_id AS transaction_id", "1L AS item_id", "0.5D AS model_pred"],
+    )
+    areas = dict(rows_of(backtest(rows, SMALL_MODELS)["test_year", "forest_auc"]))
+    assert areas[2023] < 0.7 and areas[2024] > 0.85
+
+
+def test_full_sized_models_reach_their_floor_in_cross_validation(spark, sample_tables):
+    models = frame(training.train_and_compare_models(spark, sample_tables)).set_index("model")
+    assert (models.cv_auc_mean[list(KINDS)] >= 0.75).all()
 
 
 def test_backtest_without_decided_returns(spark, empty_tables):

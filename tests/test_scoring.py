@@ -1,10 +1,11 @@
 import csv
+import json
 
 import numpy as np
 import pytest
 
 from returnrisk.errors import MissingColumnsError, SourceError
-from returnrisk.models.bundle import load_bundle, save_bundle
+from returnrisk.models.bundle import describe_bundle, load_bundle, save_bundle
 from returnrisk.models.classifiers import FOREST, KINDS
 from returnrisk.models.experiments import TrainingSet
 from returnrisk.plans import features_sql, intake, scoring, training
@@ -12,7 +13,9 @@ from returnrisk.schemas import FEATURES, LABEL, PREDICTORS, RETURN_KEY
 from returnrisk.sources.exports import UPLOAD_EXPORTS, export_uploads
 from returnrisk.sources.store import Store
 from returnrisk.sources.tables import as_source
-from tests.made_up import NAN, START
+from returnrisk.sources.uploads import upload_files
+from returnrisk.streaming.scores import stream_score_returns
+from tests.made_up import NAN, START, write_tables
 from tests.support import (
     SMALL_MODELS,
     assert_same_rows,
@@ -54,15 +57,40 @@ def test_a_missing_or_half_replaced_bundle_is_refused(spark, data, forest, tmp_p
     with pytest.raises(SourceError, match="No saved model"):
         load_bundle(store)
     save_bundle(forest, store)
-    for part in (tmp_path / "fraud_model" / "classifier" / "data").glob("*.parquet"):
+    classifier = tmp_path / "fraud_model" / "version-1" / "classifier"
+    for part in (classifier / "data").glob("*.parquet"):
         part.unlink()
     with pytest.raises(SourceError, match="partly saved"):
         load_bundle(store)
-    data.fit(FOREST).classifier.write().overwrite().save(f"{tmp_path}/fraud_model/classifier")
+    data.fit(FOREST).classifier.write().overwrite().save(str(classifier))
     with pytest.raises(SourceError, match="partly saved"):
         load_bundle(store)
 
 
+def test_a_stopped_save_leaves_the_older_model_in_use(spark, data, forest, tmp_path, monkeypatch):
+    store, newer = Store(spark, tmp_path), data.fit(FOREST)
+    save_bundle(forest, store)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("returnrisk.models.bundle.replacing_writer", lambda rows: 1 / 0)
+        save_bundle(newer, store)
+    assert load_bundle(store).classifier.uid == forest.classifier.uid
+    save_bundle(newer, store)
+    assert describe_bundle(store).first().model_id == newer.classifier.uid
+
+
+def test_no_scoring_job_trains_or_replaces_the_production_model(
+    spark, learnable_tables, forest, tmp_path
+):
+    for job in (scoring.score_and_review_uploads, scoring.score_form_entries):
+        with pytest.raises(SourceError, match="No saved model"):
+            job(spark, learnable_tables, tmp_path)
+    save_bundle(forest, Store(spark, tmp_path))
+    jobs = scoring.score_and_review_uploads, scoring.score_form_entries
+    for job in (*jobs, scoring.score_with_saved_model, stream_score_returns):
+        job(spark, learnable_tables, tmp_path, settings=SMALL_MODELS)
+        assert describe_bundle(Store(spark, tmp_path)).first().model_id == forest.classifier.uid
+
+
 def test_scoring_names_all_missing_features(forest, handed_in):
     with pytest.raises(MissingColumnsError, match="num_pur, amount$"):
         forest.score(handed_in.drop("amount", "num_pur"))
@@ -101,6 +129,9 @@ def test_the_production_model_from_training_to_uploads(spark, sample_tables, tmp
     assert np.allclose(saved.fill_value, features[saved.feature].median())
     assert saved.importance.sum() == pytest.approx(1)
     assert set(saved.train_rows + saved.test_rows) == {len(features)}
+    rules = json.loads(describe_bundle(Store(spark, tmp_path)).first().rules)
+    assert rules["anchor"] == "oldest"
+    assert rules["high_value_cut"] == features.amount[features.high_value_return_flag == 1].min()
 
     scored = scoring.score_and_review_uploads(spark, sample_tables, model_folder=tmp_path)
     good = intake.parse_feature_uploads(spark, sample_tables).where("NOT is_bad").drop("is_bad")
@@ -110,7 +141,7 @@ def test_the_production_model_from_training_to_uploads(spark, sample_tables, tmp
 
 
 def exported(folder):
-    (file,) = folder.glob("*.csv")
+    (file,) = folder.glob("part-*")
     with file.open(newline="") as text:
         return list(csv.DictReader(text))
 
@@ -149,3 +180,22 @@ def test_upload_review_reports_and_exports(spark, forest, tmp_path):
     parts = [exported(part) for part in sorted(root.glob("*threshold*/upload=*"))]
     assert [[row["record_no"] for row in part] for part in parts] == [["2", "1"], ["3"]]
     assert list(parts[0][0])[2:] == ["fraud_probability", "fraud_prediction", *FEATURES]
+
+
+def test_review_controls_a_default_threshold_and_uploads_without_records(spark, forest, tmp_path):
+    header, calm, risky = ",".join(FEATURES), "0,0,0,0,0,-2", "0,0,0,0,0,6"
+    uploads = [
+        (1, "a.csv", START, None, f"{header}\n{calm}\n{risky}"),
+        (2, "b.csv", START, 0.0, f"{header}\n{calm}"),
+        (3, "c.csv", START, None, f"{header}\n$1"),
+    ]
+    files = upload_files(spark, write_tables(tmp_path / "in", upload_files=uploads), threshold=1.1)
+    store = Store(spark, tmp_path / "out")
+    scored = scoring.review_uploads(forest, files, store, 0.5, only_fraud=False, top_features=3)
+    assert_same_rows(
+        scored["upload_id", "threshold", "fraud_prediction", "review_rank"],
+        [(1, 1.1, 0, None), (1, 1.1, 0, 1), (2, 0.0, 1, None)],
+    )
+    overview = store.read("review_overview", ["upload_id", "scored_returns"])
+    assert_same_rows(overview, [(1, 2), (2, 1), (3, 0)])
+    assert store.read("review_top_features").count() == 3
