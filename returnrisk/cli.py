@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.errors import ReturnRiskError
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD
-from returnrisk.models.bundle import load_bundle
+from returnrisk.models.bundle import describe_bundle, load_bundle
 from returnrisk.models.classifiers import TrainingSettings
 from returnrisk.operators.features import FeatureRules
 from returnrisk.operators.records import from_records
@@ -32,9 +32,10 @@ from returnrisk.session import build_session
 from returnrisk.sources.sqlite import SqliteSource
 from returnrisk.sources.store import Store
 from returnrisk.sources.tables import CatalogSource, FolderSource, Source
-from returnrisk.sources.uploads import read_feature_csv
+from returnrisk.sources.uploads import read_feature_csv, upload_files
 from returnrisk.streaming import lines, refresh, scores
 from returnrisk.streaming.feeds import Feed
+from returnrisk.streaming.tables import OUTPUTS, current_rows
 
 SOURCE_TYPES: dict[str, Callable[[SparkSession, str], Source]] = {
     "parquet": FolderSource,
@@ -121,6 +122,14 @@ OPTIONAL_SOURCE = SOURCE_TYPE, option("--source-path", help="folder, file or dat
 DESTINATION = option("--destination", required=True, help="folder for stored tables")
 MODEL = option("--model", required=True, help="the destination of save-model")
 THRESHOLD = option("--threshold", type=probability, default=DEFAULT_THRESHOLD)
+REVIEW = (
+    MODEL,
+    THRESHOLD,
+    DESTINATION,
+    option("--min-probability", type=probability, help="default: the threshold"),
+    option("--top-features", type=int, default=scoring.TOP_FEATURES),
+    switch("--only-fraud", help="export only predicted frauds"),
+)
 
 
 def _source(spark: SparkSession, args: Arguments) -> Source | None:
@@ -131,6 +140,10 @@ def _options[T](kind: type[T], args: Arguments) -> T:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
 
+def _review_controls(args: Arguments) -> dict:
+    return {name: getattr(args, name) for name in ("min_probability", "only_fraud", "top_features")}
+
+
 def _call(
     job: Callable[..., DataFrame], spark: SparkSession, source: Source | Feed, **offered
 ) -> DataFrame:
@@ -151,7 +164,7 @@ def build_features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Only build and store the features."""
     store = Store(spark, args.destination)
     features.write_feature_table(_source(spark, args), store, _options(FeatureRules, args))
-    return store.read("feature_report")
+    return store.read(features.FEATURE_REPORT)
 
 
 @command(DESTINATION, fields_of(TrainingSettings))
@@ -187,37 +200,52 @@ def merge_load(spark: SparkSession, args: Arguments) -> DataFrame:
     return stored.read().groupBy("merge_action").count()
 
 
-@command(option("--csv-folder"), *OPTIONAL_SOURCE, MODEL, THRESHOLD, DESTINATION)
+@command(option("--csv-folder"), *OPTIONAL_SOURCE, *REVIEW)
 def review_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score, summarise and export a folder of CSV files, or the source's table of uploads."""
     if not (args.csv_folder or args.source_path):
         raise ReturnRiskError("Name the uploads with --csv-folder or --source-path")
-    scoring.score_and_review_uploads(
-        spark, _source(spark, args), args.destination, args.model, args.csv_folder, args.threshold
-    )
-    return Store(spark, args.destination).read("review_overview")
+    model, store = load_bundle(Store(spark, args.model)), Store(spark, args.destination)
+    files = upload_files(spark, _source(spark, args), args.csv_folder, args.threshold)
+    scoring.review_uploads(model, files, store, **_review_controls(args))
+    return store.read("review_overview")
 
 
-@command(
-    option("csv", help="a file, or a folder of files with one header"),
-    MODEL,
-    THRESHOLD,
-    DESTINATION,
-    option("--min-probability", type=probability, help="default: the threshold"),
-    option("--top-features", type=int, default=scoring.TOP_FEATURES),
-    switch("--only-fraud", help="export only predicted frauds"),
-    switch("--multiline", help="fields may hold line breaks, so files cannot be split"),
-)
+@command(option("csv", help="a file, or a folder of files that form one table"), *REVIEW)
 def review_csv(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Score, summarise and export one CSV table of any size."""
+    """Score, summarise and export one CSV table of any size, and set its bad records aside."""
+    model, store = load_bundle(Store(spark, args.model)), Store(spark, args.destination)
+    table = read_feature_csv(spark, args.csv)
+    bad = store.replace("bad_records", table.bad_records).count()
+    scoring.review_table(model, table.rows, store, args.threshold, **_review_controls(args))
+    return store.read("review_overview").selectExpr("*", f"{bad} AS bad_records")
+
+
+@command(option("table", help="any table with the twelve features"), *SOURCE, *REVIEW)
+def score_table(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score, summarise and export a stored table with the saved model."""
     model, store = load_bundle(Store(spark, args.model)), Store(spark, args.destination)
-    rows = read_feature_csv(spark, args.csv, args.multiline)
-    scoring.review_table(
-        model, rows, store, args.threshold, args.min_probability, args.only_fraud, args.top_features
-    )
+    rows = _source(spark, args).scan(args.table)
+    scoring.review_table(model, rows, store, args.threshold, **_review_controls(args))
     return store.read("review_overview")
 
 
+@command(MODEL)
+def show_model(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the saved model's kind, predictors, fill values and feature rules."""
+    return describe_bundle(Store(spark, args.model))
+
+
+@command(
+    option("name", choices=OUTPUTS),
+    option("--where", default="true", help="a condition in SQL"),
+    DESTINATION,
+)
+def look_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show current rows of a table that a feed job keeps in the destination."""
+    return current_rows(spark, args.destination, args.name).where(args.where)
+
+
 @command(option("values", type=_pair, nargs="*", metavar="FEATURE=VALUE"), MODEL, THRESHOLD)
 def score_entry(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score one return given as FEATURE=VALUE pairs; the other features take the form's presets."""
@@ -225,10 +253,16 @@ def score_entry(spark: SparkSession, args: Arguments) -> DataFrame:
     return review_columns(load_bundle(Store(spark, args.model)).score(entry, args.threshold))
 
 
-@command(option("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS)), *SOURCE, DESTINATION)
+@command(
+    option("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS)),
+    option("--model", help="the destination of save-model, for the jobs that score"),
+    *SOURCE,
+    DESTINATION,
+)
 def job(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job by name and store its result under results/NAME in the destination."""
-    result = _call(JOBS[args.name], spark, _source(spark, args), destination=args.destination)
+    folders = {"destination": args.destination, "model_folder": args.model}
+    result = _call(JOBS[args.name], spark, _source(spark, args), **folders)
     return Store(spark, args.destination).replace(f"results/{args.name}", result)
 
 

@@ -72,6 +72,12 @@ def test_the_stages_one_by_one(spark, awkward_tables, tmp_path, capsys):
     assert succeeds("review-uploads", "--csv-folder", tmp_path / "csv", *model, *out)
     assert Store(spark, tmp_path / "out").read("review_overview").first()["predicted_frauds"] == 2
 
+    capsys.readouterr()
+    assert succeeds("show-model", "--model", tmp_path / "out")
+    assert re.search('forest.*is_first_return.*"anchor": "latest"', capsys.readouterr().out)
+    assert succeeds("score-table", "feature_rows", "--source-path", awkward_tables, *model, *out)
+    assert Store(spark, tmp_path / "out").read("scored_table").count() == 150
+
 
 def test_merging_the_same_load_twice_changes_nothing(awkward_tables, tmp_path, capsys):
     for action in ("inserted", "unchanged"):
@@ -79,7 +85,7 @@ def test_merging_the_same_load_twice_changes_nothing(awkward_tables, tmp_path, c
         assert re.findall("inserted|updated|unchanged", capsys.readouterr().out) == [action]
 
 
-def test_any_job_by_name_and_a_live_feed(spark, awkward_tables, tmp_path):
+def test_any_job_by_name_and_a_live_feed(spark, awkward_tables, tmp_path, capsys):
     out = ["--destination", tmp_path / "out"]
     assert succeeds("job", "class_balance", "--source-path", awkward_tables, *out)
     assert Store(spark, tmp_path / "out").read("results/class_balance").count() == 2
@@ -87,3 +93,6 @@ def test_any_job_by_name_and_a_live_feed(spark, awkward_tables, tmp_path):
     feed = ["--feed", tmp_path / "feed", "--source-path", awkward_tables]
     assert succeeds("follow", "stream_model_metrics", *feed, *out)
     assert (tmp_path / "out" / "daily_model_outcomes" / "batch=0" / "_SUCCESS").exists()
+    capsys.readouterr()
+    assert succeeds("look-up", "daily_model_outcomes", "--where", "model_name = 'lonely'", *out)
+    assert re.findall("lonely|shadow", capsys.readouterr().out) == ["lonely"]

@@ -2,24 +2,51 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from returnrisk.cli import JOBS
 from returnrisk.operators import joins
 from returnrisk.operators.history import return_history
 from returnrisk.operators.returns import customer_returns, link_purchase, purchase_times
 from returnrisk.plans import evaluation, history, investigations
 from returnrisk.plans.features import derive_features
+from returnrisk.scratch import materialize
 from returnrisk.session import temporary_settings
 from returnrisk.sources.tables import as_source, load_table
 from returnrisk.sources.uploads import parse_uploads
 from tests.support import executed_plan
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|Python|InPandas")
+JOINING_JOBS = [
+    *(
+        job
+        for job in JOBS.values()
+        if job.__module__ in (history.__name__, investigations.__name__)
+    ),
+    evaluation.best_threshold_by_retailer,
+]
 
 
-def test_feature_table_stays_distributed_and_in_the_jvm(spark, awkward_tables, both_group_sizes):
-    plan = executed_plan(derive_features(as_source(spark, awkward_tables)).table)
-    assert not UNSCALABLE.search(plan)
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written while the test runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_every_step_of_the_feature_table_stays_distributed_and_in_the_jvm(
+    spark, awkward_tables, both_group_sizes, stored_plans
+):
+    materialize(derive_features(as_source(spark, awkward_tables)).table)
+    assert len(stored_plans) >= 2 and not UNSCALABLE.search("".join(stored_plans))
 
 
 def test_uploads_are_parsed_in_the_jvm(spark, sample_tables):
@@ -65,10 +92,11 @@ def test_keys_of_different_integer_types_still_match(spark):
     assert joins.narrowed_to(wide, narrow).count() == 4
 
 
-def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(spark, sample_tables):
+@pytest.mark.parametrize("job", JOINING_JOBS, ids=lambda job: job.__name__)
+def test_only_the_fixed_size_key_filter_is_broadcast(spark, awkward_tables, stored_plans, job):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for job in (history.classify_returns, evaluation.best_threshold_by_retailer):
-            assert "Broadcast" not in executed_plan(job(spark, sample_tables))
+        materialize(job(spark, awkward_tables))
+    assert all("_word" in join for join in re.findall(r"Broadcast\w*Join.*", "".join(stored_plans)))
 
 
 def test_a_receipt_that_a_third_of_all_returns_name_is_split_over_tasks(spark):
