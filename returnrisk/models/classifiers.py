@@ -179,7 +179,7 @@ def _estimator(
 def _task_count(spark: SparkSession, kind: str, rows: int, side_by_side: int) -> int:
     cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
     worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS[kind]), cores)
-    return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
+    return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS), 1)
 
 
 def lay_out(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
