@@ -36,9 +36,10 @@ _CLASSIFIERS = {
 
 
 def _newest_version(store: Store, name: str) -> SharedPath | None:
+    """A bundle saved before there were versions lies in the root, and is the oldest."""
     root = store.path(name)
-    versions = (root / f"{_VERSION}{number}" for number in reversed(root.numbers(_VERSION)))
-    return next((folder for folder in versions if (folder / "manifest").is_committed()), None)
+    versions = [root / f"{_VERSION}{number}" for number in reversed(root.numbers(_VERSION))]
+    return next((one for one in [*versions, root] if (one / "manifest").is_committed()), None)
 
 
 def _manifest(store: Store, name: str) -> tuple[SharedPath, dict]:

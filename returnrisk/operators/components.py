@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         joined = lookup(rows, mapping, [*scope, column])
         return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
-    def contract() -> DataFrame:
+    def shrink() -> DataFrame:
         passes, remaining = [], edges
         for number in count():
             choices = both_ways(remaining).withColumn("choice", F.explode(F.array("node", "other")))
@@ -51,4 +51,4 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
                 break
         return reduce(lambda later, earlier: relabel(earlier, "leader", later), reversed(passes))
 
-    return materialize_steps(edges.sparkSession, contract)
+    return materialize_steps(edges.sparkSession, shrink)

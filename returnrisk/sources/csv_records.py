@@ -1,7 +1,7 @@
 """The records of CSV files of any size, read by many tasks even if fields hold line breaks.
 
 A task that starts in the middle of a file cannot know whether it is inside quotes. But each line
-by itself either settles that question, keeps the answer or turns it round. So files are read as
+by itself either settles that question, keeps the answer or reverses it. So files are read as
 lines, and running totals over those effects tell which lines go on with the record before them.
 """
 

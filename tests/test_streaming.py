@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from returnrisk.errors import SourceError
 from returnrisk.models.bundle import load_bundle
-from returnrisk.session import temporary_settings
+from returnrisk.session import concurrently, temporary_settings
 from returnrisk.sources.batches import BatchTable, KeyedTable, UniqueTable
 from returnrisk.sources.store import Store
 from returnrisk.sources.tables import as_source
@@ -163,24 +164,25 @@ def test_a_void_is_reported_corrected_and_withdrawn_as_purchase_lines_arrive(spa
     assert gaps_after(3, purchase(3, 300)) == []
 
 
-@pytest.mark.parametrize(
-    ("job", "feed", "sql", "output"), GROWING_JOBS, ids=[entry[3] for entry in GROWING_JOBS]
-)
-def test_a_source_that_grows_from_one_file_to_four(spark, tmp_path, job, feed, sql, output):
+def grow_and_compare(spark, folder: Path, job, feed: str, sql: str, output: str) -> None:
     tables = awkward_rows()
-    source = Path(write_tables(tmp_path / "in", **tables))
+    source = Path(write_tables(folder / "in", **tables))
     (source / f"{feed}.parquet").unlink()
     times = sorted({row[-1] for row in tables[feed]})
     for number in range(4):
         part = [row for row in tables[feed] if 4 * times.index(row[-1]) // len(times) == number]
         write_table(source / f"{feed}.parquet" / f"{number}.parquet", feed, part)
-        if number != 1:
-            result = job(spark, source, tmp_path / "out")
-            assert_matches_sql(result, sql, source)
-    current = current_rows(spark, tmp_path / "out", output)
+        result = job(spark, source, folder / "out")
+        assert_matches_sql(result, sql, source)
+    current = current_rows(spark, folder / "out", output)
     assert_same_rows(current, result.select(*current.columns))
 
 
+def test_every_stream_equals_its_batch_result_as_its_source_grows_to_four_files(spark, tmp_path):
+    cases = [partial(grow_and_compare, spark, tmp_path / case[3], *case) for case in GROWING_JOBS]
+    concurrently(spark, cases)
+
+
 def test_rows_are_scored_once_each_while_their_source_grows(spark, tmp_path):
     rows = learnable_rows()
     for number in range(4):
