@@ -56,11 +56,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, repr=False)
 class TagPath:
-    """A sequence of block elements from the root; alike elements in a page share one."""
+    """A sequence of block elements from the root; alike ``elements`` in a page share one."""
 
     parent: "TagPath | None" = None
     tag: str = ""
     words: frozenset[str] = frozenset()
+    elements: int = 0
 
 
 @dataclass(slots=True)
@@ -89,10 +90,11 @@ class Page:
 
 
 def _read_attributes(markup: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+    """An element's class, id and role, whole and word by word, and whether it is hidden."""
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
     names = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
-    words = frozenset(word.lower().rstrip(digits) for word in _NAME_WORD.findall(names))
+    parts = (word.lower().rstrip(digits) for word in _NAME_WORD.findall(names))
+    words = frozenset([*names.split(), *parts])
     hidden = "hidden" in found or found.get("aria-hidden") == "true"
     return words, hidden or "style" in found and bool(_HIDING_STYLE.search(found["style"]))
 
@@ -156,12 +158,14 @@ class _BlockReader:
 
 
 def _with_shared_paths(page: Page) -> Page:
-    """Merge alike paths. Elements around a headline stay apart from their look-alikes."""
+    """Merge alike paths. Unnamed elements around a headline stay apart from their look-alikes."""
     around_headline = page.with_ancestors(path for path in page.paths if path.tag == "h1")
     merged, shared = {}, {}
     for path in page.paths:
         step = (shared.get(path.parent), path.tag, path.words)
-        shared[path] = merged.setdefault((step, path in around_headline), TagPath(*step))
+        stays_apart = path in around_headline and not path.words
+        shared[path] = merged.setdefault((step, stays_apart), TagPath(*step))
+        shared[path].elements += 1
     for block in page.blocks:
         block.path = shared[block.path]
     return Page(page.blocks, list(merged.values()))

@@ -1,7 +1,7 @@
 """The main text of web pages, by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
 An article's paragraphs share their path of tags, and are longer and more punctuated than the
-text on other paths. So text is summed per path, the sums and their ratios to the number of blocks
+text on other paths. So text is summed per path, the sums and their ratios to counts of elements
 are fused into one score, scores are smoothed along the tree of paths so that headings and lists
 share in that of the paragraphs beside them, and a threshold picks the paths to keep. A page is
 judged on its own, so a crawl takes one scan and no shuffle, however its hosts are skewed.
@@ -42,10 +42,13 @@ class _Totals:
     link_chars: int = 0
     marks: int = 0
 
-    def fused(self) -> float:
-        """The geometric mean of length and punctuation, each as a sum and as a ratio per block."""
+    def fused(self, parents: int) -> float:
+        """The geometric mean of length and punctuation: in all, per block and per parent element.
+
+        An article's paragraphs have one parent, where comments and teasers each have their own.
+        """
         length, marks = self.chars - self.link_chars + 1, self.marks + 1
-        return (length * (length / self.blocks) * marks * (marks / self.blocks)) ** 0.25
+        return (length * marks) ** (1 / 2) / (self.blocks * min(parents, self.blocks)) ** (1 / 3)
 
 
 def _path_totals(page: Page) -> dict[TagPath, _Totals]:
@@ -59,8 +62,8 @@ def _path_totals(page: Page) -> dict[TagPath, _Totals]:
     return dict(totals)
 
 
-def _chars_below(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath, int]:
-    below = defaultdict(int, {path: total.chars for path, total in totals.items()})
+def _sums_below(page: Page, totals: dict[TagPath, _Totals], measure: str) -> dict[TagPath, int]:
+    below = defaultdict(int, {path: getattr(total, measure) for path, total in totals.items()})
     for path in reversed(page.paths):
         below[path.parent] += below[path]
     return below
@@ -69,7 +72,7 @@ def _chars_below(page: Page, totals: dict[TagPath, _Totals]) -> dict[TagPath, in
 def _candidates(page: Page) -> dict[TagPath, _Totals]:
     """The totals of the paths that are neither mostly links nor marked as the site's furniture."""
     totals = _path_totals(page)
-    below = _chars_below(page, totals)
+    below = _sums_below(page, totals, "chars")
     in_article = page.with_descendants(path for path in page.paths if path.tag == "article")
     above_headline = page.with_ancestors(path for path in page.paths if path.tag in ("h1", "main"))
 
@@ -92,16 +95,19 @@ def _candidates(page: Page) -> dict[TagPath, _Totals]:
 
 def _home(page: Page, totals: dict[TagPath, _Totals]) -> TagPath:
     """Where the page says its article is: around the headline, or in an article or main element."""
-    below = _chars_below(page, totals)
+    below = _sums_below(page, totals, "chars")
     declared = [p for tag in ("article", "main") for p in page.paths if p.tag == tag and below[p]]
     headlines = [path for path in totals if path.tag == "h1"]
     inside = page.with_descendants(set(declared))
     if not headlines:
         return declared[0] if declared else page.paths[0]
     home = headline = next((path for path in headlines if path in inside), headlines[-1])
-    prose = _chars_below(page, {p: total for p, total in totals.items() if p.tag not in HEADINGS})
+    prose = {path: total for path, total in totals.items() if path.tag not in HEADINGS}
+    chars, blocks = _sums_below(page, prose, "chars"), _sums_below(page, prose, "blocks")
     while home.parent and home.tag not in ("article", "main"):
-        if headline not in inside and prose[home] > APART * prose[page.paths[0]]:
+        # A single short block beside a headline is more likely a site's name and motto.
+        share = APART if blocks[home] > 1 else 1 / 3
+        if headline not in inside and chars[home] > share * chars[page.paths[0]]:
             break
         home = home.parent
     return home
@@ -129,7 +135,10 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     home = _home(page, totals)
     at_home = page.with_descendants({home})
     weights = {path: 1 if path in at_home else APART for path in totals}
-    scores = {path: weights[path] * total.fused() for path, total in totals.items()}
+    scores = {
+        path: weights[path] * total.fused((path.parent or path).elements)
+        for path, total in totals.items()
+    }
     smoothed = _smoothed(page, scores, at_home if home.tag == "article" else set())
     cut = threshold * max((score for path, score in scores.items() if path in at_home), default=0)
     chosen = {path for path in totals if max(scores[path], weights[path] * smoothed[path]) >= cut}

@@ -36,6 +36,13 @@ LAYOUTS = {
     "no names": f"<div>{LINKS}</div><div><p>{OTHER}</p></div><div><h1>Title</h1>{BODY}</div>"
     f"<div><h3>Said by readers</h3><p>{OTHER}</p><p>{OTHER}</p></div><div>{OTHER}</div>",
     "no headline": f"<div class=k><p>Welcome back</p></div><div class=q><h2>Title</h2>{BODY}</div>",
+    "site name as headline": f"<div class=c1><h1>Site</h1><p>{sentences(5, 1)}</p></div>"
+    f"<div class=c2><h2>Title</h2>{BODY}</div><div class=c3><p>{OTHER}</p></div>",
+    "unnamed comments beside the text": f"<div><h1>Title</h1><div class=c1>{BODY}</div>"
+    f"<div class=c2>{f'<div><b>Someone</b><p>{OTHER}</p></div>' * 4}</div></div>",
+    "in two parts": f"<div class=part><h1>Title</h1>{BODY}</div>".replace(
+        "Short.</p>", f"Short.</p></div><div class=k>{LINKS}</div><div class=part>"
+    ),
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>Made by us</table>",
     "byline": f"<article><header><h1><a href=/>Title</a></h1><p>By us</p></header><div>{BODY}</div>"
     f"</article><div><article><h2>Next</h2><p>{OTHER}</p></article></div>",
