@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.llm import recurrent
 from returnrisk.llm.arrays import flat_bytes, map_column, offsets_of
-from returnrisk.llm.corpus import document_key, only_documents
+from returnrisk.llm.corpus import join_side
 from returnrisk.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -26,8 +26,8 @@ WINDOWS_AT_ONCE = 512
 class LanguageTraining:
     """The size of the network and of the sample it learns from.
 
-    The sample has at most ``documents_per_language`` of a language and ``max_documents`` in all,
-    chosen by hash, and of each one ``excerpt_chars`` from a place that is also chosen by hash.
+    The sample has about ``documents_per_language`` of a language and at most ``max_documents`` in
+    all, chosen by hash, and of each one ``excerpt_chars`` from a place also chosen by hash.
     Eight ``units`` per direction tell a handful of languages apart; use more for many.
     """
 
@@ -74,24 +74,22 @@ def _has_letter() -> Column:
 
 
 def _training_sample(documents: DataFrame, settings: LanguageTraining) -> pa.Table:
-    labelled = documents.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & _has_letter()
-    )
+    """Rows (lang, text). Each language has its own sampling rate, so none is ever gathered."""
+    labelled = documents.select("doc_id", "text", "lang").dropna(subset="lang")
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
-    # Spark applies a limit on a rank in each task first, so no language is gathered whole.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = (
-        labelled.select("lang", draw.alias("draw"), document_key(labelled).alias("key"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= settings.documents_per_language)
-        .orderBy("rank", "draw")
-        .limit(settings.max_documents)
-    )
+    drawn = F.pmod(draw, "count") < settings.documents_per_language
     places = F.greatest(F.length("text") - settings.excerpt_chars + 1, F.lit(1))
-    excerpt = F.substr("text", F.pmod(draw, places) + 1, F.lit(settings.excerpt_chars))
+    excerpt = F.substr("text", F.pmod(F.hash(draw), places) + 1, F.lit(settings.excerpt_chars))
     with scratch_scope(documents.sparkSession):
-        sample = only_documents(labelled, chosen).select("lang", excerpt.alias("text")).distinct()
-        return sample.orderBy("text", "lang").limit(settings.max_documents).toArrow()
+        return (
+            labelled.join(join_side(labelled.groupBy("lang").count()), "lang")
+            .where(drawn & _has_letter())
+            .select("lang", excerpt.alias("text"))
+            .distinct()
+            .orderBy(F.xxhash64("text", "lang"))
+            .limit(settings.max_documents)
+            .toArrow()
+        )
 
 
 def _training_batches(
