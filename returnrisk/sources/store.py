@@ -72,6 +72,9 @@ class Store(Source):
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
+    def knows_input(self, job: str) -> bool:
+        return self.path(f"inputs/{job}").exists()
+
     def require_same_input(self, job: str, *facts: object) -> None:
         """For jobs that resume after a stop: refuse input that is not what they began with."""
         records = self.path(f"inputs/{job}")

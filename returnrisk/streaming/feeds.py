@@ -158,9 +158,11 @@ def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
 def consume(feed: Feed, store: Store, sinks: Mapping[str, DataStreamWriter]) -> None:
     """Run the named sinks over everything the feed delivers, checkpointing in the store.
 
-    A checkpoint that was begun on another feed is refused, since rows could then come twice.
+    A checkpoint that was begun on another or an unknown feed is refused: rows could come twice.
     """
     for name in sinks:
+        if store.path(f"checkpoints/{name}").exists() and not store.knows_input(name):
+            raise SourceError(f"The checkpoint of {name} in {store.location} names no feed")
         store.require_same_input(name, SharedPath(store.spark, feed.folder).absolute())
     for _ in feed.deliveries():
         queries = []

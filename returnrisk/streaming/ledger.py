@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.errors import SourceError
 from returnrisk.functions.times import DAY, micros_between, time_literal
 from returnrisk.operators.joins import lookup, narrowed_to
 from returnrisk.operators.returns import (
@@ -114,6 +115,9 @@ class Ledger:
         )
 
     def add(self, batch: int, lines: DataFrame) -> LedgerView:
+        if batch and not self.claims.has(batch - 1):
+            raise SourceError(f"{self.claims.name} lacks batch {batch - 1}; use a new destination")
+
         def add_returns() -> DataFrame:
             arrived = lines.where(is_return()).withColumnRenamed("transaction_time", "return_time")
             unseen = self.returns.unseen(batch, arrived)

@@ -18,6 +18,7 @@ from returnrisk.sources.store import Store
 from returnrisk.sources.tables import as_source
 from returnrisk.streaming import lines, results_sql, scores
 from returnrisk.streaming.feeds import BATCH_ROWS_SETTING, Feed, as_feed
+from returnrisk.streaming.ledger import Ledger
 from returnrisk.streaming.refresh import HistoryTable, incremental_feature_refresh
 from returnrisk.streaming.tables import current_rows
 from tests.made_up import START, awkward_rows, learnable_rows, line, write_table, write_tables
@@ -237,6 +238,14 @@ def test_a_grown_table_is_not_mistaken_for_one_that_was_already_done(spark, tmp_
         job(spark, write_tables(tmp_path / "after", transaction_lines=rows), tmp_path / "out")
 
 
+def test_a_checkpoint_or_ledger_of_unknown_origin_is_refused(spark, tmp_path):
+    (tmp_path / "checkpoints" / "clean_lines").mkdir(parents=True)
+    with pytest.raises(SourceError, match="names no feed"):
+        lines.stream_line_ingest(spark, Feed(tmp_path), tmp_path)
+    with pytest.raises(SourceError, match="lacks batch 2"):
+        Ledger(Store(spark, tmp_path), "voids").add(3, table(spark, LINES, []))
+
+
 def test_a_feed_must_exist_and_come_with_its_lookup_tables(spark, tmp_path):
     with pytest.raises(SourceError, match="Feed folder not found"):
         lines.stream_line_ingest(spark, Feed(tmp_path / "feed"))
