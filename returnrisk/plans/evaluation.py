@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, OUTCOMES, is_labelled
 from returnrisk.functions.times import month_start
 from returnrisk.operators import metrics, review, savings, scores
+from returnrisk.operators.calibration import calibration_bands
 from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import return_lines
 from returnrisk.operators.review import PREDICTION, PROBABILITY
@@ -44,6 +45,11 @@ def confusion_matrices(spark: SparkSession, source: SourceLike) -> DataFrame:
     return metrics.confusion_matrix(_judged(spark, source), MODEL)
 
 
+def calibrate_model_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each model's scores in bands of rising real fraud rate, which class weights overstate."""
+    return calibration_bands(_judged(spark, source))
+
+
 def roc_curves(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each model's exact ROC curve."""
     return metrics.roc_curve(_judged(spark, source), MODEL)
