@@ -16,7 +16,7 @@ from returnrisk.models.bundle import describe_bundle, load_bundle
 from returnrisk.models.classifiers import TrainingSettings
 from returnrisk.operators.features import FeatureRules
 from returnrisk.operators.records import from_records
-from returnrisk.operators.review import review_columns
+from returnrisk.operators.review import CONTROLS, review_columns
 from returnrisk.plans import (
     estimates,
     evaluation,
@@ -25,13 +25,16 @@ from returnrisk.plans import (
     intake,
     investigations,
     preparation,
+    production,
+    renewal,
     scoring,
     training,
 )
 from returnrisk.session import build_session
+from returnrisk.sources.files import SharedPath
 from returnrisk.sources.sqlite import SqliteSource
 from returnrisk.sources.store import Store
-from returnrisk.sources.tables import CatalogSource, FolderSource, Source
+from returnrisk.sources.tables import CatalogSource, FolderSource, Source, whole_table
 from returnrisk.sources.uploads import read_feature_csv, upload_files
 from returnrisk.streaming import lines, refresh, scores
 from returnrisk.streaming.feeds import Feed
@@ -66,7 +69,7 @@ def _jobs_in(*modules) -> dict[str, Callable[..., DataFrame]]:
 STREAMING_JOBS = _jobs_in(lines, scores)
 JOBS = (
     _jobs_in(intake, features, history, refresh, investigations, preparation)
-    | _jobs_in(training, scoring, evaluation, estimates)
+    | _jobs_in(training, renewal, scoring, production, evaluation, estimates)
     | STREAMING_JOBS
 )
 
@@ -181,6 +184,24 @@ def save_model(spark: SparkSession, args: Arguments) -> DataFrame:
     return training.save_from_stored_features(store, _options(TrainingSettings, args))
 
 
+@command(
+    DESTINATION,
+    option("--depths", type=int, nargs="+", default=renewal.DEPTHS, help="default: %(default)s"),
+    fields_of(TrainingSettings),
+)
+def tune_depth(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Choose the forest's depth on the stored features, and save the winner in tuned_model."""
+    store, settings = Store(spark, args.destination), _options(TrainingSettings, args)
+    return renewal.tune_on_stored_features(store, args.depths, settings).sort("max_depth", "fold")
+
+
+@command(*SOURCE, MODEL, fields_of(TrainingSettings))
+def retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Retrain the forest, and replace the saved model if that loses on the latest returns."""
+    settings = _options(TrainingSettings, args)
+    return renewal.retrain_and_promote_model(spark, _source(spark, args), args.model, settings)
+
+
 @command(
     *SOURCE,
     DESTINATION,
@@ -200,15 +221,23 @@ def merge_load(spark: SparkSession, args: Arguments) -> DataFrame:
     return stored.read().groupBy("merge_action").count()
 
 
-@command(option("--csv-folder"), *OPTIONAL_SOURCE, *REVIEW)
+@command(
+    option("--csv-folder"),
+    option("--controls", help=f"a CSV file of upload_id and any of {', '.join(CONTROLS)}"),
+    *OPTIONAL_SOURCE,
+    *REVIEW,
+)
 def review_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score, summarise and export a folder of CSV files, or the source's table of uploads."""
     if not (args.csv_folder or args.source_path):
         raise ReturnRiskError("Name the uploads with --csv-folder or --source-path")
+    if args.controls and not SharedPath(spark, args.controls).exists():
+        raise ReturnRiskError(f"Controls not found: {args.controls}")
+    overrides = spark.read.csv(args.controls, header=True) if args.controls else None
     model, store = load_bundle(Store(spark, args.model)), Store(spark, args.destination)
     files = upload_files(spark, _source(spark, args), args.csv_folder, args.threshold)
-    scoring.review_uploads(model, files, store, **_review_controls(args))
-    return store.read("review_overview")
+    scoring.review_uploads(model, files, store, **_review_controls(args), overrides=overrides)
+    return scoring.report_on_uploads(model, store)
 
 
 @command(option("csv", help="a file, or a folder of files that form one table"), *REVIEW)
@@ -221,15 +250,29 @@ def review_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read("review_overview").selectExpr("*", f"{bad} AS bad_records")
 
 
-@command(option("table", help="any table with the twelve features"), *SOURCE, *REVIEW)
+@command(option("table", help="a name in the source, or a Parquet path"), *OPTIONAL_SOURCE, *REVIEW)
 def score_table(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score, summarise and export a stored table with the saved model."""
     model, store = load_bundle(Store(spark, args.model)), Store(spark, args.destination)
-    rows = _source(spark, args).scan(args.table)
+    rows = whole_table(spark, _source(spark, args), args.table)
     scoring.review_table(model, rows, store, args.threshold, **_review_controls(args))
     return store.read("review_overview")
 
 
+@command(*SOURCE, MODEL, THRESHOLD, DESTINATION)
+def score_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score every return with the saved model, from transaction lines and customer links alone."""
+    source = _source(spark, args)
+    return production.score_raw_returns(spark, source, args.destination, args.model, args.threshold)
+
+
+@command(MODEL)
+def describe_model(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the saved model's size, and its predictors from the most important down."""
+    described = production.describe_saved_model(spark, None, model_folder=args.model)
+    return described.orderBy("importance_rank")
+
+
 @command(MODEL)
 def show_model(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the saved model's kind, predictors, fill values and feature rules."""

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from returnrisk.errors import SourceError
 from returnrisk.models.classifiers import BOOSTED, FOREST, LOGISTIC, FraudModel, Predictors
-from returnrisk.models.prepare import Scale
+from returnrisk.models.prepare import ClassCounts, Scale
+from returnrisk.operators.features import FeatureRules
 from returnrisk.session import small_table
 from returnrisk.sources.files import SharedPath
 from returnrisk.sources.store import Store, replacing_writer
@@ -66,6 +67,7 @@ def save_bundle(
         "predictors": list(predictors.names),
         "medians": dict(predictors.medians),
         "scaling": predictors.scaling,
+        "train_counts": model.train_counts,
         "feature_rules": feature_rules,
     }
     text = small_table(store.spark, [[json.dumps(manifest)]], {"value": "string"})
@@ -84,13 +86,26 @@ def load_bundle(store: Store, name: str = BUNDLE) -> FraudModel:
         raise incomplete
     scaling = {column: Scale(*scale) for column, scale in (manifest["scaling"] or {}).items()}
     predictors = Predictors(manifest["medians"], tuple(manifest["predictors"]), scaling or None)
-    return FraudModel(manifest["kind"], classifier, predictors)
+    counts = manifest.get("train_counts") and ClassCounts(*manifest["train_counts"])
+    rules = manifest.get("feature_rules")
+    return FraudModel(manifest["kind"], classifier, predictors, counts, rules)
+
+
+def learned_rules(model: FraudModel) -> tuple[FeatureRules, float | None]:
+    """The rules and the high-value cut that a loaded model's features were built with."""
+    if model.feature_rules is None:
+        raise SourceError(
+            "The model was saved without its feature rules; build the features and save it again"
+        )
+    rules = dict(model.feature_rules)
+    cut = rules.pop("high_value_cut")
+    return FeatureRules(**rules), cut
 
 
 def describe_bundle(store: Store, name: str = BUNDLE) -> DataFrame:
     """One row per predictor of a saved model, with its fill value; nothing is loaded or fitted."""
     _, manifest = _manifest(store, name)
-    rules = manifest["feature_rules"] and json.dumps(manifest["feature_rules"])
+    rules = manifest.get("feature_rules") and json.dumps(manifest["feature_rules"])
     rows = [
         (manifest["kind"], manifest["classifier_id"], feature, manifest["medians"][feature], rules)
         for feature in manifest["predictors"]

@@ -96,9 +96,20 @@ class Predictors:
         values = train.select(*[filled(name, self.medians).alias(name) for name in self.names])
         return Predictors(self.medians, self.names, fit_scaling(values, self.names))
 
+    @cached_property
+    def _filled(self) -> dict[str, Column]:
+        return {name: filled(name, self.medians) for name in self.names}
+
     @cached_property
     def vector(self) -> Column:
-        values = [filled(name, self.medians) for name in self.names]
+        return self.vector_at_typical()
+
+    def vector_at_typical(self, *typical: str) -> Column:
+        """The classifier's vector, with the named predictors set to their medians."""
+        values = [
+            F.lit(self.medians[name]) if name in typical else self._filled[name]
+            for name in self.names
+        ]
         if self.scaling:
             values = [self.scaling[name].apply(value) for name, value in zip(self.names, values)]
         return array_to_vector(F.array(*values))
@@ -112,17 +123,29 @@ def _on_all_cores(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A fitted classifier with its preparation. Scoring fits nothing and changes no input."""
+    """A fitted classifier with its preparation. Scoring fits nothing and changes no input.
+
+    ``train_counts`` are the returns it learned from. A loaded model has the ``feature_rules``
+    that were saved with it.
+    """
 
     kind: str
     classifier: ProbabilisticClassificationModel
     predictors: Predictors
+    train_counts: ClassCounts | None = None
+    feature_rules: Mapping | None = None
 
-    def with_probability(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
+    def with_probabilities(self, rows: DataFrame, vectors: Mapping[str, Column]) -> DataFrame:
+        """Add the fraud probability of each of the predictors' ``vectors``, under its name."""
         require_columns(rows.columns, self.predictors.inputs, "The scoring input")
         rows = _on_all_cores(rows) if self.kind in TREE_KINDS else rows
-        scored = self.classifier.transform(rows.withColumn("_vector", self.predictors.vector))
-        return scored.withColumn(name, vector_to_array("_chances")[1]).drop("_vector", "_chances")
+        for name, vector in vectors.items():
+            scored = self.classifier.transform(rows.withColumn("_vector", vector)).drop("_vector")
+            rows = scored.withColumn(name, vector_to_array("_chances")[1]).drop("_chances")
+        return rows
+
+    def with_probability(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
+        return self.with_probabilities(rows, {name: self.predictors.vector})
 
     def score(self, rows: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD) -> DataFrame:
         """Add ``fraud_probability``, and ``fraud_prediction`` from the threshold upwards."""
@@ -139,6 +162,10 @@ class FraudModel:
         shares = self.classifier.featureImportances.toArray().tolist()
         return dict(zip(self.predictors.names, shares))
 
+    def ranked_importances(self) -> dict[str, float]:
+        """The importances from the largest down, and equal ones by name."""
+        return dict(sorted(self.importances().items(), key=lambda entry: (-entry[1], entry[0])))
+
     def coefficients(self) -> dict[str, float]:
         """A logistic model's weight for each predictor, and its intercept."""
         if self.kind != LOGISTIC:
@@ -224,7 +251,7 @@ def fit_model(
     estimator = _estimator(kind, settings, counts.total, len(predictors.names))
     fitted = estimator.setFeaturesCol("_vector").setWeightCol("weight").fit(instances)
     fitted.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-    return FraudModel(kind, fitted, predictors)
+    return FraudModel(kind, fitted, predictors, counts)
 
 
 def feature_importance(
@@ -233,7 +260,7 @@ def feature_importance(
     """Each tree model's predictors, or its ``top`` ones, from the most important down."""
     rows = []
     for model in models:
-        ordered = sorted(model.importances().items(), key=lambda entry: (-entry[1], entry[0]))
+        ordered = list(model.ranked_importances().items())
         rows += [(model.kind, *entry, rank) for rank, entry in enumerate(ordered[:top], start=1)]
     columns = {
         "model": "string",

@@ -5,8 +5,9 @@ cluster idle between its passes.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,6 +182,50 @@ def cross_validate(data: TrainingSet) -> DataFrame:
     return _fold_report(data, concurrently(data.spark, _fold_fits(data)))
 
 
+def tune_depth(
+    data: TrainingSet, keys: Sequence[str], depths: Sequence[int]
+) -> tuple[FraudModel, DataFrame]:
+    """The forest of the depth that does best in folds of the training rows, and a report.
+
+    The highest mean ROC-AUC wins, and the shallower forest on a tie. It alone is refitted on all
+    training rows and judged on the hold-out. The report has one row per depth and fold.
+    """
+    if not depths:
+        raise ValueError("Name at least one depth to try")
+    counts, folds = data.train_counts, data.settings.folds
+    dealt = splits.fold_column(data.train, keys, counts, folds, data.settings.seed)
+    train = replace(data, rows=data.train.drop("split").withColumn("fold", dealt), counts=counts)
+    tried = {depth: replace(data.settings, forest_depth=depth) for depth in sorted(depths)}
+
+    def on_fold(depth: int, fold: int) -> DataFrame:
+        verdicts = _fold_verdicts(replace(train, settings=tried[depth]), FOREST, fold)
+        return verdicts.withColumn("depth", F.lit(depth))
+
+    fits = [partial(on_fold, depth, fold) for depth in reversed(tried) for fold in range(folds)]
+    one_per_fit = metrics.roc_auc(_stacked(concurrently(data.spark, fits)), ["depth", "fold"])
+    areas = {depth: {} for depth in tried}
+    for row in one_per_fit.collect():
+        areas[row.depth][row.fold] = row.roc_auc
+    means = {depth: fmean(found.values()) for depth, found in areas.items() if found}
+    best = max(tried, key=lambda depth: means.get(depth, -1))
+    winner = replace(data, settings=tried[best]).fit(FOREST)
+    tested = {best: metrics.roc_auc(_verdicts(winner, data.test)).first().roc_auc}
+    rows = [
+        (depth, fold, counts.total, data.test_size, size.total)
+        + (areas[depth].get(fold), means.get(depth), depth == best, tested.get(depth))
+        for depth in tried
+        for fold, size in enumerate(splits.fold_sizes(counts, folds))
+    ]
+    columns = {
+        **dict.fromkeys(["max_depth", "fold"], "int"),
+        **dict.fromkeys(["train_rows", "test_rows", "fold_rows"], "bigint"),
+        **dict.fromkeys(["roc_auc", "auc_mean"], "double"),
+        "is_best": "boolean",
+        "test_auc": "double",
+    }
+    return winner, small_table(data.spark, rows, columns)
+
+
 def compare_models(data: TrainingSet) -> dict[str, DataFrame]:
     """Fit and cross-validate the three models, and judge them with the incumbent on one hold-out.
 

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from returnrisk.functions import features as derived
 from returnrisk.functions.decisions import is_labelled, predicts_fraud
 from returnrisk.functions.numbers import flag, present, whole_quotient
-from returnrisk.operators.history import COUNTS, HISTORY_DAYS, RECENT_DAYS, return_history
+from returnrisk.operators.history import (
+    COUNTS,
+    HISTORY_DAYS,
+    RECENT_DAYS,
+    base_features,
+    return_history,
+)
 from returnrisk.operators.joins import lookup
 from returnrisk.operators.ordered import Position, values_at
 from returnrisk.operators.returns import VOID_MINUTES, customer_returns
-from returnrisk.schemas import DERIVED_FEATURES, LABEL, RETURN_KEY
+from returnrisk.schemas import DERIVED_FEATURES, FEATURES, LABEL, RETURN_KEY
 from returnrisk.scratch import materialize
 from returnrisk.session import concurrently
 
@@ -53,6 +59,9 @@ class FeatureRules:
     def return_value(self) -> Column:
         return F.abs(present("amount")) if self.by_magnitude else present("amount")
 
+    def high_value_flag(self, cut: float | None) -> Column:
+        return derived.high_value_return_flag(self.return_value(), cut)
+
 
 def attach_features(
     model_data: DataFrame, history: DataFrame, columns: Sequence[str] = ("num_true_ret",)
@@ -119,6 +128,19 @@ class FeatureBuild:
         return self.timed.drop("return_time")
 
 
+def _derived_features(rules: FeatureRules, cut: float | None) -> list[Column]:
+    """The seven derived features, from the five base features and the history measures."""
+    return [
+        F.col("num_true_ret"),
+        F.col(rules.recency_measure).alias("days_since_last_return"),
+        derived.item_repeat_return_ratio().alias("item_repeat_return_ratio"),
+        derived.return_acceleration().alias("return_acceleration"),
+        derived.return_to_purchase_ratio().alias("return_to_purchase_ratio"),
+        derived.avg_return_amount().alias("avg_return_amount"),
+        rules.high_value_flag(cut).alias("high_value_return_flag"),
+    ]
+
+
 def build_features(
     lines: DataFrame, links: DataFrame, model_data: DataFrame, rules: FeatureRules = FeatureRules()
 ) -> FeatureBuild:
@@ -133,19 +155,32 @@ def build_features(
         ],
     )
     timed = attach_features(model_data, history, [*measures, "return_time"]).select(
-        *model_data.columns,
-        "num_true_ret",
-        F.col(rules.recency_measure).alias("days_since_last_return"),
-        derived.item_repeat_return_ratio().alias("item_repeat_return_ratio"),
-        derived.return_acceleration().alias("return_acceleration"),
-        derived.return_to_purchase_ratio().alias("return_to_purchase_ratio"),
-        derived.avg_return_amount().alias("avg_return_amount"),
-        derived.high_value_return_flag(rules.return_value(), cut).alias("high_value_return_flag"),
-        "return_time",
+        *model_data.columns, *_derived_features(rules, cut), "return_time"
     )
     return FeatureBuild(timed, cut)
 
 
+def features_from_lines(
+    lines: DataFrame, links: DataFrame, rules: FeatureRules, cut: float | None
+) -> DataFrame:
+    """All twelve features of every return line, voids included, with none of them supplied.
+
+    The trailing-year totals are null without a customer. ``cut`` is the high-value cut to apply.
+    """
+    measures, days = [*COUNTS, rules.recency_measure], (rules.history_days, rules.recent_days)
+    returns = customer_returns(lines, links, rules.void_minutes)
+    history, totals = concurrently(
+        lines.sparkSession,
+        [
+            lambda: return_history(returns, measures, *days, keep=["amount"]),
+            lambda: base_features(lines, links).drop("customer_id"),
+        ],
+    )
+    joined = lookup(history, totals, RETURN_KEY)
+    complete = joined.select(*totals.columns, "amount", *_derived_features(rules, cut))
+    return complete.select(*RETURN_KEY, *FEATURES)
+
+
 def _void_effect() -> list[Column]:
     return [
         F.avg("num_ret").alias("avg_num_ret"),

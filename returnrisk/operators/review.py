@@ -5,16 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.errors import SourceError
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, predicts_fraud
 from returnrisk.functions.numbers import present, ratio_or_zero
 from returnrisk.operators.grids import dense_grid
 from returnrisk.operators.ordered import ranked
-from returnrisk.schemas import FEATURES, LABEL, RETURN_KEY
+from returnrisk.schemas import FEATURES, LABEL, RETURN_KEY, require_columns
 
 PROBABILITY = "fraud_probability"
 PREDICTION = "fraud_prediction"
 HISTOGRAM_BINS = 50
 
+# What a reviewer can set for a single upload.
+CONTROLS = {
+    "threshold": "double",
+    "min_probability": "double",
+    "only_fraud": "boolean",
+    "top_features": "int",
+}
+
 
 def apply_threshold(
     scored: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD, score: str = PROBABILITY
@@ -23,9 +32,44 @@ def apply_threshold(
     return scored.withColumn(PREDICTION, predicts_fraud(score, threshold))
 
 
-def is_high_risk(min_probability: Column | float, only_fraud: bool) -> Column:
+def with_controls(
+    uploads: DataFrame,
+    min_probability: float | None,
+    only_fraud: bool,
+    top_features: int,
+    overrides: DataFrame | None = None,
+) -> DataFrame:
+    """Give each upload, which has a ``threshold``, the four ``CONTROLS`` in force for it.
+
+    ``overrides`` has at most one row per ``upload_id`` with any of the controls, which come first
+    where they are not null. An unset minimum probability is the threshold in force.
+    """
+    own = {name: F.lit(None).cast(kind) for name, kind in CONTROLS.items()}
+    joined = uploads
+    if overrides is not None:
+        require_columns(overrides.columns, ["upload_id"], "The table of controls")
+        if unknown := sorted(set(overrides.columns) - {"upload_id", *CONTROLS}):
+            raise SourceError(f"Unknown controls {unknown}; choose from {list(CONTROLS)}")
+        given = {name: f"_{name}" for name in CONTROLS if name in overrides.columns}
+        keyed = overrides.withColumn("upload_id", F.col("upload_id").cast("bigint"))
+        if repeated := keyed.groupBy("upload_id").count().where("count > 1").first():
+            raise SourceError(f"Upload {repeated.upload_id} has several rows of controls")
+        joined = uploads.join(keyed.withColumnsRenamed(given), "upload_id", "left")
+        own |= {name: F.col(alias).cast(CONTROLS[name]) for name, alias in given.items()}
+    threshold = F.coalesce(present(own["threshold"]), "threshold")
+    floor = F.coalesce(present(own["min_probability"]), F.lit(min_probability), threshold)
+    return joined.select(
+        *[name for name in uploads.columns if name not in CONTROLS],
+        threshold.alias("threshold"),
+        floor.alias("min_probability"),
+        F.coalesce(own["only_fraud"], F.lit(only_fraud)).alias("only_fraud"),
+        F.coalesce(own["top_features"], F.lit(top_features)).alias("top_features"),
+    )
+
+
+def is_high_risk(min_probability: Column | float, only_fraud: Column | bool) -> Column:
     risky = (F.col(PROBABILITY) >= min_probability) & ~F.isnan(PROBABILITY)
-    return risky & (F.col(PREDICTION) == 1) if only_fraud else risky
+    return risky if only_fraud is False else risky & ((F.col(PREDICTION) == 1) | ~F.lit(only_fraud))
 
 
 def high_risk_filter(

@@ -6,26 +6,30 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnrisk.errors import SourceError
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, is_labelled
 from returnrisk.models.bundle import load_bundle, save_bundle
 from returnrisk.models.classifiers import FOREST, FraudModel, TrainingSettings, feature_importance
 from returnrisk.models.experiments import TrainingSet
 from returnrisk.operators import metrics, review
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.plans import intake
+from returnrisk.plans.evaluation import FIVE_METRICS
 from returnrisk.plans.features import derive_features
-from returnrisk.plans.training import DEFAULTS, ROW_KEY, train_and_save_model
+from returnrisk.plans.training import DEFAULTS, ROW_KEY, production_store
 from returnrisk.schemas import FEATURES, LABEL, RETURN_KEY
 from returnrisk.scratch import materialize
 from returnrisk.session import concurrently
 from returnrisk.sources.exports import export_high_risk, export_uploads
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike, as_source
-from returnrisk.sources.uploads import UploadsLike, check_headers, upload_files
+from returnrisk.sources.uploads import UploadsLike, accepted_layouts, upload_files
 
 log = logging.getLogger(__name__)
 
 HANDED_IN_BUNDLE = "handed_in_model"
+SCORED_TABLE = "scored_table"
 TOP_FEATURES = 10
 UPLOAD = ["upload_id"]
 
@@ -124,6 +128,24 @@ def _store_review(
     )
 
 
+def store_scores(
+    model: FraudModel,
+    rows: DataFrame,
+    store: Store,
+    threshold: float = DEFAULT_THRESHOLD,
+    top_features: int = TOP_FEATURES,
+) -> DataFrame:
+    """Store and return ``rows`` with their scores as ``scored_table``, and store its summaries."""
+    if store.is_read_by(SCORED_TABLE, rows):
+        raise SourceError(f"{store.path(SCORED_TABLE)} is the input; choose another destination")
+    scored = store.replace(SCORED_TABLE, model.score(rows, threshold))
+    _store_review(model, scored, store, top_features)
+    log.info("Scored: %s", store.read("review_overview").first().asDict())
+    if (measured := store.read("review_metrics").first()).row_count:
+        log.info("On the labelled rows: %s", measured.asDict())
+    return scored
+
+
 def review_table(
     model: FraudModel,
     rows: DataFrame,
@@ -138,8 +160,7 @@ def review_table(
     All rows are stored with their scores as ``scored_table``. The export keeps every input column
     and is returned as read back.
     """
-    scored = store.replace("scored_table", model.score(rows, threshold))
-    _store_review(model, scored, store, top_features)
+    scored = store_scores(model, rows, store, threshold, top_features)
     floor = threshold if min_probability is None else min_probability
     risky = review.high_risk_filter(scored, floor, only_fraud)
     numbered = materialize(risky.withColumn("_row", F.monotonically_increasing_id()))
@@ -155,34 +176,75 @@ def review_uploads(
     min_probability: float | None = None,
     only_fraud: bool = True,
     top_features: int = TOP_FEATURES,
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
     """Score the good records of all accepted uploads, each at its sender's threshold.
 
     Stores ``rejected_uploads``, ``bad_records`` and the ``review_*`` summaries per upload, and
     returns ``scored_uploads``. Records are ranked and exported from ``min_probability`` up, by
     default their upload's threshold, and with ``only_fraud`` only if they are predicted frauds.
+    ``overrides`` sets controls for single uploads; those in force go to ``review_controls``.
     """
+    layouts = accepted_layouts(files).select(*UPLOAD, "threshold", "has_labels", "extra_names")
+    controls = review.with_controls(layouts, min_probability, only_fraud, top_features, overrides)
+    accepted = store.replace("review_controls", controls)
     records = intake.store_uploads(files, store)
     store.replace("bad_records", records.where("is_bad").select(*UPLOAD, "record_no", "bad_text"))
-    good = records.where("NOT is_bad").drop("is_bad", "bad_text")
-    scored = materialize(model.score(good, F.col("threshold")))
-    floor = F.col("threshold") if min_probability is None else min_probability
-    is_listed = review.is_high_risk(floor, only_fraud)
+    good = records.where("NOT is_bad").drop("is_bad", "bad_text", "threshold")
+    listing = accepted.select(*UPLOAD, "threshold", "min_probability", "only_fraud")
+    # Scoring comes before the join, which would gather a large upload's records.
+    controlled = lookup(model.with_probability(good), listing, UPLOAD)
+    scored = materialize(review.apply_threshold(controlled, F.col("threshold")))
+    is_listed = review.is_high_risk(F.col("min_probability"), F.col("only_fraud"))
     ranked = review.rank_by_risk(scored.where(is_listed), ["record_no"], UPLOAD)
     stored = store.replace(
         "scored_uploads", ranked.unionByName(scored.where(~is_listed), allowMissingColumns=True)
     )
-    accepted = check_headers(files).where("is_accepted").select(*UPLOAD)
     concurrently(
         store.spark,
         [
-            lambda: _store_review(model, stored, store, top_features, accepted),
-            lambda: export_uploads(stored.where(is_listed), store),
+            lambda: _store_review(model, stored, store, top_features, accepted.select(*UPLOAD)),
+            lambda: export_uploads(stored.where(is_listed), store, accepted=accepted),
         ],
     )
     return stored
 
 
+def report_on_uploads(model: FraudModel, store: Store) -> DataFrame:
+    """After ``review_uploads``, store and return ``review_report``: one row per accepted upload.
+
+    Counts are 0 for an upload without such records, and metrics null for one without labels.
+    """
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*UPLOAD).agg(F.count("*").alias(name))
+
+    report = store.read("review_controls")
+    for figures in (
+        store.read("review_overview").withColumnRenamed("scored_returns", "scored_rows"),
+        store.read("review_metrics").withColumnRenamed("row_count", "labelled_rows"),
+        counted(store.read("bad_records"), "bad_rows"),
+        counted(store.read("scored_uploads").dropna(subset="review_rank"), "listed_rows"),
+    ):
+        report = report.join(figures, UPLOAD, "left")
+    ranking = F.lit(list(model.ranked_importances()))
+    top = F.slice(ranking, 1, F.greatest("top_features", F.lit(0)))
+    shown = report.fillna(0, ["bad_rows", "labelled_rows", "listed_rows"]).select(
+        *UPLOAD,
+        "threshold",
+        "scored_rows",
+        "bad_rows",
+        "labelled_rows",
+        "predicted_frauds",
+        "fraud_percent",
+        "mean_probability",
+        "listed_rows",
+        *FIVE_METRICS,
+        F.array_join(top, ",").alias("top_features"),
+    )
+    return store.replace("review_report", shown)
+
+
 def score_and_review_uploads(
     spark: SparkSession,
     source: SourceLike | None,
@@ -199,10 +261,31 @@ def score_and_review_uploads(
     uploads, and ``threshold`` holds for those uploads that have none of their own.
     """
     files = upload_files(spark, source, csv_folder, threshold)
-    models = Store(spark, model_folder or destination)
-    if not (model_folder or destination):
-        log.info("No saved model was named; training one in %s", models.location)
-        train_and_save_model(spark, source, models.location, settings)
+    models = production_store(spark, model_folder or destination, source, settings)
     return review_uploads(load_bundle(models), files, Store(spark, destination)).select(
         *UPLOAD, "record_no", LABEL, PROBABILITY, PREDICTION, *FEATURES, "threshold", "review_rank"
     )
+
+
+def upload_review_report(
+    spark: SparkSession,
+    source: SourceLike | None,
+    destination: Destination = None,
+    model_folder: Destination = None,
+    csv_folder: str | PathLike | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    min_probability: float | None = 0.4,
+    only_fraud: bool = False,
+    top_features: int = 5,
+    overrides: DataFrame | None = None,
+    settings: TrainingSettings = DEFAULTS,
+) -> DataFrame:
+    """Review uploads as ``score_and_review_uploads`` does, and report on each accepted file.
+
+    The presets make this a wide review, which also lists near misses below the threshold. The
+    controls, and the ``overrides`` for single uploads, are those of ``review_uploads``.
+    """
+    files, store = upload_files(spark, source, csv_folder, threshold), Store(spark, destination)
+    model = load_bundle(production_store(spark, model_folder or destination, source, settings))
+    review_uploads(model, files, store, min_probability, only_fraud, top_features, overrides)
+    return report_on_uploads(model, store)

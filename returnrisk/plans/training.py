@@ -41,9 +41,10 @@ ROW_KEY = ["row_id"]
 RELOAD_ROWS = 1000
 
 
-def _stored_training_set(
+def stored_training_set(
     features: Source, settings: TrainingSettings, folds: bool = False
 ) -> TrainingSet:
+    """The decided returns of the stored feature table, split and ready for fits."""
     table = load_table(features, LABEL, [*FEATURES, "model_pred", *RETURN_KEY])
     return TrainingSet.of(table, RETURN_KEY, settings, folds=folds)
 
@@ -60,7 +61,7 @@ def compare_on_stored_features(store: Store, settings: TrainingSettings = DEFAUL
     ``confusion_matrices``, ``roc_curves``, ``daily_savings``, ``feature_importances``,
     ``missing_values`` and ``split_summary``.
     """
-    data = _stored_training_set(store, settings, folds=True)
+    data = stored_training_set(store, settings, folds=True)
     log.info("Decided returns: %s", data.counts)
     stored = store.replace_all(
         {
@@ -80,7 +81,7 @@ def save_from_stored_features(store: Store, settings: TrainingSettings = DEFAULT
     The bundle is read back and must score some held-out rows exactly as the fitted model does.
     The result describes that reloaded bundle, one row per predictor, on the whole hold-out.
     """
-    data = _stored_training_set(store, settings)
+    data = stored_training_set(store, settings)
     fitted = data.fit(FOREST)
     save_bundle(fitted, store, feature_rules=stored_feature_rules(store))
     saved = load_bundle(store)
@@ -142,6 +143,19 @@ def train_and_save_model(
     return save_from_stored_features(store, settings)
 
 
+def production_store(
+    spark: SparkSession, folder: Destination, source: SourceLike | None, settings: TrainingSettings
+) -> Store:
+    """Where the production model is: ``folder``, or else a scratch one with a new model in it."""
+    store = Store(spark, folder)
+    if not folder:
+        if source is None:
+            raise ReturnRiskError("Name a saved model, or a source to train one on")
+        log.info("No saved model was named; training one in %s", store.location)
+        train_and_save_model(spark, source, store.location, settings)
+    return store
+
+
 def run_full_workflow(
     spark: SparkSession,
     source: SourceLike,

@@ -51,13 +51,19 @@ def _upload_line(cell: Callable[[str], Column], extras: str) -> Column:
     return csv.record_of(cells).alias("line")
 
 
-def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_PER_FILE) -> None:
+def export_uploads(
+    flagged: DataFrame,
+    store: Store,
+    rows_per_file: int = ROWS_PER_FILE,
+    accepted: DataFrame | None = None,
+) -> None:
     """Replace the exports of all uploads, each with its ranked frauds under its own header.
 
     An upload's list is in ``upload_exports/high_risk_transactions_threshold_<threshold>/`` under
     ``upload=<id>``. One longer than ``rows_per_file`` continues in ``upload=<id>_000001`` and so
     on, each written by its own task. Headers and records are written as lines of text, so
     one Spark job serves any mix of columns; Spark ends those CSV files' names in ``.txt``.
+    The ``accepted`` uploads get their header even if nothing in them is flagged.
     """
     place = F.col("review_rank") - 1
     part = whole_quotient(place, rows_per_file)
@@ -68,7 +74,11 @@ def export_uploads(flagged: DataFrame, store: Store, rows_per_file: int = ROWS_P
     }
     located = flagged.withColumns(folder)
     body = located.select(*folder, "review_rank", _upload_line(F.col, "extra_values"))
-    headers = located.where(place % rows_per_file == 0).select(
+    layout = ["upload_id", "threshold", "has_labels", "extra_names"]
+    starts = flagged.where(place % rows_per_file == 0).select(*layout, "review_rank")
+    if accepted is not None:
+        starts = starts.where(place > 0).union(accepted.select(*layout, F.lit(1)))
+    headers = starts.withColumns(folder).select(
         *folder, F.lit(0), _upload_line(F.lit, "extra_names")
     )
     # The cost lies in opening many small files, which adaptive execution would not see.

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 from os import PathLike
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -49,6 +50,14 @@ class Store(Source):
             raise SourceError(f"Table {table} {state} in {self.location}; build it first")
         return self.spark.read.parquet(str(path))
 
+    def is_read_by(self, table: str, rows: DataFrame) -> bool:
+        """Whether ``rows`` come from the table's files, which replacing it would destroy."""
+        folder = urlparse(self.path(table).absolute() + "/", allow_fragments=False)
+        return any(
+            file.netloc == folder.netloc and unquote(file.path).startswith(folder.path)
+            for file in map(urlparse, rows.inputFiles())
+        )
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``rows`` under the name and return them as read back."""
         if partition_by:

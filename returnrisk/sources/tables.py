@@ -25,9 +25,10 @@ from returnrisk.sources.files import SharedPath
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select ``columns`` in order, cast to their types, with NaN as null."""
+    types = dict(zip(quoted(rows.columns), (kind for _, kind in rows.dtypes)))
 
     def conformed(name: str, kind: str) -> str:
-        value = f"CAST({name} AS {kind})"
+        value = name if types.get(name) == kind else f"CAST({name} AS {kind})"
         return f"nanvl({value}, NULL) AS {name}" if kind == "double" else f"{value} AS {name}"
 
     return rows.selectExpr(*map(conformed, quoted(columns), columns.values()))
@@ -113,6 +114,17 @@ def as_source(spark: SparkSession, source: SourceLike) -> Source:
     return source if isinstance(source, Source) else FolderSource(spark, source)
 
 
+def whole_table(spark: SparkSession, source: SourceLike | None, table: str) -> DataFrame:
+    """A table with all its columns, declared or not. Without a source it is a Parquet path."""
+    if source is not None:
+        tables = as_source(spark, source)
+        return tables.read(table, tables.scan(table).columns)
+    if not SharedPath(spark, table).exists():
+        raise SourceError(f"Parquet table not found: {table}")
+    rows = spark.read.parquet(str(table))
+    return conform(rows, dict(rows.dtypes))
+
+
 def load_table(
     source: Source,
     target: str = LABEL,

@@ -132,9 +132,9 @@ def rejected_uploads(uploads: UploadsLike) -> DataFrame:
     return rejected.select("upload_id", "file_name", "missing_features")
 
 
-def _parsed(uploads: Uploads) -> DataFrame:
-    """As ``parse_uploads``, but with whatever number a record has as its label."""
-    layouts = (
+def accepted_layouts(uploads: UploadsLike) -> DataFrame:
+    """Each accepted upload's threshold, and which columns it has at which positions."""
+    return (
         _with_header(uploads)
         .where(F.size("missing") == 0)
         .select(
@@ -149,6 +149,11 @@ def _parsed(uploads: Uploads) -> DataFrame:
             F.filter("header", lambda name: ~name.isin(_KNOWN_COLUMNS)).alias("extra_names"),
         )
     )
+
+
+def _parsed(uploads: Uploads) -> DataFrame:
+    """As ``parse_uploads``, but with whatever number a record has as its label."""
+    layouts = accepted_layouts(uploads)
     size = uploads.sizes.agg(F.sum("bytes")).first()[0] or 0
     cores = layouts.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(size / PARSE_TASK_BYTES))
