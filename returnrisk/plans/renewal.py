@@ -103,7 +103,8 @@ def retrain_and_promote_model(
 
     The latest ``test_share`` of the decided returns judge both models, as loaded from their
     bundles, and the retrained one learns from all the others. Production is written last and
-    only gains a version, so a run that fails or is stopped leaves a whole model there.
+    only gains a version, so a run that fails or is stopped leaves a whole model there. A current
+    model that has learned from those latest returns has an unfair lead; wait for newer ones.
 
     Without ``model_folder`` this is a rehearsal in a scratch folder: a forest fitted on the first
     three quarters of the training returns stands for the current model.
