@@ -216,7 +216,7 @@ def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 def merge_load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the source's lines, as the next load, into the history features in the destination."""
     tables = _source(spark, args)
-    stored = refresh.HistoryTable(Store(spark, args.destination), tables.links())
+    stored = refresh.HistoryTable(Store(spark, args.destination), tables)
     stored.apply(stored.next_load, tables.read("transaction_lines"))
     return stored.read().groupBy("merge_action").count()
 

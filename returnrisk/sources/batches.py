@@ -9,6 +9,7 @@ it needs, so Parquet's own statistics skip the pages of all others.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -145,6 +146,11 @@ class UniqueTable(BatchTable):
         seen = narrowed_to(same_days.select(*self.keys), rows.select(*self.keys))
         return distinct.join(seen, self.keys, "left_anti")
 
+    def from_day_of(self, batch: int, start: datetime) -> DataFrame:
+        """The rows of earlier batches whose ``time`` is on the day of ``start`` or later."""
+        day = (start.date() - date(1970, 1, 1)).days
+        return self.before(batch, f"{_DAY} >= {day}").select(*self.columns)
+
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the unseen rows and return them."""
         return self.write(batch, self.unseen(batch, rows))

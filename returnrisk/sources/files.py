@@ -29,6 +29,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._storage.getFileStatus(self._path).isDirectory()
+
     def is_committed(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()

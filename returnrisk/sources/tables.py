@@ -5,8 +5,10 @@ null, so that operators see the same rows from any of them.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,14 @@ class Source(ABC):
         return self.read("feature_rows", ["row_id", LABEL, *FEATURES, *extra])
 
 
+class FileVersion(NamedTuple):
+    """A file, with the bytes and the time of writing that tell whether it has changed."""
+
+    path: str
+    length: int
+    modified: int
+
+
 class FolderSource(Source):
     """A folder with one Parquet or ORC table per name, as ``NAME.parquet`` or ``NAME``."""
 
@@ -89,6 +99,22 @@ class FolderSource(Source):
     def scan(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         return self.spark.read.format(self.file_format).load(str(self.locate(table)))
 
+    def files(self, table: str) -> set[FileVersion]:
+        """The files that make up the table; none of their rows is read."""
+        paths = [unquote(uri) for uri in self.scan(table).inputFiles()]
+        listing = self.spark.read.format("binaryFile").load(paths)
+        versions = listing.selectExpr("path", "length", "unix_micros(modificationTime)")
+        return {FileVersion(*row) for row in versions.collect()}
+
+    def read_files(
+        self, table: str, files: Iterable[FileVersion], columns: Mapping[str, str]
+    ) -> DataFrame:
+        """The rows in some of the table's ``files``; partition folders still count as columns."""
+        location, reader = self.locate(table), self.spark.read.format(self.file_format)
+        if location.is_folder():
+            reader = reader.option("basePath", str(location))
+        return conform(reader.load(sorted(file.path for file in files)), columns)
+
 
 class CatalogSource(Source):
     """A database in the session's catalog, which may stand for a JDBC or lakehouse catalog."""

@@ -1,19 +1,20 @@
 """What has to be remembered of past lines in order to judge late ones.
 
 A late return changes its customer's later history. A late purchase turns earlier returns into
-voids, or back. The ledger keeps returns by customer and by receipt, and purchase times by
-transaction, in narrow tables. A batch reads only the buckets of the keys it bears on, and shuffles
-only those keys' rows.
+voids, or back. The ledger keeps returns by customer and by receipt, and purchase times and
+customer links by transaction, in narrow tables. A batch reads only the buckets of the keys it bears
+on, and shuffles only those keys' rows.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.errors import SourceError
 from returnrisk.functions.times import DAY, micros_between, time_literal
-from returnrisk.operators.joins import lookup, narrowed_to
+from returnrisk.operators.joins import lookup
 from returnrisk.operators.returns import (
     attach_customer,
     flag_true_returns,
@@ -24,7 +25,9 @@ from returnrisk.operators.returns import (
 from returnrisk.schemas import CUSTOMER, RETURN_KEY, RETURN_KEY_TYPES, TRANSACTION
 from returnrisk.session import concurrently
 from returnrisk.sources.batches import BatchTable, UniqueTable
+from returnrisk.sources.lookups import LookupTable
 from returnrisk.sources.store import Store
+from returnrisk.sources.tables import Source
 
 _RETURN_COLUMNS = {
     **RETURN_KEY_TYPES,
@@ -54,13 +57,12 @@ class LedgerView:
     def new_returns(self) -> DataFrame:
         return self.ledger.returns.of_batch(self.batch)
 
-    @property
-    def old_returns(self) -> DataFrame:
-        return self.ledger.returns.before(self.batch).select(*_RETURN_COLUMNS)
-
-    @property
-    def returns(self) -> DataFrame:
-        return self.old_returns.unionByName(self.new_returns)
+    def old_returns(self, loaded_after: datetime | None) -> DataFrame:
+        """The returns of earlier batches that were loaded after the given time, or all of them."""
+        if loaded_after is None:
+            return self.ledger.returns.before(self.batch).select(*_RETURN_COLUMNS)
+        recent = self.ledger.returns.from_day_of(self.batch, loaded_after)
+        return recent.where(F.col("loaded_at") > time_literal(loaded_after))
 
     def reopened_returns(self) -> DataFrame:
         """Earlier returns whose receipt has just gained a purchase line."""
@@ -103,11 +105,16 @@ class LedgerView:
 
 
 class Ledger:
-    """One job's memory of the line feed. Without ``links`` no return has a customer."""
+    """One job's memory of the line feed. Without ``tables`` of links no return has a customer."""
 
-    def __init__(self, store: Store, job: str, links: DataFrame | None = None):
-        self.spark, self.links = store.spark, links
+    def __init__(self, store: Store, job: str, tables: Source | None = None):
+        self.spark, self.links = store.spark, None
         folder = f"ledgers/{job}"
+        if tables is not None:
+            columns = [*TRANSACTION, "customer_id"]
+            self.links = LookupTable(
+                store, f"{folder}/links", tables, "customer_links", columns, TRANSACTION
+            )
         self.purchases = BatchTable(store, f"{folder}/purchases", _PURCHASE_COLUMNS, TRANSACTION)
         self.claims = BatchTable(store, f"{folder}/claims", _RETURN_COLUMNS, _RECEIPT)
         self.returns = UniqueTable(
@@ -124,8 +131,7 @@ class Ledger:
             if self.links is None:
                 owned = unseen.withColumn("customer_id", F.lit(None))
             else:
-                links = narrowed_to(self.links, arrived.select(*TRANSACTION))
-                owned = attach_customer(unseen, links)
+                owned = attach_customer(unseen, self.links.find(arrived))
             stored = self.returns.write(batch, owned)
             return self.claims.write(batch, stored.dropna(subset=_RECEIPT))
 

@@ -4,6 +4,8 @@
 stored table as it stands when the feed has been worked off.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from returnrisk.operators.returns import has_sale_code
 from returnrisk.schemas import CUSTOMER
 from returnrisk.scratch import materialize, scratch_scope
 from returnrisk.session import concurrently
-from returnrisk.sources.batches import REMOVED
+from returnrisk.sources.batches import BATCH, REMOVED
 from returnrisk.sources.store import Destination, Store
-from returnrisk.sources.tables import SourceLike
+from returnrisk.sources.tables import Source, SourceLike
 from returnrisk.streaming.feeds import (
     BatchHandler,
     FeedLike,
@@ -122,7 +124,7 @@ def stream_customer_profiles(
     """
     store = Store(spark, destination)
     profiles = output(store, "customer_profiles")
-    ledger = Ledger(store, profiles.name, static_tables(spark, source, tables).links())
+    ledger = Ledger(store, profiles.name, static_tables(spark, source, tables))
 
     def handle(lines: DataFrame, batch: int) -> None:
         profiles.write(batch, _touched_profiles(ledger.add(batch, lines)))
@@ -131,6 +133,10 @@ def stream_customer_profiles(
     return profiles.read()
 
 
+def _is_loaded_after(time: datetime | None) -> Column:
+    return F.lit(True) if time is None else F.col("loaded_at") > time_literal(time)
+
+
 class _ArrivalCounts:
     """The table ``arrival_counts``, in which every return is answered exactly once.
 
@@ -139,36 +145,42 @@ class _ArrivalCounts:
     which leaves part 2N + 1 for those still waiting when a run ends after it.
     """
 
-    def __init__(self, store: Store, links: DataFrame, whole_loads: bool):
+    def __init__(self, store: Store, tables: Source, whole_loads: bool):
         self.table = output(store, "arrival_counts")
-        self.ledger = Ledger(store, self.table.name, links)
+        self.ledger = Ledger(store, self.table.name, tables)
         self.whole_loads = whole_loads
+        self._parts_read, self._answered = 0, None
 
     def _answer(self, part: int, view: LedgerView, asked: DataFrame) -> None:
         past = materialize(view.returns_around(asked, HISTORY_DAYS))
         changes = history_changes(past, view.purchases_behind(past))
         self.table.write(part, counts_on_arrival(asked, changes))
 
-    def _is_of_open_load(self, part: int) -> Column:
-        (answered,) = self.table.before(part).agg(F.max("loaded_at")).first()
-        return F.lit(True) if answered is None else F.col("loaded_at") > time_literal(answered)
+    def _last_answered_load(self, part: int) -> datetime | None:
+        """The latest load with an answer before ``part``. A run reads each part only once."""
+        unread = self.table.before(part, f"{BATCH} >= {self._parts_read}")
+        (latest,) = unread.agg(F.max("loaded_at")).first()
+        self._parts_read = part
+        self._answered = max(filter(None, (self._answered, latest)), default=None)
+        return self._answered
 
     def add(self, lines: DataFrame, batch: int) -> None:
         view = self.ledger.add(batch, lines)
         asked = view.new_returns
         if not self.whole_loads:
-            is_open = self._is_of_open_load(2 * batch)
-            due = asked.unionByName(view.old_returns.where(is_open))
+            answered = self._last_answered_load(2 * batch)
+            due = asked.unionByName(view.old_returns(answered))
             is_last = F.col("loaded_at") == due.agg(F.max("loaded_at")).scalar()
-            asked = materialize(due.where(~(is_open & is_last)))
+            asked = materialize(due.where(~(_is_loaded_after(answered) & is_last)))
         self._answer(2 * batch, view, asked)
 
     def finish_run(self) -> None:
         part = self.table.last_batch() + 1
         if not self.whole_loads and part % 2 == 1:
-            view = self.ledger.view(part // 2)
+            view, answered = self.ledger.view(part // 2), self._last_answered_load(part)
+            waiting = view.new_returns.where(_is_loaded_after(answered))
             with scratch_scope(self.ledger.spark):
-                self._answer(part, view, view.returns.where(self._is_of_open_load(part)))
+                self._answer(part, view, waiting.unionByName(view.old_returns(answered)))
 
 
 def stream_true_return_counts(
@@ -182,9 +194,9 @@ def stream_true_return_counts(
     Files should arrive in order of ``loaded_at``, and a run should start between loads, because
     answers are never revised. ``tables`` holds the customer links.
     """
-    store, links = Store(spark, destination), static_tables(spark, source, tables).links()
+    store, lookups = Store(spark, destination), static_tables(spark, source, tables)
     feed = as_feed(source, LINES, store, in_order=True)
-    counts = _ArrivalCounts(store, links, whole_loads=feed.files_per_batch is None)
+    counts = _ArrivalCounts(store, lookups, whole_loads=feed.files_per_batch is None)
     _follow(feed, store, counts.table.name, counts.add)
     counts.finish_run()
     return counts.table.read()

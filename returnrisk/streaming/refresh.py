@@ -12,7 +12,7 @@ from returnrisk.schemas import RETURN_KEY
 from returnrisk.scratch import materialize, scratch_scope
 from returnrisk.sources.batches import BATCH
 from returnrisk.sources.store import Destination, Store
-from returnrisk.sources.tables import SourceLike, as_source
+from returnrisk.sources.tables import Source, SourceLike, as_source
 from returnrisk.streaming.ledger import Ledger, LedgerView
 from returnrisk.streaming.tables import HISTORY_FEATURES, output
 
@@ -33,12 +33,15 @@ def _recomputed(view: LedgerView) -> DataFrame:
 
 
 class HistoryTable:
-    """The stored table ``history_features``, equal after each load to what a rebuild would give."""
+    """The stored table ``history_features``, equal after each load to what a rebuild would give.
 
-    def __init__(self, store: Store, links: DataFrame):
+    ``tables`` holds the customer links, which are taken as they stand at the first load merged.
+    """
+
+    def __init__(self, store: Store, tables: Source):
         self.spark = store.spark
         self.table = output(store, "history_features")
-        self.ledger = Ledger(store, self.table.name, links)
+        self.ledger = Ledger(store, self.table.name, tables)
 
     @property
     def next_load(self) -> int:
@@ -76,7 +79,7 @@ def incremental_feature_refresh(
     """Store the features as of ``recent_days`` before the last load, then merge in the rest."""
     tables, store = as_source(spark, source), Store(spark, destination)
     lines = tables.read("transaction_lines")
-    history = HistoryTable(store, tables.links())
+    history = HistoryTable(store, tables)
     size, newest = lines.agg(F.count("*"), F.max("loaded_at")).first()
     if size:
         store.require_same_input(history.table.name, size, newest, recent_days)

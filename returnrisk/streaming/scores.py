@@ -8,7 +8,6 @@ from returnrisk.functions.features import is_first_return
 from returnrisk.functions.times import day_of
 from returnrisk.models.bundle import has_bundle, load_bundle
 from returnrisk.models.classifiers import TrainingSettings
-from returnrisk.operators.joins import narrowed_to
 from returnrisk.operators.metrics import outcomes
 from returnrisk.operators.review import PREDICTION, PROBABILITY
 from returnrisk.operators.scores import with_labels
@@ -17,6 +16,7 @@ from returnrisk.schemas import FIRST_RETURN, LABEL, RETURN_KEY
 from returnrisk.scratch import materialize
 from returnrisk.session import temporary_settings
 from returnrisk.sources.batches import REMOVED
+from returnrisk.sources.lookups import LookupTable
 from returnrisk.sources.store import Destination, Store
 from returnrisk.sources.tables import SourceLike
 from returnrisk.streaming.feeds import FeedLike, as_feed, consume, each_batch, static_tables
@@ -83,16 +83,17 @@ def stream_model_metrics(
 
     ``tables`` holds the model table with those labels.
     """
-    store = Store(spark, destination)
-    model_data = static_tables(spark, source, tables).model_data()
+    store, lookups = Store(spark, destination), static_tables(spark, source, tables)
     days = output(store, "daily_model_outcomes")
     judged = seen_keys(store, days.name, SCORES)
+    folder, columns = f"ledgers/{days.name}/labels", [*RETURN_KEY, LABEL]
+    labels = LookupTable(store, folder, lookups, "model_data", columns, RETURN_KEY)
 
     def handle(scores: DataFrame, batch: int) -> None:
         events = materialize(judged.unseen(batch, scores))
         judged.write(batch, events)
-        labels = narrowed_to(model_data, events.select(*RETURN_KEY))
-        dated = with_labels(events, labels).withColumn("score_date", day_of("scored_at"))
+        labelled = with_labels(events, labels.find(events))
+        dated = labelled.withColumn("score_date", day_of("scored_at"))
         days.accumulate(batch, outcomes(dated, MODEL_DAY))
 
     feed = as_feed(source, SCORES, store)

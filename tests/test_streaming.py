@@ -261,7 +261,7 @@ def test_refresh_survives_a_stop_and_a_repeated_load(spark, awkward_tables, tmp_
         merged = incremental_feature_refresh(spark, awkward_tables, tmp_path)
         assert_matches_sql(merged, results_sql.REFRESHED_FEATURES, awkward_tables)
     tables = as_source(spark, awkward_tables)
-    history = HistoryTable(Store(spark, tmp_path), tables.links())
+    history = HistoryTable(Store(spark, tmp_path), tables)
     with pytest.raises(ValueError, match="Load 2 has to be merged"):
         history.apply(3, tables.read(LINES))
     history.apply(2, tables.read(LINES))
@@ -271,7 +271,7 @@ def test_refresh_survives_a_stop_and_a_repeated_load(spark, awkward_tables, tmp_
 def test_refresh_in_random_loads_equals_a_rebuild(spark, awkward_tables):
     rows = awkward_rows()[LINES]
     random.Random(7).shuffle(rows)
-    history = HistoryTable(Store(spark), as_source(spark, awkward_tables).links())
+    history = HistoryTable(Store(spark), as_source(spark, awkward_tables))
     for number, load in enumerate([rows[60:], rows[20:60], rows[:20]]):
         history.apply(number, table(spark, LINES, load))
     rebuilt = run_sql(results_sql.REFRESHED_FEATURES, awkward_tables).drop_columns("merge_action")
