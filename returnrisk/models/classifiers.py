@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from returnrisk.errors import TrainingDataError
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, likelier_class
 from returnrisk.models.prepare import ClassCounts, Medians, Scale, filled, fit_scaling
-from returnrisk.models.splits import FOLDS, SEED, TEST_SHARE
+from returnrisk.models.splits import FOLDS, SEED, STANDS_FOR, TEST_SHARE, bounded_sample
 from returnrisk.operators.review import PREDICTION, PROBABILITY, apply_threshold
 from returnrisk.schemas import FIRST_RETURN, LABEL, PREDICTORS, require_columns
 from returnrisk.scratch import materialize, shared_folder
@@ -34,6 +34,9 @@ TREE_KINDS = (FOREST, BOOSTED)
 _MIN_TASK_ROWS = {LOGISTIC: 25_000, FOREST: 2_000, BOOSTED: 25_000}
 _MAX_TASK_ROWS = 1_000_000
 
+# A smaller sample could miss a class by chance.
+_MIN_FIT_ROWS = 100
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -45,6 +48,9 @@ class TrainingSettings:
     "train". Cross-validation gives every model unscaled predictors unless ``scale_in_folds`` is
     set. MLlib's boosting does not penalise leaves, so each must hold ``boosted_leaf_share`` of the
     training weight; otherwise the trees learn single frauds by heart.
+
+    A fit on more than ``max_fit_rows`` returns learns from a sample of about that many. Medians,
+    scaling, scores and metrics always cover every row.
     """
 
     seed: int = SEED
@@ -61,10 +67,13 @@ class TrainingSettings:
     boosted_leaf_share: float = 0.01
     learning_rate: float = 0.1
     split_bins: int = 64
+    max_fit_rows: int = 20_000_000
 
     def __post_init__(self):
         if self.medians_from not in ("all", "train"):
             raise ValueError(f"medians_from must be 'all' or 'train', not {self.medians_from!r}")
+        if self.max_fit_rows < _MIN_FIT_ROWS:
+            raise ValueError(f"max_fit_rows must be at least {_MIN_FIT_ROWS}")
 
 
 @dataclass(frozen=True)
@@ -240,11 +249,16 @@ def fit_model(
     # With a checkpoint folder set, MLlib cuts the lineage of long fits there.
     shared_folder(spark)
     weight = counts.boosting_weight() if kind == BOOSTED else counts.balanced_weight()
+    size = min(counts.total, settings.max_fit_rows)
+    if size < counts.total:
+        # Stored first, or the fit's few tasks would have to scan the whole table themselves.
+        train = materialize(bounded_sample(train, counts, size, settings.seed))
+        weight *= F.col(STANDS_FOR)
     instances = train.select(
         F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
         weight.alias("weight"),
         predictors.vector.alias("_vector"),
-    ).coalesce(_task_count(spark, kind, counts.total, side_by_side))
+    ).coalesce(_task_count(spark, kind, size, side_by_side))
     if kind == BOOSTED:
         # Each of its hundreds of jobs would otherwise carry the whole scan along.
         instances = instances.checkpoint()

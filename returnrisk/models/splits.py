@@ -23,6 +23,8 @@ SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
 
+STANDS_FOR = "stands_for"
+
 
 def holdout_sizes(counts: ClassCounts, test_share: float = TEST_SHARE) -> ClassCounts:
     """The test share of all rows, rounded up, divided between the classes by largest remainder."""
@@ -98,6 +100,23 @@ def stratified_folds(
     return labelled.withColumn("fold", fold_column(labelled, keys, counts, folds, seed))
 
 
+def bounded_sample(
+    labelled: DataFrame, counts: ClassCounts, size: int, seed: int = SEED
+) -> DataFrame:
+    """About ``size`` of the distinct rows, each with the number of rows that it ``stands_for``.
+
+    The rarer class is kept whole as long as it fills at most half of the sample. Rows are chosen
+    by a hash of their values, so a recomputed partition makes the same choice.
+    """
+    counts.require_both()
+    rare = min(*counts, size // 2)
+    kept = (size - rare, rare) if counts.frauds <= counts.others else (rare, size - rare)
+    others, frauds = (min(some / total, 1.0) for some, total in zip(kept, counts))
+    share = F.when(F.col(LABEL) == 1, frauds).otherwise(others)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"sample {seed}"), *labelled.columns), 11) / 2**53
+    return labelled.where(draw < share).withColumn(STANDS_FOR, 1 / share)
+
+
 def split_summary(rows: DataFrame, by: str = "split") -> DataFrame:
     """The size and fraud rate of each part."""
     return rows.groupBy(by).agg(

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from returnrisk.errors import TrainingDataError
-from returnrisk.models.classifiers import BOOSTED, FOREST, KINDS, Predictors
+from returnrisk.models.classifiers import BOOSTED, FOREST, KINDS, LOGISTIC, Predictors
 from returnrisk.models.experiments import TrainingSet, backtest
+from returnrisk.models.prepare import ClassCounts
+from returnrisk.models.splits import STANDS_FOR, bounded_sample
 from returnrisk.plans import features_sql, training
 from returnrisk.plans.shared_sql import BUILT_FEATURES
 from returnrisk.schemas import FEATURES, FIRST_RETURN, LABEL, PREDICTORS
@@ -82,6 +84,31 @@ def test_a_forest_does_not_depend_on_how_its_input_is_laid_out(spark, learnable_
     assert_same_rows(one.score(rows), other.score(rows))
 
 
+@pytest.mark.parametrize(
+    ("frauds", "expected"), [(300, [3700, 300]), (8000, [2000, 2000]), (19_900, [100, 3900])]
+)
+def test_a_bounded_sample_spares_the_rare_class_and_keeps_class_totals(spark, frauds, expected):
+    rows = spark.range(20_000).selectExpr("id", f"int(id < {frauds}) AS {LABEL}")
+    counts = ClassCounts(20_000 - frauds, frauds)
+    sample = bounded_sample(rows, counts, 4000)
+    per_class = frame(sample).groupby(LABEL)[STANDS_FOR]
+    assert list(per_class.size()) == pytest.approx(expected, rel=0.07)
+    assert list(per_class.sum()) == pytest.approx(list(counts), rel=0.07)
+    assert_same_rows(bounded_sample(rows.repartition(3), counts, 4000), sample)
+
+
+def test_a_bounded_fit_learns_from_fewer_rows_and_is_judged_on_all(spark, learnable_tables):
+    rows = as_source(spark, learnable_tables).feature_rows()
+    data = TrainingSet.of(rows, ["row_id"], replace(SMALL_MODELS, max_fit_rows=200))
+    model = data.fit(LOGISTIC)
+    learned = frame(model.classifier.summary.predictions.select("label", "weight"))
+    assert len(learned) == pytest.approx(200, rel=0.2) and data.train_counts.total > 400
+    class_weights = list(learned.groupby("label").weight.sum())
+    assert class_weights == pytest.approx([data.train_counts.total / 2] * 2, rel=0.25)
+    test = frame(model.classify(data.test))
+    assert len(test) == 108 and pairwise_auc(test[LABEL], test.fraud_probability) >= 0.85
+
+
 def test_importances_point_at_the_planted_signal(spark, learnable_tables):
     found = frame(training.tree_feature_importances(spark, learnable_tables, SMALL_MODELS))
     assert len(found) == 26
