@@ -15,6 +15,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
