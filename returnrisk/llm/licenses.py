@@ -1,10 +1,11 @@
 """Recognising licences by the digest of their canonical text.
 
 Two texts are the same licence if they differ only as the SPDX matching guidelines allow: in case,
-white space, punctuation, list markers, copyright lines and equivalent spellings. Removing those
-leaves a canonical text, whose SHA-256 is joined to the digests of a catalogue. A document is
-looked up whole, as for a licence file, and so is each paragraph and each line, as for a notice.
-Changing one word breaks the match, so a modified licence is never taken for the original.
+white space, punctuation, list markers, copyright lines, the holder's name in a BSD licence's
+endorsement clause, and equivalent spellings. Removing those leaves a canonical text, whose SHA-256
+is joined to the digests of a catalogue. A document is looked up whole, as for a licence file, and
+so is each paragraph and each line, as for a notice. Changing any other word breaks the match, so a
+modified licence is not taken for the original.
 """
 
 import re
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.llm.arrays import as_bytes, map_column
 from returnrisk.llm.corpus import document_key, join_side
-from returnrisk.llm.known_licenses import known_texts
+from returnrisk.llm.known_licenses import FULL_TEXT_DIGESTS, known_texts
 from returnrisk.session import small_table
 
 SCOPES = ["document", "paragraph", "line"]
@@ -54,6 +55,7 @@ _REWRITES = {
     r"[^\x00-\x7F\pL\pN]": "",
 }
 _ASCII_MARKS = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte not in b"&\n")
+_ENDORSER = re.compile(b"(neitherthenameof).{1,60}?(northenamesof)")
 _BLANK_LINES = re.compile(b"\n\n+")
 
 
@@ -64,33 +66,48 @@ def _digests(canonical: bytes) -> list[list[bytes]]:
 
     def joined(lines: bytes) -> bytes:
         # Beside other wording, reserving all rights is part of the copyright statement.
-        return lines.replace(b"\n", b"").replace(_RESERVED, b"") or lines.strip()
+        wording = lines.replace(b"\n", b"").replace(_RESERVED, b"")
+        return _ENDORSER.sub(rb"\1\2", wording) or lines.strip()
 
     paragraphs = _BLANK_LINES.split(canonical) if b"\n\n" in canonical else []
     scopes = [{joined(canonical)}, set(map(joined, paragraphs)), set(canonical.split())]
     return [[sha256(text).digest() for text in texts if text] for texts in scopes]
 
 
+def _canonical_digests(texts: pa.Array) -> list[list[list[bytes]]]:
+    texts = pc.utf8_lower(texts)
+    for pattern, replacement in _REWRITES.items():
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
+    return [_digests(text.translate(None, _ASCII_MARKS)) for text in as_bytes(texts).to_pylist()]
+
+
 def _with_digests(rows: DataFrame, carried: Column | str) -> DataFrame:
     def kernel(texts: pa.Array) -> list:
-        texts = pc.utf8_lower(texts)
-        for pattern, replacement in _REWRITES.items():
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        return [[_digests(t.translate(None, _ASCII_MARKS)) for t in as_bytes(texts).to_pylist()]]
+        return [_canonical_digests(texts)]
 
     text = F.make_valid_utf8("text")
     return map_column(rows, [carried], text, lambda: kernel, "digests array<array<binary>>")
 
 
 def license_digests(catalogue: DataFrame) -> DataFrame:
-    """The distinct (license_id, digest) of a catalogue (license_id, text), without empty texts."""
+    """The distinct (license_id, digest) of a catalogue (license_id, text), without empty texts.
+
+    An optional column ``digest`` holds those of texts that the catalogue does not spell out.
+    """
     whole = F.explode(F.col("digests")[0]).alias("digest")
-    return _with_digests(catalogue, "license_id").select("license_id", whole).dropna().distinct()
+    digests = _with_digests(catalogue, "license_id").select("license_id", whole)
+    if "digest" in catalogue.columns:
+        digests = digests.union(catalogue.select("license_id", "digest"))
+    return digests.dropna().distinct()
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
     """The licences of ``known_licenses`` as a catalogue, to use as it is or to add to."""
-    return small_table(spark, known_texts(), {"license_id": "string", "text": "string"})
+    entries = [(license_id, text, None) for license_id, text in known_texts()]
+    for license_id, digests in FULL_TEXT_DIGESTS.items():
+        entries += [(license_id, None, bytes.fromhex(digest)) for digest in digests]
+    columns = {"license_id": "string", "text": "string", "digest": "binary"}
+    return small_table(spark, entries, columns)
 
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -98,7 +115,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
     The main licence is the match of the widest of ``SCOPES``, and among those the first id in
     alphabetical order. Without a match, as for a null or empty text, it is null and the sorted
-    list is empty. The ``catalogue`` has rows (license_id, text), any number per licence.
+    list is empty. The ``catalogue`` has any number of rows per licence; see ``license_digests``.
     """
     known = default_catalogue(documents.sparkSession) if catalogue is None else catalogue
     key = document_key(documents).alias("key")

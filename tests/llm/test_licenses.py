@@ -1,14 +1,19 @@
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from returnrisk.llm import queries
-from returnrisk.llm.known_licenses import RESERVED, TEXTS
+from returnrisk.llm.known_licenses import FULL_TEXT_DIGESTS, RESERVED, TEXTS
 from returnrisk.llm.licenses import scan_licenses
 from returnrisk.session import small_table
 from tests.llm.corpora import documents, prose, with_odd_rows
 from tests.support import assert_same_rows
 
+# Where Debian and its relatives keep the published licence texts.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def restyled(text: str) -> str:
     """The same licence as a source comment, under a copyright line made up for the test."""
@@ -27,9 +32,12 @@ def restyled(text: str) -> str:
 def test_whole_texts_match_in_any_style_but_not_with_a_word_changed(spark):
     rows = [*enumerate(map(restyled, TEXTS.values()))]
     expected = [(number, name, "document") for number, name in enumerate(TEXTS)]
+    bsd = TEXTS["BSD-3-Clause"]
     cases = {
         f"The MIT License (MIT)\n\n© 2031 Nobody\n\n{TEXTS['MIT']}": ("MIT", "document"),
         TEXTS["MIT"].replace("free of charge", "for a fee"): (None, None),
+        bsd.replace("of the copyright holder", "of Nobody,\nInc."): ("BSD-3-Clause", "document"),
+        bsd.replace("may be used", "must be used"): (None, None),
         f"{prose(1)}\n\n{TEXTS['GPL-3.0']}\n\n{prose(2)}\nLicense: ISC": ("GPL-3.0", "paragraph"),
         f"// SPDX-License-Identifier: MPL-2.0\n{prose(3)}": ("MPL-2.0", "line"),
         f"{prose(4)}\nCopyright 2031 Nobody. All Rights Reserved.": (RESERVED, "line"),
@@ -41,6 +49,21 @@ def test_whole_texts_match_in_any_style_but_not_with_a_word_changed(spark):
     assert_same_rows(scan_licenses(documents(spark, rows)).drop("licenses"), expected)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no published licence texts")
+def test_long_licences_match_with_or_without_their_appendix_but_not_with_more_terms(spark):
+    cases = {}
+    for name in FULL_TEXT_DIGESTS:
+        files = (PUBLISHED / stem for stem in (name, name.removesuffix(".0"), name.split("-")[0]))
+        text = next(filter(Path.exists, files)).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        filled = text.replace("[yyyy] [name of copyright owner]", "2031 Nobody").upper()
+        cases |= dict.fromkeys([text, terms, terms + end, filled.replace("\n", "\r\n")], name)
+        cases[f"{terms}\nNot for commercial use."] = None
+    found = scan_licenses(documents(spark, [*enumerate(cases)])).where("scope = 'document'")
+    expected = [(number, name) for number, name in enumerate(cases.values()) if name]
+    assert_same_rows(found.select("doc_id", "license"), expected)
+
+
 def test_odd_rows_and_a_catalogue_of_ones_own(spark):
     entries = [
         ("Own", "Use it, kindly."),
