@@ -84,6 +84,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
             ordinal.alias("ordinal"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
             F.length(value).alias("size"),
+            F.length(match["whole"]).alias("match_size"),
             F.when(F.length(value) >= pattern.min_chars, F.sha2(value, 256)).alias("digest"),
             _looks_live(value).alias("looks_live"),
         )
@@ -113,6 +114,9 @@ def find_candidates(
     ``example`` from ``example_owners`` owners on, else ``live`` if it looks random, else
     ``placeholder``. By default the repository is ``source``, and the owner what precedes its first
     slash. Documents with a null owner count as one more owner, and likewise for repositories.
+
+    ``start`` is where the value begins, and ``match_start`` where the whole match does: for an
+    assignment, at its keyword.
     """
     repository = F.col("source") if repository is None else repository
     owner = F.substring_index(repository, "/", 1) if owner is None else owner
@@ -150,6 +154,7 @@ def find_candidates(
         F.get(F.lit(KINDS), "rank").alias("kind"),
         (F.col("end") - F.col("size")).alias("start"),
         "end",
+        (F.col("end") - F.col("match_size")).alias("match_start"),
         "digest",
         "repositories",
         "owners",
@@ -163,14 +168,16 @@ def _spans(candidates: DataFrame) -> DataFrame:
     base = rank <= len(BASE_PATTERNS)
     reach = F.max(F.when(base, F.col("end"))).over(Window.partitionBy("key").orderBy("start", rank))
     added = (F.col("verdict") == LIVE) & (F.col("end") > F.coalesce(reach, F.lit(0)))
-    span = F.struct("start", rank.alias("rank"), "end", "kind", base.alias("base"), "verdict")
+    span = F.struct(
+        "start", rank.alias("rank"), "end", "kind", base.alias("base"), "verdict", "match_start"
+    )
     ordered = F.transform(F.sort_array(F.collect_list(span)), lambda one: one.dropFields("rank"))
     chosen = candidates.withColumn("chosen", base | added).where("chosen")
     return chosen.groupBy("key").agg(ordered.alias("spans"))
 
 
 def secret_spans(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per document: ``doc_id`` and its ``spans`` (start, end, kind, base, verdict).
+    """Per document: ``doc_id`` and its ``spans`` (start, end, kind, base, verdict, match_start).
 
     Spans are ordered by start, then by kind as in ``KINDS``, and different kinds may overlap. A
     null or empty text has none.

@@ -26,7 +26,7 @@ def made_up(seed: int, size: int = 32, alphabet: str = string.ascii_letters + st
 
 def by_definition(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -64,6 +64,15 @@ def test_base_spans_follow_their_definition(spark, tmp_path):
     )
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    digits = made_up(1, 24, "0123456789abcdef")
+    text = f'🙂 Token = "{digits}" db://me:{made_up(2, 12)}@host'
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents"))
+    found = queries.secret_findings(spark, tmp_path).first()
+    assert found.spans == "assign:2:35,hex:11:35,url:45:57"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own, base = made_up(1), made_up(2), made_up(3, 30, "0123456789abcdef")
     rows = [(n, f"{copied} {base}", None, f"owner{n}/demo") for n in range(3)]
