@@ -1,4 +1,4 @@
-"""The three class-weighted fraud classifiers, fitted with MLlib."""
+"""The three class-weighted fraud classifiers, as MLlib models."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.errors import TrainingDataError
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, likelier_class
+from returnrisk.models.ensembles import fit_binned
 from returnrisk.models.prepare import ClassCounts, Medians, Scale, filled, fit_scaling
 from returnrisk.models.splits import FOLDS, SEED, STANDS_FOR, TEST_SHARE, bounded_sample
 from returnrisk.operators.review import PREDICTION, PROBABILITY, apply_threshold
@@ -34,6 +35,10 @@ TREE_KINDS = (FOREST, BOOSTED)
 _MIN_TASK_ROWS = {LOGISTIC: 25_000, FOREST: 2_000, BOOSTED: 25_000}
 _MAX_TASK_ROWS = 1_000_000
 
+# Larger fits grow their trees from binned blocks. MLlib's own fit starts sooner, but is slower
+# per row and reads 1.5 KB for each in every pass of a forest.
+BINNED_FIT_ROWS = 100_000
+
 # A smaller sample could miss a class by chance.
 _MIN_FIT_ROWS = 100
 
@@ -115,13 +120,17 @@ class Predictors:
 
     def vector_at_typical(self, *typical: str) -> Column:
         """The classifier's vector, with the named predictors set to their medians."""
+        return array_to_vector(F.array(*self.values(*typical)))
+
+    def values(self, *typical: str) -> list[Column]:
+        """The entries of ``vector_at_typical``."""
         values = [
             F.lit(self.medians[name]) if name in typical else self._filled[name]
             for name in self.names
         ]
         if self.scaling:
             values = [self.scaling[name].apply(value) for name, value in zip(self.names, values)]
-        return array_to_vector(F.array(*values))
+        return values
 
 
 def _on_all_cores(rows: DataFrame) -> DataFrame:
@@ -215,7 +224,8 @@ def _estimator(
 def _task_count(spark: SparkSession, kind: str, rows: int, side_by_side: int) -> int:
     cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
     worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS[kind]), cores)
-    return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS), 1)
+    waves = math.ceil(rows / (_MAX_TASK_ROWS * cores))
+    return max(worthwhile * waves, 1)
 
 
 def lay_out(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -254,16 +264,21 @@ def fit_model(
         # Stored first, or the fit's few tasks would have to scan the whole table themselves.
         train = materialize(bounded_sample(train, counts, size, settings.seed))
         weight *= F.col(STANDS_FOR)
-    instances = train.select(
-        F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-        weight.alias("weight"),
-        predictors.vector.alias("_vector"),
-    ).coalesce(_task_count(spark, kind, size, side_by_side))
-    if kind == BOOSTED:
-        # Each of its hundreds of jobs would otherwise carry the whole scan along.
-        instances = instances.checkpoint()
+    label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
     estimator = _estimator(kind, settings, counts.total, len(predictors.names))
-    fitted = estimator.setFeaturesCol("_vector").setWeightCol("weight").fit(instances)
+    estimator.setFeaturesCol("_vector").setWeightCol("weight")
+    tasks = _task_count(spark, kind, size, side_by_side)
+    if kind in TREE_KINDS and size > BINNED_FIT_ROWS:
+        named = zip(predictors.names, predictors.values())
+        values = [value.cast("double").alias(name) for name, value in named]
+        fitted = fit_binned(estimator, train.select(label, weight.alias("weight"), *values), tasks)
+    else:
+        vector = predictors.vector.alias("_vector")
+        instances = train.select(label, weight.alias("weight"), vector).coalesce(tasks)
+        if kind == BOOSTED:
+            # Each of its hundreds of jobs would otherwise carry the whole scan along.
+            instances = instances.checkpoint()
+        fitted = estimator.fit(instances)
     fitted.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
     return FraudModel(kind, fitted, predictors, counts)
 
