@@ -54,8 +54,8 @@ class TrainingSettings:
     set. MLlib's boosting does not penalise leaves, so each must hold ``boosted_leaf_share`` of the
     training weight; otherwise the trees learn single frauds by heart.
 
-    A fit on more than ``max_fit_rows`` returns learns from a sample of about that many. Medians,
-    scaling, scores and metrics always cover every row.
+    A fit learns from all its returns unless ``max_fit_rows`` is set above 0; then a larger one
+    uses a sample of about that many. Medians, scaling, scores and metrics always cover every row.
     """
 
     seed: int = SEED
@@ -72,13 +72,13 @@ class TrainingSettings:
     boosted_leaf_share: float = 0.01
     learning_rate: float = 0.1
     split_bins: int = 64
-    max_fit_rows: int = 20_000_000
+    max_fit_rows: int = 0
 
     def __post_init__(self):
         if self.medians_from not in ("all", "train"):
             raise ValueError(f"medians_from must be 'all' or 'train', not {self.medians_from!r}")
-        if self.max_fit_rows < _MIN_FIT_ROWS:
-            raise ValueError(f"max_fit_rows must be at least {_MIN_FIT_ROWS}")
+        if self.max_fit_rows and self.max_fit_rows < _MIN_FIT_ROWS:
+            raise ValueError(f"max_fit_rows must be at least {_MIN_FIT_ROWS}, or 0 for all rows")
 
 
 @dataclass(frozen=True)
@@ -259,7 +259,7 @@ def fit_model(
     # With a checkpoint folder set, MLlib cuts the lineage of long fits there.
     shared_folder(spark)
     weight = counts.boosting_weight() if kind == BOOSTED else counts.balanced_weight()
-    size = min(counts.total, settings.max_fit_rows)
+    size = min(counts.total, settings.max_fit_rows or counts.total)
     if size < counts.total:
         # Stored first, or the fit's few tasks would have to scan the whole table themselves.
         train = materialize(bounded_sample(train, counts, size, settings.seed))

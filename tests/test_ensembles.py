@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from returnrisk.models.binning import BLOCK_ROWS, bin_edges, binned_blocks
 from returnrisk.models.bundle import load_bundle, save_bundle
 from returnrisk.models.ensembles import fit_binned
 from returnrisk.models.experiments import TrainingSet
+from returnrisk.models.prepare import ClassCounts
 from returnrisk.models.trees import Forest
 from returnrisk.schemas import LABEL
 from returnrisk.sources.store import Store
@@ -78,3 +80,13 @@ def test_a_large_fit_is_binned_and_can_be_saved(
     assert next(iter(ranking)) == "num_true_ret" and ranking["num_ret"] == 0
     save_bundle(model, Store(spark, tmp_path))
     assert_same_rows(load_bundle(Store(spark, tmp_path)).score(data.test), model.score(data.test))
+
+
+def test_a_very_large_fit_gets_every_row_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "fit_binned", fit := Mock())
+    counts = ClassCounts(24_000_000, 1_000_000)
+    rows = spark.range(counts.total).selectExpr(f"int(id % 25 = 0) AS {LABEL}", "id / 2 AS amount")
+    predictors = classifiers.Predictors({"amount": 0.0}, ("amount",))
+    classifiers.fit_model(classifiers.FOREST, rows, counts, predictors)
+    _, instances, tasks = fit.call_args.args
+    assert instances.count() == counts.total and tasks >= 25
