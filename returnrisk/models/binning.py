@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 # Tasks carry the code they run, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +27,17 @@ class Block(NamedTuple):
     bins: np.ndarray
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """One array per row, which Spark hands to Python much faster than as many columns."""
+    return rows.select(F.array(*rows.columns).cast("array<double>").alias("cells"))
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of packed rows, and a line of values per predictor."""
+    lines = batch["cells"].flatten().to_numpy().reshape(len(batch), -1).T
+    return lines[0].astype(np.intp), np.ascontiguousarray(lines[1:])
+
+
 def _summary(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Some of the values in order, each with the weight between it and the one before."""
     distinct, places = np.unique(values, return_inverse=True)
@@ -53,7 +65,7 @@ def bin_edges(rows: DataFrame, class_weights: np.ndarray, bins: int) -> list[np.
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {}
         for batch in filter(len, batches):
-            labels, *predictors = (column.to_numpy() for column in batch.columns)
+            labels, predictors = _unpacked(batch)
             for feature, new in enumerate(predictors):
                 if not np.isfinite(new).all():
                     raise ValueError("Predictors must not be NaN or infinite")
@@ -70,7 +82,7 @@ def bin_edges(rows: DataFrame, class_weights: np.ndarray, bins: int) -> list[np.
             "edges", pa.array([_even_edges(*merged, bins)], pa.list_(pa.float64()))
         )
 
-    points = rows.mapInArrow(summarise, "feature long, value double, weight double")
+    points = _packed(rows).mapInArrow(summarise, "feature long, value double, weight double")
     merged = points.groupBy("feature").applyInArrow(merge, "feature long, edges array<double>")
     return [np.array(edges) for _, edges in sorted(merged.collect())]
 
@@ -80,7 +92,7 @@ def binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> R
     cell = np.min_scalar_type(max(map(len, edges)))
 
     def cells_of(batch: pa.RecordBatch) -> np.ndarray:
-        labels, *predictors = (column.to_numpy() for column in batch.columns)
+        labels, predictors = _unpacked(batch)
         return np.array([labels, *map(np.searchsorted, edges, predictors)], cell)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,5 +107,5 @@ def binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> R
         cells = np.frombuffer(row.cells, cell).reshape(len(edges) + 1, -1)
         return row.part + row.number, Block((row.part, row.number), cells[0], cells[1:])
 
-    encoded = rows.mapInArrow(encode, "part long, number long, cells binary")
+    encoded = _packed(rows).mapInArrow(encode, "part long, number long, cells binary")
     return encoded.rdd.map(decode).partitionBy(tasks, int).values()

@@ -33,7 +33,7 @@ TREE_KINDS = (FOREST, BOOSTED)
 # Rows worth a task of their own. A forest does much work per row in a few passes; the other two
 # make hundreds of light passes, in which every extra task is overhead.
 _MIN_TASK_ROWS = {LOGISTIC: 25_000, FOREST: 2_000, BOOSTED: 25_000}
-_MAX_TASK_ROWS = 1_000_000
+_MAX_TASK_ROWS = {LOGISTIC: 1_000_000, FOREST: 1_000_000, BOOSTED: 4_000_000}
 
 # Larger fits grow their trees from binned blocks. MLlib's own fit starts sooner, but is slower
 # per row and reads 1.5 KB for each in every pass of a forest.
@@ -224,7 +224,7 @@ def _estimator(
 def _task_count(spark: SparkSession, kind: str, rows: int, side_by_side: int) -> int:
     cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
     worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS[kind]), cores)
-    waves = math.ceil(rows / (_MAX_TASK_ROWS * cores))
+    waves = math.ceil(rows / (_MAX_TASK_ROWS[kind] * cores))
     return max(worthwhile * waves, 1)
 
 

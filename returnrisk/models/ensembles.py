@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnrisk.models.binning import bin_edges, binned_blocks
-from returnrisk.models.trees import Boosting, Forest, Tree
+from returnrisk.models.trees import BLOCK_STORAGE, Boosting, Forest, Tree
 from returnrisk.scratch import scratch_path, scratch_scope, shared_folder
 from returnrisk.session import small_table
 
@@ -130,7 +129,7 @@ def fit_binned(estimator: Ensemble, instances: DataFrame, tasks: int) -> Ensembl
         count, offered = estimator.getNumTrees(), int(estimator.getFeatureSubsetStrategy())
         method = Forest(*shape, count, offered, estimator.getSeed(), estimator.getBootstrap())
         nodes_of, weights = _forest_nodes, [1.0] * count
-    blocks = binned_blocks(rows, edges, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = binned_blocks(rows, edges, tasks).persist(BLOCK_STORAGE)
     try:
         trees = [nodes_of(method, tree, edges) for tree in method.fit(blocks)]
     finally:

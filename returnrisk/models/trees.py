@@ -7,26 +7,39 @@ row takes the same few bytes however many trees there are.
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 
-from returnrisk.models.binning import Block
+from returnrisk.models.binning import BLOCK_ROWS, Block
 
 # Tasks carry the code they run, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# PySpark's usual levels compress, so that every pass would have to unpack all blocks again.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 _CHECKPOINT_ROUNDS = 20
 # The histograms of more tasks than this are added up in stages.
 _DIRECT_SUM_TASKS = 64
 # Near the root, comparing whole columns at every node is faster than following each row.
 _COMPARED_LEVELS = 6
+# Many trees share those comparisons as bitmaps. A row's turns on so many levels fit in a byte.
+_BITMAP_LEVELS = 7
+_TASK_BITMAP_BYTES = 160 << 20
 _NO_CUT = np.iinfo(np.int32).max
 
 
+def _above_cuts(block: Block, bins: int) -> np.ndarray:
+    """A line per predictor and cut, with a bit per row that is set if its bin is above the cut."""
+    cuts = np.arange(bins).astype(block.bins.dtype)[:, None]
+    return np.vstack([np.packbits(line > cuts, axis=1) for line in block.bins])
+
+
 @dataclass(frozen=True)
 class Tree:
     """Nodes level by level. Bins above ``cut`` go to ``left + 1``; a leaf is its own ``left``.
@@ -57,20 +70,51 @@ class Tree:
         found += low
         return found
 
-    def nodes_of(self, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
-        """Where the block's ``rows`` end up, by default all."""
-        size = len(block.labels)
-        node = np.broadcast_to(self._nodes_below(block, 0, _COMPARED_LEVELS), size)
-        node = (node if rows is None else node.take(rows)).astype(np.intp)
-        cells, start = block.bins.ravel(), self.feature * size
-        for _ in range(_COMPARED_LEVELS, self.depth):
+    def _followed(self, block: Block, rows: np.ndarray, node: np.ndarray, level: int) -> np.ndarray:
+        """Where ``rows`` end up that are in ``node`` at ``level``."""
+        cells, start = block.bins.ravel(), self.feature * len(block.labels)
+        for _ in range(level, self.depth):
             places = start.take(node)
-            places += np.arange(size) if rows is None else rows
+            places += rows
             goes_right = cells.take(places) > self.cut.take(node)
             node = self.left.take(node)
             node += goes_right
         return node
 
+    def nodes_of(self, block: Block) -> np.ndarray:
+        """Where the block's rows end up."""
+        size = len(block.labels)
+        node = np.broadcast_to(self._nodes_below(block, 0, _COMPARED_LEVELS), size).astype(np.intp)
+        if self.depth <= _COMPARED_LEVELS:
+            return node
+        return self._followed(block, np.arange(size), node, _COMPARED_LEVELS)
+
+    def router(self, bins: int) -> Callable[[Block, np.ndarray, np.ndarray], np.ndarray]:
+        """Like ``nodes_of`` for some rows, but faster, given the block's ``_above_cuts``."""
+        tests, by_path = [], np.zeros(1, np.intp)
+        for _ in range(min(self.depth, _BITMAP_LEVELS)):
+            tests.append(self.feature[by_path] * bins + np.minimum(self.cut[by_path], bins - 1))
+            left = self.left[by_path]
+            by_path = np.r_[left, left + (left != by_path)]
+
+        def route(block: Block, above: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            on_path = np.empty((max(len(by_path) // 2, 1), above.shape[1]), np.uint8)
+            on_path[0], turns = 255, []
+            for test in tests:
+                here, turning = on_path[: len(test)], above.take(test, axis=0)
+                turning &= here
+                turns.append(np.bitwise_or.reduce(turning))
+                if len(turns) < len(tests):
+                    here ^= turning
+                    on_path[len(test) : 2 * len(test)] = turning
+            path = np.zeros(len(block.labels), np.uint8)
+            for turn in reversed(turns):
+                path += path
+                path += np.unpackbits(turn, count=len(path))
+            return self._followed(block, rows, by_path.take(path.take(rows)), len(tests))
+
+        return route
+
     def grown(
         self,
         histogram: np.ndarray,
@@ -143,26 +187,35 @@ class Forest:
         return chances.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.int32)
 
     def _count(self, growing: Broadcast, blocks: Iterable[Block]) -> Iterator[tuple]:
-        """Per tree, the filled cells of a task's histogram."""
-        blocks, copies_by_draw = list(blocks), self._copies_by_draw()
+        """Count a task's blocks, as many at a time as there is room for the bitmaps of."""
+        bitmap_bytes = self.features * self.bins * BLOCK_ROWS // 8
+        for some in batched(blocks, max(_TASK_BITMAP_BYTES // bitmap_bytes, 1)):
+            yield from self._count_together(growing, some)
+
+    def _count_together(self, growing: Broadcast, blocks: Iterable[Block]) -> Iterator[tuple]:
+        """Per tree, the filled cells of the blocks' histogram."""
+        copies_by_draw, cell = self._copies_by_draw(), np.min_scalar_type(2 * self.bins)
         least_draw = int(copies_by_draw.searchsorted(1))
+        prepared = [
+            (block, _above_cuts(block, self.bins), block.bins + block.labels * cell.type(self.bins))
+            for block in blocks
+        ]
         for number, fields in growing.value.items():
             tree = Tree(**fields)
-            offered = self._offered(number, tree)
+            offered, route = self._offered(number, tree), tree.router(self.bins)
             node_cells, first = self.offered * self.bins * 2, tree.frontier[0]
             # Rows in finished leaves are counted in a spare node ahead of the frontier.
             place = np.maximum(np.arange(len(tree.left)) - first + 1, 0)
             features, starts = offered[place - 1].T, place * node_cells
             counts = np.zeros((len(offered) + 1) * node_cells, np.int32)
-            for block in blocks:
-                size, cells = len(block.labels), block.bins.ravel()
+            for block, above, cells in prepared:
+                size = len(block.labels)
                 bits = self._random(number, *block.key).bit_generator.random_raw(size // 4 + 1)
                 draws = bits.view(np.uint16)[:size]
                 rows = np.flatnonzero(draws >= least_draw)
                 copies = copies_by_draw.take(draws.take(rows))
-                node = tree.nodes_of(block, rows)
+                node = route(block, above, rows)
                 start = starts.take(node)
-                start += block.labels.take(rows) * np.intp(self.bins)
                 for slot, feature in enumerate(features):
                     places = (feature * size).take(node)
                     places += rows
@@ -281,7 +334,7 @@ class Boosting:
         try:
             for step in self.tree_weights[:-1]:
                 earlier, scored = scored, scored.map(partial(self._advance, trees[-1], step))
-                scored.persist(StorageLevel.MEMORY_AND_DISK)
+                scored.persist(BLOCK_STORAGE)
                 if len(trees) % _CHECKPOINT_ROUNDS == 0:
                     scored.checkpoint()
                 trees.append(self._next_tree(scored))
