@@ -2,8 +2,8 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from returnrisk.errors import TrainingDataError
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, likelier_class
-from returnrisk.models.ensembles import fit_binned
+from returnrisk.models.ensembles import fit_binned, fit_binned_forests
 from returnrisk.models.prepare import ClassCounts, Medians, Scale, filled, fit_scaling
 from returnrisk.models.splits import FOLDS, SEED, STANDS_FOR, TEST_SHARE, bounded_sample
 from returnrisk.operators.review import PREDICTION, PROBABILITY, apply_threshold
 from returnrisk.schemas import FIRST_RETURN, LABEL, PREDICTORS, require_columns
 from returnrisk.scratch import materialize, shared_folder
-from returnrisk.session import small_table
+from returnrisk.session import concurrently, small_table
 
 LOGISTIC, FOREST, BOOSTED = "logistic", "forest", "boosted"
 KINDS = (LOGISTIC, FOREST, BOOSTED)
@@ -239,22 +239,16 @@ def lay_out(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return materialize(rows.repartition(tasks, order).sortWithinPartitions(order))
 
 
-def fit_model(
+def _fit(
     kind: str,
     train: DataFrame,
     counts: ClassCounts,
     predictors: Predictors,
-    settings: TrainingSettings = TrainingSettings(),
-    side_by_side: int = 1,
-) -> FraudModel:
-    """Fit one of ``KINDS``, with both classes weighing equally in total.
-
-    ``train`` is a part of what ``lay_out`` stored, with the given class ``counts``; it is neither
-    counted nor shuffled again. ``side_by_side`` is the number of such fits that share the cluster.
-    """
-    if kind not in KINDS:
-        raise ValueError(f"Unknown model {kind!r}; choose from {KINDS}")
-    spark = train.sparkSession
+    variants: Sequence[TrainingSettings],
+    side_by_side: int,
+) -> list[FraudModel]:
+    """A model for each of the ``variants``. Only forests have several, one per depth."""
+    spark, settings = train.sparkSession, variants[0]
     counts.require_both()
     # With a checkpoint folder set, MLlib cuts the lineage of long fits there.
     shared_folder(spark)
@@ -265,22 +259,59 @@ def fit_model(
         train = materialize(bounded_sample(train, counts, size, settings.seed))
         weight *= F.col(STANDS_FOR)
     label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-    estimator = _estimator(kind, settings, counts.total, len(predictors.names))
-    estimator.setFeaturesCol("_vector").setWeightCol("weight")
+    estimators = [_estimator(kind, one, counts.total, len(predictors.names)) for one in variants]
+    for estimator in estimators:
+        estimator.setFeaturesCol("_vector").setWeightCol("weight")
     tasks = _task_count(spark, kind, size, side_by_side)
     if kind in TREE_KINDS and size > BINNED_FIT_ROWS:
         named = zip(predictors.names, predictors.values())
         values = [value.cast("double").alias(name) for name, value in named]
-        fitted = fit_binned(estimator, train.select(label, weight.alias("weight"), *values), tasks)
+        instances = train.select(label, weight.alias("weight"), *values)
+        if len(estimators) > 1:
+            models = fit_binned_forests(estimators, instances, tasks)
+        else:
+            models = [fit_binned(estimators[0], instances, tasks)]
     else:
         vector = predictors.vector.alias("_vector")
         instances = train.select(label, weight.alias("weight"), vector).coalesce(tasks)
         if kind == BOOSTED:
             # Each of its hundreds of jobs would otherwise carry the whole scan along.
             instances = instances.checkpoint()
-        fitted = estimator.fit(instances)
-    fitted.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-    return FraudModel(kind, fitted, predictors, counts)
+        models = concurrently(spark, [partial(one.fit, instances) for one in estimators])
+    for fitted in models:
+        fitted.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+    return [FraudModel(kind, fitted, predictors, counts) for fitted in models]
+
+
+def fit_model(
+    kind: str,
+    train: DataFrame,
+    counts: ClassCounts,
+    predictors: Predictors,
+    settings: TrainingSettings = TrainingSettings(),
+    side_by_side: int = 1,
+) -> FraudModel:
+    """Fit one of ``KINDS``, with both classes weighing equally in total.
+
+    ``train`` is a part of what ``lay_out`` stored, with the given class ``counts``; it is neither
+    counted nor shuffled again. ``side_by_side`` is the number of such fits that share the cluster.
+    """
+    if kind not in KINDS:
+        raise ValueError(f"Unknown model {kind!r}; choose from {KINDS}")
+    return _fit(kind, train, counts, predictors, [settings], side_by_side)[0]
+
+
+def fit_forests(
+    depths: Sequence[int],
+    train: DataFrame,
+    counts: ClassCounts,
+    predictors: Predictors,
+    settings: TrainingSettings = TrainingSettings(),
+    side_by_side: int = 1,
+) -> dict[int, FraudModel]:
+    """The forest that ``fit_model`` gives at each of the ``depths``. Large ones share passes."""
+    variants = [replace(settings, forest_depth=depth) for depth in depths]
+    return dict(zip(depths, _fit(FOREST, train, counts, predictors, variants, side_by_side)))
 
 
 def feature_importance(

@@ -5,7 +5,7 @@ The result is an ordinary MLlib model, so it is scored, saved and explained like
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -112,8 +112,10 @@ def _as_model(
         return model.load(path)
 
 
-def fit_binned(estimator: Ensemble, instances: DataFrame, tasks: int) -> EnsembleModel:
-    """Fit on all ``instances``: a 0/1 ``label``, its class's ``weight``, and the predictors."""
+def _grow(
+    estimator: Ensemble, instances: DataFrame, tasks: int
+) -> Callable[[Ensemble], EnsembleModel]:
+    """Grow the trees. The result makes a model of them, down to a given estimator's depth."""
     spark = instances.sparkSession
     shared_folder(spark)
     by_class = dict(instances.groupBy("label").agg(F.max("weight")).collect())
@@ -131,7 +133,28 @@ def fit_binned(estimator: Ensemble, instances: DataFrame, tasks: int) -> Ensembl
         nodes_of, weights = _forest_nodes, [1.0] * count
     blocks = binned_blocks(rows, edges, tasks).persist(BLOCK_STORAGE)
     try:
-        trees = [nodes_of(method, tree, edges) for tree in method.fit(blocks)]
+        trees = method.fit(blocks)
     finally:
         blocks.unpersist()
-    return _as_model(spark, estimator, trees, weights, len(edges))
+
+    def model(wanted: Ensemble) -> EnsembleModel:
+        nodes = [nodes_of(method, tree.cut_back(wanted.getMaxDepth()), edges) for tree in trees]
+        return _as_model(spark, wanted, nodes, weights, len(edges))
+
+    return model
+
+
+def fit_binned(estimator: Ensemble, instances: DataFrame, tasks: int) -> EnsembleModel:
+    """Fit on all ``instances``: a 0/1 ``label``, its class's ``weight``, and the predictors."""
+    return _grow(estimator, instances, tasks)(estimator)
+
+
+def fit_binned_forests(
+    estimators: Sequence[RandomForestClassifier], instances: DataFrame, tasks: int
+) -> list[RandomForestClassificationModel]:
+    """What ``fit_binned`` gives for each of some forests that differ only in their depth.
+
+    No draw or split depends on the levels below it, so all are tops of the deepest forest.
+    """
+    deepest = max(estimators, key=RandomForestClassifier.getMaxDepth)
+    return list(map(_grow(deepest, instances, tasks), estimators))

@@ -158,6 +158,28 @@ class Tree:
             self.depth + 1,
         )
 
+    def cut_back(self, depth: int) -> "Tree":
+        """The tree as it was before it grew beyond ``depth``."""
+        if depth >= self.depth:
+            return self
+        frontier = np.zeros(1, np.intp)
+        for _ in range(depth):
+            splits = np.count_nonzero(self.left[frontier] != frontier)
+            frontier = frontier[-1] + 1 + np.arange(2 * splits)
+
+        def ended(old: np.ndarray, of_leaves) -> np.ndarray:
+            return np.r_[old[: frontier[0]], np.full(len(frontier), of_leaves, old.dtype)]
+
+        return Tree(
+            ended(self.feature, 0),
+            ended(self.cut, _NO_CUT),
+            ended(self.left, frontier),
+            ended(self.gain, 0),
+            self.sums[: frontier[-1] + 1],
+            frontier,
+            depth,
+        )
+
 
 @dataclass(frozen=True)
 class Forest:
