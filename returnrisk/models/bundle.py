@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from returnrisk.errors import SourceError
 from returnrisk.models.classifiers import BOOSTED, FOREST, LOGISTIC, FraudModel, Predictors
 from returnrisk.models.prepare import ClassCounts, Scale
+from returnrisk.models.votes import saved_nodes
 from returnrisk.operators.features import FeatureRules
 from returnrisk.session import small_table
 from returnrisk.sources.files import SharedPath
@@ -88,7 +89,10 @@ def load_bundle(store: Store, name: str = BUNDLE) -> FraudModel:
     predictors = Predictors(manifest["medians"], tuple(manifest["predictors"]), scaling or None)
     counts = manifest.get("train_counts") and ClassCounts(*manifest["train_counts"])
     rules = manifest.get("feature_rules")
-    return FraudModel(manifest["kind"], classifier, predictors, counts, rules)
+    model = FraudModel(manifest["kind"], classifier, predictors, counts, rules)
+    if model.has_large_trees:
+        classifier.nodes = saved_nodes(store.spark, str(folder / "classifier"))
+    return model
 
 
 def learned_rules(model: FraudModel) -> tuple[FeatureRules, float | None]:

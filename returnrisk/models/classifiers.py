@@ -1,7 +1,7 @@
 """The three class-weighted fraud classifiers, as MLlib models."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -21,6 +21,7 @@ from returnrisk.functions.decisions import DEFAULT_THRESHOLD, likelier_class
 from returnrisk.models.ensembles import fit_binned, fit_binned_forests
 from returnrisk.models.prepare import ClassCounts, Medians, Scale, filled, fit_scaling
 from returnrisk.models.splits import FOLDS, SEED, STANDS_FOR, TEST_SHARE, bounded_sample
+from returnrisk.models.votes import batch_scorer
 from returnrisk.operators.review import PREDICTION, PROBABILITY, apply_threshold
 from returnrisk.schemas import FIRST_RETURN, LABEL, PREDICTORS, require_columns
 from returnrisk.scratch import materialize, shared_folder
@@ -153,17 +154,34 @@ class FraudModel:
     train_counts: ClassCounts | None = None
     feature_rules: Mapping | None = None
 
-    def with_probabilities(self, rows: DataFrame, vectors: Mapping[str, Column]) -> DataFrame:
-        """Add the fraud probability of each of the predictors' ``vectors``, under its name."""
+    @property
+    def has_large_trees(self) -> bool:
+        return self.kind in TREE_KINDS and sum(self.train_counts or ()) > BINNED_FIT_ROWS
+
+    @cached_property
+    def _batch_scorer(self) -> Callable[[Column], Column] | None:
+        if (nodes := getattr(self.classifier, "nodes", None)) is None:
+            return None
+        steps = self.classifier.treeWeights if self.kind == BOOSTED else None
+        return batch_scorer(nodes, len(self.predictors.names), steps)
+
+    def with_probabilities(
+        self, rows: DataFrame, typical: Mapping[str, Sequence[str]]
+    ) -> DataFrame:
+        """Add a fraud probability per name, with its ``typical`` predictors at their medians."""
         require_columns(rows.columns, self.predictors.inputs, "The scoring input")
         rows = _on_all_cores(rows) if self.kind in TREE_KINDS else rows
-        for name, vector in vectors.items():
-            scored = self.classifier.transform(rows.withColumn("_vector", vector)).drop("_vector")
-            rows = scored.withColumn(name, vector_to_array("_chances")[1]).drop("_chances")
+        for name, fixed in typical.items():
+            if scorer := self._batch_scorer:
+                rows = rows.withColumn(name, scorer(F.array(*self.predictors.values(*fixed))))
+            else:
+                vectors = rows.withColumn("_vector", self.predictors.vector_at_typical(*fixed))
+                scored = self.classifier.transform(vectors).drop("_vector")
+                rows = scored.withColumn(name, vector_to_array("_chances")[1]).drop("_chances")
         return rows
 
     def with_probability(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
-        return self.with_probabilities(rows, {name: self.predictors.vector})
+        return self.with_probabilities(rows, {name: ()})
 
     def score(self, rows: DataFrame, threshold: Column | float = DEFAULT_THRESHOLD) -> DataFrame:
         """Add ``fraud_probability``, and ``fraud_prediction`` from the threshold upwards."""

@@ -1,6 +1,7 @@
 """Fitting MLlib's tree ensembles from binned blocks, which suits large tables.
 
-The result is an ordinary MLlib model, so it is scored, saved and explained like any other.
+The result is an ordinary MLlib model, so it is saved and explained like any other. It keeps the
+table of its ``nodes``, from which ``returnrisk.models.votes`` scores rows in batches.
 """
 
 import json
@@ -93,7 +94,7 @@ def _as_model(
         for number, weight in enumerate(weights)
     ]
     numbers = np.arange(len(trees), dtype=np.int32).repeat([len(tree) for tree in trees])
-    nodes = spark.createDataFrame(pa.concat_tables(trees).append_column("treeID", [numbers]))
+    nodes = pa.concat_tables(trees).append_column("treeID", [numbers])
     node = """struct(
         id, prediction, impurity, impurityStats, rawCount, if(leftChild < 0, -1D, gain) AS gain,
         leftChild, rightChild,
@@ -108,8 +109,10 @@ def _as_model(
         small_table(spark, [[whole]], {"value": "string"}).write.text(f"{path}/metadata")
         columns = {"treeID": "int", "metadata": "string", "weights": "double"}
         small_table(spark, members, columns).coalesce(1).write.parquet(f"{path}/treesMetadata")
-        nodes.selectExpr("treeID", node).write.parquet(f"{path}/data")
-        return model.load(path)
+        spark.createDataFrame(nodes).selectExpr("treeID", node).write.parquet(f"{path}/data")
+        loaded = model.load(path)
+    loaded.nodes = nodes
+    return loaded
 
 
 def _grow(

@@ -55,8 +55,8 @@ def predictor_effects(model: FraudModel, rows: DataFrame, keys: Sequence[str]) -
     row, so the much larger output is never shuffled.
     """
     predictors = model.predictors
-    variants = {f"_at_{name}": predictors.vector_at_typical(name) for name in predictors.names}
-    scored = model.with_probabilities(rows, {PROBABILITY: predictors.vector, **variants})
+    variants = {f"_at_{name}": [name] for name in predictors.names}
+    scored = model.with_probabilities(rows, {PROBABILITY: [], **variants})
 
     def reason(name: str) -> Column:
         at_typical = F.col(f"_at_{name}")

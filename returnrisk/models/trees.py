@@ -31,10 +31,10 @@ _COMPARED_LEVELS = 6
 # Many trees share those comparisons as bitmaps. A row's turns on so many levels fit in a byte.
 _BITMAP_LEVELS = 7
 _TASK_BITMAP_BYTES = 160 << 20
-_NO_CUT = np.iinfo(np.int32).max
+NO_CUT = np.iinfo(np.int32).max
 
 
-def _above_cuts(block: Block, bins: int) -> np.ndarray:
+def above_cuts(block: Block, bins: int) -> np.ndarray:
     """A line per predictor and cut, with a bit per row that is set if its bin is above the cut."""
     cuts = np.arange(bins).astype(block.bins.dtype)[:, None]
     return np.vstack([np.packbits(line > cuts, axis=1) for line in block.bins])
@@ -59,7 +59,7 @@ class Tree:
     @classmethod
     def root(cls, sums: np.ndarray) -> "Tree":
         first = np.zeros(1, np.intp)
-        return cls(first, np.full(1, _NO_CUT, np.int32), first, np.zeros(1), sums[None], first, 0)
+        return cls(first, np.full(1, NO_CUT, np.int32), first, np.zeros(1), sums[None], first, 0)
 
     def _nodes_below(self, block: Block, node: int, levels: int) -> np.ndarray | np.uint8:
         if not levels or (left := int(self.left[node])) == node:
@@ -90,7 +90,7 @@ class Tree:
         return self._followed(block, np.arange(size), node, _COMPARED_LEVELS)
 
     def router(self, bins: int) -> Callable[[Block, np.ndarray, np.ndarray], np.ndarray]:
-        """Like ``nodes_of`` for some rows, but faster, given the block's ``_above_cuts``."""
+        """Like ``nodes_of`` for some rows, but faster, given the block's ``above_cuts``."""
         tests, by_path = [], np.zeros(1, np.intp)
         for _ in range(min(self.depth, _BITMAP_LEVELS)):
             tests.append(self.feature[by_path] * bins + np.minimum(self.cut[by_path], bins - 1))
@@ -150,7 +150,7 @@ class Tree:
 
         return Tree(
             extended(self.feature, offered[split, slot], 0),
-            extended(self.cut, cut, _NO_CUT),
+            extended(self.cut, cut, NO_CUT),
             extended(self.left, children[::2], children),
             extended(self.gain, gains[split].max(axis=1), 0),
             np.vstack([self.sums, halves.reshape(-1, len(weight))]),
@@ -172,7 +172,7 @@ class Tree:
 
         return Tree(
             ended(self.feature, 0),
-            ended(self.cut, _NO_CUT),
+            ended(self.cut, NO_CUT),
             ended(self.left, frontier),
             ended(self.gain, 0),
             self.sums[: frontier[-1] + 1],
@@ -219,7 +219,7 @@ class Forest:
         copies_by_draw, cell = self._copies_by_draw(), np.min_scalar_type(2 * self.bins)
         least_draw = int(copies_by_draw.searchsorted(1))
         prepared = [
-            (block, _above_cuts(block, self.bins), block.bins + block.labels * cell.type(self.bins))
+            (block, above_cuts(block, self.bins), block.bins + block.labels * cell.type(self.bins))
             for block in blocks
         ]
         for number, fields in growing.value.items():
