@@ -39,6 +39,8 @@ _MAX_TASK_ROWS = {LOGISTIC: 1_000_000, FOREST: 1_000_000, BOOSTED: 4_000_000}
 # Larger fits grow their trees from binned blocks. MLlib's own fit starts sooner, but is slower
 # per row and reads 1.5 KB for each in every pass of a forest.
 BINNED_FIT_ROWS = 100_000
+# Starting a task takes about as long as a boosting pass over so many binned rows.
+_MIN_BINNED_BOOSTING_ROWS = 750_000
 
 # A smaller sample could miss a class by chance.
 _MIN_FIT_ROWS = 100
@@ -241,7 +243,9 @@ def _estimator(
 
 def _task_count(spark: SparkSession, kind: str, rows: int, side_by_side: int) -> int:
     cores = math.ceil(spark.sparkContext.defaultParallelism / side_by_side)
-    worthwhile = min(math.ceil(rows / _MIN_TASK_ROWS[kind]), cores)
+    binned_boosting = kind == BOOSTED and rows > BINNED_FIT_ROWS
+    least = _MIN_BINNED_BOOSTING_ROWS if binned_boosting else _MIN_TASK_ROWS[kind]
+    worthwhile = min(math.ceil(rows / least), cores)
     waves = math.ceil(rows / (_MAX_TASK_ROWS[kind] * cores))
     return max(worthwhile * waves, 1)
 

@@ -5,6 +5,7 @@ counts decide the splits. Bootstrap draws and node numbers are computed again in
 row takes the same few bytes however many trees there are.
 """
 
+import gc
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator
@@ -31,13 +32,39 @@ _COMPARED_LEVELS = 6
 # Many trees share those comparisons as bitmaps. A row's turns on so many levels fit in a byte.
 _BITMAP_LEVELS = 7
 _TASK_BITMAP_BYTES = 160 << 20
+# Up to this size, a new histogram for every block is faster than adding to the old one row by row.
+_SMALL_HISTOGRAM_CELLS = 20_000
+# Far more objects than a pass makes, and far fewer than imported libraries hold.
+_LIBRARY_OBJECTS = 20_000
 NO_CUT = np.iinfo(np.int32).max
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that exist. Not checking them halves the time."""
+    return values.take(places, mode="wrap")
+
+
+def _exempt_libraries_from_collection() -> None:
+    """A worker collects garbage after every task, which can take longer than a short pass."""
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def above_cuts(block: Block, bins: int) -> np.ndarray:
-    """A line per predictor and cut, with a bit per row that is set if its bin is above the cut."""
-    cuts = np.arange(bins).astype(block.bins.dtype)[:, None]
-    return np.vstack([np.packbits(line > cuts, axis=1) for line in block.bins])
+    """A line per predictor and cut, with a bit per row that is set if its bin is above the cut.
+
+    Bins are compared with all cuts at once, a binary digit at a time from the lowest up.
+    """
+    digits = (bins - 1).bit_length()
+    above = np.zeros((len(block.bins), 1 << digits, math.ceil(len(block.labels) / 8)), np.uint8)
+    for line, cuts in zip(block.bins, above):
+        for digit in range(digits):
+            half = 1 << digit
+            is_set = np.packbits(line & half != 0)
+            np.bitwise_and(cuts[:half], is_set, out=cuts[half : 2 * half])
+            cuts[:half] |= is_set
+    return above[:, :bins].reshape(len(above) * bins, -1)
 
 
 @dataclass(frozen=True)
@@ -61,12 +88,17 @@ class Tree:
         first = np.zeros(1, np.intp)
         return cls(first, np.full(1, NO_CUT, np.int32), first, np.zeros(1), sums[None], first, 0)
 
-    def _nodes_below(self, block: Block, node: int, levels: int) -> np.ndarray | np.uint8:
+    def _marks_below(
+        self, block: Block, marks: np.ndarray, node: int = 0, levels: int = _COMPARED_LEVELS
+    ) -> np.ndarray | np.uint8:
         if not levels or (left := int(self.left[node])) == node:
-            return np.uint8(node)
-        low = self._nodes_below(block, left, levels - 1)
+            return np.uint8(marks[node])
+        low = self._marks_below(block, marks, left, levels - 1)
+        high = self._marks_below(block, marks, left + 1, levels - 1)
+        if low.ndim == high.ndim == 0 and low == high:
+            return low
         found = (block.bins[self.feature[node]] > int(self.cut[node])).view(np.uint8)
-        found *= self._nodes_below(block, left + 1, levels - 1) - low
+        found *= np.subtract(high, low)
         found += low
         return found
 
@@ -74,21 +106,32 @@ class Tree:
         """Where ``rows`` end up that are in ``node`` at ``level``."""
         cells, start = block.bins.ravel(), self.feature * len(block.labels)
         for _ in range(level, self.depth):
-            places = start.take(node)
+            places = _at(start, node)
             places += rows
-            goes_right = cells.take(places) > self.cut.take(node)
-            node = self.left.take(node)
+            goes_right = _at(cells, places) > _at(self.cut, node)
+            node = _at(self.left, node)
             node += goes_right
         return node
 
     def nodes_of(self, block: Block) -> np.ndarray:
         """Where the block's rows end up."""
-        size = len(block.labels)
-        node = np.broadcast_to(self._nodes_below(block, 0, _COMPARED_LEVELS), size).astype(np.intp)
+        size, numbers = len(block.labels), np.arange(len(self.left))
+        node = np.broadcast_to(self._marks_below(block, numbers), size).astype(np.intp)
         if self.depth <= _COMPARED_LEVELS:
             return node
         return self._followed(block, np.arange(size), node, _COMPARED_LEVELS)
 
+    def rows_in(self, block: Block, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that end up in one of the ``leaves``, and that one's place among them."""
+        marks = np.zeros(len(self.left), np.intp)
+        marks[leaves] = np.arange(len(leaves)) + 1
+        if self.depth <= _COMPARED_LEVELS:
+            found = np.broadcast_to(self._marks_below(block, marks), len(block.labels))
+        else:
+            found = _at(marks, self.nodes_of(block))
+        rows = np.flatnonzero(found > 0)
+        return rows, _at(found, rows).astype(np.intp) - 1
+
     def router(self, bins: int) -> Callable[[Block, np.ndarray, np.ndarray], np.ndarray]:
         """Like ``nodes_of`` for some rows, but faster, given the block's ``above_cuts``."""
         tests, by_path = [], np.zeros(1, np.intp)
@@ -111,7 +154,7 @@ class Tree:
             for turn in reversed(turns):
                 path += path
                 path += np.unpackbits(turn, count=len(path))
-            return self._followed(block, rows, by_path.take(path.take(rows)), len(tests))
+            return self._followed(block, rows, _at(by_path, _at(path, rows)), len(tests))
 
         return route
 
@@ -204,9 +247,9 @@ class Forest:
     def _copies_by_draw(self) -> np.ndarray:
         """How often a row is in a tree's sample, for each value of a 16-bit draw."""
         if not self.bootstrap:
-            return np.ones(2**16, np.int32)
+            return np.ones(2**16, np.uint8)
         chances = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
-        return chances.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.int32)
+        return chances.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
     def _count(self, growing: Broadcast, blocks: Iterable[Block]) -> Iterator[tuple]:
         """Count a task's blocks, as many at a time as there is room for the bitmaps of."""
@@ -225,26 +268,33 @@ class Forest:
         for number, fields in growing.value.items():
             tree = Tree(**fields)
             offered, route = self._offered(number, tree), tree.router(self.bins)
-            node_cells, first = self.offered * self.bins * 2, tree.frontier[0]
             # Rows in finished leaves are counted in a spare node ahead of the frontier.
-            place = np.maximum(np.arange(len(tree.left)) - first + 1, 0)
-            features, starts = offered[place - 1].T, place * node_cells
-            counts = np.zeros((len(offered) + 1) * node_cells, np.int32)
+            place = np.maximum(np.arange(len(tree.left)) - tree.frontier[0] + 1, 0)
+            slot_cells = (len(offered) + 1) * 2 * self.bins
+            features = offered[place - 1].T
+            starts = (place * 2 * self.bins).astype(np.min_scalar_type(slot_cells))
+            counts = np.zeros((self.offered, slot_cells), np.int32)
+            is_small = slot_cells <= _SMALL_HISTOGRAM_CELLS
             for block, above, cells in prepared:
                 size = len(block.labels)
                 bits = self._random(number, *block.key).bit_generator.random_raw(size // 4 + 1)
                 draws = bits.view(np.uint16)[:size]
                 rows = np.flatnonzero(draws >= least_draw)
-                copies = copies_by_draw.take(draws.take(rows))
+                copies = _at(copies_by_draw, _at(draws, rows))
+                copies = copies.astype(float if is_small else np.int32)
                 node = route(block, above, rows)
-                start = starts.take(node)
-                for slot, feature in enumerate(features):
-                    places = (feature * size).take(node)
+                start = _at(starts, node)
+                for feature, slot in zip(features, counts):
+                    places = _at(feature * size, node)
                     places += rows
-                    np.add(start, cells.take(places), out=places)
-                    np.add.at(counts[slot * self.bins * 2 :], places, copies)
-            filled = np.flatnonzero(counts[node_cells:] > 0).astype(np.int32)
-            yield number, (filled, counts[node_cells:][filled])
+                    places[:] = start + _at(cells, places)
+                    if is_small:
+                        slot += np.bincount(places, copies, slot_cells).astype(np.int32)
+                    else:
+                        np.add.at(slot, places, copies)
+            by_node = counts.reshape(self.offered, -1, 2 * self.bins).swapaxes(0, 1)[1:].ravel()
+            filled = np.flatnonzero(by_node > 0).astype(np.int32)
+            yield number, (filled, by_node[filled])
 
     def _split(self, growing: Broadcast, counted: tuple[int, Iterable]) -> tuple[int, dict]:
         number, parts = counted
@@ -279,6 +329,12 @@ class Forest:
         return [trees[number] for number in range(self.trees)]
 
 
+def _total(parts: RDD) -> np.ndarray:
+    if parts.getNumPartitions() > _DIRECT_SUM_TASKS:
+        return parts.treeReduce(np.add)
+    return parts.reduce(np.add)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Boosting for log loss as in MLlib: a first tree for labels of -1 and 1, then gradients."""
@@ -300,42 +356,55 @@ class Boosting:
 
     def _advance(self, tree: Tree, step: float, scored: tuple) -> tuple[Block, np.ndarray]:
         block, margins = scored
-        leaves = tree.nodes_of(block)
-        change = (step * self.predictions(tree)).take(leaves)
+        change = _at(step * self.predictions(tree), tree.nodes_of(block))
         return block, change if margins is None else margins + change
 
+    def _targets(self, labels: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
+        """What the next tree should predict for each row, times the row's weight."""
+        signed = _at(self.class_weights * [-1.0, 1.0], labels)
+        if margins is None:
+            return signed
+        divisor = margins * (4 * labels.astype(np.int8) - 2)
+        with np.errstate(over="ignore"):
+            np.exp(divisor, out=divisor)
+        divisor += 1
+        signed *= 4
+        signed /= divisor
+        return signed
+
     def _count(self, tree: Tree, nodes: np.ndarray, scored: Iterable) -> Iterator[np.ndarray]:
-        starts = np.full(len(tree.left), -1)
-        starts[nodes] = np.arange(len(nodes)) * 2 * self.bins
+        _exempt_libraries_from_collection()
         # Targets are summed in the real part and rows counted in the imaginary one, in one go.
         sums = np.zeros((self.features, len(nodes) * 2 * self.bins), complex)
         for block, margins in scored:
-            start = starts.take(tree.nodes_of(block))
-            rows = np.flatnonzero(start >= 0)
-            labels = block.labels.take(rows).astype(np.intp)
-            start, target = start.take(rows) + labels * self.bins, 2.0 * labels - 1
-            if margins is not None:
-                with np.errstate(over="ignore"):
-                    target = 4 * target / (1 + np.exp(2 * target * margins.take(rows)))
-            target = target * self.class_weights.take(labels) + 1j
-            for feature, bins in enumerate(block.bins):
-                places = start + (bins.take(rows) if tree.depth else bins)
-                np.add.at(sums[feature], places, target)
+            rows, place = tree.rows_in(block, nodes)
+            labels = _at(block.labels, rows)
+            start = ((2 * place + labels) * self.bins).astype(np.min_scalar_type(sums.shape[1]))
+            target = self._targets(labels, None if margins is None else _at(margins, rows)) + 1j
+            for bins, own in zip(block.bins, sums):
+                place[:] = start + _at(bins, rows)
+                np.add.at(own, place, target)
         sums = sums.reshape(self.features, len(nodes), 2, self.bins)
         both = [sums.imag, sums.real.sum(axis=2, keepdims=True)]
         yield np.concatenate(both, axis=2).transpose(1, 0, 3, 2)
 
+    def _sum_targets(self, scored: Iterable) -> Iterator[np.ndarray]:
+        """By predictor and bin, over all rows."""
+        sums = np.zeros((self.features, self.bins))
+        for block, margins in scored:
+            target = self._targets(block.labels, margins)
+            sums += [np.bincount(bins, target, self.bins) for bins in block.bins]
+        yield sums
+
     def _histogram(self, scored: RDD, tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        parts = scored.mapPartitions(partial(self._count, tree, nodes))
-        if scored.getNumPartitions() > _DIRECT_SUM_TASKS:
-            return parts.treeReduce(np.add)
-        return parts.reduce(np.add)
+        return _total(scored.mapPartitions(partial(self._count, tree, nodes)))
+
+    def _next_tree(self, scored: RDD, histogram: np.ndarray) -> Tree:
+        """Grow a tree from the ``histogram`` of its root.
 
-    def _next_tree(self, scored: RDD) -> Tree:
-        """Of two siblings only the smaller is counted; the other is their parent less that one."""
+        Of two siblings only the smaller is counted; the other is their parent less that one.
+        """
         weight, target = np.r_[self.class_weights, 0], np.array([0.0, 0.0, 1.0])
-        tree = Tree.root(np.zeros(3))
-        histogram = self._histogram(scored, tree, tree.frontier)
         tree = Tree.root(histogram[0, 0].sum(axis=0))
         while tree.depth < self.depth and len(parents := tree.frontier):
             offered = np.tile(np.arange(self.features), (len(parents), 1))
@@ -352,14 +421,18 @@ class Boosting:
     def fit(self, blocks: RDD) -> list[Tree]:
         """Grow one tree after another, and keep each row's margin beside its block."""
         scored = earlier = blocks.map(lambda block: (block, None))
-        trees = [self._next_tree(scored)]
+        root = Tree.root(np.zeros(3))
+        at_root = self._histogram(scored, root, root.frontier)
+        trees = [self._next_tree(scored, at_root)]
         try:
             for step in self.tree_weights[:-1]:
                 earlier, scored = scored, scored.map(partial(self._advance, trees[-1], step))
                 scored.persist(BLOCK_STORAGE)
                 if len(trees) % _CHECKPOINT_ROUNDS == 0:
                     scored.checkpoint()
-                trees.append(self._next_tree(scored))
+                # Every root holds all rows, so only its targets change from round to round.
+                at_root[0, :, :, 2] = _total(scored.mapPartitions(self._sum_targets))
+                trees.append(self._next_tree(scored, at_root))
                 earlier.unpersist()
         finally:
             earlier.unpersist()

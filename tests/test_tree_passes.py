@@ -45,3 +45,40 @@ def test_a_boosting_pass_takes_few_but_bounded_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert classifiers._task_count(spark, classifiers.BOOSTED, 3_000_000 * cores, 1) == cores
     assert classifiers._task_count(spark, classifiers.BOOSTED, 40_000_000 * cores, 1) == 10 * cores
+
+
+def test_a_short_boosting_pass_is_not_divided(spark):
+    assert classifiers._task_count(spark, classifiers.BOOSTED, 400_000, 1) == 1
+
+
+@pytest.mark.parametrize("bins", [1, 2, 10, 64, 256, 300])
+def test_bitmaps_mark_the_rows_above_each_cut(bins):
+    cells = np.random.default_rng(bins).integers(0, bins, (3, 1001), np.min_scalar_type(bins - 1))
+    expected = np.packbits([line > cut for line in cells for cut in range(bins)], axis=1)
+    found = trees.above_cuts(Block((0, 0), np.zeros(1001, np.uint8), cells), bins)
+    assert np.array_equal(found, expected)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 9])
+def test_the_rows_of_chosen_leaves_are_found(blocks, grown, depth):
+    tree = grown[0].cut_back(depth)
+    leaves = tree.frontier[::3]
+    for block in blocks:
+        ends = tree.router(16)(block, trees.above_cuts(block, 16), np.arange(len(block.labels)))
+        rows, places = tree.rows_in(block, leaves)
+        assert np.array_equal(rows, np.flatnonzero(np.isin(ends, leaves)))
+        assert np.array_equal(leaves[places], ends[rows])
+
+
+def test_boosting_counts_the_rows_of_its_roots_once(spark, blocks):
+    depths = []
+
+    class Watched(trees.Boosting):
+        def _histogram(self, scored, tree, nodes):
+            depths.append(tree.depth)
+            return super()._histogram(scored, tree, nodes)
+
+    boosting = Watched(np.ones(2), 4, 16, depth=2, rounds=3, learning_rate=0.1, leaf_share=0.01)
+    fitted = boosting.fit(spark.sparkContext.parallelize(blocks, 1))
+    assert depths == [0, 1, 1, 1]
+    assert [tree.sums[0, :2].sum() for tree in fitted] == [5502] * 3
