@@ -1,7 +1,12 @@
 """Headed CSV lists of high-risk returns, for people who work in spreadsheets."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from pathlib import Path
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +56,29 @@ def _upload_line(cell: Callable[[str], Column], extras: str) -> Column:
     return csv.record_of(cells).alias("line")
 
 
+def _write_on_mounted_disk(ordered: DataFrame, root: Path) -> DataFrame:
+    """When computed, tasks put each run of lines in its file below ``root`` and pass on no rows.
+
+    Hadoop's writer can start several processes for each file on such a disk, and the application
+    then moves the files into place one by one. Here a task renames a file once it is whole, so
+    a repeated attempt replaces it with the same lines.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (export, upload), own in groupby(rows, lambda row: row[:2]):
+            folder = root / quote(export, safe="") / f"upload={quote(upload, safe='')}"
+            folder.mkdir(parents=True, exist_ok=True)
+            draft = folder / f".attempt-{TaskContext.get().taskAttemptId()}"
+            with draft.open("wb") as file:
+                file.writelines(row[2] for row in own)
+            draft.replace(folder / "part-00000.txt")
+        yield from ()
+
+    ended = F.concat_ws("", "line", F.lit("\n")).cast("binary")
+    return ordered.withColumn("line", ended).mapInArrow(write, ordered.schema)
+
+
 def export_uploads(
     flagged: DataFrame,
     store: Store,
@@ -86,6 +114,9 @@ def export_uploads(
     lines = body.union(headers).repartition(tasks, *folder)
     ordered = lines.sortWithinPartitions(*folder, "review_rank").drop("review_rank")
     root = store.path(UPLOAD_EXPORTS)
+    if (location := root.absolute()).startswith("file:"):
+        # The writer below is then left to clear the older exports first and to mark the end.
+        ordered = _write_on_mounted_disk(ordered, Path(location.removeprefix("file:")))
     replacing_writer(ordered).partitionBy(*folder).text(str(root))
     for name in root.names():
         if name.startswith("export="):
