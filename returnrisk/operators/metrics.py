@@ -145,14 +145,15 @@ def threshold_sweep(
     reached = F.when(score >= nearest * width, nearest).otherwise(nearest - 1)
     counts = scored.groupBy(*by, reached.alias("step")).agg(*_class_counts())
     ordered = group_window(by).orderBy("step")
-    from_here = ordered.rowsBetween(0, Window.unboundedFollowing)
+    # Spark would sum a frame from each step to the last anew for every step.
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     under = ordered.rowsBetween(Window.unboundedPreceding, -1)
     swept = dense_grid(counts, by, "step", steps + 1).select(
         *by,
         "step",
         (F.col("step") * width).alias("threshold"),
-        summed("frauds").over(from_here).alias("tp"),
-        summed("others").over(from_here).alias("fp"),
+        (summed("frauds").over(whole) - summed("frauds").over(under)).alias("tp"),
+        (summed("others").over(whole) - summed("others").over(under)).alias("fp"),
         summed("frauds").over(under).alias("fn"),
         summed("others").over(under).alias("tn"),
     )
