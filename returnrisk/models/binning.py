@@ -87,6 +87,11 @@ def bin_edges(rows: DataFrame, class_weights: np.ndarray, bins: int) -> list[np.
     return [np.array(edges) for _, edges in sorted(merged.collect())]
 
 
+def dealt_out(blocks: RDD, tasks: int) -> RDD:
+    """Each block goes to the task that its key names, wherever it was before."""
+    return blocks.keyBy(lambda block: sum(block.key)).partitionBy(tasks, int).values()
+
+
 def binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> RDD:
     """All ``rows`` as blocks, dealt out to ``tasks``. A value on an edge is in the lower bin."""
     cell = np.min_scalar_type(max(map(len, edges)))
@@ -103,9 +108,9 @@ def binned_blocks(rows: DataFrame, edges: Sequence[np.ndarray], tasks: int) -> R
                 columns = [[part], [number], [block.tobytes()]]
                 yield pa.record_batch(columns, names=["part", "number", "cells"])
 
-    def decode(row: Row) -> tuple[int, Block]:
+    def decode(row: Row) -> Block:
         cells = np.frombuffer(row.cells, cell).reshape(len(edges) + 1, -1)
-        return row.part + row.number, Block((row.part, row.number), cells[0], cells[1:])
+        return Block((row.part, row.number), cells[0], cells[1:])
 
     encoded = _packed(rows).mapInArrow(encode, "part long, number long, cells binary")
-    return encoded.rdd.map(decode).partitionBy(tasks, int).values()
+    return dealt_out(encoded.rdd.map(decode), tasks)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.errors import TrainingDataError
 from returnrisk.functions.decisions import DEFAULT_THRESHOLD, likelier_class
-from returnrisk.models.ensembles import fit_binned, fit_binned_forests
+from returnrisk.models.ensembles import fit_binned, fit_binned_forests, fit_binned_together
 from returnrisk.models.prepare import ClassCounts, Medians, Scale, filled, fit_scaling
 from returnrisk.models.splits import FOLDS, SEED, STANDS_FOR, TEST_SHARE, bounded_sample
 from returnrisk.models.votes import batch_scorer
@@ -261,6 +261,42 @@ def lay_out(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return materialize(rows.repartition(tasks, order).sortWithinPartitions(order))
 
 
+def _learned_rows(
+    train: DataFrame, counts: ClassCounts, settings: TrainingSettings
+) -> tuple[DataFrame, int]:
+    """The rows that a fit learns from, each with how many it ``stands_for``, and their number."""
+    counts.require_both()
+    size = min(counts.total, settings.max_fit_rows or counts.total)
+    if size == counts.total:
+        return train.withColumn(STANDS_FOR, F.lit(1.0)), size
+    # Stored first, or the fit's few tasks would have to scan the whole table themselves.
+    return materialize(bounded_sample(train, counts, size, settings.seed)), size
+
+
+def _label_and_weight(kind: str, counts: ClassCounts) -> list[Column]:
+    weight = counts.boosting_weight() if kind == BOOSTED else counts.balanced_weight()
+    label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
+    return [label, (weight * F.col(STANDS_FOR)).alias("weight")]
+
+
+def _unbinned(kind: str, rows: DataFrame, counts: ClassCounts, predictors: Predictors) -> DataFrame:
+    """The instances of a binned fit, with a column per predictor."""
+    named = zip(predictors.names, predictors.values())
+    values = [value.cast("double").alias(name) for name, value in named]
+    return rows.select(*_label_and_weight(kind, counts), *values)
+
+
+def _is_binned(counts: ClassCounts, settings: TrainingSettings) -> bool:
+    return min(counts.total, settings.max_fit_rows or counts.total) > BINNED_FIT_ROWS
+
+
+def _fraud_model(
+    kind: str, fitted: ProbabilisticClassificationModel, predictors: Predictors, counts: ClassCounts
+) -> FraudModel:
+    fitted.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+    return FraudModel(kind, fitted, predictors, counts)
+
+
 def _fit(
     kind: str,
     train: DataFrame,
@@ -271,38 +307,27 @@ def _fit(
 ) -> list[FraudModel]:
     """A model for each of the ``variants``. Only forests have several, one per depth."""
     spark, settings = train.sparkSession, variants[0]
-    counts.require_both()
+    train, size = _learned_rows(train, counts, settings)
     # With a checkpoint folder set, MLlib cuts the lineage of long fits there.
     shared_folder(spark)
-    weight = counts.boosting_weight() if kind == BOOSTED else counts.balanced_weight()
-    size = min(counts.total, settings.max_fit_rows or counts.total)
-    if size < counts.total:
-        # Stored first, or the fit's few tasks would have to scan the whole table themselves.
-        train = materialize(bounded_sample(train, counts, size, settings.seed))
-        weight *= F.col(STANDS_FOR)
-    label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
     estimators = [_estimator(kind, one, counts.total, len(predictors.names)) for one in variants]
     for estimator in estimators:
         estimator.setFeaturesCol("_vector").setWeightCol("weight")
     tasks = _task_count(spark, kind, size, side_by_side)
-    if kind in TREE_KINDS and size > BINNED_FIT_ROWS:
-        named = zip(predictors.names, predictors.values())
-        values = [value.cast("double").alias(name) for name, value in named]
-        instances = train.select(label, weight.alias("weight"), *values)
+    if kind in TREE_KINDS and _is_binned(counts, settings):
+        instances = _unbinned(kind, train, counts, predictors)
         if len(estimators) > 1:
             models = fit_binned_forests(estimators, instances, tasks)
         else:
             models = [fit_binned(estimators[0], instances, tasks)]
     else:
         vector = predictors.vector.alias("_vector")
-        instances = train.select(label, weight.alias("weight"), vector).coalesce(tasks)
+        instances = train.select(*_label_and_weight(kind, counts), vector).coalesce(tasks)
         if kind == BOOSTED:
             # Each of its hundreds of jobs would otherwise carry the whole scan along.
             instances = instances.checkpoint()
         models = concurrently(spark, [partial(one.fit, instances) for one in estimators])
-    for fitted in models:
-        fitted.setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-    return [FraudModel(kind, fitted, predictors, counts) for fitted in models]
+    return [_fraud_model(kind, fitted, predictors, counts) for fitted in models]
 
 
 def fit_model(
@@ -336,6 +361,31 @@ def fit_forests(
     return dict(zip(depths, _fit(FOREST, train, counts, predictors, variants, side_by_side)))
 
 
+def fit_tree_models(
+    train: DataFrame,
+    counts: ClassCounts,
+    predictors: Predictors,
+    settings: TrainingSettings = TrainingSettings(),
+    side_by_side: int = 1,
+) -> list[FraudModel]:
+    """What ``fit_model`` gives for each of ``TREE_KINDS``. Large ones share their binned rows."""
+    spark = train.sparkSession
+    if not _is_binned(counts, settings):
+        parts = (train, counts, predictors, settings, side_by_side)
+        return concurrently(spark, [partial(fit_model, kind, *parts) for kind in TREE_KINDS])
+    train, size = _learned_rows(train, counts, settings)
+    fits = [
+        (
+            _estimator(kind, settings, counts.total, len(predictors.names)),
+            _unbinned(kind, train, counts, predictors),
+            _task_count(spark, kind, size, side_by_side),
+        )
+        for kind in TREE_KINDS
+    ]
+    models = zip(TREE_KINDS, fit_binned_together(fits))
+    return [_fraud_model(kind, fitted, predictors, counts) for kind, fitted in models]
+
+
 def feature_importance(
     spark: SparkSession, models: Sequence[FraudModel], top: int | None = None
 ) -> DataFrame:

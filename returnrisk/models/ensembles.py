@@ -7,9 +7,11 @@ table of its ``nodes``, from which ``returnrisk.models.votes`` scores rows in ba
 import json
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -19,10 +21,10 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.models.binning import bin_edges, binned_blocks
+from returnrisk.models.binning import bin_edges, binned_blocks, dealt_out
 from returnrisk.models.trees import BLOCK_STORAGE, Boosting, Forest, Tree
 from returnrisk.scratch import scratch_path, scratch_scope, shared_folder
-from returnrisk.session import small_table
+from returnrisk.session import concurrently, small_table
 
 Ensemble = RandomForestClassifier | GBTClassifier
 EnsembleModel = RandomForestClassificationModel | GBTClassificationModel
@@ -115,16 +117,28 @@ def _as_model(
     return loaded
 
 
+def _class_weights(instances: DataFrame) -> np.ndarray:
+    by_class = dict(instances.groupBy("label").agg(F.max("weight")).collect())
+    return np.array([by_class[0], by_class[1]])
+
+
+def _binned(
+    instances: DataFrame, class_weights: np.ndarray, bins: int, tasks: int
+) -> tuple[list[np.ndarray], RDD]:
+    rows = instances.select(F.col("label").cast("int"), *instances.drop("label", "weight").columns)
+    edges = bin_edges(rows, class_weights, bins)
+    return edges, binned_blocks(rows, edges, tasks)
+
+
 def _grow(
-    estimator: Ensemble, instances: DataFrame, tasks: int
+    spark: SparkSession,
+    estimator: Ensemble,
+    class_weights: np.ndarray,
+    edges: Sequence[np.ndarray],
+    blocks: RDD,
 ) -> Callable[[Ensemble], EnsembleModel]:
     """Grow the trees. The result makes a model of them, down to a given estimator's depth."""
-    spark = instances.sparkSession
     shared_folder(spark)
-    by_class = dict(instances.groupBy("label").agg(F.max("weight")).collect())
-    class_weights = np.array([by_class[0], by_class[1]])
-    rows = instances.select(F.col("label").cast("int"), *instances.drop("label", "weight").columns)
-    edges = bin_edges(rows, class_weights, estimator.getMaxBins())
     shape = (class_weights, len(edges), max(map(len, edges)) + 1, estimator.getMaxDepth())
     if isinstance(estimator, GBTClassifier):
         leaf_share = estimator.getMinWeightFractionPerNode()
@@ -134,7 +148,7 @@ def _grow(
         count, offered = estimator.getNumTrees(), int(estimator.getFeatureSubsetStrategy())
         method = Forest(*shape, count, offered, estimator.getSeed(), estimator.getBootstrap())
         nodes_of, weights = _forest_nodes, [1.0] * count
-    blocks = binned_blocks(rows, edges, tasks).persist(BLOCK_STORAGE)
+    blocks.persist(BLOCK_STORAGE)
     try:
         trees = method.fit(blocks)
     finally:
@@ -147,9 +161,37 @@ def _grow(
     return model
 
 
+def _bin_and_grow(
+    estimator: Ensemble, instances: DataFrame, tasks: int
+) -> Callable[[Ensemble], EnsembleModel]:
+    weights = _class_weights(instances)
+    edges, blocks = _binned(instances, weights, estimator.getMaxBins(), tasks)
+    return _grow(instances.sparkSession, estimator, weights, edges, blocks)
+
+
 def fit_binned(estimator: Ensemble, instances: DataFrame, tasks: int) -> EnsembleModel:
     """Fit on all ``instances``: a 0/1 ``label``, its class's ``weight``, and the predictors."""
-    return _grow(estimator, instances, tasks)(estimator)
+    return _bin_and_grow(estimator, instances, tasks)(estimator)
+
+
+def fit_binned_together(fits: Sequence[tuple[Ensemble, DataFrame, int]]) -> list[EnsembleModel]:
+    """What ``fit_binned`` gives for each of the ``fits``, with the rows binned only once.
+
+    They must have the same rows and number of bins, and weights that differ only by a factor.
+    """
+    first, instances, first_tasks = fits[0]
+    spark = instances.sparkSession
+    weights = concurrently(spark, [partial(_class_weights, own) for _, own, _ in fits])
+    edges, blocks = _binned(instances, weights[0], first.getMaxBins(), first_tasks)
+
+    def fitted(estimator: Ensemble, class_weights: np.ndarray, own: RDD) -> EnsembleModel:
+        return _grow(spark, estimator, class_weights, edges, own)(estimator)
+
+    growths = [
+        partial(fitted, estimator, class_weights, dealt_out(blocks, tasks))
+        for (estimator, _, tasks), class_weights in zip(fits, weights)
+    ]
+    return concurrently(spark, growths)
 
 
 def fit_binned_forests(
@@ -160,4 +202,4 @@ def fit_binned_forests(
     No draw or split depends on the levels below it, so all are tops of the deepest forest.
     """
     deepest = max(estimators, key=RandomForestClassifier.getMaxDepth)
-    return list(map(_grow(deepest, instances, tasks), estimators))
+    return list(map(_bin_and_grow(deepest, instances, tasks), estimators))

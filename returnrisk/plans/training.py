@@ -14,7 +14,6 @@ from returnrisk.models.classifiers import (
     BOOSTED,
     FOREST,
     LOGISTIC,
-    TREE_KINDS,
     Predictors,
     TrainingSettings,
     feature_importance,
@@ -246,9 +245,7 @@ def tree_feature_importances(
     spark: SparkSession, source: SourceLike, settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:
     """Which predictors the forest and the boosted trees rely on."""
-    data = _handed_in(spark, source, settings)
-    models = concurrently(spark, [partial(data.fit, kind) for kind in TREE_KINDS])
-    return feature_importance(spark, models)
+    return feature_importance(spark, _handed_in(spark, source, settings).fit_trees())
 
 
 def logistic_coefficients(
