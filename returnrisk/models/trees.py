@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 _CHECKPOINT_ROUNDS = 20
+# Storing all blocks with new margins costs more than walking a few trees again in every pass.
+_STORE_ROUNDS = 4
 # The histograms of more tasks than this are added up in stages.
 _DIRECT_SUM_TASKS = 64
 # Near the root, comparing whole columns at every node is faster than following each row.
@@ -335,6 +338,48 @@ def _total(parts: RDD) -> np.ndarray:
     return parts.reduce(np.add)
 
 
+# Trees, each with what its nodes add to the margin of a row.
+Steps = tuple[tuple[Tree, np.ndarray], ...]
+
+
+class _Scored(NamedTuple):
+    """Blocks with their rows' margins, and the ``latest`` steps, which those do not include."""
+
+    stored: RDD
+    latest: Steps = ()
+
+
+def _advanced(steps: Steps, scored: tuple) -> tuple[Block, np.ndarray | None]:
+    block, margins = scored
+    for tree, changes in steps:
+        change = _at(changes, tree.nodes_of(block))
+        margins = change if margins is None else np.add(margins, change, out=change)
+    return block, margins
+
+
+def _gathered(tree: Tree, leaves: np.ndarray, scored: Iterable) -> Iterator[tuple]:
+    """The rows in some ``leaves`` as blocks of their own, with margins and their leaves' places."""
+
+    def joined(parts: list[tuple]) -> tuple:
+        labels, margins, places, *bins = (
+            None if some[0] is None else np.concatenate(some) for some in zip(*parts)
+        )
+        return Block((0, 0), labels, np.array(bins)), margins, places
+
+    parts, size = [], 0
+    for block, margins in scored:
+        rows, places = tree.rows_in(block, leaves)
+        own = None if margins is None else _at(margins, rows)
+        bins = [_at(line, rows) for line in block.bins]
+        parts.append((_at(block.labels, rows), own, places, *bins))
+        size += len(rows)
+        if size >= BLOCK_ROWS // 2:
+            yield joined(parts)
+            parts, size = [], 0
+    if size:
+        yield joined(parts)
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Boosting for log loss as in MLlib: a first tree for labels of -1 and 1, then gradients."""
@@ -354,11 +399,6 @@ class Boosting:
     def predictions(self, tree: Tree) -> np.ndarray:
         return tree.sums[:, 2] / (tree.sums[:, :2] @ self.class_weights)
 
-    def _advance(self, tree: Tree, step: float, scored: tuple) -> tuple[Block, np.ndarray]:
-        block, margins = scored
-        change = _at(step * self.predictions(tree), tree.nodes_of(block))
-        return block, change if margins is None else margins + change
-
     def _targets(self, labels: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
         """What the next tree should predict for each row, times the row's weight."""
         signed = _at(self.class_weights * [-1.0, 1.0], labels)
@@ -372,34 +412,38 @@ class Boosting:
         signed /= divisor
         return signed
 
-    def _count(self, tree: Tree, nodes: np.ndarray, scored: Iterable) -> Iterator[np.ndarray]:
+    def _count(
+        self, latest: Steps, tree: Tree, nodes: np.ndarray, scored: Iterable
+    ) -> Iterator[np.ndarray]:
         _exempt_libraries_from_collection()
         # Targets are summed in the real part and rows counted in the imaginary one, in one go.
         sums = np.zeros((self.features, len(nodes) * 2 * self.bins), complex)
-        for block, margins in scored:
-            rows, place = tree.rows_in(block, nodes)
-            labels = _at(block.labels, rows)
+        for block, margins, place in _gathered(tree, nodes, scored):
+            labels, (_, margins) = block.labels, _advanced(latest, (block, margins))
             start = ((2 * place + labels) * self.bins).astype(np.min_scalar_type(sums.shape[1]))
-            target = self._targets(labels, None if margins is None else _at(margins, rows)) + 1j
+            target = self._targets(labels, margins) + 1j
             for bins, own in zip(block.bins, sums):
-                place[:] = start + _at(bins, rows)
+                place[:] = start + bins
                 np.add.at(own, place, target)
         sums = sums.reshape(self.features, len(nodes), 2, self.bins)
         both = [sums.imag, sums.real.sum(axis=2, keepdims=True)]
         yield np.concatenate(both, axis=2).transpose(1, 0, 3, 2)
 
-    def _sum_targets(self, scored: Iterable) -> Iterator[np.ndarray]:
+    def _sum_targets(self, latest: Steps, scored: Iterable) -> Iterator[np.ndarray]:
         """By predictor and bin, over all rows."""
         sums = np.zeros((self.features, self.bins))
-        for block, margins in scored:
+        for block, margins in map(partial(_advanced, latest), scored):
             target = self._targets(block.labels, margins)
             sums += [np.bincount(bins, target, self.bins) for bins in block.bins]
         yield sums
 
-    def _histogram(self, scored: RDD, tree: Tree, nodes: np.ndarray) -> np.ndarray:
-        return _total(scored.mapPartitions(partial(self._count, tree, nodes)))
+    def _histogram(self, scored: _Scored, tree: Tree, nodes: np.ndarray) -> np.ndarray:
+        return _total(scored.stored.mapPartitions(partial(self._count, scored.latest, tree, nodes)))
+
+    def _root_targets(self, scored: _Scored) -> np.ndarray:
+        return _total(scored.stored.mapPartitions(partial(self._sum_targets, scored.latest)))
 
-    def _next_tree(self, scored: RDD, histogram: np.ndarray) -> Tree:
+    def _next_tree(self, scored: _Scored, histogram: np.ndarray) -> Tree:
         """Grow a tree from the ``histogram`` of its root.
 
         Of two siblings only the smaller is counted; the other is their parent less that one.
@@ -420,21 +464,27 @@ class Boosting:
 
     def fit(self, blocks: RDD) -> list[Tree]:
         """Grow one tree after another, and keep each row's margin beside its block."""
-        scored = earlier = blocks.map(lambda block: (block, None))
-        root = Tree.root(np.zeros(3))
+        earlier = blocks.map(lambda block: (block, None))
+        scored, root = _Scored(earlier), Tree.root(np.zeros(3))
         at_root = self._histogram(scored, root, root.frontier)
         trees = [self._next_tree(scored, at_root)]
         try:
             for step in self.tree_weights[:-1]:
-                earlier, scored = scored, scored.map(partial(self._advance, trees[-1], step))
-                scored.persist(BLOCK_STORAGE)
-                if len(trees) % _CHECKPOINT_ROUNDS == 0:
-                    scored.checkpoint()
+                latest = (*scored.latest, (trees[-1], step * self.predictions(trees[-1])))
+                is_checkpoint = len(trees) % _CHECKPOINT_ROUNDS == 0
+                if is_checkpoint or len(latest) == _STORE_ROUNDS:
+                    earlier = scored.stored
+                    scored = _Scored(earlier.map(partial(_advanced, latest)).persist(BLOCK_STORAGE))
+                    if is_checkpoint:
+                        scored.stored.checkpoint()
+                else:
+                    scored = _Scored(scored.stored, latest)
                 # Every root holds all rows, so only its targets change from round to round.
-                at_root[0, :, :, 2] = _total(scored.mapPartitions(self._sum_targets))
+                at_root[0, :, :, 2] = self._root_targets(scored)
                 trees.append(self._next_tree(scored, at_root))
-                earlier.unpersist()
+                if not scored.latest:
+                    earlier.unpersist()
         finally:
             earlier.unpersist()
-            scored.unpersist()
+            scored.stored.unpersist()
         return trees

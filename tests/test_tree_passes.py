@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from returnrisk.models import classifiers, trees
 from returnrisk.models.binning import Block
@@ -82,3 +83,15 @@ def test_boosting_counts_the_rows_of_its_roots_once(spark, blocks):
     fitted = boosting.fit(spark.sparkContext.parallelize(blocks, 1))
     assert depths == [0, 1, 1, 1]
     assert [tree.sums[0, :2].sum() for tree in fitted] == [5502] * 3
+
+
+def test_boosting_stores_margins_rarely_and_grows_the_same_trees(spark, blocks, monkeypatch):
+    stored, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda *given: stored.append(1) or persist(*given))
+    boosting = trees.Boosting(np.ones(2), 4, 16, 3, rounds=10, learning_rate=0.1, leaf_share=0.01)
+    rows = spark.sparkContext.parallelize(blocks * 20, 2)
+    fitted = boosting.fit(rows)
+    assert len(stored) == 2
+    monkeypatch.setattr(trees, "_STORE_ROUNDS", 1)
+    for tree, expected in zip(fitted, boosting.fit(rows), strict=True):
+        assert np.array_equal(tree.cut, expected.cut) and np.array_equal(tree.sums, expected.sums)
